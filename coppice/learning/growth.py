@@ -1,0 +1,191 @@
+"""Unfinished trees, which grow one level at a time from the histograms of their open nodes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from coppice.learning.blocks import Block, scramble
+from coppice.learning.histograms import (
+    EXTRA,
+    WEIGHT,
+    Histogram,
+    Layout,
+    SplitRule,
+    Splits,
+    add_up,
+    best_splits,
+    histogram,
+    input_orders,
+    locate,
+)
+from coppice.learning.trees import FEATURE, HIGH, LEFT, LOW, RIGHT, Trees
+
+# The greatest depth at which a node's path is still exact as a double.
+MAX_DEPTH = 52
+
+
+class Frontier(NamedTuple):
+    """The nodes that may still be split. ``retry`` marks those that none of their drawn inputs could split."""
+
+    node: np.ndarray
+    seed: np.ndarray
+    path: np.ndarray
+    retry: np.ndarray
+    totals: np.ndarray
+
+    def select(self, which: np.ndarray) -> Frontier:
+        return Frontier(*(field[..., which] for field in self))
+
+
+class Growth:
+    """Unfinished trees, one per seed, whose roots stand at ``root_path`` of their whole tree.
+
+    With ``branch_size``, the ``EXTRA`` statistic counts examples, and a node with no more than that many is not
+    split but listed in ``branches``, to be finished elsewhere.
+    """
+
+    def __init__(self, layout: Layout, rule: SplitRule, seeds: Sequence[int], root_path: int = 1, branch_size: int = 0):
+        n_roots = len(seeds)
+        self.layout = layout
+        self.rule = rule
+        self.branch_size = branch_size
+        self.trees = Trees.of_leaves(n_roots)
+        self.branches = np.empty(0, int)
+        self.frontier = Frontier(
+            np.arange(n_roots),
+            np.array(seeds, np.uint64),
+            np.full(n_roots, root_path),
+            np.zeros(n_roots, bool),
+            np.zeros((0, n_roots)),
+        )
+
+    @property
+    def is_open(self) -> bool:
+        return len(self.frontier.node) > 0
+
+    def positions(self) -> np.ndarray:
+        """Each node's position in the frontier, or -1."""
+        positions = np.full(len(self.trees.values), -1)
+        positions[self.frontier.node] = np.arange(len(self.frontier.node))
+        return positions
+
+    def weigh(self, totals: np.ndarray) -> None:
+        """Record the frontier's totals. Only the roots' are not known from a split."""
+        self.frontier = self.frontier._replace(totals=totals)
+        self.trees.values[self.frontier.node] = self.rule.value(totals)
+
+    def histogram(self, block: Block, rows: np.ndarray, position: np.ndarray, statistics: np.ndarray) -> Histogram:
+        """The cells of ``rows``, which stand at ``position`` in the frontier, for the inputs drawn there."""
+        layout, n_features = self.layout, block.codes.shape[1]
+        if self.rule.drawn_inputs is None:
+            slots = block.slots.take(rows, axis=0).ravel()
+            return histogram(position.repeat(n_features), slots, statistics.repeat(n_features, axis=1), layout)
+        orders = input_orders(layout.n_inputs)
+        n_drawn = np.where(self.frontier.retry, layout.n_inputs, self.rule.drawn_inputs).astype(orders.dtype)
+        lookups = block.inputs.take(rows, axis=0)
+        lookups += (self._draws() * layout.n_inputs).take(position)[:, None]
+        entries = np.flatnonzero(orders.take(lookups) < n_drawn.take(position)[:, None])
+        row = entries // n_features
+        slots = block.slots.take(entries + (rows.take(row) - row) * n_features)
+        return histogram(position.take(row), slots, statistics.take(row, axis=1), layout)
+
+    def best_splits(self, cells: Histogram, totals: np.ndarray) -> Splits:
+        return best_splits(cells, totals, self._draws(), self.layout, self.rule)
+
+    def apply(self, splits: Splits) -> None:
+        """Split the chosen nodes. New nodes are numbered left children first, then right children."""
+        rule, trees, parents = self.rule, self.trees, self.frontier.select(splits.node)
+        totals = np.concatenate([splits.left_sums, parents.totals - splits.left_sums], axis=1)
+        children = trees.add_leaves(rule.value(totals))
+        tests = [splits.feature, splits.low, splits.high, *children.reshape(2, -1)]
+        trees.nodes[np.array([FEATURE, LOW, HIGH, LEFT, RIGHT])[:, None], parents.node] = tests
+        if len(splits.level_owner):
+            sets, owner = np.unique(splits.level_owner, return_inverse=True)
+            widths = np.take(self.layout.widths, splits.feature[sets])
+            trees.add_masks(parents.node[sets], widths, owner, splits.level_codes)
+
+        paths = np.concatenate([2 * parents.path, 2 * parents.path + 1])
+        is_open = rule.may_split(totals) & (paths < 1 << min(rule.max_depth, MAX_DEPTH))
+        if self.branch_size:
+            is_small = totals[EXTRA] <= self.branch_size
+            self.branches = np.concatenate([self.branches, children[is_open & is_small]])
+            is_open &= ~is_small
+        seeds = np.concatenate([parents.seed, parents.seed])
+        following = Frontier(children, seeds, paths, np.zeros(len(paths), bool), totals).select(is_open)
+        if rule.drawn_inputs is not None:
+            stuck = ~self.frontier.retry
+            stuck[splits.node] = False
+            retried = self.frontier._replace(retry=stuck).select(stuck)
+            following = Frontier(*(np.concatenate(pair, axis=-1) for pair in zip(following, retried)))
+        self.frontier = following
+
+    def _draws(self) -> np.ndarray | None:
+        if self.rule.drawn_inputs is None:
+            return None
+        hashed = scramble(self.frontier.seed + self.frontier.path.astype(np.uint64))
+        return (hashed % np.uint64(len(input_orders(self.layout.n_inputs)))).astype(np.intp)
+
+
+def grow_in_block(growth: Growth, block: Block, samples: Sequence[np.ndarray]) -> Trees:
+    """Finish trees whose examples all lie in ``block``. ``samples`` has the statistics for each root."""
+    picked = [np.flatnonzero(sample[WEIGHT] > 0) for sample in samples]
+    rows = np.concatenate(picked)
+    at = np.repeat(np.arange(len(samples)), [len(part) for part in picked])
+    statistics = np.concatenate([sample.take(part, axis=1) for sample, part in zip(samples, picked)], axis=1)
+    growth.weigh(add_up(at, statistics, len(samples)))
+    cells = growth.histogram(block, rows, at, statistics)
+    while True:
+        parent_totals = growth.frontier.totals
+        splits = growth.best_splits(cells, parent_totals)
+        growth.apply(splits)
+        if not growth.is_open:
+            return growth.trees
+        at = growth.trees.step(block.codes, rows * block.codes.shape[1], at)
+        if growth.rule.drawn_inputs is None:
+            cells = _divide_histogram(cells, parent_totals, splits, growth, block, rows, at, statistics)
+        position = growth.positions().take(at)
+        if position.min() < 0:
+            kept = np.flatnonzero(position >= 0)
+            rows, at, position = rows.take(kept), at.take(kept), position.take(kept)
+            statistics = statistics.take(kept, axis=1)
+        if growth.rule.drawn_inputs is not None:
+            cells = growth.histogram(block, rows, position, statistics)
+
+
+def _divide_histogram(
+    cells: Histogram,
+    totals: np.ndarray,
+    splits: Splits,
+    growth: Growth,
+    block: Block,
+    rows: np.ndarray,
+    at: np.ndarray,
+    statistics: np.ndarray,
+) -> Histogram:
+    """The new frontier's cells: add up the lighter child of each split, and subtract for the heavier one."""
+    n_splits, n_slots, n_nodes = len(splits.node), growth.layout.n_slots, len(growth.trees.values)
+    split_of = np.full(totals.shape[1], -1)
+    split_of[splits.node] = np.arange(n_splits)
+    cells = cells._replace(node=split_of.take(cells.node))
+    cells = cells.select(np.flatnonzero(cells.node >= 0))
+
+    children = np.arange(n_nodes - 2 * n_splits, n_nodes).reshape(2, -1)
+    left_is_lighter = 2 * splits.left_sums[WEIGHT] <= totals[WEIGHT, splits.node]
+    first_key = np.full(n_nodes, -1)
+    first_key[np.where(left_is_lighter, *children)] = np.arange(n_splits) * n_slots
+    row_keys = first_key.take(at)
+    light = np.flatnonzero(row_keys >= 0)
+    keys = block.slots.take(rows.take(light), axis=0) + row_keys.take(light)[:, None]
+    cell = locate(cells.node * n_slots + cells.slot, keys.ravel(), n_splits * n_slots)
+    lighter = add_up(cell, statistics.take(light, axis=1).repeat(keys.shape[1], axis=1), len(cells.node))
+
+    left = np.where(left_is_lighter.take(cells.node), lighter, cells.sums - lighter)
+    both = Histogram(
+        growth.positions().take(children).take(cells.node, axis=1).ravel(),
+        np.concatenate([cells.slot, cells.slot]),
+        np.concatenate([left, cells.sums - left], axis=1),
+    )
+    return both.select(np.flatnonzero((both.node >= 0) & (both.sums[WEIGHT] > 0)))

@@ -1,0 +1,263 @@
+"""Histograms of training statistics per node, and the best split that they allow.
+
+Every learner reduces its examples to additive statistics: a ``SUM`` (of targets or of negative gradients) and
+a ``WEIGHT`` (a count or a hessian), sometimes with an ``EXTRA``. Histograms of different partitions can
+therefore be added up by Spark. A split's gain is ``SUM^2 / (WEIGHT + l2)`` of both children minus that of the
+parent, which is the decrease of squared error and, for a binary target, proportional to that of Gini impurity.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from typing import NamedTuple
+
+import numpy as np
+
+SUM, WEIGHT, EXTRA = 0, 1, 2
+
+# Lookup tables may have this many elements; beyond that, sorting takes their place.
+_MAX_TABLE = 1 << 24
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The codes of all features, laid end to end as histogram slots. Text features come first.
+
+    A model's *inputs* are the numbers and either one indicator per level or, with ``level_sets``, each text
+    feature as a whole.
+    """
+
+    widths: tuple[int, ...]
+    n_text: int
+    level_sets: bool = False
+
+    @cached_property
+    def n_slots(self) -> int:
+        return sum(self.widths)
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        return np.cumsum(self.widths) - self.widths
+
+    @cached_property
+    def slot_feature(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.widths)), self.widths)
+
+    @cached_property
+    def slot_code(self) -> np.ndarray:
+        return np.arange(self.n_slots) - self.offsets[self.slot_feature]
+
+    @cached_property
+    def slot_input(self) -> np.ndarray:
+        one_hot = (self.slot_feature < self.n_text) & (not self.level_sets)
+        begins = np.where(one_hot, self.slot_code > 0, self.slot_code == 0)
+        return np.maximum(np.cumsum(begins) - 1, 0)
+
+    @cached_property
+    def n_inputs(self) -> int:
+        return int(self.slot_input[-1]) + 1
+
+
+@dataclass(frozen=True)
+class SplitRule:
+    """When a node may be split, and what value it takes.
+
+    Attributes:
+        max_depth: nodes this deep stay leaves.
+        min_weight: least ``WEIGHT`` of a child; must be positive.
+        min_gain: least gain of a split.
+        l2: penalty on leaf values.
+        binary: ``SUM`` counts positives, so a node with none or only positives stays a leaf.
+        drawn_inputs: each node considers this many random inputs, and further ones until one can split it.
+        divisor: a node's value is ``origin + SUM / (this statistic + l2)``.
+        origin: what was subtracted from the targets to keep their sums small.
+        votes: a node's value is its majority label instead.
+    """
+
+    max_depth: int
+    min_weight: float
+    min_gain: float
+    l2: float = 0.0
+    binary: bool = False
+    drawn_inputs: int | None = None
+    divisor: int = WEIGHT
+    origin: float = 0.0
+    votes: bool = False
+
+    def may_split(self, totals: np.ndarray) -> np.ndarray:
+        is_mixed = (totals[SUM] > 0) & (totals[SUM] < totals[WEIGHT])
+        return (totals[WEIGHT] >= 2 * self.min_weight) & (is_mixed | (not self.binary))
+
+    def value(self, totals: np.ndarray) -> np.ndarray:
+        divisor = totals[self.divisor] + self.l2
+        mean = np.divide(totals[SUM], divisor, out=np.zeros(len(divisor)), where=divisor > 0)
+        return (mean > 0.5).astype(float) if self.votes else self.origin + mean
+
+
+class Histogram(NamedTuple):
+    """The occupied cells, sorted by node and slot. ``sums`` has one row per statistic."""
+
+    node: np.ndarray
+    slot: np.ndarray
+    sums: np.ndarray
+
+    def select(self, cells: np.ndarray) -> Histogram:
+        return Histogram(self.node.take(cells), self.slot.take(cells), self.sums.take(cells, axis=1))
+
+
+class Splits(NamedTuple):
+    """The chosen splits, sorted by node. ``level_codes[i]`` goes left in split number ``level_owner[i]``."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    left_sums: np.ndarray
+    level_owner: np.ndarray
+    level_codes: np.ndarray
+
+
+def add_up(index: np.ndarray, statistics: np.ndarray, size: int) -> np.ndarray:
+    return np.array([np.bincount(index, row, size) for row in statistics], float)
+
+
+def locate(sorted_keys: np.ndarray, keys: np.ndarray, key_range: int) -> np.ndarray:
+    """The position of each key among ``sorted_keys``, which must contain it."""
+    if key_range > _MAX_TABLE:
+        return np.searchsorted(sorted_keys, keys)
+    table = np.empty(key_range, np.int32)
+    table[sorted_keys] = np.arange(len(sorted_keys))
+    return table.take(keys).astype(np.intp)
+
+
+def histogram(node: np.ndarray, slot: np.ndarray, statistics: np.ndarray, layout: Layout) -> Histogram:
+    """Add up ``statistics``, which has one column per entry, by the entries' node and slot."""
+    keys = node * layout.n_slots + slot
+    key_range = int(keys.max(initial=0)) + 1
+    if key_range > _MAX_TABLE:
+        occupied = np.unique(keys)
+    else:
+        seen = np.zeros(key_range, bool)
+        seen[keys] = True
+        occupied = np.flatnonzero(seen)
+    sums = add_up(locate(occupied, keys, key_range), statistics, len(occupied))
+    return Histogram(*np.divmod(occupied, layout.n_slots), sums)
+
+
+@lru_cache(maxsize=8)
+def input_orders(n_inputs: int) -> np.ndarray:
+    """A pool of random orders of the inputs, each as the rank of every input. A node's draw picks one."""
+    n_orders = int(np.clip((1 << 19) // n_inputs, 64, 2048))
+    ranks = np.tile(np.arange(n_inputs, dtype=np.min_scalar_type(n_inputs)), (n_orders, 1))
+    return np.random.default_rng(n_inputs).permuted(ranks, axis=1)
+
+
+def best_splits(cells: Histogram, totals: np.ndarray, draws: np.ndarray, layout: Layout, rule: SplitRule) -> Splits:
+    """The split with the highest gain for every node that has a valid one; ties go to the first input.
+
+    ``totals`` has a column of statistics per node, and ``draws`` each node's row in :func:`input_orders`.
+    """
+    if layout.level_sets:
+        cells = _levels_by_mean(cells, layout, rule)
+    node, slot, sums = cells
+    source = layout.slot_input.take(slot)
+
+    # A cell stands for the split that sends it and the earlier cells of its input left.
+    starts, lengths = _runs(node * layout.n_inputs + source)
+    first = np.repeat(starts, lengths)
+    running = np.cumsum(sums, axis=1)
+    left = running - np.repeat(running[:, starts] - sums[:, starts], lengths, axis=1)
+    node_totals = totals[: WEIGHT + 1].take(node, axis=1)
+    score = _children_score(left, node_totals, rule)
+
+    # Null is a number's first cell, so it went left above. Try sending it right instead.
+    has_nulls = np.repeat(layout.slot_code.take(slot[starts]) == 0, lengths)
+    nulls_right = np.flatnonzero(has_nulls)
+    if len(nulls_right):
+        without_nulls = left.take(nulls_right, axis=1) - sums.take(first.take(nulls_right), axis=1)
+        other_score = _children_score(without_nulls, node_totals.take(nulls_right, axis=1), rule)
+        better = np.flatnonzero(other_score > score.take(nulls_right))
+        nulls_right = nulls_right.take(better)
+        score[nulls_right] = other_score.take(better)
+
+    if rule.drawn_inputs is not None:
+        rank = input_orders(layout.n_inputs).take(draws.take(node) * layout.n_inputs + source)
+        turn = np.where(score > -np.inf, np.maximum(rank, rule.drawn_inputs - 1), layout.n_inputs)
+        score[turn > _per_node(np.minimum, turn, node)] = -np.inf
+
+    winners = np.flatnonzero((score == _per_node(np.maximum, score, node)) & (score > -np.inf))
+    winners = winners[_runs(node[winners])[0]]
+    parent = node_totals[:, winners]
+    gain = score[winners] - parent[SUM] ** 2 / (parent[WEIGHT] + rule.l2)
+    winners = winners[(gain >= rule.min_gain) & rule.may_split(parent)]
+
+    sends_nulls_right = np.zeros(len(node), bool)
+    sends_nulls_right[nulls_right] = True
+    left_sums = left[:, winners] - sums[:, first[winners]] * sends_nulls_right[winners]
+    left_is_heavier = 2 * left_sums[WEIGHT] >= node_totals[WEIGHT, winners]
+    # Where training saw no nulls, later nulls follow the heavier child.
+    nulls_left = np.where(has_nulls[winners], ~sends_nulls_right[winners], left_is_heavier)
+    feature, code = layout.slot_feature[slot[winners]], layout.slot_code[slot[winners]]
+    ends = np.repeat(starts + lengths, lengths)[winners]
+    # A threshold lies midway between the node's occupied bins.
+    next_code = layout.slot_code[slot.take(winners + 1, mode="clip")]
+    threshold = np.where(winners + 1 < ends, (code + next_code - 1) // 2 * (code > 0), layout.n_slots)
+    is_text = feature < layout.n_text
+    low, high = np.where(is_text, code, 1 - nulls_left), np.where(is_text, code, threshold)
+    splits = Splits(node[winners], feature, low, high, left_sums, winners[:0], winners[:0])
+    if layout.level_sets:
+        splits = _as_level_sets(splits, cells, (first[winners], winners + 1, ends), totals, layout)
+    return splits
+
+
+def _children_score(left: np.ndarray, totals: np.ndarray, rule: SplitRule) -> np.ndarray:
+    right_sum, right_weight = totals[SUM] - left[SUM], totals[WEIGHT] - left[WEIGHT]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        score = left[SUM] ** 2 / (left[WEIGHT] + rule.l2) + right_sum**2 / (right_weight + rule.l2)
+    score[np.minimum(left[WEIGHT], right_weight) < rule.min_weight] = -np.inf
+    return score
+
+
+def _levels_by_mean(cells: Histogram, layout: Layout, rule: SplitRule) -> Histogram:
+    """Order the levels of each node and feature by their mean; the best set is a prefix (Fisher 1958)."""
+    feature = layout.slot_feature.take(cells.slot)
+    text = np.flatnonzero(feature < layout.n_text)
+    mean = cells.sums[SUM, text] / (cells.sums[WEIGHT, text] + rule.l2)
+    order = np.arange(len(feature))
+    order[text] = text[np.lexsort((mean, cells.node[text] * layout.n_text + feature[text]))]
+    return cells.select(order)
+
+
+def _as_level_sets(
+    splits: Splits, cells: Histogram, bounds: tuple[np.ndarray, ...], totals: np.ndarray, layout: Layout
+) -> Splits:
+    """Rewrite text splits so that the lighter set goes left. Unseen levels then follow the heavier one."""
+    start, cut, end = bounds
+    is_text = splits.feature < layout.n_text
+    right_sums = totals[:, splits.node] - splits.left_sums
+    swap = is_text & (right_sums[WEIGHT] < splits.left_sums[WEIGHT])
+    begin, size = np.where(swap, cut, start), np.where(swap, end - cut, cut - start) * is_text
+    owner = np.repeat(np.arange(len(size)), size)
+    members = np.arange(len(owner)) + (begin - (np.cumsum(size) - size))[owner]
+    return splits._replace(
+        low=np.where(is_text, 1, splits.low),
+        high=np.where(is_text, 0, splits.high),
+        left_sums=np.where(swap, right_sums, splits.left_sums),
+        level_owner=owner,
+        level_codes=layout.slot_code[cells.slot[members]],
+    )
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of equal keys."""
+    changes = np.ones(len(keys) + 1, bool)
+    np.not_equal(keys[1:], keys[:-1], out=changes[1:-1])
+    edges = np.flatnonzero(changes)
+    return edges[:-1], edges[1:] - edges[:-1]
+
+
+def _per_node(reduction: np.ufunc, values: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Reduce ``values`` over each node's cells and repeat the result for every cell."""
+    starts, lengths = _runs(node)
+    return np.repeat(reduction.reduceat(values, starts), lengths)

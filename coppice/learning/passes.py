@@ -1,0 +1,128 @@
+"""Growing trees on examples that are spread over many partitions."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coppice.learning.arrays import to_lists
+from coppice.learning.blocks import Block, tables_by_fold
+from coppice.learning.growth import Growth
+from coppice.learning.histograms import WEIGHT, Histogram, Splits, add_up
+from coppice.runtime import Limits
+
+_STATISTICS = ("sum", "weight", "extra")
+_NODES_PER_SEARCH = 64
+
+# A histogram cell in this slot carries its node's totals.
+_TOTALS_SLOT = -1
+
+_DECISION_COLUMNS = """job int, node long, totals array<double>, feature long, low long, high long,
+    left_sums array<double>, level_codes array<long>"""
+
+
+class GrowthJob(NamedTuple):
+    """A single tree to grow on one fold. ``statistics`` maps a block and its table to the tree's statistics."""
+
+    fold: int
+    growth: Growth
+    statistics: Callable[[Block, pa.Table], np.ndarray]
+
+
+def grow_across_partitions(examples: DataFrame, jobs: Sequence[GrowthJob]) -> None:
+    """Finish the trees of ``jobs`` on examples of any size, in one shared pass per level.
+
+    Each partition adds up its own histograms, Spark sums them cell by cell, and tasks search them for a few
+    nodes each. Only the chosen splits are collected.
+    """
+    spark = examples.sparkSession
+    block_rows = Limits.of(spark).task_rows
+    statistics = ", ".join(f"{name} double" for name in _STATISTICS)
+    while open_jobs := [job for job in jobs if job.growth.is_open]:
+        shared = spark.sparkContext.broadcast(open_jobs)
+        decisions = (
+            examples.mapInArrow(
+                lambda batches: _partial_histograms(batches, shared.value, block_rows),
+                f"job int, node long, slot long, {statistics}",
+            )
+            .groupBy("job", "node", "slot")
+            .agg(*[F.sum(name).alias(name) for name in _STATISTICS])
+            .groupBy("job", F.expr(f"node div {_NODES_PER_SEARCH}"))
+            .applyInArrow(lambda cells: _decide(cells, shared.value), _DECISION_COLUMNS)
+            .toArrow()
+            .sort_by([("job", "ascending"), ("node", "ascending")])
+        )
+        bounds = np.searchsorted(decisions["job"].to_numpy(), np.arange(len(open_jobs) + 1))
+        for job, start, end in zip(open_jobs, bounds, bounds[1:]):
+            _apply_decisions(job.growth, decisions[start:end])
+        shared.destroy()
+
+
+def _partial_histograms(batches, jobs: Sequence[GrowthJob], block_rows: int) -> Iterator[pa.RecordBatch]:
+    for fold, table in tables_by_fold(batches, block_rows):
+        block = None
+        for number, (job_fold, growth, statistics_of) in enumerate(jobs):
+            if job_fold != fold:
+                continue
+            block = block or Block.from_arrow(table, growth.layout)
+            statistics = statistics_of(block, table)
+            drawn = np.flatnonzero(statistics[WEIGHT] > 0)
+            position = growth.positions().take(growth.trees.leaves(block.codes.take(drawn, axis=0))[0])
+            rows, position = drawn[position >= 0], position[position >= 0]
+            statistics = statistics.take(rows, axis=1)
+            totals = add_up(position, statistics, len(growth.frontier.node))
+            reached = np.flatnonzero(totals[WEIGHT])
+            yield _cell_batch(number, Histogram(reached, np.full(len(reached), _TOTALS_SLOT), totals[:, reached]))
+            yield _cell_batch(number, growth.histogram(block, rows, position, statistics))
+
+
+def _cell_batch(job: int, cells: Histogram) -> pa.RecordBatch:
+    sums = dict(zip(_STATISTICS, [*cells.sums, np.zeros(len(cells.node))]))
+    return pa.record_batch({"job": np.full(len(cells.node), job, np.int32), "node": cells.node, "slot": cells.slot, **sums})
+
+
+def _decide(cells: pa.Table, jobs: Sequence[GrowthJob]) -> pa.Table:
+    """One row per node of ``cells``, with its totals and its best split; ``feature`` is -1 without one."""
+    cells = cells.sort_by([("node", "ascending"), ("slot", "ascending")])
+    growth = jobs[cells["job"][0].as_py()].growth
+    sums = np.array([cells[name].to_numpy() for name in _STATISTICS])
+    everything = Histogram(cells["node"].to_numpy(), cells["slot"].to_numpy(), sums)
+    nodes, _, node_totals = everything.select(np.flatnonzero(everything.slot == _TOTALS_SLOT))
+    totals = np.zeros((len(sums), len(growth.frontier.node)))
+    totals[:, nodes] = node_totals
+    splits = growth.best_splits(everything.select(np.flatnonzero(everything.slot != _TOTALS_SLOT)), totals)
+
+    row = np.searchsorted(nodes, splits.node)
+    tests, left_sums = np.full((3, len(nodes)), -1), np.zeros_like(node_totals)
+    tests[:, row], left_sums[:, row] = (splits.feature, splits.low, splits.high), splits.left_sums
+    level_offsets = np.searchsorted(row[splits.level_owner], np.arange(len(nodes) + 1)).astype(np.int32)
+    return pa.table(
+        {
+            "job": cells["job"][: len(nodes)],
+            "node": nodes,
+            "totals": to_lists(node_totals.T),
+            **dict(zip(("feature", "low", "high"), tests)),
+            "left_sums": to_lists(left_sums.T),
+            "level_codes": pa.ListArray.from_arrays(level_offsets, splits.level_codes),
+        }
+    )
+
+
+def _apply_decisions(growth: Growth, decisions: pa.Table) -> None:
+    def sums_in(column: pa.ChunkedArray) -> np.ndarray:
+        return np.asarray(pc.list_flatten(column), float).reshape(-1, len(_STATISTICS)).T
+
+    totals = np.zeros((len(_STATISTICS), len(growth.frontier.node)))
+    totals[:, decisions["node"].to_numpy()] = sums_in(decisions["totals"])
+    growth.weigh(totals)
+    chosen = decisions.filter(pc.greater_equal(decisions["feature"], 0))
+    tests = [chosen[name].to_numpy() for name in ("node", "feature", "low", "high")]
+    levels = chosen["level_codes"].combine_chunks()
+    owner, codes = pc.list_parent_indices(levels).to_numpy(), pc.list_flatten(levels).to_numpy()
+    growth.apply(Splits(*tests, sums_in(chosen["left_sums"]), owner, codes))

@@ -1,0 +1,160 @@
+"""Fitted trees and ensembles, and how they score a batch of encoded rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+TREE_COLUMNS = "nodes array<int>, node_values array<double>, level_masks array<boolean>"
+
+# The rows of ``Trees.nodes``.
+FEATURE, LOW, HIGH, MASK_START, LEFT, RIGHT = range(6)
+
+# A mask start so low that every lookup is clipped to the first mask element, which is false.
+NO_MASK = -(1 << 30)
+
+
+@dataclass
+class Trees:
+    """One or more binary trees over integer codes, in one node table whose first nodes are the roots.
+
+    A row goes left if its code of ``FEATURE`` lies in ``[LOW, HIGH]`` or is set in the node's stretch of
+    ``masks``. The range expresses a threshold, with or without the null code 0, or a single level. A mask
+    expresses a set of levels. Both children of a leaf are the leaf itself.
+    """
+
+    nodes: np.ndarray
+    values: np.ndarray
+    masks: np.ndarray
+
+    @classmethod
+    def of_leaves(cls, count: int) -> Trees:
+        trees = cls(np.empty((6, 0), np.int32), np.empty(0), np.zeros(1, bool))
+        trees.add_leaves(np.zeros(count))
+        return trees
+
+    @classmethod
+    def from_arrow(cls, table: pa.Table, row: int) -> Trees:
+        nodes, values, masks = (
+            np.asarray(table[name][row].values) for name in ("nodes", "node_values", "level_masks")
+        )
+        return cls(nodes.reshape(6, -1), values, masks)
+
+    def to_record(self) -> dict[str, np.ndarray]:
+        return {"nodes": self.nodes.ravel(), "node_values": self.values, "level_masks": self.masks}
+
+    @property
+    def nbytes(self) -> int:
+        return self.nodes.nbytes + self.values.nbytes + self.masks.nbytes
+
+    def add_leaves(self, values: np.ndarray) -> np.ndarray:
+        """Append leaves and return their node numbers."""
+        numbers = np.arange(len(self.values), len(self.values) + len(values))
+        leaves = np.zeros((6, len(values)), np.int32)
+        leaves[LOW], leaves[MASK_START], leaves[LEFT], leaves[RIGHT] = 1, NO_MASK, numbers, numbers
+        self.nodes = np.concatenate([self.nodes, leaves], axis=1)
+        self.values = np.concatenate([self.values, values])
+        return numbers
+
+    def add_masks(self, nodes: np.ndarray, widths: np.ndarray, owner: np.ndarray, codes: np.ndarray) -> None:
+        """Give each of ``nodes`` a mask over ``widths`` codes; ``codes[i]`` is set for ``nodes[owner[i]]``."""
+        starts = np.cumsum(widths) - widths
+        masks = np.zeros(widths.sum(), bool)
+        masks[starts[owner] + codes] = True
+        self.nodes[MASK_START, nodes] = len(self.masks) + starts
+        self.masks = np.concatenate([self.masks, masks])
+
+    def step(self, codes: np.ndarray, starts: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Move rows one level down from the nodes ``at``. ``starts`` are their offsets in flat ``codes``."""
+        nodes = self.nodes
+        code = codes.take(starts + nodes[FEATURE].take(at))
+        right = (code < nodes[LOW].take(at)) | (code > nodes[HIGH].take(at))
+        if len(self.masks) > 1:
+            right &= ~self.masks.take(nodes[MASK_START].take(at) + code, mode="clip")
+        return nodes[LEFT:].take(at + right * nodes.shape[1]).astype(np.intp)
+
+    def leaves(self, codes: np.ndarray, n_roots: int = 1) -> np.ndarray:
+        """The leaves reached, with one row per root and one column per row of ``codes``."""
+        is_inner = self.nodes[LEFT] != self.nodes[RIGHT]
+        reached = np.repeat(np.arange(n_roots), len(codes))
+        walks, at = np.arange(len(reached)), reached
+        starts = np.tile(np.arange(len(codes)) * codes.shape[1], n_roots)
+        while n_moving := np.count_nonzero(moving := is_inner.take(at)):
+            if 4 * n_moving < 3 * len(walks):
+                reached[walks] = at
+                kept = np.flatnonzero(moving)
+                walks, starts, at = walks.take(kept), starts.take(kept), at.take(kept)
+            at = self.step(codes, starts, at)
+        reached[walks] = at
+        return reached.reshape(n_roots, len(codes))
+
+    def predict(self, codes: np.ndarray) -> np.ndarray:
+        return self.values.take(self.leaves(codes)[0])
+
+    def paths(self, n_roots: int = 1, root_path: int = 1) -> np.ndarray:
+        """Each node's place in a full binary tree: 1 for the root, ``2p`` and ``2p + 1`` below ``p``."""
+        paths = np.full(len(self.values), root_path)
+        for parents, left, right in self.generations(n_roots):
+            paths[left], paths[right] = 2 * paths[parents], 2 * paths[parents] + 1
+        return paths
+
+    def generations(self, n_roots: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield ``(parents, left children, right children)`` level by level."""
+        level = np.arange(n_roots)
+        while len(parents := level[self.nodes[LEFT, level] != level]):
+            left, right = self.nodes[LEFT, parents], self.nodes[RIGHT, parents]
+            yield parents, left, right
+            level = np.concatenate([left, right])
+
+
+class Ensemble(NamedTuple):
+    """Single trees in order, and how their leaf values combine.
+
+    ``mean`` and ``median`` are weighted. ``sum`` adds the weighted values to ``base_score``, and ``logistic``
+    turns that sum into a probability.
+    """
+
+    members: list[Trees]
+    weights: np.ndarray
+    combiner: str
+    base_score: float
+
+    @property
+    def nbytes(self) -> int:
+        return sum(member.nbytes for member in self.members)
+
+    def member_values(self, codes: np.ndarray) -> np.ndarray:
+        """The leaf values reached, with one row per member and one column per row of ``codes``."""
+        return np.array([member.predict(codes) for member in self.members]).reshape(-1, len(codes))
+
+    def combine(self, member_values: np.ndarray, first: int = 0, end: int | None = None) -> np.ndarray:
+        """The prediction of the members from ``first`` up to, but not including, ``end``."""
+        values, weights = member_values[first:end], self.weights[first:end]
+        if self.combiner == "median":
+            return _weighted_median(values, weights)
+        # Adding member by member gives a row the same bits wherever it stands in a batch.
+        weighted = np.zeros(values.shape[1])
+        for weight, row in zip(weights, values):
+            weighted += weight * row
+        if self.combiner == "mean":
+            return weighted / np.cumsum(weights)[-1]
+        if self.combiner == "logistic":
+            return logistic(self.base_score + weighted)
+        return self.base_score + weighted
+
+
+def logistic(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(np.minimum(-margin, 700)))
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per column, the smallest value at which the weights, added in value order, reach half their total."""
+    order = np.argsort(values, axis=0, kind="stable")
+    running = np.cumsum(weights[order], axis=0)
+    middle = np.argmax(running >= running[-1] * (0.5 - 1e-13), axis=0)
+    columns = np.arange(values.shape[1])
+    return values[order[middle, columns], columns]
