@@ -1,14 +1,5 @@
 """Complete jobs. Each takes a session and a data folder, and returns its result as a DataFrame.
 
 A job that also writes models or reports takes ``output_dir``; without it, a new folder under
-``spark.checkpoint.dir`` is used and logged. Where plain SQL can state a job's result, a ``.sql`` file of the same
-name lies beside it, and the tests compare the two.
+``spark.checkpoint.dir`` is used and logged.
 """
-
-from importlib import resources
-
-
-def equivalent_sql(job) -> str:
-    """The DuckDB statement that lies beside a job and states its result."""
-    package = job.__module__.rpartition(".")[0]
-    return resources.files(package).joinpath(f"{job.__name__}.sql").read_text(encoding="utf-8")

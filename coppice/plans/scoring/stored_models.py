@@ -9,7 +9,7 @@ from coppice.functions.columns import is_finite
 from coppice.functions.metrics import accuracy, f1, predicted_label, score_predictions
 from coppice.learning.stored import DECISION_MARGIN, score_with_stored
 from coppice.operators.sampling import probe_grid
-from coppice.plans.datasets import distinct_prospects, finite_points, labelled_census
+from coppice.plans.datasets import distinct_prospects, finite_points, labelled_census, stored_models
 from coppice.runtime import output_folder, spread
 from coppice.sources.files import write_table
 from coppice.sources.tables import FEATURES, read_table, table_path
@@ -18,10 +18,6 @@ STAGE_SIZES = (1, 5, 10, 20, 50, 70, 100, 150, 200)
 BOOSTING_RANGES = ((0, 1), (1, 2), (2, 5), (5, 10), (10, 20), (20, 50))
 
 
-def stored_models(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
-    return read_table(spark, data_dir, "saved_models").filter(F.col("task") == task)
-
-
 def batch_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every prospect with every stored classifier, and save the scores."""
     present = spark.read.parquet(table_path(data_dir, "prospects")).columns

@@ -13,8 +13,7 @@ from coppice.functions.metrics import predicted_label, score_predictions
 from coppice.functions.trial_scores import OBJECTIVE, ROUNDING_MARGIN, STUDY, with_overfit
 from coppice.learning.stored import DECISION_MARGIN, score_with_stored
 from coppice.operators.score_logs import FOLD_SCORE_KEY, PREDICTION_KEY, labelled_predictions, latest_attempts
-from coppice.plans.datasets import labelled_census
-from coppice.plans.scoring.stored_models import stored_models
+from coppice.plans.datasets import labelled_census, stored_models
 from coppice.runtime import materialize, output_folder
 from coppice.sources.keyed_table import KeyedTable
 from coppice.sources.tables import FEATURES, read_table
