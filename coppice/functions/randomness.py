@@ -18,12 +18,6 @@ def uniform(purpose: str, seed: Column | int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(hashed, 11) / float(1 << 53)
 
 
-def normal(purpose: str, seed: Column | int, *keys: Column | str) -> Column:
-    """A standard normal number per key, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log1p(-uniform(f"{purpose} radius", seed, *keys)))
-    return radius * F.cos(2 * math.pi * uniform(f"{purpose} angle", seed, *keys))
-
-
 def poisson(unit: Column, mean: float) -> Column:
     """Turn a uniform number into a Poisson count by inverting the distribution function."""
     if not 0 < mean <= 32:

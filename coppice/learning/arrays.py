@@ -1,10 +1,21 @@
-"""Conversions between Arrow list columns and NumPy matrices inside tasks."""
+"""Getting the rows of a partition into Arrow tables and NumPy matrices, and back."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from coppice.runtime import Limits, within_budget
+
+_PACKED_COLUMNS = "fold int, rows binary"
+_PACKED_BYTES = 8 << 20
+
+# Maps the rows of one fold, given with the fold's number, to any number of result tables.
+FoldWork = Callable[[int, pa.Table], Iterable[pa.Table]]
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -16,3 +27,51 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def map_folds(rows: DataFrame, work: FoldWork, schema: str, max_rows: int | None = None) -> DataFrame:
+    """Apply ``work`` to each partition, in tables of one ``fold`` and of at most about ``max_rows``."""
+    max_rows = max_rows or Limits.of(rows.sparkSession).task_rows
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in within_budget(batches, len, max_rows):
+            table = pa.Table.from_batches(held)
+            for fold in pc.unique(table["fold"]).to_pylist():
+                for result in work(fold, table.filter(pc.equal(table["fold"], fold)).combine_chunks()):
+                    yield from result.to_batches()
+
+    return rows.mapInArrow(apply, schema)
+
+
+class PackedRows:
+    """Rows that many passes will read, kept as Arrow tables in a binary column.
+
+    Converting rows to Arrow costs several times as much as a pass over them, so it is done only once.
+    """
+
+    def __init__(self, frame: DataFrame):
+        self.frame = frame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> PackedRows:
+        return cls(map_folds(rows, _pack, _PACKED_COLUMNS))
+
+    def map(self, work: FoldWork, schema: str) -> DataFrame:
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for fold, packed in zip(batch["fold"].to_pylist(), batch["rows"]):
+                    for result in work(fold, pa.ipc.open_stream(packed.as_buffer()).read_all()):
+                        yield from result.to_batches()
+
+        return self.frame.mapInArrow(apply, schema)
+
+    def update(self, change: Callable[[int, pa.Table], pa.Table]) -> PackedRows:
+        return PackedRows(self.map(lambda fold, table: _pack(fold, change(fold, table)), _PACKED_COLUMNS))
+
+
+def _pack(fold: int, table: pa.Table) -> Iterator[pa.Table]:
+    for batch in table.to_batches(max_chunksize=max(1, len(table) * _PACKED_BYTES // table.nbytes)):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write(batch)
+        yield pa.table({"fold": pa.array([fold], pa.int32()), "rows": [sink.getvalue().to_pybytes()]})

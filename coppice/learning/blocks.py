@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from coppice.learning.arrays import to_matrix
 from coppice.learning.histograms import Layout
@@ -61,7 +60,9 @@ class Block:
         rarer = np.minimum(rarer, n)
         return rarer if p == share else n - rarer
 
-    def _draw(self, seed: int, mean: np.ndarray, variance: np.ndarray, p_zero: np.ndarray, ratio) -> np.ndarray:
+    def _draw(
+        self, seed: int, mean: np.ndarray, variance: np.ndarray, p_zero: np.ndarray, ratio: Callable
+    ) -> np.ndarray:
         """Invert a count distribution in which ``ratio(examples, k)`` is P(k) / P(k - 1).
 
         The draw is a hash of the example's key, so it is the same in whichever task the example turns up.
@@ -99,18 +100,5 @@ def derive_seed(seed: int, number: int) -> int:
     return int(scramble(scramble(np.array([seed % (1 << 64)], np.uint64)) + np.uint64(number))[0])
 
 
-def tables_by_fold(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[tuple[int, pa.Table]]:
-    """Regroup a partition's batches into tables of one fold each, holding about ``max_rows`` at a time."""
-    held: list[pa.RecordBatch] = []
-    for batch in itertools.chain(batches, [None]):
-        if held and (batch is None or sum(map(len, held)) + len(batch) > max_rows):
-            table = pa.Table.from_batches(held)
-            held = []
-            for fold in pc.unique(table["fold"]).to_pylist():
-                yield fold, table.filter(pc.equal(table["fold"], fold)).combine_chunks()
-        if batch is not None:
-            held.append(batch)
-
-
 def _unit(hashed: np.ndarray) -> np.ndarray:
     return (hashed >> np.uint64(11)) * 2.0**-53

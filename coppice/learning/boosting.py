@@ -20,14 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import constant
-from coppice.learning.arrays import to_lists, to_matrix
-from coppice.learning.blocks import Block, derive_seed, tables_by_fold
+from coppice.learning.arrays import PackedRows, to_lists, to_matrix
+from coppice.learning.blocks import Block, derive_seed
 from coppice.learning.design import Design, Fold, copy_to_tasks
 from coppice.learning.ensembles import MEMBER_COLUMNS, FittedEnsembles, ensembles_from_arrow, ensembles_to_arrow
 from coppice.learning.growth import Growth, grow_in_block
 from coppice.learning.histograms import Layout, SplitRule
 from coppice.learning.passes import GrowthJob, grow_across_partitions
 from coppice.learning.trees import Ensemble, Trees
+from coppice.operators.skew import group_tasks
 from coppice.runtime import Limits, materialize, shuffle_width
 
 # The examples' running scores are cut loose from their lineage after this many trees.
@@ -118,6 +119,10 @@ class _Run:
     def next_seed(self) -> int:
         return derive_seed(self.booster.seed, len(self.members))
 
+    def bare(self) -> _Run:
+        """A copy without the trees so far, which is light enough to send to tasks."""
+        return replace(self, members=[])
+
     def new_growth(self) -> Growth:
         return Growth(self.layout, self.booster.rule(self.fold), [self.next_seed])
 
@@ -162,17 +167,20 @@ def _boost(runs: list[_Run], examples: _PartitionedExamples | _BlockExamples) ->
 
 
 class _PartitionedExamples:
-    """Examples that stay in their partitions, with one ``state`` element per fit."""
+    """Examples that stay in their partitions, with one ``state`` element per fit.
+
+    Each new state is cached on top of the previous one and checkpointed now and then, so a lost executor's
+    partitions are rebuilt by applying a few trees.
+    """
 
     def __init__(self, examples: DataFrame, runs: list[_Run]):
-        spark = examples.sparkSession
         initial = np.zeros((max(run.fold.number for run in runs) + 1, max(run.fit for run in runs) + 1))
         for run in runs:
             initial[run.fold.number, run.fit] = run.ensemble().base_score
         state = F.get(constant(initial.tolist(), "array<array<double>>"), "fold")
-        self._frame = materialize(examples.repartition(shuffle_width(spark), "key").withColumn("state", state))
-        self._cached = [self._frame.persist()]
-        self._block_rows = Limits.of(spark).task_rows
+        balanced = examples.repartition(shuffle_width(examples.sparkSession), "key")
+        self._rows = PackedRows(materialize(PackedRows.of(balanced.withColumn("state", state)).frame))
+        self._cached = [self._rows.frame.persist()]
 
     def __enter__(self) -> _PartitionedExamples:
         return self
@@ -181,52 +189,46 @@ class _PartitionedExamples:
         self._release(keep=0)
 
     def grow(self, runs: list[_Run]) -> list[Trees]:
-        def statistics(booster: Booster, fold: Fold, fit: int, seed: int, block: Block, table: pa.Table):
-            return booster.statistics(fold, block, to_matrix(table["state"])[:, fit], seed)
-
-        jobs = [
-            GrowthJob(r.fold.number, r.new_growth(), partial(statistics, r.booster, r.fold, r.fit, r.next_seed))
-            for r in runs
-        ]
-        grow_across_partitions(self._frame, jobs)
+        def statistics(run: _Run, seed: int, block: Block, table: pa.Table) -> np.ndarray:
+            return run.booster.statistics(run.fold, block, to_matrix(table["state"])[:, run.fit], seed)
+
+        jobs = [GrowthJob(r.fold.number, r.new_growth(), partial(statistics, r.bare(), r.next_seed)) for r in runs]
+        grow_across_partitions(self._rows, jobs)
         self._release(keep=1)
         return [job.growth.trees for job in jobs]
 
     def measure(self, runs: list[_Run], trees: list[Trees]) -> list[Errors | None]:
-        asked = [(i, r.booster, r.fold, r.fit, trees[i]) for i, r in enumerate(runs) if r.booster.measures_errors]
+        asked = [(i, run.bare(), trees[i]) for i, run in enumerate(runs) if run.booster.measures_errors]
         if not asked:
             return [None] * len(runs)
-        block_rows = self._block_rows
 
-        def partial_errors(batches) -> Iterator[pa.RecordBatch]:
-            for number, table in tables_by_fold(batches, block_rows):
-                for i, booster, fold, fit, tree in asked:
-                    if fold.number == number:
-                        block, state = Block.from_arrow(table, fold.layout), to_matrix(table["state"])[:, fit]
-                        errors = booster.errors(fold, block, state, tree)
-                        yield pa.RecordBatch.from_pylist([{"run": i, **errors._asdict()}])
+        def partial_errors(fold: int, table: pa.Table) -> Iterator[pa.Table]:
+            for i, run, tree in asked:
+                if run.fold.number == fold:
+                    block, state = Block.from_arrow(table, run.layout), to_matrix(table["state"])[:, run.fit]
+                    errors = run.booster.errors(run.fold, block, state, tree)
+                    yield pa.Table.from_pylist([{"run": i, **errors._asdict()}])
 
-        parts = self._frame.mapInArrow(partial_errors, "run long, weighted double, weight double, worst double")
+        parts = self._rows.map(partial_errors, "run long, weighted double, weight double, worst double")
         totals = parts.groupBy("run").agg(F.sum("weighted"), F.sum("weight"), F.max("worst"))
         found = {run: Errors(*errors) for run, *errors in totals.collect()}
         return [found.get(i) for i in range(len(runs))]
 
     def advance(self, runs: list[_Run]) -> None:
-        newest = [(run.booster, run.fold, run.fit, run.members[-1]) for run in runs]
-        block_rows = self._block_rows
-
-        def next_state(batches) -> Iterator[pa.RecordBatch]:
-            for number, table in tables_by_fold(batches, block_rows):
-                state = to_matrix(table["state"]).copy()
-                for booster, fold, fit, member in newest:
-                    if fold.number == number:
-                        state[:, fit] = booster.advance(Block.from_arrow(table, fold.layout), state[:, fit], member)
-                yield from table.drop_columns("state").append_column("state", to_lists(state)).to_batches()
-
-        self._frame = self._frame.mapInArrow(next_state, self._frame.schema)
+        newest = [(run.bare(), run.members[-1]) for run in runs]
+
+        def next_state(fold: int, table: pa.Table) -> pa.Table:
+            state = to_matrix(table["state"]).copy()
+            for run, member in newest:
+                if run.fold.number == fold:
+                    block = Block.from_arrow(table, run.layout)
+                    state[:, run.fit] = run.booster.advance(block, state[:, run.fit], member)
+            return table.drop_columns("state").append_column("state", to_lists(state))
+
+        self._rows = self._rows.update(next_state)
         if len(runs[0].members) % CHECKPOINT_EVERY == 0:
-            self._frame = materialize(self._frame)
-        self._cached.append(self._frame.persist())
+            self._rows = PackedRows(materialize(self._rows.frame))
+        self._cached.append(self._rows.frame.persist())
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
@@ -259,10 +261,10 @@ def _boost_in_tasks(examples: DataFrame, runs: list[_Run]) -> dict[tuple[int, in
     runs = sorted(runs, key=lambda run: -run.booster.n_estimators * run.booster.max_depth)
 
     def fit_one(table: pa.Table) -> pa.Table:
-        run = replace(runs[table["task"][0].as_py()], members=[])
+        run = runs[table["task"][0].as_py()].bare()
         _boost([run], _BlockExamples(Block.from_arrow(table, run.fold.layout, is_whole=True), run))
         return ensembles_to_arrow({(run.fold.number, run.fit): run.ensemble()})
 
     copies = copy_to_tasks(examples, [run.fold.number for run in runs])
-    fitted = copies.repartitionById(len(runs), "task").groupBy("task").applyInArrow(fit_one, MEMBER_COLUMNS)
+    fitted = group_tasks(copies, len(runs)).applyInArrow(fit_one, MEMBER_COLUMNS)
     return ensembles_from_arrow(fitted.toArrow())

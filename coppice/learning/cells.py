@@ -6,6 +6,8 @@ rows of one task, it spares most comparisons there.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,6 +19,11 @@ from coppice.learning.arrays import to_matrix
 # Two one-hot blocks with different levels differ in two coordinates.
 LEVEL_DISTANCE = 2.0
 
+# Queries that are routed at once, and rows that they are compared with in one go.
+QUERIES_AT_ONCE = 8192
+_LEAF_ROWS = 128
+_DISTANCES_AT_ONCE = 1 << 18
+
 _ALL_LEVELS = np.uint64(2**64 - 1)
 
 
@@ -124,6 +131,53 @@ class CellTree:
         return tuple(np.concatenate(found, axis=1))
 
 
+class CellSearch:
+    """Per query, the ``k`` nearest ``known`` points so far: their ``distances`` (squared) and ``positions``.
+
+    It starts with each query's own cell. Ties go to the lower position, and empty places are infinitely far.
+    """
+
+    def __init__(self, queries: Points, known: Points, k: int):
+        n_queries = len(queries.levels)
+        self.distances = np.full((n_queries, k), np.inf)
+        self.positions = np.zeros((n_queries, k), int)
+        self._queries, self._known = queries, known
+        self._cells = CellTree.grow(known, _LEAF_ROWS, is_sample=False)
+        self._members = dict(_split_by(self._cells.homes(known), np.arange(len(known.levels))))
+        self._homes = self._cells.homes(queries)
+        self._compare(np.arange(n_queries), self._homes)
+
+    def widen(self, queries: np.ndarray, squared_radius: np.ndarray) -> None:
+        """Let some queries visit all other cells within their radius. Call it once."""
+        for start in range(0, len(queries), QUERIES_AT_ONCE):
+            part = queries[start : start + QUERIES_AT_ONCE]
+            rows, cells = self._cells.within(self._queries.select(part), squared_radius[part])
+            away = cells != self._homes[part[rows]]
+            self._compare(part[rows[away]], cells[away])
+
+    def _compare(self, queries: np.ndarray, cells: np.ndarray) -> None:
+        k = self.distances.shape[1]
+        for cell, visitors in _split_by(cells, queries):
+            members = self._members[cell]
+            for rows in np.array_split(visitors, math.ceil(len(visitors) * len(members) / _DISTANCES_AT_ONCE)):
+                distances = squared_distances(self._queries.select(rows), self._known.select(members))
+                found, positions = [*self.distances[rows].T], [*self.positions[rows].T]
+                for _ in range(min(k, len(members))):
+                    nearest = np.arange(len(rows)), distances.argmin(axis=1)
+                    found.append(distances[nearest])
+                    positions.append(members[nearest[1]])
+                    distances[nearest] = np.inf
+                found, positions = np.column_stack(found), np.column_stack(positions)
+                best = np.arange(len(rows))[:, None], np.lexsort((positions, found))[:, :k]
+                self.distances[rows], self.positions[rows] = found[best], positions[best]
+
+
+def _split_by(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(values[order], starts[1:]))
+
+
 def _contains(cut: _Box, numbers: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (numbers <= cut.high).all(axis=1) & (bits & cut.levels).all(axis=1)
 

@@ -7,8 +7,9 @@ of a search are fitted and scored in shared Spark jobs; a holdout split is simpl
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Protocol
@@ -88,7 +89,8 @@ class Design:
         self.keep_fits = keep_fits
         self.encoding = Encoding.fit(rows.filter(F.col("side") == "train"), inputs)
         self.fold_numbers = sorted(self.encoding.n_levels)
-        self.rows = materialize(self.encoding.transform(rows.filter(F.col("fold").isin(self.fold_numbers))))
+        self.raw_rows = rows.filter(F.col("fold").isin(self.fold_numbers))
+        self.rows = materialize(self.encoding.transform(self.raw_rows).drop(*set(inputs.text) - set(inputs.numbers)))
         ship_package(self.spark)
 
     def side(self, name: str) -> DataFrame:
@@ -131,11 +133,16 @@ class Design:
         return examples.withColumn("key", F.xxhash64("codes", "label")), folds
 
 
-class Fitted(Protocol):
+class Fitted(ABC):
     """Several learners, each fitted on every fold of a design."""
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``scores`` to encoded rows: per learner, the probability of label 1 or the predicted value."""
+        return self.scorer(rows)(rows)
+
+    @abstractmethod
+    def scorer(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A function that adds ``scores`` to ``rows``, or to the same rows with further columns."""
 
 
 class Learner(Protocol):
@@ -146,18 +153,23 @@ class Learner(Protocol):
 
 
 @dataclass(frozen=True)
-class FittedFamilies:
+class FittedFamilies(Fitted):
     """Fits of different families. ``order`` maps each learner to its place in their joined scores."""
 
     families: list[Fitted]
     order: list[int]
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        scored, parts = rows, [f"_scores{len(rows.columns) + i}" for i in range(len(self.families))]
-        for name, family in zip(parts, self.families):
-            scored = family.score(scored).withColumnRenamed("scores", name)
-        joined = scored.select(*rows.columns, F.concat(*parts).alias("scores"))
-        return joined.withColumn("scores", F.transform(constant(self.order, "array<int>"), lambda i: F.get("scores", i)))
+    def scorer(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        scorers = concurrently(rows.sparkSession, [partial(family.scorer, rows) for family in self.families])
+
+        def add_scores(frame: DataFrame) -> DataFrame:
+            scored, parts = frame, [f"_scores{len(frame.columns) + i}" for i in range(len(scorers))]
+            for name, scorer in zip(parts, scorers):
+                scored = scorer(scored).withColumnRenamed("scores", name)
+            in_order = F.transform(constant(self.order, "array<int>"), lambda i: F.get("scores", i))
+            return scored.withColumn("scores", F.concat(*parts)).withColumn("scores", in_order).drop(*parts)
+
+        return add_scores
 
 
 def fit(design: Design, learners: Sequence[Learner]) -> Fitted:

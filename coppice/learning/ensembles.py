@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.learning.arrays import to_lists, to_matrix
+from coppice.learning.design import Fitted
 from coppice.learning.trees import TREE_COLUMNS, Ensemble, Trees
 from coppice.runtime import Limits, ship_package, within_budget
 
@@ -23,20 +24,21 @@ Ensembles = Mapping[tuple[int, int], Ensemble]
 
 
 @dataclass(frozen=True)
-class FittedEnsembles:
+class FittedEnsembles(Fitted):
     """Each of ``views`` is one learner: the number of its fit, and how many of that fit's trees it uses."""
 
     ensembles: Ensembles
     views: Sequence[tuple[int, int]]
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``scores`` without a shuffle. The ensembles are broadcast in parts of bounded size."""
+    def scorer(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """Scores without a shuffle. The ensembles are broadcast in parts of bounded size."""
         spark = rows.sparkSession
         fit_bytes = Counter()
         for (_, fit), ensemble in self.ensembles.items():
             fit_bytes[fit] += ensemble.nbytes
         parts = within_budget(self.views, lambda view: fit_bytes[view[0]], Limits.of(spark).broadcast_bytes)
-        return rows.withColumn("scores", F.concat(*[self._scores(spark, views) for views in parts]))
+        scores = F.concat(*[self._scores(spark, views) for views in parts])
+        return lambda frame: frame.withColumn("scores", scores)
 
     def member_values(self, rows: DataFrame, fit: int = 0) -> DataFrame:
         """Add ``member_values``: the unweighted value of each tree of one fit, in order."""
@@ -75,7 +77,7 @@ class FittedEnsembles:
                 result[rows, : len(values)] = values.T
             return to_lists(result)
 
-        return F.arrow_udf(evaluate, "array<double>").asNondeterministic()("fold", "codes")
+        return F.arrow_udf(evaluate, "array<double>")("fold", "codes")
 
 
 def ensembles_to_arrow(ensembles: Ensembles) -> pa.Table:

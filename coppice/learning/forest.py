@@ -3,9 +3,6 @@
 A tree's *trunk* is grown by passes over the partitioned examples, until every open node has few enough of them
 for one task. The examples are then shuffled to these nodes, and each task finishes a *branch*. On a small table
 the trunk is a bare root, and the trees of a *bundle* share one copy of the examples.
-
-Fully grown trees are as large as their training data, so the branches stay in a DataFrame, and rows are scored
-by sending them to their branches.
 """
 
 from __future__ import annotations
@@ -13,33 +10,29 @@ from __future__ import annotations
 import bisect
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from coppice.learning.arrays import to_lists, to_matrix
-from coppice.learning.blocks import Block, derive_seed, tables_by_fold
-from coppice.learning.design import Design, Fold, copy_to_tasks
+from coppice.learning.arrays import PackedRows
+from coppice.learning.blocks import Block, derive_seed
+from coppice.learning.branches import BRANCH_COLUMNS, Bundle, FittedForests, Trunks, View
+from coppice.learning.design import Design, Fold
 from coppice.learning.growth import Growth, grow_in_block
 from coppice.learning.histograms import SplitRule
 from coppice.learning.passes import GrowthJob, grow_across_partitions
-from coppice.learning.trees import TREE_COLUMNS, Trees
-from coppice.operators.skew import bounded_cogroup
+from coppice.learning.trees import WALKS_AT_ONCE, Trees
+from coppice.operators.skew import group_tasks
 from coppice.runtime import Limits, materialize, shuffle_width, within_budget
 
 # What "unlimited" depth means.
 FULL_DEPTH = 30
 
-BRANCH_COLUMNS = f"task long, forest long, first_member long, n_members long, root_path long, {TREE_COLUMNS}"
-
-# Trees times rows that are worked on at once, to fill NumPy's vectors, and that one bundle may amount to.
-_WALKS_AT_ONCE = 1 << 16
+# Trees times examples in one bundle, which bounds the nodes that one task grows or scores with.
 _WALKS_PER_BUNDLE = 1 << 22
 
 # Tree values are rounded to this share of the label range, so that adding them in any order is exact.
@@ -85,11 +78,14 @@ class RandomForest:
         drawn = {"sqrt": math.sqrt, "log2": math.log2}[self.max_features](fold.layout.n_inputs)
         return replace(rule, drawn_inputs=max(1, int(drawn)))
 
+    def member_seed(self, member: int) -> int:
+        return derive_seed(self.seed, member)
+
     def draws(self, fold: Fold, member: int, block: Block) -> np.ndarray:
         """How often each example is in the sample of one tree."""
         if not self.bootstrap:
             return block.n
-        return block.bootstrap(derive_seed(self.seed, member), max(self.max_samples or 1.0, 1 / fold.n_rows))
+        return block.bootstrap(self.member_seed(member), max(self.max_samples or 1.0, 1 / fold.n_rows))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -101,79 +97,6 @@ class DecisionTree(RandomForest):
     bootstrap: bool = False
 
 
-class View(NamedTuple):
-    """One score: the mean over some trees of a forest, cut at ``depth``, of their values or leaf paths."""
-
-    forest: int
-    first_member: int
-    end_member: int
-    depth: int
-    of_paths: bool = False
-
-
-class Bundle(NamedTuple):
-    """Trees of one forest and fold that share a trunk. The branch at ``branches[i]`` is ``first_task + i``."""
-
-    fold: int
-    forest: int
-    members: range
-    first_task: int
-    trunk: Trees
-    branches: np.ndarray
-
-
-@dataclass(frozen=True)
-class FittedForests:
-    """The trunks, the table of branches, and one view per learner. ``is_bare`` says that trunks are only roots."""
-
-    bundles: Sequence[Bundle]
-    branches: DataFrame
-    views: Sequence[View]
-    value_step: float
-    is_bare: bool
-
-    def with_views(self, views: Sequence[View]) -> FittedForests:
-        return replace(self, views=views)
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``scores``. Each distinct input is scored once."""
-        spark, views, step = rows.sparkSession, list(self.views), self.value_step
-        points = rows.select("fold", "codes").distinct()
-        schema = "fold int, codes array<int>, forest long, sums array<double>"
-
-        def score_branches(reached: pa.Table, branches: pa.Table) -> pa.Table:
-            codes, forest = to_matrix(reached["codes"]), branches["forest"][0].as_py()
-            own_views = [view for view in views if view.forest == forest]
-            sums = np.zeros((len(own_views), len(codes)))
-            heads = branches.select(["first_member", "n_members", "root_path"]).to_pylist()
-            for i, head in enumerate(heads):
-                members = range(head["first_member"], head["first_member"] + head["n_members"])
-                sums += _view_sums(Trees.from_arrow(branches, i), members, head["root_path"], (), codes, own_views, step)
-            return _sums_table(reached, forest, sums)
-
-        def score_trunks(table: pa.Table, bundles: Sequence[Bundle]) -> Iterator[pa.Table]:
-            codes = to_matrix(table["codes"])
-            for forest, of_forest in itertools.groupby(bundles, lambda bundle: bundle.forest):
-                own_views = [view for view in views if view.forest == forest]
-                sums = sum(_view_sums(b.trunk, b.members, 1, b.branches, codes, own_views, step) for b in of_forest)
-                yield _sums_table(table, forest, sums)
-
-        n_tasks = sum(len(bundle.branches) for bundle in self.bundles)
-        sent = _send_to_branches(points, self.bundles, self.is_bare)
-        sums = bounded_cogroup(
-            sent, self.branches, score_branches, schema, _partitions_for(spark, n_tasks), points.count()
-        )
-        if not self.is_bare:
-            sums = sums.unionByName(_map_with_trunks(points, self.bundles, score_trunks, schema))
-        means = []
-        for i, view in enumerate(views):
-            place = sum(earlier.forest == view.forest for earlier in views[:i])
-            size = view.end_member - view.first_member
-            means.append(f"sum(if(forest = {view.forest}, sums[{place}], 0d)) / {size}")
-        scores = sums.groupBy("fold", "codes").agg(F.expr(f"array({', '.join(means)})").alias("scores"))
-        return rows.join(scores, ["fold", "codes"]).select(*rows.columns, "scores")
-
-
 def fit_forests(design: Design, learners: Sequence[RandomForest]) -> FittedForests:
     """Fit forests on all folds. Those that differ only in size or depth are views of one largest forest."""
 
@@ -191,15 +114,14 @@ def fit_forests(design: Design, learners: Sequence[RandomForest]) -> FittedFores
         for number, forest in enumerate(kinds)
     ]
     examples, folds = design.examples(merge_labels=not any(forest.bootstrap for forest in forests))
-    is_bare = all(fold.n_examples <= Limits.of(design.spark).task_rows for fold in folds)
-    if is_bare:
-        bundles = _bare_bundles(forests, folds, design.spark.sparkContext.defaultParallelism)
+    if all(fold.n_examples <= Limits.of(design.spark).task_rows for fold in folds):
+        trunks = Trunks(_bare_bundles(forests, folds, design.spark.sparkContext.defaultParallelism))
     else:
         examples = materialize(examples.repartition(shuffle_width(design.spark), "key"))
-        bundles = _grow_trunks(examples, forests, folds)
-    branches = _grow_branches(examples, forests, {fold.number: fold for fold in folds}, bundles, is_bare)
+        trunks = Trunks(_grow_trunks(examples, forests, folds))
+    branches = _grow_branches(examples, forests, {fold.number: fold for fold in folds}, trunks)
     value_step = _VALUE_STEP * max((fold.scale for fold in folds), default=1.0)
-    return FittedForests(bundles, materialize(branches) if design.keep_fits else branches, views, value_step, is_bare)
+    return FittedForests(trunks, materialize(branches) if design.keep_fits else branches, views, value_step)
 
 
 def _bare_bundles(forests: Sequence[RandomForest], folds: Sequence[Fold], cores: int) -> list[Bundle]:
@@ -225,136 +147,47 @@ def _grow_trunks(examples: DataFrame, forests: Sequence[RandomForest], folds: Se
     jobs = {}
     for fold, (number, forest) in itertools.product(folds, enumerate(forests)):
         for member in range(forest.n_estimators):
-            seeds = [derive_seed(forest.seed, member)]
-            growth = Growth(fold.layout, forest.rule(fold), seeds, branch_size=limits.task_rows)
-            jobs[fold.number, number, member] = GrowthJob(fold.number, growth, partial(statistics, forest, fold, member))
+            growth = Growth(fold.layout, forest.rule(fold), [forest.member_seed(member)], branch_size=limits.task_rows)
+            of_member = partial(statistics, forest, fold, member)
+            jobs[fold.number, number, member] = GrowthJob(fold.number, growth, of_member)
     trunk_bytes = _TRUNK_BYTES_PER_BRANCH * max(fold.n_examples for fold in folds) // limits.task_rows
-    examples.persist()
+    packed = PackedRows.of(examples)
+    packed.frame.persist()
     try:
         for together in within_budget(jobs.values(), lambda _: trunk_bytes, limits.broadcast_bytes):
-            grow_across_partitions(examples, together)
+            grow_across_partitions(packed, together)
     finally:
-        examples.unpersist()
+        packed.frame.unpersist()
 
     bundles, n_tasks = [], 0
     for (fold, forest, member), (_, growth, _) in jobs.items():
-        bundles.append(Bundle(fold, forest, range(member, member + 1), n_tasks, growth.trees, growth.branches))
-        n_tasks += len(growth.branches)
+        bundles.append(Bundle(fold, forest, range(member, member + 1), n_tasks, growth.trees, growth.forks))
+        n_tasks += len(growth.forks)
     return bundles
 
 
 def _grow_branches(
-    examples: DataFrame,
-    forests: Sequence[RandomForest],
-    folds: dict[int, Fold],
-    bundles: Sequence[Bundle],
-    is_bare: bool,
+    examples: DataFrame, forests: Sequence[RandomForest], folds: dict[int, Fold], trunks: Trunks
 ) -> DataFrame:
-    first_tasks = [bundle.first_task for bundle in bundles]
-    owners = [(bundle.forest, bundle.members) for bundle in bundles]
+    first_tasks = [bundle.first_task for bundle in trunks.bundles]
+    owners = [(bundle.forest, bundle.members) for bundle in trunks.bundles]
 
     def is_drawn(table: pa.Table, bundle: Bundle) -> np.ndarray:
         fold = folds[bundle.fold]
         return forests[bundle.forest].draws(fold, bundle.members[0], Block.from_arrow(table, fold.layout)) > 0
 
     def grow(table: pa.Table) -> pa.Table:
-        task, fold, root_path = (table[name][0].as_py() for name in ("task", "fold", "root_path"))
+        task, fold_number, root_path = (table[name][0].as_py() for name in ("task", "fold", "root_path"))
         number, all_members = owners[bisect.bisect_right(first_tasks, task) - 1]
-        forest, fold = forests[number], folds[fold]
-        block = Block.from_arrow(table, fold.layout, is_whole=is_bare)
+        forest, fold = forests[number], folds[fold_number]
+        block = Block.from_arrow(table, fold.layout, is_whole=root_path == 1)
         label, records = fold.centered(block.label), []
-        for members in itertools.batched(all_members, max(1, _WALKS_AT_ONCE // len(table))):
-            growth = Growth(fold.layout, forest.rule(fold), [derive_seed(forest.seed, m) for m in members], root_path)
+        for members in itertools.batched(all_members, max(1, WALKS_AT_ONCE // len(table))):
+            growth = Growth(fold.layout, forest.rule(fold), [*map(forest.member_seed, members)], root_path)
             bags = [forest.draws(fold, member, block) for member in members]
             trees = grow_in_block(growth, block, [np.array([bag * label, bag]) for bag in bags])
             head = {"task": task, "forest": number, "first_member": members[0], "n_members": len(members)}
             records.append({**head, "root_path": root_path, **trees.to_record()})
         return pa.Table.from_pylist(records)
 
-    n_partitions = _partitions_for(examples.sparkSession, sum(len(bundle.branches) for bundle in bundles))
-    sent = _send_to_branches(examples, bundles, is_bare, is_drawn)
-    placed = sent.withColumn("partition", (F.col("task") % n_partitions).cast("int"))
-    return placed.repartitionById(n_partitions, "partition").groupBy("partition", "task").applyInArrow(grow, BRANCH_COLUMNS)
-
-
-def _partitions_for(spark, n_tasks: int) -> int:
-    return max(1, min(n_tasks, 32 * shuffle_width(spark)))
-
-
-def _send_to_branches(rows: DataFrame, bundles: Sequence[Bundle], is_bare: bool, is_wanted=None) -> DataFrame:
-    """Each row once per branch that it reaches, with that branch's ``task`` and ``root_path``."""
-    if is_bare:
-        copies = copy_to_tasks(rows, [bundle.fold for bundle in bundles])
-        return copies.withColumns({"task": F.col("task").cast("long"), "root_path": F.lit(1).cast("long")})
-
-    def address(table: pa.Table, of_fold: Sequence[Bundle]) -> Iterator[pa.Table]:
-        for bundle in of_fold:
-            wanted = table.filter(is_wanted(table, bundle)) if is_wanted else table
-            if wanted and len(bundle.branches):
-                leaves = bundle.trunk.leaves(to_matrix(wanted["codes"]))[0]
-                going_on = np.flatnonzero(np.isin(leaves, bundle.branches))
-                task = bundle.first_task + np.searchsorted(bundle.branches, leaves[going_on])
-                root_path = bundle.trunk.paths()[leaves[going_on]]
-                yield wanted.take(going_on).append_column("task", [task]).append_column("root_path", [root_path])
-
-    columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    return _map_with_trunks(rows, bundles, address, f"{columns}, task long, root_path long")
-
-
-def _map_with_trunks(rows: DataFrame, bundles: Sequence[Bundle], work, schema: str) -> DataFrame:
-    """The tables of ``work(rows of one fold, its bundles)``, with one scan per broadcast of bounded size."""
-    spark = rows.sparkSession
-    limits = Limits.of(spark)
-
-    def scan(part: list[Bundle]) -> DataFrame:
-        shared = spark.sparkContext.broadcast(part)
-
-        def apply(batches) -> Iterator[pa.RecordBatch]:
-            for fold, table in tables_by_fold(batches, limits.task_rows):
-                for result in work(table, [bundle for bundle in shared.value if bundle.fold == fold]):
-                    yield from result.to_batches()
-
-        return rows.mapInArrow(apply, schema)
-
-    parts = within_budget(bundles, lambda bundle: bundle.trunk.nbytes, limits.broadcast_bytes)
-    return reduce(DataFrame.unionByName, map(scan, parts))
-
-
-def _view_sums(
-    trees: Trees,
-    members: range,
-    root_path: int,
-    branches: Sequence[int],
-    codes: np.ndarray,
-    views: Sequence[View],
-    step: float,
-) -> np.ndarray:
-    """What these trunks or branches add to each view's sum, for every row of ``codes``.
-
-    A view is answered by the part of a tree that holds the row's node at the view's depth.
-    """
-    paths = trees.paths(len(members), root_path)
-    readings = {}
-    for depth, of_paths in {(view.depth, view.of_paths) for view in views}:
-        values = paths.astype(float) if of_paths else np.rint(trees.values / step) * step
-        is_cut_off = paths >> min(depth, 62) > 1
-        values[is_cut_off] = 0
-        for parents, *children in trees.generations(len(members)):
-            for child in children:
-                values[child] = np.where(is_cut_off[child], values[parents], values[child])
-        values[[node for node in branches if not is_cut_off[node]]] = 0
-        readings[depth, of_paths] = values
-
-    sums = np.zeros((len(views), len(codes)))
-    stride = max(1, _WALKS_AT_ONCE // len(members))
-    for start in range(0, len(codes), stride):
-        leaves = trees.leaves(codes[start : start + stride], len(members))
-        for i, view in enumerate(views):
-            used = slice(max(view.first_member - members.start, 0), max(view.end_member - members.start, 0))
-            sums[i, start : start + stride] = readings[view.depth, view.of_paths].take(leaves[used]).sum(axis=0)
-    return sums
-
-
-def _sums_table(points: pa.Table, forest: int, sums: np.ndarray) -> pa.Table:
-    columns = {"fold": points["fold"], "codes": points["codes"], "forest": np.full(len(points), forest)}
-    return pa.table({**columns, "sums": to_lists(sums.T)})
+    return group_tasks(trunks.send(examples, is_drawn), trunks.n_tasks).applyInArrow(grow, BRANCH_COLUMNS)

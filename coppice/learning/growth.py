@@ -36,15 +36,15 @@ class Frontier(NamedTuple):
     retry: np.ndarray
     totals: np.ndarray
 
-    def select(self, which: np.ndarray) -> Frontier:
-        return Frontier(*(field[..., which] for field in self))
+    def select(self, positions: np.ndarray) -> Frontier:
+        return Frontier(*[field.take(positions, axis=-1) for field in self])
 
 
 class Growth:
     """Unfinished trees, one per seed, whose roots stand at ``root_path`` of their whole tree.
 
     With ``branch_size``, the ``EXTRA`` statistic counts examples, and a node with no more than that many is not
-    split but listed in ``branches``, to be finished elsewhere.
+    split but listed in ``forks``, so that its branch can be finished elsewhere.
     """
 
     def __init__(self, layout: Layout, rule: SplitRule, seeds: Sequence[int], root_path: int = 1, branch_size: int = 0):
@@ -53,7 +53,7 @@ class Growth:
         self.rule = rule
         self.branch_size = branch_size
         self.trees = Trees.of_leaves(n_roots)
-        self.branches = np.empty(0, int)
+        self.forks = np.empty(0, int)
         self.frontier = Frontier(
             np.arange(n_roots),
             np.array(seeds, np.uint64),
@@ -80,9 +80,11 @@ class Growth:
     def histogram(self, block: Block, rows: np.ndarray, position: np.ndarray, statistics: np.ndarray) -> Histogram:
         """The cells of ``rows``, which stand at ``position`` in the frontier, for the inputs drawn there."""
         layout, n_features = self.layout, block.codes.shape[1]
+        first_key = position * layout.n_slots
         if self.rule.drawn_inputs is None:
-            slots = block.slots.take(rows, axis=0).ravel()
-            return histogram(position.repeat(n_features), slots, statistics.repeat(n_features, axis=1), layout)
+            keys = block.slots.take(rows, axis=0)
+            keys += first_key[:, None]
+            return histogram(keys.ravel(), statistics.repeat(n_features, axis=1), layout.n_slots)
         orders = input_orders(layout.n_inputs)
         n_drawn = np.where(self.frontier.retry, layout.n_inputs, self.rule.drawn_inputs).astype(orders.dtype)
         lookups = block.inputs.take(rows, axis=0)
@@ -90,7 +92,7 @@ class Growth:
         entries = np.flatnonzero(orders.take(lookups) < n_drawn.take(position)[:, None])
         row = entries // n_features
         slots = block.slots.take(entries + (rows.take(row) - row) * n_features)
-        return histogram(position.take(row), slots, statistics.take(row, axis=1), layout)
+        return histogram(first_key.take(row) + slots, statistics.take(row, axis=1), layout.n_slots)
 
     def best_splits(self, cells: Histogram, totals: np.ndarray) -> Splits:
         return best_splits(cells, totals, self._draws(), self.layout, self.rule)
@@ -111,14 +113,15 @@ class Growth:
         is_open = rule.may_split(totals) & (paths < 1 << min(rule.max_depth, MAX_DEPTH))
         if self.branch_size:
             is_small = totals[EXTRA] <= self.branch_size
-            self.branches = np.concatenate([self.branches, children[is_open & is_small]])
+            self.forks = np.concatenate([self.forks, children[is_open & is_small]])
             is_open &= ~is_small
         seeds = np.concatenate([parents.seed, parents.seed])
-        following = Frontier(children, seeds, paths, np.zeros(len(paths), bool), totals).select(is_open)
+        following = Frontier(children, seeds, paths, np.zeros(len(paths), bool), totals)
+        following = following.select(np.flatnonzero(is_open))
         if rule.drawn_inputs is not None:
             stuck = ~self.frontier.retry
             stuck[splits.node] = False
-            retried = self.frontier._replace(retry=stuck).select(stuck)
+            retried = self.frontier._replace(retry=stuck).select(np.flatnonzero(stuck))
             following = Frontier(*(np.concatenate(pair, axis=-1) for pair in zip(following, retried)))
         self.frontier = following
 

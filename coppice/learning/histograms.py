@@ -131,18 +131,21 @@ def locate(sorted_keys: np.ndarray, keys: np.ndarray, key_range: int) -> np.ndar
     return table.take(keys).astype(np.intp)
 
 
-def histogram(node: np.ndarray, slot: np.ndarray, statistics: np.ndarray, layout: Layout) -> Histogram:
-    """Add up ``statistics``, which has one column per entry, by the entries' node and slot."""
-    keys = node * layout.n_slots + slot
+def histogram(keys: np.ndarray, statistics: np.ndarray, n_slots: int) -> Histogram:
+    """Add up the columns of ``statistics`` by their keys, each of which is ``node * n_slots + slot``."""
     key_range = int(keys.max(initial=0)) + 1
-    if key_range > _MAX_TABLE:
-        occupied = np.unique(keys)
-    else:
+    if key_range <= len(keys):
+        sums = add_up(keys, statistics, key_range)
+        occupied = np.flatnonzero(sums[WEIGHT])
+        return Histogram(*np.divmod(occupied, n_slots), sums.take(occupied, axis=1))
+    if key_range <= _MAX_TABLE:
         seen = np.zeros(key_range, bool)
         seen[keys] = True
         occupied = np.flatnonzero(seen)
+    else:
+        occupied = np.unique(keys)
     sums = add_up(locate(occupied, keys, key_range), statistics, len(occupied))
-    return Histogram(*np.divmod(occupied, layout.n_slots), sums)
+    return Histogram(*np.divmod(occupied, n_slots), sums)
 
 
 @lru_cache(maxsize=8)

@@ -6,9 +6,9 @@ its own cell, which bounds how far its neighbours can be, and then only the cell
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,26 +18,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.randomness import uniform
-from coppice.learning.blocks import scramble, tables_by_fold
-from coppice.learning.cells import CellTree, Points, squared_distances
-from coppice.learning.design import Design
+from coppice.learning.arrays import map_folds
+from coppice.learning.blocks import scramble
+from coppice.learning.cells import QUERIES_AT_ONCE, CellSearch, CellTree, Points
+from coppice.learning.design import Design, Fitted
 from coppice.learning.encoding import Inputs
 from coppice.operators.ordered import top_per_group
 from coppice.operators.skew import bounded_cogroup
 from coppice.runtime import Limits, materialize, ship_package, shuffle_width
 
-# The map of cells is built from about this many sampled rows per cell, and has a bounded number of cells.
+# The map of cells is built from a sample of about MAX_CELLS * _SAMPLES_PER_CELL rows at most.
 MAX_CELLS = 1 << 14
 _SAMPLES_PER_CELL = 64
-_LEAST_CELL_ROWS = 2048
-
-# Inside a task: rows that are compared with a query in one go, and queries that are handled at once.
-_LEAF_ROWS = 128
-_QUERIES_AT_ONCE = 8192
+_LEAST_CELL_ROWS = 4096
 
 _POINT = ["fold", "levels", "numbers"]
 _POINT_COLUMNS = "fold int, levels array<int>, numbers array<double>"
-_NEIGHBORS = "array<struct<squared_distance: double, row_id: long, label: double>>"
+_NEIGHBOR_FIELDS = {"squared_distance": pa.float64(), "row_id": pa.int64(), "label": pa.float64()}
+_NEIGHBORS_COLUMN = "neighbors array<struct<squared_distance: double, row_id: long, label: double>>"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -53,45 +51,38 @@ class NearestNeighbors:
 
 
 @dataclass(frozen=True)
-class FittedNeighbors:
+class FittedNeighbors(Fitted):
     index: NeighborIndex
     sizes: Sequence[int]
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def scorer(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        found = self.index.find(rows)
         scores = F.array(*[mean_label(F.slice("neighbors", 1, size)) for size in self.sizes])
-        return self.index.search(rows).select(*rows.columns, scores.alias("scores"))
+        return lambda frame: self.index.attach(frame, found).withColumn("scores", scores).drop("neighbors")
 
 
 def mean_label(neighbors: Column) -> Column:
-    return F.try_divide(F.aggregate(neighbors, F.lit(0.0), lambda sum_, row: sum_ + row["label"]), F.size(neighbors))
-
-
-class _FoldMap(NamedTuple):
-    """One fold's cells. A cell with too many rows for one task is dealt over ``n_tasks`` consecutive tasks."""
-
-    cells: CellTree
-    first_task: np.ndarray
-    n_tasks: np.ndarray
+    labels = F.aggregate(neighbors, F.lit(0.0), lambda so_far, neighbor: so_far + neighbor["label"])
+    return F.try_divide(labels, F.size(neighbors))
 
 
 class NeighborIndex:
     """The rows in ``known`` (a point, ``row_id`` and ``label``), partitioned for searches of ``k`` neighbours."""
 
     def __init__(self, known: DataFrame, inputs: Inputs, k: int):
-        spark = known.sparkSession
-        ship_package(spark)
+        ship_package(known.sparkSession)
         self.known = known
         self.inputs = inputs
         self.k = k
         maps = _map_cells(known)
-        n_tasks = sum(int(fold_map.n_tasks.sum()) for fold_map in maps.values())
-        self._n_partitions = max(1, min(n_tasks, 2 * shuffle_width(spark)))
-        self._maps = spark.sparkContext.broadcast(maps)
+        self._n_tasks = sum(int(fold_map.n_tasks.sum()) for fold_map in maps.values())
+        self._maps = known.sparkSession.sparkContext.broadcast(maps)
 
     @classmethod
     def build(cls, design: Design, k: int) -> NeighborIndex:
         """Index a design's training rows. Of equal points, only the ``k`` lowest ids can ever be neighbours."""
-        rows = design.side("train").select(*_point(design.inputs), "row_id", F.col("label").cast("double"))
+        identity = F.col("row_id").cast("long"), F.col("label").cast("double")
+        rows = design.side("train").select(*_point(design.inputs), *identity)
         return cls(materialize(top_per_group(rows, _POINT, ["row_id"], k).drop("place")), design.inputs, k)
 
     def search(self, rows: DataFrame, slack: float = 0.0) -> DataFrame:
@@ -100,39 +91,70 @@ class NeighborIndex:
         With ``slack``, a neighbour may be up to ``1 + slack`` times as far as the true one of its place, which
         spares the cells at the edge of the search (Arya et al. 1998).
         """
-        k, shrink = self.k, (1 + slack) ** -2
-        queries = rows.select(*_point(self.inputs)).distinct()
-        n_queries = queries.count()
-        known = self._send(self.known, f"{_POINT_COLUMNS}, row_id long, label double")
+        return self.attach(rows, self.find(rows, slack))
 
-        def visit(sent: DataFrame, work, column: str) -> DataFrame:
-            def guarded(queries: pa.Table, known: pa.Table) -> pa.Table:
-                return queries.select(_POINT).append_column(column.split()[0], [work(queries, known)])
+    def attach(self, rows: DataFrame, found: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("_point", F.struct(*_point(self.inputs)))
+        return keyed.join(found.hint("merge"), "_point", "left").drop("_point")
+
+    def find(self, rows: DataFrame, slack: float = 0.0) -> DataFrame:
+        """The neighbours of each distinct point among ``rows``."""
+        shrink, n_rows = (1 + slack) ** -2, rows.count()
+        known = self._send(self.known, _FoldMap.place)
 
-            schema = f"{_POINT_COLUMNS}, {column}"
-            return bounded_cogroup(sent, known, guarded, schema, self._n_partitions, n_queries)
+        def visit(queries: DataFrame, work: Callable, column: str) -> DataFrame:
+            return bounded_cogroup(queries, known, work, f"{_POINT_COLUMNS}, {column}", self._n_tasks, n_rows)
 
-        bounded = visit(self._send(queries, _POINT_COLUMNS), lambda q, rows: _radii(q, rows, k), "radius double")
-        if n_queries > Limits.of(rows.sparkSession).task_rows:
+        at_home = self._send(rows.select(*_point(self.inputs)).distinct(), _FoldMap.home)
+        bounded = visit(at_home, partial(_with_radius, k=self.k), "radius double")
+        if n_rows > Limits.of(rows.sparkSession).task_rows:
+            # The second visit reads its queries twice, to look for hot cells first.
             bounded = materialize(bounded)
-        widened = self._send(bounded, f"{_POINT_COLUMNS}, radius double", shrink)
-        found = visit(widened, lambda q, rows: _nearest(q, rows, k, shrink), f"neighbors {_NEIGHBORS}")
-        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k)
-        merged = found.groupBy(F.struct(*_POINT).alias("_point")).agg(nearest.alias("neighbors"))
-        keyed = rows.withColumn("_point", F.struct(*_point(self.inputs)))
-        return keyed.join(merged, "_point", "left").select(*rows.columns, "neighbors")
+        in_reach = self._send(bounded, partial(_FoldMap.reach, shrink=shrink))
+        found = visit(in_reach, partial(_with_neighbors, k=self.k, shrink=shrink), _NEIGHBORS_COLUMN)
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, self.k)
+        return found.groupBy(F.struct(*_POINT).alias("_point")).agg(nearest.alias("neighbors"))
 
-    def _send(self, points: DataFrame, columns: str, shrink: float | None = None) -> DataFrame:
-        """Add the ``task`` of each point's own cell or, given ``shrink``, of every cell in its ``radius``."""
+    def _send(self, points: DataFrame, route: Callable) -> DataFrame:
+        """One row for each pair of a point and a ``task`` that ``route(fold map, points)`` returns."""
         maps = self._maps
 
-        def address(batches) -> Iterator[pa.RecordBatch]:
-            for fold, table in tables_by_fold(batches, _QUERIES_AT_ONCE):
-                if fold in maps.value:
-                    rows, tasks = _tasks_of(table, maps.value[fold], shrink)
-                    yield from table.take(rows).append_column("task", [tasks]).to_batches()
+        def address(fold: int, table: pa.Table) -> Iterator[pa.Table]:
+            if fold in maps.value:
+                rows, tasks = route(maps.value[fold], table)
+                yield table.take(rows).append_column("task", [tasks])
+
+        columns = ", ".join(f"{name} {kind}" for name, kind in points.dtypes)
+        return map_folds(points, address, f"{columns}, task long", QUERIES_AT_ONCE)
+
+
+class _FoldMap(NamedTuple):
+    """One fold's cells. A cell with too many rows for one task is dealt over ``n_tasks`` consecutive tasks."""
+
+    cells: CellTree
+    first_task: np.ndarray
+    n_tasks: np.ndarray
+
+    def place(self, known: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Each labelled row goes to one of its cell's tasks."""
+        homes = self.cells.homes(Points.from_arrow(known))
+        dealt = scramble(known["row_id"].to_numpy().view(np.uint64)).view(np.int64) % self.n_tasks[homes]
+        return np.arange(len(known)), self.first_task[homes] + dealt
+
+    def home(self, queries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Any one task of a query's cell is enough to bound its radius."""
+        return np.arange(len(queries)), self.first_task[self.cells.homes(Points.from_arrow(queries))]
 
-        return points.mapInArrow(address, f"{columns}, task long")
+    def reach(self, queries: pa.Table, shrink: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each query goes to all tasks of its own cell and of the other cells within its radius."""
+        points = Points.from_arrow(queries)
+        homes = self.cells.homes(points)
+        rows, cells = self.cells.within(points, queries["radius"].to_numpy() * shrink)
+        away = cells != homes[rows]
+        rows, cells = np.concatenate([np.arange(len(homes)), rows[away]]), np.concatenate([homes, cells[away]])
+        copies = self.n_tasks[cells]
+        within_cell = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        return rows.repeat(copies), self.first_task[cells].repeat(copies) + within_cell
 
 
 def _point(inputs: Inputs) -> list[Column]:
@@ -143,14 +165,15 @@ def _point(inputs: Inputs) -> list[Column]:
 def _map_cells(known: DataFrame) -> dict[int, _FoldMap]:
     """Divide each fold's space into cells of similar size. The sample only balances the work."""
     spark = known.sparkSession
-    task_rows, n_rows = Limits.of(spark).task_rows, known.count()
-    cell_rows = min(max(n_rows / shuffle_width(spark), _LEAST_CELL_ROWS), task_rows / 4)
+    folds = known.groupBy("fold").agg(F.count("*").alias("size"), F.min("row_id").alias("first_row")).collect()
+    task_rows, n_rows = Limits.of(spark).task_rows, sum(fold.size for fold in folds)
+    cell_rows = min(max(2 * n_rows / shuffle_width(spark), _LEAST_CELL_ROWS), task_rows / 4)
     share = min(1.0, _SAMPLES_PER_CELL / max(cell_rows, n_rows / MAX_CELLS))
-    luck = uniform("cells", 0, "fold", "row_id")
-    sample = known.filter(luck < share).union(top_per_group(known, ["fold"], [luck], 1).drop("place")).toArrow()
+    is_first = F.col("row_id").isin([fold.first_row for fold in folds])
+    sample = known.filter(is_first | (uniform("cells", 0, "fold", "row_id") < share)).toArrow().sort_by("row_id")
     maps, n_used = {}, 0
-    for fold in sorted(pc.unique(sample["fold"]).to_pylist()):
-        points = Points.from_arrow(sample.filter(pc.equal(sample["fold"], fold)).sort_by("row_id"))
+    for fold, _, _ in sorted(folds):
+        points = Points.from_arrow(sample.filter(pc.equal(sample["fold"], fold)))
         cells = CellTree.grow(points, _SAMPLES_PER_CELL, is_sample=True)
         n_tasks = np.where(cells.left == 0, np.ceil(cells.sizes / share / task_rows), 0).astype(int)
         maps[fold] = _FoldMap(cells, n_used + np.cumsum(n_tasks) - n_tasks, n_tasks)
@@ -158,92 +181,26 @@ def _map_cells(known: DataFrame) -> dict[int, _FoldMap]:
     return maps
 
 
-def _tasks_of(table: pa.Table, fold_map: _FoldMap, shrink: float | None) -> tuple[np.ndarray, np.ndarray]:
-    cells, first_task, n_tasks = fold_map
-    points = Points.from_arrow(table)
-    if shrink is None:
-        homes = cells.homes(points)
-        dealt = scramble(table["row_id"].to_numpy().view(np.uint64)) >> np.uint64(1) if "row_id" in table.column_names else 0
-        return np.arange(len(table)), first_task[homes] + np.asarray(dealt, np.int64) % n_tasks[homes]
-    rows, reached = _cells_to_visit(cells, points, table["radius"].to_numpy() * shrink)
-    copies = n_tasks[reached]
-    within_cell = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-    return rows.repeat(copies), first_task[reached].repeat(copies) + within_cell
-
-
-def _cells_to_visit(cells: CellTree, points: Points, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a point and a cell: its own cell, and the others within its radius."""
-    homes = cells.homes(points)
-    rows, reached = cells.within(points, radius)
-    away = reached != homes[rows]
-    return np.concatenate([np.arange(len(homes)), rows[away]]), np.concatenate([homes, reached[away]])
-
-
-class _TaskSearch:
-    """The ``k`` nearest of one task's known rows found so far, for each of its queries."""
-
-    def __init__(self, queries: pa.Table, known: pa.Table, k: int):
-        self.rows = known.sort_by("row_id")
-        self.queries, self.known = Points.from_arrow(queries), Points.from_arrow(self.rows)
-        self.cells = CellTree.grow(self.known, _LEAF_ROWS, is_sample=False)
-        self.members = dict(_split_by(self.cells.homes(self.known), np.arange(len(known))))
-        self.distances = np.full((len(queries), k), np.inf)
-        self.positions = np.full((len(queries), k), len(known))
-        self.homes = self.cells.homes(self.queries)
-        self.compare(np.arange(len(queries)), self.homes)
-
-    def compare(self, queries: np.ndarray, cells: np.ndarray) -> None:
-        """Compare each of ``queries`` with the rows of the cell beside it."""
-        k = self.distances.shape[1]
-        for cell, visitors in _split_by(cells, queries):
-            members = self.members[cell]
-            for rows in np.array_split(visitors, math.ceil(len(visitors) * len(members) / (1 << 20))):
-                distances = squared_distances(self.queries.select(rows), self.known.select(members))
-                found, positions = [self.distances[rows].T], [self.positions[rows].T]
-                for _ in range(min(k, len(members))):
-                    nearest = (np.arange(len(rows)), distances.argmin(axis=1))
-                    found.append([distances[nearest]])
-                    positions.append([members[nearest[1]]])
-                    distances[nearest] = np.inf
-                found, positions = np.concatenate(found).T, np.concatenate(positions).T
-                best = np.lexsort((positions, found))[:, :k]
-                self.distances[rows] = np.take_along_axis(found, best, axis=1)
-                self.positions[rows] = np.take_along_axis(positions, best, axis=1)
-
-
-def _split_by(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(values[order], starts[1:]))
-
-
-def _radii(queries: pa.Table, known: pa.Table, k: int) -> np.ndarray:
-    """A squared distance within which each query has ``k`` known rows; infinite if its cell has too few."""
-    if len(known) < k:
-        return np.full(len(queries), np.inf)
-    search = _TaskSearch(queries, known, k)
-    _widen(search, np.flatnonzero(search.distances[:, -1] == np.inf), search.distances[:, -1])
-    return search.distances[:, -1].copy()
-
-
-def _widen(search: _TaskSearch, queries: np.ndarray, radius: np.ndarray) -> None:
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        part = queries[start : start + _QUERIES_AT_ONCE]
-        rows, cells = search.cells.within(search.queries.select(part), radius[part])
-        away = cells != search.homes[part[rows]]
-        search.compare(part[rows[away]], cells[away])
-
-
-def _nearest(queries: pa.Table, known: pa.Table, k: int, shrink: float) -> pa.Array:
-    """Per query, up to ``k`` nearest known rows within its radius."""
-    if not known:
-        empty = pa.StructArray.from_arrays([np.empty(0), np.empty(0, int), np.empty(0)], ["squared_distance", "row_id", "label"])
-        return pa.ListArray.from_arrays(np.zeros(len(queries) + 1, np.int32), empty)
-    radius = queries["radius"].to_numpy()
-    search = _TaskSearch(queries, known, k)
-    _widen(search, np.arange(len(queries)), np.minimum(radius, search.distances[:, -1]) * shrink)
-    is_found = (search.positions < len(known)) & (search.distances <= radius[:, None])
-    rows = search.rows.take(search.positions[is_found])
-    columns = [search.distances[is_found], rows["row_id"].to_numpy(), rows["label"].to_numpy()]
-    neighbors = pa.StructArray.from_arrays(columns, ["squared_distance", "row_id", "label"])
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(is_found.sum(axis=1))].astype(np.int32), neighbors)
+def _with_radius(queries: pa.Table, known: pa.Table, k: int) -> pa.Table:
+    """Add a squared distance within which each query has ``k`` known rows; infinite if there are too few."""
+    radius = np.full(len(queries), np.inf)
+    if len(known) >= k:
+        search = CellSearch(Points.from_arrow(queries), Points.from_arrow(known), k)
+        search.widen(np.flatnonzero(search.distances[:, -1] == np.inf), radius)
+        radius = search.distances[:, -1]
+    return queries.select(_POINT).append_column("radius", [radius])
+
+
+def _with_neighbors(queries: pa.Table, known: pa.Table, k: int, shrink: float) -> pa.Table:
+    """Add up to ``k`` nearest known rows within each query's radius."""
+    counts, neighbors = np.zeros(len(queries), int), pa.array([], pa.struct(_NEIGHBOR_FIELDS))
+    if known:
+        known, radius = known.sort_by("row_id"), queries["radius"].to_numpy()
+        search = CellSearch(Points.from_arrow(queries), Points.from_arrow(known), k)
+        search.widen(np.arange(len(queries)), np.minimum(radius, search.distances[:, -1]) * shrink)
+        is_found = (search.distances < np.inf) & (search.distances <= radius[:, None])
+        identity = [known[name].to_numpy()[search.positions[is_found]] for name in ("row_id", "label")]
+        counts = is_found.sum(axis=1)
+        neighbors = pa.StructArray.from_arrays([search.distances[is_found], *identity], list(_NEIGHBOR_FIELDS))
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return queries.select(_POINT).append_column("neighbors", pa.ListArray.from_arrays(offsets, neighbors))

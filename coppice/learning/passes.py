@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,11 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.learning.arrays import to_lists
-from coppice.learning.blocks import Block, tables_by_fold
+from coppice.learning.arrays import PackedRows, to_lists
+from coppice.learning.blocks import Block
 from coppice.learning.growth import Growth
 from coppice.learning.histograms import WEIGHT, Histogram, Splits, add_up
-from coppice.runtime import Limits
 
 _STATISTICS = ("sum", "weight", "extra")
 _NODES_PER_SEARCH = 64
@@ -23,6 +23,7 @@ _NODES_PER_SEARCH = 64
 # A histogram cell in this slot carries its node's totals.
 _TOTALS_SLOT = -1
 
+_CELL_COLUMNS = "job int, node long, slot long, sum double, weight double, extra double"
 _DECISION_COLUMNS = """job int, node long, totals array<double>, feature long, low long, high long,
     left_sums array<double>, level_codes array<long>"""
 
@@ -35,56 +36,55 @@ class GrowthJob(NamedTuple):
     statistics: Callable[[Block, pa.Table], np.ndarray]
 
 
-def grow_across_partitions(examples: DataFrame, jobs: Sequence[GrowthJob]) -> None:
-    """Finish the trees of ``jobs`` on examples of any size, in one shared pass per level.
+def grow_across_partitions(examples: PackedRows, jobs: Sequence[GrowthJob]) -> None:
+    """Finish the trees of ``jobs`` on examples of any size, in one shared pass per level."""
+    while open_jobs := [job for job in jobs if job.growth.is_open]:
+        decisions = _decide_level(examples, open_jobs).sort_by([("job", "ascending"), ("node", "ascending")])
+        bounds = np.searchsorted(decisions["job"].to_numpy(), np.arange(len(open_jobs) + 1))
+        for job, start, end in zip(open_jobs, bounds, bounds[1:]):
+            _apply_decisions(job.growth, decisions[start:end])
+
 
-    Each partition adds up its own histograms, Spark sums them cell by cell, and tasks search them for a few
-    nodes each. Only the chosen splits are collected.
+def _decide_level(examples: PackedRows, jobs: Sequence[GrowthJob]) -> pa.Table:
+    """One decision per open node.
+
+    Each partition adds up its own histograms, Spark sums them cell by cell, and tasks search the sums of a few
+    nodes each. No key of either shuffle can be hot, and only the decisions are collected.
     """
-    spark = examples.sparkSession
-    block_rows = Limits.of(spark).task_rows
-    statistics = ", ".join(f"{name} double" for name in _STATISTICS)
-    while open_jobs := [job for job in jobs if job.growth.is_open]:
-        shared = spark.sparkContext.broadcast(open_jobs)
-        decisions = (
-            examples.mapInArrow(
-                lambda batches: _partial_histograms(batches, shared.value, block_rows),
-                f"job int, node long, slot long, {statistics}",
-            )
+    shared = examples.frame.sparkSession.sparkContext.broadcast(jobs)
+    try:
+        return (
+            examples.map(lambda fold, table: _partial_histograms(fold, table, shared.value), _CELL_COLUMNS)
             .groupBy("job", "node", "slot")
             .agg(*[F.sum(name).alias(name) for name in _STATISTICS])
             .groupBy("job", F.expr(f"node div {_NODES_PER_SEARCH}"))
             .applyInArrow(lambda cells: _decide(cells, shared.value), _DECISION_COLUMNS)
             .toArrow()
-            .sort_by([("job", "ascending"), ("node", "ascending")])
         )
-        bounds = np.searchsorted(decisions["job"].to_numpy(), np.arange(len(open_jobs) + 1))
-        for job, start, end in zip(open_jobs, bounds, bounds[1:]):
-            _apply_decisions(job.growth, decisions[start:end])
+    finally:
         shared.destroy()
 
 
-def _partial_histograms(batches, jobs: Sequence[GrowthJob], block_rows: int) -> Iterator[pa.RecordBatch]:
-    for fold, table in tables_by_fold(batches, block_rows):
-        block = None
-        for number, (job_fold, growth, statistics_of) in enumerate(jobs):
-            if job_fold != fold:
-                continue
-            block = block or Block.from_arrow(table, growth.layout)
-            statistics = statistics_of(block, table)
-            drawn = np.flatnonzero(statistics[WEIGHT] > 0)
-            position = growth.positions().take(growth.trees.leaves(block.codes.take(drawn, axis=0))[0])
-            rows, position = drawn[position >= 0], position[position >= 0]
-            statistics = statistics.take(rows, axis=1)
-            totals = add_up(position, statistics, len(growth.frontier.node))
-            reached = np.flatnonzero(totals[WEIGHT])
-            yield _cell_batch(number, Histogram(reached, np.full(len(reached), _TOTALS_SLOT), totals[:, reached]))
-            yield _cell_batch(number, growth.histogram(block, rows, position, statistics))
-
-
-def _cell_batch(job: int, cells: Histogram) -> pa.RecordBatch:
-    sums = dict(zip(_STATISTICS, [*cells.sums, np.zeros(len(cells.node))]))
-    return pa.record_batch({"job": np.full(len(cells.node), job, np.int32), "node": cells.node, "slot": cells.slot, **sums})
+def _partial_histograms(fold: int, table: pa.Table, jobs: Sequence[GrowthJob]) -> Iterator[pa.Table]:
+    block_for = cache(partial(Block.from_arrow, table))
+    for number, job in enumerate(jobs):
+        if job.fold != fold:
+            continue
+        growth, block = job.growth, block_for(job.growth.layout)
+        statistics = job.statistics(block, table)
+        position = growth.positions().take(growth.trees.leaves(block.codes)[0])
+        rows = np.flatnonzero((position >= 0) & (statistics[WEIGHT] > 0))
+        position, statistics = position.take(rows), statistics.take(rows, axis=1)
+        totals = add_up(position, statistics, len(growth.frontier.node))
+        reached = np.flatnonzero(totals[WEIGHT])
+        yield _cell_table(number, Histogram(reached, np.full(len(reached), _TOTALS_SLOT), totals[:, reached]))
+        yield _cell_table(number, growth.histogram(block, rows, position, statistics))
+
+
+def _cell_table(job: int, cells: Histogram) -> pa.Table:
+    size = len(cells.node)
+    sums = dict(zip(_STATISTICS, [*cells.sums, np.zeros(size)]))
+    return pa.table({"job": np.full(size, job, np.int32), "node": cells.node, "slot": cells.slot, **sums})
 
 
 def _decide(cells: pa.Table, jobs: Sequence[GrowthJob]) -> pa.Table:

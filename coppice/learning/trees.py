@@ -11,6 +11,9 @@ import pyarrow as pa
 
 TREE_COLUMNS = "nodes array<int>, node_values array<double>, level_masks array<boolean>"
 
+# Trees times rows to work on at once: enough to fill NumPy's vectors, and few enough to stay in the cache.
+WALKS_AT_ONCE = 1 << 16
+
 # The rows of ``Trees.nodes``.
 FEATURE, LOW, HIGH, MASK_START, LEFT, RIGHT = range(6)
 

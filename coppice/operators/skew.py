@@ -8,20 +8,24 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coppice.runtime import Limits, broadcast_if_small, materialize, ship_package
+from coppice.runtime import Limits, broadcast_if_small, materialize, ship_package, shuffle_width
 
 _HOT_KEY_BYTES = 64
+_TASKS_PER_CORE = 32
 
 
 def deal_into_lanes(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], lane_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Add ``lane`` to both sides, such that a key has about ``lane_rows`` of ``rows`` per lane at most."""
+    """Add ``lane`` to both sides, such that a key has about ``lane_rows`` of ``rows`` per lane at most.
+
+    The rows must be distinct, since a row's lane is a hash of all its columns.
+    """
     key = F.xxhash64(*keys).alias("_key")
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / lane_rows).cast("int").alias("_lanes"))
     hot = materialize(sizes.filter("_lanes > 1"))
@@ -33,8 +37,7 @@ def deal_into_lanes(
         counted = side.select("*", key).join(broadcast_if_small(hot, n_hot * _HOT_KEY_BYTES), "_key", "left")
         return counted.fillna(1, "_lanes")
 
-    # Any lane gives the same result. The partition number spreads even rows that are exact copies.
-    own_lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_lanes"))
+    own_lane = F.pmod(F.xxhash64(*rows.columns), F.col("_lanes"))
     every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
     return (
         with_lane_count(rows).select(*rows.columns, own_lane.alias("lane")),
@@ -52,39 +55,41 @@ def salted_join(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> D
     return rows.join(summaries, [*keys, "lane"]).drop("lane")
 
 
+def group_tasks(rows: DataFrame, n_tasks: int) -> GroupedData:
+    """Group rows by their ``task`` number and, if they have one, by ``lane``.
+
+    Consecutive tasks go to different partitions. Hashing would put some of a few heavy tasks on one core.
+    """
+    n_partitions = max(1, min(n_tasks, _TASKS_PER_CORE * shuffle_width(rows.sparkSession)))
+    keys = [name for name in ("task", "lane") if name in rows.columns]
+    placed = rows.withColumn("partition", (sum(map(F.col, keys)) % n_partitions).cast("int"))
+    return placed.repartitionById(n_partitions, "partition").groupBy("partition", *keys)
+
+
 def bounded_cogroup(
     rows: DataFrame,
     partners: DataFrame,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
-    n_partitions: int,
-    rows_per_task_at_most: int,
+    n_tasks: int,
+    most_rows: int,
 ) -> DataFrame:
-    """Run ``work(rows, partners)`` per ``task`` number, without giving any call too many ``rows``.
+    """Run ``work(rows, partners)`` per ``task`` number, without giving any call more ``rows`` than it may hold.
 
-    The caller bounds the ``partners`` of a task. Lanes are only looked for if ``rows_per_task_at_most``, a
-    bound that the caller knows, is too high. Consecutive tasks go to different partitions.
+    The caller bounds the ``partners`` of a task, and knows that no task has more than ``most_rows``. Hot tasks
+    are only looked for if that is too many.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
-    limit = Limits.of(spark).task_rows
-    if rows_per_task_at_most > limit:
-        sides = deal_into_lanes(rows, partners, ["task"], limit)
-    else:
-        sides = _single_lane(rows), _single_lane(partners)
-    partition = F.pmod(F.pmod("task", F.lit(n_partitions)) + F.hash("lane").cast("bigint"), F.lit(n_partitions))
-    left, right = (
-        side.withColumn("partition", partition.cast("int"))
-        .repartitionById(n_partitions, "partition")
-        .groupBy("partition", "task", "lane")
-        for side in sides
-    )
+    ship_package(rows.sparkSession)
+    limit = Limits.of(rows.sparkSession).task_rows
+    if most_rows > limit:
+        rows, partners = deal_into_lanes(rows, partners, ["task"], limit)
+        n_tasks += most_rows // limit
     result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(own_rows: pa.Table, own_partners: pa.Table) -> pa.Table:
         return work(own_rows, own_partners).cast(result_schema) if own_rows else result_schema.empty_table()
 
-    return left.cogroup(right).applyInArrow(run, schema)
+    return group_tasks(rows, n_tasks).cogroup(group_tasks(partners, n_tasks)).applyInArrow(run, schema)
 
 
 def _single_lane(side: DataFrame) -> DataFrame:

@@ -92,7 +92,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """Settings or per-candidate results as a DataFrame. Absent keys are null."""
     columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(columns)), columns)
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns).coalesce(1)
 
 
 def spread(scan: DataFrame) -> DataFrame:
