@@ -38,7 +38,7 @@ _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _PYTHON_ENTRY = rf"{_QUOTED} *+: *+(?:{_QUOTED}|{_NUMBER}|None|True|False) *+(?:, *+|(?=\}}))"
 _JSON_ENTRY = rf'{_DOUBLE_QUOTED} *+: *+(?:{_DOUBLE_QUOTED}|{_NUMBER}|null|true|false) *+(?:, *+(?=")|(?=\}}))'
 _PLAIN_DICTIONARY = rf"\A *+\{{ *+(?:(?:{_PYTHON_ENTRY})*+|(?:{_JSON_ENTRY})*+)\}} *+\z"
-_TOKEN = rf"{_QUOTED}|[^{{}}:, ]++"
+_PLAIN_ENTRY = rf"({_QUOTED}) *+: *+({_QUOTED}|[^}}, ]++)"
 
 _ENTRIES = "array<struct<param: string, kind: string, number_value: double, text_value: string>>"
 _ARROW_ENTRY = pa.struct(
@@ -53,23 +53,22 @@ def with_entries(trials: DataFrame, strip_prefix: bool = False) -> DataFrame:
     that is not a dictionary of such values has no entries.
     """
     ship_package(trials.sparkSession)
-    text, plain = F.col("params"), F.col("_plain")
-    tokenized = trials.withColumn("_plain", text.rlike(_PLAIN_DICTIONARY)).withColumns(
-        {
-            "_unusual": F.arrow_udf(_read_unusual, _ENTRIES)(F.when(~plain, text)),
-            "_tokens": F.regexp_extract_all(F.when(plain, text).otherwise(""), F.lit(_TOKEN), 0),
-        }
-    )
-    paired = tokenized.withColumn("_keys", F.filter("_tokens", lambda _, i: i % 2 == 0)).withColumn(
-        "_keys", F.transform("_keys", _unquote)
-    )
-    keys = F.col("_keys")
-    every = F.transform(keys, lambda key, i: _plain_entry(key, F.get("_tokens", 2 * i + 1)))
-    last = F.filter(every, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry.param))
-    entries = F.coalesce("_unusual", last)
+    text = F.col("params")
+    unusual = F.arrow_udf(_read_unusual, _ENTRIES)(F.when(~text.rlike(_PLAIN_DICTIONARY), text))
+    keys, tokens = (F.regexp_extract_all(text, F.lit(_PLAIN_ENTRY), group) for group in (1, 2))
+    # The outer transform only names the entries, so that they are not parsed again for each comparison.
+    plain = F.transform(F.array(F.zip_with(keys, tokens, _plain_entry)), _last_of_each_key)[0]
+    entries = F.coalesce(unusual, plain, F.array())
     if strip_prefix:
         entries = F.transform(entries, lambda entry: entry.withField("param", without_prefix(entry.param)))
-    return paired.select(*trials.columns, entries.alias("entries"))
+    return trials.withColumn("entries", entries)
+
+
+def explode_entries(trials: DataFrame, strip_prefix: bool = False) -> DataFrame:
+    """One row per trial and entry, with the entry's fields in place of ``params``."""
+    # For an inner explode, Spark would parse every text a second time to filter out the empty ones.
+    exploded = with_entries(trials, strip_prefix).select("*", F.inline_outer("entries"))
+    return exploded.drop("params", "entries").dropna(subset="param")
 
 
 def without_prefix(name: Column | str) -> Column:
@@ -102,16 +101,23 @@ def _unquote(token: Column) -> Column:
 
 def _plain_entry(key: Column, token: Column) -> Column:
     initial = token.substr(1, 1)
-    is_string, is_boolean, is_none = initial.isin("'", '"'), initial.isin(*"TFtf"), initial.isin("N", "n")
-    kind = F.when(is_string, "string").when(is_boolean, "boolean").when(is_none, "none").otherwise("number")
+    is_string, is_boolean, is_number = initial.isin(*"'\""), initial.isin(*"TFtf"), initial.isin(*"-0123456789")
+    kind = F.when(is_number, "number").when(is_string, "string").when(is_boolean, "boolean").otherwise("none")
     return F.struct(
-        key.alias("param"),
+        _unquote(key).alias("param"),
         kind.alias("kind"),
-        F.when(kind == "number", token.cast("double")).alias("number_value"),
+        F.when(is_number, token.try_cast("double")).alias("number_value"),
         F.when(is_string, _unquote(token)).when(is_boolean, F.lower(token)).alias("text_value"),
     )
 
 
+def _last_of_each_key(entries: Column) -> Column:
+    def is_last(entry: Column, i: Column) -> Column:
+        return ~F.array_contains(F.slice(entries["param"], i + 2, F.size(entries)), entry["param"])
+
+    return F.filter(entries, is_last)
+
+
 def _read_unusual(texts: pa.Array) -> pa.Array:
     with warnings.catch_warnings(action="ignore", category=SyntaxWarning):
         entries = [None if text is None else _read_entries(text.strip()) for text in texts.to_pylist()]

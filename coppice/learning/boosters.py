@@ -11,7 +11,7 @@ from coppice.learning.blocks import Block
 from coppice.learning.boosting import Booster, Errors, Member
 from coppice.learning.design import Fold
 from coppice.learning.histograms import EXTRA, WEIGHT, Layout, SplitRule
-from coppice.learning.trees import Ensemble, Trees, logistic
+from coppice.learning.trees import Trees, logistic
 
 _LEAST_SHARE = 1e-12
 
@@ -31,11 +31,14 @@ class _Additive(Booster):
     def fits_means(self) -> bool:
         return self.subsample == 1
 
-    def empty_ensemble(self, fold: Fold) -> Ensemble:
+    def combiner(self, fold: Fold) -> str:
+        return "sum" if fold.regression else "logistic"
+
+    def base_score(self, fold: Fold) -> float:
         if fold.regression:
-            return Ensemble([], np.empty(0), "sum", fold.mean)
+            return fold.mean
         share = min(max(fold.mean, _LEAST_SHARE), 1 - _LEAST_SHARE)
-        return Ensemble([], np.empty(0), "logistic", math.log(share / (1 - share)))
+        return math.log(share / (1 - share))
 
     def admit(self, fold: Fold, tree: Trees, errors: Errors | None, is_first: bool) -> Member:
         return Member(tree, self.learning_rate)
@@ -114,8 +117,11 @@ class AdaBoost(Booster):
 
     measures_errors = True
 
-    def empty_ensemble(self, fold: Fold) -> Ensemble:
-        return Ensemble([], np.empty(0), "median" if fold.regression else "mean", 0.0)
+    def combiner(self, fold: Fold) -> str:
+        return "median" if fold.regression else "mean"
+
+    def base_score(self, fold: Fold) -> float:
+        return 0.0
 
     def rule(self, fold: Fold) -> SplitRule:
         return replace(fold.impurity_rule(self.max_depth), votes=not fold.regression)

@@ -23,7 +23,7 @@ from coppice.functions.columns import constant
 from coppice.learning.arrays import PackedRows, to_lists, to_matrix
 from coppice.learning.blocks import Block, derive_seed
 from coppice.learning.design import Design, Fold, copy_to_tasks
-from coppice.learning.ensembles import MEMBER_COLUMNS, FittedEnsembles, ensembles_from_arrow, ensembles_to_arrow
+from coppice.learning.ensembles import ENSEMBLE_COLUMNS, FittedEnsembles, ensembles_from_arrow, ensembles_to_arrow
 from coppice.learning.growth import Growth, grow_in_block
 from coppice.learning.histograms import Layout, SplitRule
 from coppice.learning.passes import GrowthJob, grow_across_partitions
@@ -85,8 +85,11 @@ class Booster(ABC):
         return None
 
     @abstractmethod
-    def empty_ensemble(self, fold: Fold) -> Ensemble:
-        """The combiner and the base score, which is also every example's first state."""
+    def combiner(self, fold: Fold) -> str: ...
+
+    @abstractmethod
+    def base_score(self, fold: Fold) -> float:
+        """The ensemble's base score, which is also every example's first state."""
 
     @abstractmethod
     def rule(self, fold: Fold) -> SplitRule: ...
@@ -127,8 +130,8 @@ class _Run:
         return Growth(self.layout, self.booster.rule(self.fold), [self.next_seed])
 
     def ensemble(self) -> Ensemble:
-        trees, weights = [m.tree for m in self.members], np.array([m.weight for m in self.members], float)
-        return self.booster.empty_ensemble(self.fold)._replace(members=trees, weights=weights)
+        trees, weights = [m.tree for m in self.members], [m.weight for m in self.members]
+        return Ensemble.of(trees, weights, self.booster.combiner(self.fold), self.booster.base_score(self.fold))
 
 
 def fit_boosters(design: Design, learners: Sequence[Booster]) -> FittedEnsembles:
@@ -176,7 +179,7 @@ class _PartitionedExamples:
     def __init__(self, examples: DataFrame, runs: list[_Run]):
         initial = np.zeros((max(run.fold.number for run in runs) + 1, max(run.fit for run in runs) + 1))
         for run in runs:
-            initial[run.fold.number, run.fit] = run.ensemble().base_score
+            initial[run.fold.number, run.fit] = run.booster.base_score(run.fold)
         state = F.get(constant(initial.tolist(), "array<array<double>>"), "fold")
         balanced = examples.repartition(shuffle_width(examples.sparkSession), "key")
         self._rows = PackedRows(materialize(PackedRows.of(balanced.withColumn("state", state)).frame))
@@ -240,7 +243,7 @@ class _BlockExamples:
 
     def __init__(self, block: Block, run: _Run):
         self._block = block
-        self._state = np.full(len(block.label), run.ensemble().base_score)
+        self._state = np.full(len(block.label), run.booster.base_score(run.fold))
 
     def grow(self, runs: list[_Run]) -> list[Trees]:
         (run,) = runs
@@ -266,5 +269,5 @@ def _boost_in_tasks(examples: DataFrame, runs: list[_Run]) -> dict[tuple[int, in
         return ensembles_to_arrow({(run.fold.number, run.fit): run.ensemble()})
 
     copies = copy_to_tasks(examples, [run.fold.number for run in runs])
-    fitted = group_tasks(copies, len(runs)).applyInArrow(fit_one, MEMBER_COLUMNS)
+    fitted = group_tasks(copies, len(runs)).applyInArrow(fit_one, ENSEMBLE_COLUMNS)
     return ensembles_from_arrow(fitted.toArrow())

@@ -160,7 +160,7 @@ class _ViewReader:
         sums = np.zeros((len(views), len(codes)))
         stride = max(1, WALKS_AT_ONCE // len(members))
         for start in range(0, len(codes), stride):
-            leaves = trees.leaves(codes[start : start + stride], len(members))
+            leaves = trees.leaves(codes[start : start + stride], range(len(members)))
             for i, view in enumerate(views):
                 used = leaves[max(view.first_member - members.start, 0) : max(view.end_member - members.start, 0)]
                 sums[i, start : start + stride] = answers[view.depth, view.of_paths].take(used).sum(axis=0)

@@ -124,7 +124,7 @@ def _bins(train: DataFrame, inputs: Inputs) -> DataFrame:
     ]
     feature = ["fold", "feature_no"]
     values = train.select("fold", F.posexplode(F.array(*cells)).alias("feature_no", "cell"))
-    counted = values.groupBy(*feature, "cell.level", "cell.number").count()
+    counted = materialize(values.groupBy(*feature, "cell.level", "cell.number").count())
     ranked = OrderedGroups(counted, feature, ["level", "number"]).annotate(
         counted,
         before={"rank": row_count(), "rows_below": total("count"), "previous": highest("number")},

@@ -17,7 +17,8 @@ from coppice.learning.design import Fitted
 from coppice.learning.trees import TREE_COLUMNS, Ensemble, Trees
 from coppice.runtime import Limits, ship_package, within_budget
 
-MEMBER_COLUMNS = f"fold long, fit long, member long, combiner string, base_score double, weight double, {TREE_COLUMNS}"
+ENSEMBLE_COLUMNS = f"""fold long, fit long, roots array<long>, weights array<double>, combiner string,
+    base_score double, {TREE_COLUMNS}"""
 
 # Ensembles by fold and fit.
 Ensembles = Mapping[tuple[int, int], Ensemble]
@@ -35,14 +36,14 @@ class FittedEnsembles(Fitted):
         spark = rows.sparkSession
         fit_bytes = Counter()
         for (_, fit), ensemble in self.ensembles.items():
-            fit_bytes[fit] += ensemble.nbytes
+            fit_bytes[fit] += ensemble.trees.nbytes
         parts = within_budget(self.views, lambda view: fit_bytes[view[0]], Limits.of(spark).broadcast_bytes)
         scores = F.concat(*[self._scores(spark, views) for views in parts])
         return lambda frame: frame.withColumn("scores", scores)
 
     def member_values(self, rows: DataFrame, fit: int = 0) -> DataFrame:
         """Add ``member_values``: the unweighted value of each tree of one fit, in order."""
-        n_members = max((len(e.members) for (_, own), e in self.ensembles.items() if own == fit), default=0)
+        n_members = max((len(e.roots) for (_, own), e in self.ensembles.items() if own == fit), default=0)
 
         def of_fold(ensembles: Ensembles, fold: int, codes: np.ndarray) -> np.ndarray:
             return ensembles[fold, fit].member_values(codes)
@@ -81,31 +82,19 @@ class FittedEnsembles(Fitted):
 
 
 def ensembles_to_arrow(ensembles: Ensembles) -> pa.Table:
-    """One row of ``MEMBER_COLUMNS`` per tree."""
-    return pa.Table.from_pylist(
-        [
-            {
-                "fold": fold,
-                "fit": fit,
-                "member": member,
-                "combiner": ensemble.combiner,
-                "base_score": ensemble.base_score,
-                "weight": ensemble.weights[member],
-                **tree.to_record(),
-            }
-            for (fold, fit), ensemble in ensembles.items()
-            for member, tree in enumerate(ensemble.members)
-        ]
-    )
-
-
-def ensembles_from_arrow(members: pa.Table) -> dict[tuple[int, int], Ensemble]:
-    members = members.sort_by([(name, "ascending") for name in ("fold", "fit", "member")]).combine_chunks()
-    keys = list(zip(members["fold"].to_pylist(), members["fit"].to_pylist()))
-    weights = members["weight"].to_numpy()
+    """One row of ``ENSEMBLE_COLUMNS`` for each ensemble."""
+    records = [
+        {"fold": fold, "fit": fit, "roots": roots, "weights": weights, "combiner": combiner, "base_score": base_score}
+        | trees.to_record()
+        for (fold, fit), (trees, roots, weights, combiner, base_score) in ensembles.items()
+    ]
+    return pa.Table.from_pylist(records)
+
+
+def ensembles_from_arrow(table: pa.Table) -> Ensembles:
     ensembles = {}
-    for key, rows in itertools.groupby(range(len(keys)), keys.__getitem__):
-        rows = list(rows)
-        combiner, base_score = (members[name][rows[0]].as_py() for name in ("combiner", "base_score"))
-        ensembles[key] = Ensemble([Trees.from_arrow(members, i) for i in rows], weights[rows], combiner, base_score)
+    for i, head in enumerate(table.select(["fold", "fit", "combiner", "base_score"]).to_pylist()):
+        roots, weights = (np.asarray(table[name][i].values) for name in ("roots", "weights"))
+        ensemble = Ensemble(Trees.from_arrow(table, i), roots, weights, head["combiner"], head["base_score"])
+        ensembles[head["fold"], head["fit"]] = ensemble
     return ensembles

@@ -87,8 +87,8 @@ class _Coder:
 
     def ensemble(self, model: dict) -> Ensemble:
         trees = [self.tree(member["nodes"]) for member in model["members"]]
-        weights = np.array([member["weight"] for member in model["members"]])
-        return Ensemble(trees, weights, model["combiner"], model["base_score"])
+        weights = [member["weight"] for member in model["members"]]
+        return Ensemble.of(trees, weights, model["combiner"], model["base_score"])
 
 
 def score_with_stored(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ NO_MASK = -(1 << 30)
 
 @dataclass
 class Trees:
-    """One or more binary trees over integer codes, in one node table whose first nodes are the roots.
+    """One or more binary trees over integer codes, in one node table.
 
     A row goes left if its code of ``FEATURE`` lies in ``[LOW, HIGH]`` or is set in the node's stretch of
     ``masks``. The range expresses a threshold, with or without the null code 0, or a single level. A mask
@@ -40,6 +41,17 @@ class Trees:
         trees.add_leaves(np.zeros(count))
         return trees
 
+    @classmethod
+    def concatenate(cls, parts: Sequence[Trees]) -> tuple[Trees, np.ndarray]:
+        """One node table for several, and the first node of each part in it."""
+        sizes, mask_sizes = np.array([(len(part.values), len(part.masks)) for part in parts]).T
+        firsts = np.cumsum(sizes) - sizes
+        nodes = np.concatenate([part.nodes for part in parts], axis=1)
+        nodes[[LEFT, RIGHT]] += firsts.repeat(sizes)
+        nodes[MASK_START] += (np.cumsum(mask_sizes) - mask_sizes).repeat(sizes) * (nodes[MASK_START] != NO_MASK)
+        values, masks = np.concatenate([p.values for p in parts]), np.concatenate([p.masks for p in parts])
+        return cls(nodes, values, masks), firsts
+
     @classmethod
     def from_arrow(cls, table: pa.Table, row: int) -> Trees:
         nodes, values, masks = (
@@ -80,12 +92,12 @@ class Trees:
             right &= ~self.masks.take(nodes[MASK_START].take(at) + code, mode="clip")
         return nodes[LEFT:].take(at + right * nodes.shape[1]).astype(np.intp)
 
-    def leaves(self, codes: np.ndarray, n_roots: int = 1) -> np.ndarray:
+    def leaves(self, codes: np.ndarray, roots: Sequence[int] = (0,)) -> np.ndarray:
         """The leaves reached, with one row per root and one column per row of ``codes``."""
         is_inner = self.nodes[LEFT] != self.nodes[RIGHT]
-        reached = np.repeat(np.arange(n_roots), len(codes))
+        reached = np.repeat(roots, len(codes))
         walks, at = np.arange(len(reached)), reached
-        starts = np.tile(np.arange(len(codes)) * codes.shape[1], n_roots)
+        starts = np.tile(np.arange(len(codes)) * codes.shape[1], len(roots))
         while n_moving := np.count_nonzero(moving := is_inner.take(at)):
             if 4 * n_moving < 3 * len(walks):
                 reached[walks] = at
@@ -93,7 +105,7 @@ class Trees:
                 walks, starts, at = walks.take(kept), starts.take(kept), at.take(kept)
             at = self.step(codes, starts, at)
         reached[walks] = at
-        return reached.reshape(n_roots, len(codes))
+        return reached.reshape(len(roots), len(codes))
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
         return self.values.take(self.leaves(codes)[0])
@@ -106,7 +118,7 @@ class Trees:
         return paths
 
     def generations(self, n_roots: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield ``(parents, left children, right children)`` level by level."""
+        """Yield ``(parents, left children, right children)`` level by level, from the first nodes as roots."""
         level = np.arange(n_roots)
         while len(parents := level[self.nodes[LEFT, level] != level]):
             left, right = self.nodes[LEFT, parents], self.nodes[RIGHT, parents]
@@ -115,24 +127,26 @@ class Trees:
 
 
 class Ensemble(NamedTuple):
-    """Single trees in order, and how their leaf values combine.
+    """Member trees, in the order of ``roots``, and how their leaf values combine.
 
     ``mean`` and ``median`` are weighted. ``sum`` adds the weighted values to ``base_score``, and ``logistic``
     turns that sum into a probability.
     """
 
-    members: list[Trees]
+    trees: Trees
+    roots: np.ndarray
     weights: np.ndarray
     combiner: str
     base_score: float
 
-    @property
-    def nbytes(self) -> int:
-        return sum(member.nbytes for member in self.members)
+    @classmethod
+    def of(cls, members: Sequence[Trees], weights: Sequence[float], combiner: str, base_score: float) -> Ensemble:
+        return cls(*Trees.concatenate(members), np.array(weights, float), combiner, base_score)
 
     def member_values(self, codes: np.ndarray) -> np.ndarray:
         """The leaf values reached, with one row per member and one column per row of ``codes``."""
-        return np.array([member.predict(codes) for member in self.members]).reshape(-1, len(codes))
+        together = itertools.batched(self.roots, max(1, WALKS_AT_ONCE // len(codes)))
+        return np.concatenate([self.trees.values.take(self.trees.leaves(codes, roots)) for roots in together])
 
     def combine(self, member_values: np.ndarray, first: int = 0, end: int | None = None) -> np.ndarray:
         """The prediction of the members from ``first`` up to, but not including, ``end``."""

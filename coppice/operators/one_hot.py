@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.operators.ordered import with_position
-from coppice.runtime import broadcast_if_small
+from coppice.runtime import broadcast_if_small, materialize
 
 # The level that stands in for null text when it is imputed.
 MISSING_LEVEL = "missing"
@@ -32,7 +32,7 @@ def fit_vocabulary(rows: DataFrame, features: Sequence[str], fill: str | None =
 
     Slots count from 0 through the features in the given order, and through their levels by code point.
     """
-    levels = _levels(rows, features, fill).groupBy("feature_no", "level").agg(F.count("*").alias("n"))
+    levels = materialize(_levels(rows, features, fill).groupBy("feature_no", "level").agg(F.count("*").alias("n")))
     numbered = with_position(levels.withColumn("all", F.lit(0)), ["all"], ["feature_no", "level"], "slot")
     feature = _feature_name(features)
     return numbered.select(

@@ -49,14 +49,16 @@ def lowest(value: Column | str) -> Measure:
 class OrderedGroups:
     """The groups of a frame, each sorted ascending by ``order``, which must be unique within a group.
 
-    Creating one counts the frame and, if it is large, samples it to place the cuts. The cuts only balance
-    the work: results are exact wherever they fall.
+    Creating one counts the frame, unless ``n_rows`` is known, and samples a large frame to place the cuts. The
+    cuts only balance the work: results are exact wherever they fall. Materialize a costly frame first.
     """
 
-    def __init__(self, frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]):
+    def __init__(
+        self, frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], n_rows: int | None = None
+    ):
         self._groups = list(groups)
         self._order = [_column(column) for column in order]
-        self._slice = self._find_slices(frame)
+        self._slice = self._find_slices(frame, frame.count() if n_rows is None else n_rows)
 
     def annotate(
         self,
@@ -87,10 +89,9 @@ class OrderedGroups:
         )
         return merged.select(*frame.columns, *measures)
 
-    def _find_slices(self, frame: DataFrame) -> Column | None:
+    def _find_slices(self, frame: DataFrame, n_rows: int) -> Column | None:
         """A slice number that rises with the order in large groups and is null in the others."""
         limit = Limits.of(frame.sparkSession).slice_rows
-        n_rows = frame.count()
         if n_rows <= limit:
             return None
         group = F.xxhash64(*self._groups)

@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType
 from coppice.functions.columns import nan_to_null
 from coppice.operators.ordered import OrderedGroups, row_count, total
 from coppice.operators.statistics import describe, melt, sketch_quartiles, sketched_quartiles
+from coppice.runtime import materialize, small_table
 
 # 2^14 registers give distinct counts a standard error below 1%.
 DISTINCT_SKETCH_BITS = 14
@@ -50,7 +51,7 @@ def null_counts(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_name`` and non-null ``level``: its count ``n``, its ``share`` and its ``place``."""
-    levels = _level_counts(table, columns).withColumnRenamed("feature", "column_name")
+    levels = materialize(_level_counts(table, columns)).withColumnRenamed("feature", "column_name")
     ranked = OrderedGroups(levels, ["column_name"], [-F.col("n"), "level"]).annotate(
         levels, before={"ahead": row_count()}, overall={"size": total("n")}
     )
@@ -97,7 +98,7 @@ def profile_approximately(table: DataFrame, features: Sequence[str]) -> DataFram
         F.hll_sketch_estimate(F.hll_sketch_agg("identity", DISTINCT_SKETCH_BITS)).alias("approx_unique"),
         sketch_quartiles("number").alias("sketch"),
     )
-    names = table.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(features))).alias("feature"))
+    names = small_table(table.sparkSession, [{"feature": name} for name in features], "feature string")
     complete = names.join(sketches, "feature", "left").fillna(0, ["n", "n_missing", "approx_unique"])
     return complete.select(*sketches.columns, *sketched_quartiles("sketch")).drop("sketch")
 

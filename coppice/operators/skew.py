@@ -55,15 +55,16 @@ def salted_join(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> D
     return rows.join(summaries, [*keys, "lane"]).drop("lane")
 
 
-def group_tasks(rows: DataFrame, n_tasks: int) -> GroupedData:
-    """Group rows by their ``task`` number and, if they have one, by ``lane``.
+def group_tasks(rows: DataFrame, n_tasks: int, within: Sequence[str] = ()) -> GroupedData:
+    """Group rows for heavy Python work by their ``task`` number, their ``lane`` if any, and ``within``.
 
-    Consecutive tasks go to different partitions. Hashing would put some of a few heavy tasks on one core.
+    Consecutive tasks go to different partitions. Hashing would put some of a few heavy tasks on one core, and
+    adaptive execution would merge partitions that are small in bytes.
     """
     n_partitions = max(1, min(n_tasks, _TASKS_PER_CORE * shuffle_width(rows.sparkSession)))
     keys = [name for name in ("task", "lane") if name in rows.columns]
-    placed = rows.withColumn("partition", (sum(map(F.col, keys)) % n_partitions).cast("int"))
-    return placed.repartitionById(n_partitions, "partition").groupBy("partition", *keys)
+    placed = rows.withColumn("partition", F.pmod(sum(map(F.col, keys)), F.lit(n_partitions)).cast("int"))
+    return placed.repartitionById(n_partitions, "partition").groupBy("partition", *keys, *within)
 
 
 def bounded_cogroup(

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.randomness import uniform
-from coppice.operators.ordered import OrderedGroups, row_count, with_position
-from coppice.runtime import materialize, spread
+from coppice.operators.ordered import OrderedGroups, row_count
+from coppice.runtime import materialize, shuffle_width
 
 MAX_CLASSES = 1_000
 
@@ -30,7 +30,8 @@ def stratified_split(rows: DataFrame, test_share: float = 0.3, seed: int = 42) -
     quota = F.when(F.lit(False), 0)
     for label, places in _apportion(sizes, Fraction(str(test_share))).items():
         quota = quota.when(F.col("label") == label, places)
-    shuffled = with_position(rows, ["label"], [uniform("split", seed, "row_id"), "row_id"], "_position")
+    classes = OrderedGroups(rows, ["label"], [uniform("split", seed, "row_id"), "row_id"], sum(sizes.values()))
+    shuffled = classes.annotate(rows, before={"_position": row_count()})
     split = F.when(F.col("_position") < quota, "test").otherwise("train")
     return shuffled.select(*rows.columns, split.alias("split"))
 
@@ -66,7 +67,7 @@ def stratified_folds(
 
 def fold_sides(rows: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame:
     """Every row once per ``fold``, with ``side`` ``test`` in its own fold and ``train`` in the others."""
-    assigned = spread(materialize(stratified_folds(rows, {"_own_fold": k}, within)))
+    assigned = _settle(stratified_folds(rows, {"_own_fold": k}, within))
     copies = assigned.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
     side = F.when(F.col("fold") == F.col("_own_fold"), "test").otherwise("train")
     return copies.withColumn("side", side).drop("_own_fold")
@@ -74,10 +75,15 @@ def fold_sides(rows: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame
 
 def holdout_sides(rows: DataFrame, test_share: float = 0.3, seed: int = 42) -> DataFrame:
     """A holdout split in the shape of :func:`fold_sides`, as the single fold 0."""
-    split = spread(materialize(stratified_split(rows, test_share, seed)))
+    split = _settle(stratified_split(rows, test_share, seed))
     return split.withColumn("fold", F.lit(0)).withColumnRenamed("split", "side")
 
 
 def train_side(rows: DataFrame) -> DataFrame:
     """All rows as the training side of the single fold 0."""
     return rows.withColumns({"fold": F.lit(0), "side": F.lit("train")})
+
+
+def _settle(assigned: DataFrame) -> DataFrame:
+    """Compute an assignment once, for the many passes that follow, in partitions that mix labels and folds."""
+    return materialize(assigned.repartition(shuffle_width(assigned.sparkSession), "row_id"))

@@ -23,6 +23,16 @@ def prepare_labeled_table(spark: SparkSession, data_dir: str, output_dir: str |
     return stored["labeled_table"]
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of people and of features, by role."""
+    return profile.table_shape(read_table(spark, data_dir, "census"), FEATURES)
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's role and how many of its values are missing, from one cheap aggregation."""
+    return profile.null_counts(read_table(spark, data_dir, "census"), FEATURES)
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every feature: missing values, quartiles of numbers, the commonest level of text."""
     return profile.profile(read_table(spark, data_dir, "census"), FEATURES)

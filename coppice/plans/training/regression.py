@@ -90,7 +90,7 @@ def _probes(design: Design) -> DataFrame:
 def _boosted_curves(design: Design, booster: Booster) -> DataFrame:
     fitted = fit_boosters(design, [replace(booster, n_estimators=size) for size in SIZES])
     ensemble = fitted.ensembles.get((0, 0))
-    n_members = F.least("size", F.lit(len(ensemble.members) if ensemble else 0))
+    n_members = F.least("size", F.lit(len(ensemble.roots) if ensemble else 0))
     return _by_size(fitted.member_values(fitted.score(_probes(design)))).withColumns(
         {
             "base_score": F.lit(ensemble.base_score if ensemble else 0.0),

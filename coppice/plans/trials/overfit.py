@@ -9,6 +9,7 @@ from coppice.functions.trial_scores import SELECTION_GATE, STUDY, TEST_MEANS
 from coppice.operators import diagnostics
 from coppice.operators.ordered import with_position
 from coppice.operators.selection import within_quota
+from coppice.operators.statistics import melt
 from coppice.plans.datasets import adaptive_trials
 from coppice.plans.trials.selection import save_selection
 from coppice.runtime import concurrently, output_folder
@@ -30,6 +31,11 @@ def trial_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.trial_series(adaptive_trials(spark, data_dir))
 
 
+def melt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test F1 of every trial in long form, as charting tools want them for grouped box plots."""
+    return melt(adaptive_trials(spark, data_dir), ["trial_id", *STUDY], ["mean_train_f1", "mean_test_f1"], "measure")
+
+
 def overfit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial's test scores against its distance from the overfit line."""
     return diagnostics.overfit_tradeoff(adaptive_trials(spark, data_dir))

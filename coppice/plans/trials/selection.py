@@ -80,3 +80,8 @@ def metric_winners(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     report = with_entries(winners).select(*winners.columns, *param_columns())
     return write_table(report, f"{output_folder(spark, output_dir, 'metric_winners')}/winners").select(*winners.columns)
+
+
+def winner_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every metric's winner does on all four metrics: its mean over folds, and its spread."""
+    return diagnostics.winner_matrices(selection.metric_winners(grid_trials(spark, data_dir)))
