@@ -192,10 +192,7 @@ class _PartitionedExamples:
         self._release(keep=0)
 
     def grow(self, runs: list[_Run]) -> list[Trees]:
-        def statistics(run: _Run, seed: int, block: Block, table: pa.Table) -> np.ndarray:
-            return run.booster.statistics(run.fold, block, to_matrix(table["state"])[:, run.fit], seed)
-
-        jobs = [GrowthJob(r.fold.number, r.new_growth(), partial(statistics, r.bare(), r.next_seed)) for r in runs]
+        jobs = [GrowthJob(r.fold.number, r.new_growth(), partial(_statistics, r.bare(), r.next_seed)) for r in runs]
         grow_across_partitions(self._rows, jobs)
         self._release(keep=1)
         return [job.growth.trees for job in jobs]
@@ -238,6 +235,10 @@ class _PartitionedExamples:
             self._cached.pop(0).unpersist()
 
 
+def _statistics(run: _Run, seed: int, block: Block, table: pa.Table) -> np.ndarray:
+    return run.booster.statistics(run.fold, block, to_matrix(table["state"])[:, run.fit], seed)
+
+
 class _BlockExamples:
     """The examples of a single run, held by the task that fits it."""
 

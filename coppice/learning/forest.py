@@ -139,16 +139,11 @@ def _bare_bundles(forests: Sequence[RandomForest], folds: Sequence[Fold], cores:
 def _grow_trunks(examples: DataFrame, forests: Sequence[RandomForest], folds: Sequence[Fold]) -> list[Bundle]:
     """One bundle per tree. As many trunks grow side by side as can be broadcast together."""
     limits = Limits.of(examples.sparkSession)
-
-    def statistics(forest: RandomForest, fold: Fold, member: int, block: Block, _: pa.Table) -> np.ndarray:
-        draws = forest.draws(fold, member, block)
-        return np.array([draws * fold.centered(block.label), draws, draws > 0])
-
     jobs = {}
     for fold, (number, forest) in itertools.product(folds, enumerate(forests)):
         for member in range(forest.n_estimators):
             growth = Growth(fold.layout, forest.rule(fold), [forest.member_seed(member)], branch_size=limits.task_rows)
-            of_member = partial(statistics, forest, fold, member)
+            of_member = partial(_trunk_statistics, forest, fold, member)
             jobs[fold.number, number, member] = GrowthJob(fold.number, growth, of_member)
     trunk_bytes = _TRUNK_BYTES_PER_BRANCH * max(fold.n_examples for fold in folds) // limits.task_rows
     packed = PackedRows.of(examples)
@@ -166,6 +161,11 @@ def _grow_trunks(examples: DataFrame, forests: Sequence[RandomForest], folds: Se
     return bundles
 
 
+def _trunk_statistics(forest: RandomForest, fold: Fold, member: int, block: Block, _: pa.Table) -> np.ndarray:
+    draws = forest.draws(fold, member, block)
+    return np.array([draws * fold.centered(block.label), draws, draws > 0])
+
+
 def _grow_branches(
     examples: DataFrame, forests: Sequence[RandomForest], folds: dict[int, Fold], trunks: Trunks
 ) -> DataFrame:
