@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from coppice.catalog import all_jobs
 from coppice.learning.config import ExperimentConfig
 from coppice.runtime import build_session
-from coppice.sources.files import write_table
 
 # How an option is read, by the annotation of its argument. Arguments of other types are for Python callers.
 _OPTIONS = {
@@ -30,7 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--result", metavar="PATH", help="write the result here as Parquet instead of showing it")
+        command.add_argument("--result", metavar="PATH", help="new folder for the result, instead of showing it")
         for argument in inspect.signature(job).parameters.values():
             if argument.annotation in _OPTIONS:
                 flag = f"--{argument.name.replace('_', '-')}"
@@ -45,6 +44,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = job(build_session(), **options)
     if result_path:
-        write_table(result, result_path)
+        result.write.parquet(result_path)
     else:
         result.show(truncate=False)

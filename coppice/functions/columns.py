@@ -30,13 +30,3 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
 def constant(value: Any, data_type: str) -> Column:
     """A nested literal that is built in one call to the JVM instead of one per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def count_below(ordered: Column, max_size: int, value: Column) -> Column:
-    """How many elements of a sorted array of at most ``max_size`` lie below ``value``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(max_size.bit_length()))]
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(ordered, found + stride - 1) < value, found + stride).otherwise(found)
-
-    return F.aggregate(constant(strides, "array<int>"), F.lit(0), advance)

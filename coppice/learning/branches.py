@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from coppice.learning.arrays import map_folds, to_lists, to_matrix
 from coppice.learning.design import Fitted, copy_to_tasks
 from coppice.learning.trees import TREE_COLUMNS, WALKS_AT_ONCE, Trees
-from coppice.operators.skew import bounded_cogroup
+from coppice.operators.skew import bounded_cogroup, splittable
 from coppice.runtime import Limits, ship_package, within_budget
 
 BRANCH_COLUMNS = f"task long, forest long, first_member long, n_members long, root_path long, {TREE_COLUMNS}"
@@ -120,7 +120,7 @@ class FittedForests(Fitted):
             for view in self.views
         ]
         scores = sums.groupBy("fold", "codes").agg(F.expr(f"array({', '.join(means)})").alias("scores"))
-        return lambda frame: frame.join(scores.hint("merge"), ["fold", "codes"]).select(*frame.columns, "scores")
+        return lambda frame: frame.join(splittable(scores), ["fold", "codes"]).select(*frame.columns, "scores")
 
 
 @dataclass(frozen=True)

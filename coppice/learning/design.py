@@ -130,7 +130,9 @@ class Design:
             if not all_valid:
                 raise ValueError(f"training labels must be {'finite' if self.regression else '0 or 1'}")
             folds.append(Fold(number, self.encoding.layout(number), self.regression, *statistics))
-        return examples.withColumn("key", F.xxhash64("codes", "label")), folds
+        widest = max((width for fold in folds for width in fold.layout.widths), default=0)
+        codes = F.col("codes").cast("array<smallint>" if widest < 1 << 15 else "array<int>")
+        return examples.withColumns({"key": F.xxhash64("codes", "label"), "codes": codes}), folds
 
 
 class Fitted(ABC):

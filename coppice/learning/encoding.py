@@ -9,15 +9,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import constant, count_below, is_finite, nan_to_null
+from coppice.functions.columns import is_finite
+from coppice.learning.arrays import to_lists
 from coppice.learning.histograms import Layout
 from coppice.operators.one_hot import level_bytes, level_of
 from coppice.operators.ordered import OrderedGroups, highest, row_count, total
 from coppice.operators.profile import column_roles
-from coppice.runtime import broadcast_if_small, materialize
+from coppice.runtime import broadcast_if_small, materialize, ship_package
 
 
 @dataclass(frozen=True)
@@ -102,15 +105,26 @@ class Encoding:
             key = F.struct("fold", F.lit(i).alias("feature_no"), level_of(name, self.inputs.fill).alias("level"))
             encoded = encoded.withColumn("_key", key).join(known.toDF("_key", f"_code{i}"), "_key", "left")
             codes.append(F.coalesce(f"_code{i}", F.lit(0)))
-        codes += [self._bin_code(i, name) for i, name in enumerate(self.inputs.numbers)]
-        return encoded.select(*rows.columns, F.array(*codes).alias("codes"))
-
-    def _bin_code(self, i: int, name: str) -> Column:
-        folds = range(max(self.edges, default=0) + 1)
-        by_fold = [self.edges[fold][i] if fold in self.edges else [] for fold in folds]
-        edges = F.get(constant(by_fold, "array<array<double>>"), "fold")
-        number = nan_to_null(F.col(name).cast("double"))
-        return F.when(number.isNull(), 0).otherwise(1 + count_below(edges, max(map(len, by_fold)), number))
+        codes = F.array(*codes).cast("array<int>")
+        if self.inputs.numbers:
+            codes = F.concat(codes, self._bin_codes())
+        return encoded.select(*rows.columns, codes.alias("codes"))
+
+    def _bin_codes(self) -> Column:
+        """NumPy's binary search is several times faster here than the same search as Spark expressions."""
+        edges = self.edges
+
+        def find_bins(fold: pa.Array, *numbers: pa.Array) -> pa.Array:
+            folds, codes = fold.to_numpy(), np.zeros((len(fold), len(numbers)), np.int32)
+            for i, column in enumerate(numbers):
+                values = column.to_numpy(zero_copy_only=False)
+                for own_fold in np.unique(folds).tolist():
+                    rows = np.flatnonzero((folds == own_fold) & ~np.isnan(values))
+                    codes[rows, i] = 1 + np.searchsorted(edges[own_fold][i], values[rows])
+            return to_lists(codes)
+
+        ship_package(self.vocabulary.sparkSession)
+        return F.arrow_udf(find_bins, "array<int>")("fold", *[F.col(n).cast("double") for n in self.inputs.numbers])
 
 
 def _bins(train: DataFrame, inputs: Inputs) -> DataFrame:

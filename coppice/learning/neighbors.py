@@ -24,7 +24,7 @@ from coppice.learning.cells import QUERIES_AT_ONCE, CellSearch, CellTree, Points
 from coppice.learning.design import Design, Fitted
 from coppice.learning.encoding import Inputs
 from coppice.operators.ordered import top_per_group
-from coppice.operators.skew import bounded_cogroup
+from coppice.operators.skew import bounded_cogroup, splittable
 from coppice.runtime import Limits, materialize, ship_package, shuffle_width
 
 # The map of cells is built from a sample of about MAX_CELLS * _SAMPLES_PER_CELL rows at most.
@@ -95,7 +95,7 @@ class NeighborIndex:
 
     def attach(self, rows: DataFrame, found: DataFrame) -> DataFrame:
         keyed = rows.withColumn("_point", F.struct(*_point(self.inputs)))
-        return keyed.join(found.hint("merge"), "_point", "left").drop("_point")
+        return keyed.join(splittable(found), "_point", "left").drop("_point")
 
     def find(self, rows: DataFrame, slack: float = 0.0) -> DataFrame:
         """The neighbours of each distinct point among ``rows``."""

@@ -10,10 +10,9 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import count_below
 from coppice.runtime import Limits
 
 MAX_SLICES = 16_384
@@ -46,6 +45,22 @@ def lowest(value: Column | str) -> Measure:
     return Measure(_column(value), F.min, F.least)
 
 
+class _Cuts(NamedTuple):
+    """A sorted array of ``size`` keys at which slices end, and the hashes of the groups that they fall in."""
+
+    keys: Column
+    size: int
+    groups: set[int]
+
+    def with_slice(self, frame: DataFrame, key: Column) -> DataFrame:
+        """Add ``_slice``, the number of cuts below ``key``. The binary search is unrolled to stay in generated code."""
+        frame, found = frame.withColumns({"_key": key, "_slice": F.lit(0)}), F.col("_slice")
+        for stride in (1 << bit for bit in reversed(range(self.size.bit_length()))):
+            is_below = F.get(self.keys, found + (stride - 1)) < F.col("_key")
+            frame = frame.withColumn("_slice", found + F.when(is_below, stride).otherwise(0))
+        return frame.drop("_key")
+
+
 class OrderedGroups:
     """The groups of a frame, each sorted ascending by ``order``, which must be unique within a group.
 
@@ -58,7 +73,10 @@ class OrderedGroups:
     ):
         self._groups = list(groups)
         self._order = [_column(column) for column in order]
-        self._slice = self._find_slices(frame, frame.count() if n_rows is None else n_rows)
+        self._group_hash = F.xxhash64(*groups)
+        fields = [column.alias(f"order{i}") for i, column in enumerate(self._order)]
+        self._key = F.struct(self._group_hash.alias("group"), *fields)
+        self._cuts = self._find_cuts(frame, frame.count() if n_rows is None else n_rows)
 
     def annotate(
         self,
@@ -70,55 +88,47 @@ class OrderedGroups:
         before = before or {}
         measures = {**before, **(overall or {})}
 
-        def over(window, name: str, value: Column) -> Column:
-            return measures[name].aggregate(value).over(window.rowsBetween(_START, -1 if name in before else _END))
-
-        if self._slice is None:
-            group = Window.partitionBy(*self._groups).orderBy(*self._order)
-            return frame.withColumns(
-                {name: m.merge(over(group, name, m.value), F.lit(None)) for name, m in measures.items()}
-            )
-
-        sliced = frame.withColumns({"_group": F.struct(*self._groups), "_slice": self._slice})
-        own_slice = Window.partitionBy(*self._groups, "_slice").orderBy(*self._order)
-        local = sliced.withColumns({name: over(own_slice, name, m.value) for name, m in measures.items()})
-        # The other slices' share has one row per slice of a cut group, so about 2 * MAX_SLICES at most.
-        others = F.broadcast(_from_other_slices(sliced, measures, set(before)))
+        def over(window: WindowSpec, name: str) -> Column:
+            value, aggregate, _ = measures[name]
+            return aggregate(value).over(window.orderBy(*self._order).rowsBetween(_START, -1 if name in before else _END))
+
+        if self._cuts is None:
+            group = Window.partitionBy(*self._groups)
+            return frame.withColumns({name: m.merge(over(group, name), F.lit(None)) for name, m in measures.items()})
+
+        # Slice numbers rise with the order in the groups that are cut, and are 0 in all others.
+        is_cut = self._group_hash.isin(self._cuts.groups)
+        sliced = self._cuts.with_slice(frame, F.when(is_cut, self._key)).withColumn("_group", F.struct(*self._groups))
+        own_slice = Window.partitionBy(*self._groups, "_slice")
+        local = sliced.withColumns({name: over(own_slice, name) for name in measures})
+        # One row per slice of a cut group makes about 2 * MAX_SLICES rows at most.
+        others = F.broadcast(_from_other_slices(sliced.filter(is_cut), measures, set(before)))
         merged = local.join(others, ["_group", "_slice"], "left").withColumns(
             {name: m.merge(F.col(name), F.col(f"_other_{name}")) for name, m in measures.items()}
         )
         return merged.select(*frame.columns, *measures)
 
-    def _find_slices(self, frame: DataFrame, n_rows: int) -> Column | None:
-        """A slice number that rises with the order in large groups and is null in the others."""
-        limit = Limits.of(frame.sparkSession).slice_rows
+    def _find_cuts(self, frame: DataFrame, n_rows: int) -> _Cuts | None:
+        """Every few keys of a sorted sample of bounded size make a cut, if they all belong to one group."""
+        limit, step = Limits.of(frame.sparkSession).slice_rows, _SAMPLES_PER_SLICE
         if n_rows <= limit:
             return None
-        group = F.xxhash64(*self._groups)
-        key = F.struct(group.alias("group"), *[c.alias(f"order{i}") for i, c in enumerate(self._order)])
-        step = _SAMPLES_PER_SLICE
         n_samples = step * min(MAX_SLICES, 4 * n_rows // limit)
-        sample = frame.select(key.alias("key")).sample(min(1.0, n_samples / n_rows), seed=0)
+        sample = frame.select(self._key.alias("key")).sample(min(1.0, n_samples / n_rows), seed=0)
         keys = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
 
         def ends_a_slice(candidate: Column, i: Column) -> Column:
             return (i % step == 0) & (F.get("keys", i - step)["group"] == candidate["group"])
 
-        cuts_text = keys.select(F.to_json(F.filter("keys", ends_a_slice))).first()[0]
-        cuts = json.loads(cuts_text)
-        if not cuts:
-            return None
-        ordered_cuts = F.sort_array(F.from_json(F.lit(cuts_text), keys.schema["keys"].dataType))
-        return F.when(group.isin({cut["group"] for cut in cuts}), count_below(ordered_cuts, len(cuts), key))
+        text = keys.select(F.to_json(F.filter("keys", ends_a_slice))).first()[0]
+        groups = [cut["group"] for cut in json.loads(text)]
+        cuts = F.sort_array(F.from_json(F.lit(text), keys.schema["keys"].dataType))
+        return _Cuts(cuts, len(groups), set(groups)) if groups else None
 
 
 def _from_other_slices(sliced: DataFrame, measures: Mapping[str, Measure], running: set[str]) -> DataFrame:
     """Per slice, each measure over the group's earlier slices, and over later ones too unless ``running``."""
-    slices = (
-        sliced.filter(F.col("_slice").isNotNull())
-        .groupBy("_group", "_slice")
-        .agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
-    )
+    slices = sliced.groupBy("_group", "_slice").agg(*[m.aggregate(m.value).alias(n) for n, m in measures.items()])
     group = Window.partitionBy("_group").orderBy("_slice")
 
     def share(name: str, measure: Measure) -> Column:

@@ -45,14 +45,24 @@ def deal_into_lanes(
     )
 
 
-def salted_join(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join each row to the summary of its group.
+def salted_join(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join distinct rows to the summary of their group, ``inner`` or ``left``, with hot groups in lanes.
 
-    Meant for joins that are followed by an aggregation on the same keys. Adaptive execution leaves those
-    skewed, because splitting them would cost a further shuffle.
+    Adaptive execution leaves such a join skewed when an aggregation on the same keys precedes or follows it.
     """
-    rows, summaries = deal_into_lanes(rows, summaries, keys, Limits.of(rows.sparkSession).slice_rows)
-    return rows.join(summaries, [*keys, "lane"]).drop("lane")
+    lane_rows = Limits.of(rows.sparkSession).slice_rows
+    if rows.count() <= lane_rows:
+        return rows.join(summaries, list(keys), how)
+    rows, summaries = deal_into_lanes(rows, summaries, keys, lane_rows)
+    return rows.join(summaries, [*keys, "lane"], how).drop("lane")
+
+
+def splittable(summaries: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys, such that adaptive execution can split the hot ones.
+
+    That takes both sides fresh from a shuffle, so the aggregate gives up its partitioning.
+    """
+    return summaries.hint("rebalance").hint("merge")
 
 
 def group_tasks(rows: DataFrame, n_tasks: int, within: Sequence[str] = ()) -> GroupedData:

@@ -38,7 +38,7 @@ class Limits:
         broadcast_bytes: largest single broadcast (``spark.coppice.broadcastBytes``).
     """
 
-    task_rows: int = 500_000
+    task_rows: int = 1_000_000
     slice_rows: int = 200_000
     broadcast_bytes: int = 128 << 20
 
@@ -60,6 +60,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

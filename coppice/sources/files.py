@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from coppice.runtime import concurrently
+from coppice.sources import filesystem
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     """
     if "experiment_id" in frame.columns:
         frame = frame.sortWithinPartitions("experiment_id")
-    frame.write.mode("overwrite").parquet(path)
+    _replacing(frame, path).parquet(path)
     log.info("wrote %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -48,7 +49,7 @@ def write_tables(folder: str, **frames: DataFrame) -> dict[str, DataFrame]:
 def write_csv(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the CSV files at ``path``. Flags are spelt ``True`` and ``False``; nulls are empty fields."""
     flags = {name: F.initcap(F.col(name).cast("string")) for name, kind in frame.dtypes if kind == "boolean"}
-    frame.withColumns(flags).write.mode("overwrite").partitionBy(*partition_by).csv(path, **_CSV_DIALECT)
+    _replacing(frame.withColumns(flags), path).partitionBy(*partition_by).csv(path, **_CSV_DIALECT)
     log.info("wrote %s", path)
 
 
@@ -68,3 +69,11 @@ def read_experiment_csv(spark: SparkSession, path: str, schema: StructType, expe
     rows = read_csv(spark, path, StructType([*schema.fields, StructField("bucket", IntegerType())]))
     in_bucket = rows.filter(F.col("bucket") == experiment_id % EXPERIMENT_BUCKETS)
     return in_bucket.filter(F.col("experiment_id") == experiment_id).drop("bucket")
+
+
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier table at ``path``. A folder that holds anything else is refused."""
+    names = filesystem.list_names(frame.sparkSession, path)
+    if not all(name.startswith(("part-", "bucket=", "_SUCCESS", "_temporary")) for name in names):
+        raise FileExistsError(f"{path} holds files that are not an earlier copy of this table")
+    return frame.write.mode("overwrite")

@@ -71,7 +71,9 @@ def stream_fold_summary(
     def revise_trials(changed_folds: DataFrame, batch: int) -> DataFrame:
         changed_folds = materialize(changed_folds)
         folds.upsert(changed_folds, version=batch)
-        revised = _trial_rows(folds.read().join(changed_folds, "trial_id", "left_semi"), planned_folds)
+        # Running trials have ids close together, so this range lets the scan skip the files of finished ones.
+        running = F.col("trial_id").between(*changed_folds.agg(F.min("trial_id"), F.max("trial_id")).first())
+        revised = _trial_rows(folds.read().filter(running).join(changed_folds, "trial_id", "left_semi"), planned_folds)
         # A rerun may file a fold under another study, so all rows of a trial are replaced together.
         return revised.groupBy("trial_id").agg(F.collect_list(F.struct("*")).alias("studies"))
 

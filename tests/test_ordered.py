@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.operators.ordered import OrderedGroups, highest, lowest, row_count, top_per_group, total
-from coppice.operators.skew import bounded_cogroup, deal_into_lanes, salted_join
+from coppice.operators.skew import bounded_cogroup, deal_into_lanes, salted_join, splittable
 from coppice.operators.statistics import box_plot, describe
 from tests.support import frame
 
@@ -66,6 +66,17 @@ def test_lanes_split_hot_keys_only_and_lose_no_match(spark, limits, skewed):
         assert sorted(salted_join(rows, sizes, ["group"]).collect()) == sorted(rows.join(sizes, "group").collect())
 
 
+def test_adaptive_execution_splits_a_join_to_a_splittable_aggregate(spark, capsys):
+    session = spark.newSession()
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "10k")
+    rows = session.range(100_000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0))
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key")
+    assert len(joined.toArrow()) == 100_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_cogroup_never_holds_a_hot_task_whole(spark, limits):
     rows = spark.range(3000).withColumn("task", F.greatest(F.col("id") % 10 - 6, F.lit(0)))
     partners = spark.range(8).withColumn("task", F.col("id") % 4)

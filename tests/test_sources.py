@@ -46,6 +46,13 @@ def test_csv_loses_nothing_and_replaces_an_earlier_export(spark, tmp_path):
     assert content.startswith("i,text,number,flag,last\n") and content.endswith(",False,\n") and ",True," in content
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_one_experiment_is_read_from_its_own_folder(spark, tmp_path, capsys):
     rows = spark.range(-20, 20).select(F.col("id").alias("experiment_id"), (F.col("id") * 2).alias("twice"))
     write_experiment_csv(rows, f"{tmp_path}/csv")
