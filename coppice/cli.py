@@ -8,8 +8,8 @@ import logging
 from collections.abc import Sequence
 
 from coppice.catalog import all_jobs
-from coppice.learning.config import ExperimentConfig
 from coppice.runtime import build_session
+from coppice.tuning.config import ExperimentConfig
 
 # How an option is read, by the annotation of its argument. Arguments of other types are for Python callers.
 _OPTIONS = {

@@ -1,4 +1,4 @@
-"""The score columns of a trial table, and the rules that judge a trial by them."""
+"""The score columns of a trial table, and the rules that assess a trial by them."""
 
 from __future__ import annotations
 

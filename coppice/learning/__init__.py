@@ -1 +1 @@
-"""Learners that train on Spark, with their encoding, validation and hyperparameter search."""
+"""Learners that train on Spark, with their encoding, validation and model files."""

@@ -7,11 +7,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from coppice.learning.blocks import Block
 from coppice.learning.boosting import Booster, Errors, Member
 from coppice.learning.design import Fold
-from coppice.learning.histograms import EXTRA, WEIGHT, Layout, SplitRule
-from coppice.learning.trees import Trees, logistic
+from coppice.learning.trees.blocks import Block
+from coppice.learning.trees.histograms import EXTRA, WEIGHT, Layout
+from coppice.learning.trees.splitting import SplitRule
+from coppice.learning.trees.structure import Trees, logistic
 
 _LEAST_SHARE = 1e-12
 

@@ -7,7 +7,6 @@ one task, Spark spreads the fits instead, which spares a job per level.
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
@@ -21,13 +20,14 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import constant
 from coppice.learning.arrays import PackedRows, to_lists, to_matrix
-from coppice.learning.blocks import Block, derive_seed
 from coppice.learning.design import Design, Fold, copy_to_tasks
 from coppice.learning.ensembles import ENSEMBLE_COLUMNS, FittedEnsembles, ensembles_from_arrow, ensembles_to_arrow
-from coppice.learning.growth import Growth, grow_in_block
-from coppice.learning.histograms import Layout, SplitRule
-from coppice.learning.passes import GrowthJob, grow_across_partitions
-from coppice.learning.trees import Ensemble, Trees
+from coppice.learning.trees.blocks import Block, derive_seed
+from coppice.learning.trees.growth import Growth, grow_in_block
+from coppice.learning.trees.histograms import Layout
+from coppice.learning.trees.passes import GrowthJob, grow_across_partitions
+from coppice.learning.trees.splitting import SplitRule
+from coppice.learning.trees.structure import Ensemble, Trees
 from coppice.operators.skew import group_tasks
 from coppice.runtime import Limits, materialize, shuffle_width
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from coppice.learning.arrays import map_folds, to_lists, to_matrix
 from coppice.learning.design import Fitted, copy_to_tasks
-from coppice.learning.trees import TREE_COLUMNS, WALKS_AT_ONCE, Trees
+from coppice.learning.trees.structure import TREE_COLUMNS, WALKS_AT_ONCE, Trees
 from coppice.operators.skew import bounded_cogroup, splittable
 from coppice.runtime import Limits, ship_package, within_budget
 
@@ -139,7 +139,8 @@ class _ViewReader:
     def read_trunks(self, points: pa.Table, bundles: Sequence[Bundle]) -> Iterator[pa.Table]:
         codes = to_matrix(points["codes"])
         for forest, own in itertools.groupby(bundles, lambda bundle: bundle.forest):
-            yield _sum_table(points, forest, sum(self._read(codes, forest, b.trunk, b.members, 1, b.forks) for b in own))
+            sums = sum(self._read(codes, forest, bundle.trunk, bundle.members, 1, bundle.forks) for bundle in own)
+            yield _sum_table(points, forest, sums)
 
     def read_branches(self, points: pa.Table, branches: pa.Table) -> pa.Table:
         codes, forest, sums = to_matrix(points["codes"]), branches["forest"][0].as_py(), 0

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import constant
 from coppice.learning.encoding import Encoding, Inputs
-from coppice.learning.histograms import Layout, SplitRule
+from coppice.learning.trees.histograms import Layout
+from coppice.learning.trees.splitting import SplitRule
 from coppice.runtime import concurrently, materialize, ship_package
 
 

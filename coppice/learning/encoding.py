@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import is_finite
 from coppice.learning.arrays import to_lists
-from coppice.learning.histograms import Layout
+from coppice.learning.trees.histograms import Layout
 from coppice.operators.one_hot import level_bytes, level_of
 from coppice.operators.ordered import OrderedGroups, highest, row_count, total
 from coppice.operators.profile import column_roles

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coppice.learning.arrays import to_lists, to_matrix
 from coppice.learning.design import Fitted
-from coppice.learning.trees import TREE_COLUMNS, Ensemble, Trees
+from coppice.learning.trees.structure import TREE_COLUMNS, Ensemble, Trees
 from coppice.runtime import Limits, ship_package, within_budget
 
 ENSEMBLE_COLUMNS = f"""fold long, fit long, roots array<long>, weights array<double>, combiner string,

@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coppice.learning.arrays import PackedRows
-from coppice.learning.blocks import Block, derive_seed
 from coppice.learning.branches import BRANCH_COLUMNS, Bundle, FittedForests, Trunks, View
 from coppice.learning.design import Design, Fold
-from coppice.learning.growth import Growth, grow_in_block
-from coppice.learning.histograms import SplitRule
-from coppice.learning.passes import GrowthJob, grow_across_partitions
-from coppice.learning.trees import WALKS_AT_ONCE, Trees
+from coppice.learning.trees.blocks import Block, derive_seed
+from coppice.learning.trees.growth import Growth, grow_in_block
+from coppice.learning.trees.passes import GrowthJob, grow_across_partitions
+from coppice.learning.trees.splitting import SplitRule
+from coppice.learning.trees.structure import WALKS_AT_ONCE, Trees
 from coppice.operators.skew import group_tasks
 from coppice.runtime import Limits, materialize, shuffle_width, within_budget
 

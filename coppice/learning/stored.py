@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import constant
 from coppice.learning.arrays import to_lists
-from coppice.learning.trees import FEATURE, HIGH, LEFT, LOW, RIGHT, Ensemble, Trees
+from coppice.learning.trees.structure import FEATURE, HIGH, LEFT, LOW, RIGHT, Ensemble, Trees
 from coppice.operators.profile import column_roles
 from coppice.runtime import Limits, ship_package, within_budget
 
@@ -75,8 +75,8 @@ class _Coder:
             if name is None:
                 tree.values[i] = node["leaf_value"]
                 continue
-            low = _NULL_CODE + (not node["missing_left"])
-            tree.nodes[[FEATURE, LOW, LEFT, RIGHT], i] = features.index(name), low, node["left_node"], node["right_node"]
+            tree.nodes[[FEATURE, LEFT, RIGHT], i] = features.index(name), node["left_node"], node["right_node"]
+            tree.nodes[LOW, i] = _NULL_CODE if node["missing_left"] else _NULL_CODE + 1
             if name in self.levels:
                 going_left = set(node["left_levels"] or ())
                 mask = np.array([False, False, *(level in going_left for level in self.levels[name])])

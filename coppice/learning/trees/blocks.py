@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from coppice.learning.arrays import to_matrix
-from coppice.learning.histograms import Layout
+from coppice.learning.trees.histograms import Layout
 
 # Above this mean, a count is drawn from the normal approximation of its distribution.
 _NORMAL_FROM = 32

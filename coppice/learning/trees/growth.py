@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from coppice.learning.blocks import Block, scramble
-from coppice.learning.histograms import (
-    EXTRA,
-    WEIGHT,
-    Histogram,
-    Layout,
-    SplitRule,
-    Splits,
-    add_up,
-    best_splits,
-    histogram,
-    input_orders,
-    locate,
-)
-from coppice.learning.trees import FEATURE, HIGH, LEFT, LOW, RIGHT, Trees
+from coppice.learning.trees.blocks import Block, scramble
+from coppice.learning.trees.histograms import EXTRA, WEIGHT, Histogram, Layout, add_up, histogram, locator
+from coppice.learning.trees.splitting import SplitRule, Splits, best_splits, input_orders
+from coppice.learning.trees.structure import FEATURE, HIGH, LEFT, LOW, RIGHT, Trees
 
 # The greatest depth at which a node's path is still exact as a double.
 MAX_DEPTH = 52
 
+# Rows whose entries are added up in one go; few enough to stay in the cache.
+_ROWS_AT_ONCE = 4096
+
 
 class Frontier(NamedTuple):
     """The nodes that may still be split. ``retry`` marks those that none of their drawn inputs could split."""
@@ -40,6 +32,27 @@ class Frontier(NamedTuple):
         return Frontier(*[field.take(positions, axis=-1) for field in self])
 
 
+class Sample(NamedTuple):
+    """Some ``rows`` of a block, each with its column of ``statistics``."""
+
+    block: Block
+    rows: np.ndarray
+    statistics: np.ndarray
+
+    def select(self, positions: np.ndarray) -> Sample:
+        return Sample(self.block, self.rows.take(positions), self.statistics.take(positions, axis=1))
+
+    def add_to_cells(self, first_key: np.ndarray, n_cells: int, cell_of: Callable = np.asarray) -> np.ndarray:
+        """Add each row's statistics to ``cell_of(its first key + slot)`` for every one of its slots."""
+        sums, n_features = np.zeros((len(self.statistics), n_cells)), self.block.codes.shape[1]
+        stride = max(_ROWS_AT_ONCE, n_cells)
+        for part in (slice(start, start + stride) for start in range(0, len(self.rows), stride)):
+            keys = self.block.slots.take(self.rows[part], axis=0)
+            keys += first_key[part, None]
+            sums += add_up(cell_of(keys.ravel()), self.statistics[:, part].repeat(n_features, axis=1), n_cells)
+        return sums
+
+
 class Growth:
     """Unfinished trees, one per seed, whose roots stand at ``root_path`` of their whole tree.
 
@@ -77,22 +90,18 @@ class Growth:
         self.frontier = self.frontier._replace(totals=totals)
         self.trees.values[self.frontier.node] = self.rule.value(totals)
 
-    def histogram(self, block: Block, rows: np.ndarray, position: np.ndarray, statistics: np.ndarray) -> Histogram:
-        """The cells of ``rows``, which stand at ``position`` in the frontier, for the inputs drawn there."""
-        layout, n_features = self.layout, block.codes.shape[1]
-        first_key = position * layout.n_slots
-        if self.rule.drawn_inputs is None:
-            keys = block.slots.take(rows, axis=0)
-            keys += first_key[:, None]
-            return histogram(keys.ravel(), statistics.repeat(n_features, axis=1), layout.n_slots)
-        orders = input_orders(layout.n_inputs)
-        n_drawn = np.where(self.frontier.retry, layout.n_inputs, self.rule.drawn_inputs).astype(orders.dtype)
-        lookups = block.inputs.take(rows, axis=0)
-        lookups += (self._draws() * layout.n_inputs).take(position)[:, None]
-        entries = np.flatnonzero(orders.take(lookups) < n_drawn.take(position)[:, None])
+    def histogram(self, sample: Sample, position: np.ndarray) -> Histogram:
+        """The cells of rows that stand at ``position`` in the frontier, for the inputs that are drawn there."""
+        block, rows, statistics = sample
+        n_slots, n_features = self.layout.n_slots, block.codes.shape[1]
+        first_key, n_cells = position * n_slots, len(self.frontier.node) * n_slots
+        if self.rule.drawn_inputs is None and n_cells <= len(rows) * n_features:
+            sums = sample.add_to_cells(first_key, n_cells)
+            return Histogram(*np.divmod(np.arange(n_cells), n_slots), sums).select(np.flatnonzero(sums[WEIGHT]))
+        entries = self._drawn_entries(sample, position)
         row = entries // n_features
         slots = block.slots.take(entries + (rows.take(row) - row) * n_features)
-        return histogram(first_key.take(row) + slots, statistics.take(row, axis=1), layout.n_slots)
+        return histogram(first_key.take(row) + slots, statistics.take(row, axis=1), n_slots)
 
     def best_splits(self, cells: Histogram, totals: np.ndarray) -> Splits:
         return best_splits(cells, totals, self._draws(), self.layout, self.rule)
@@ -125,6 +134,17 @@ class Growth:
             following = Frontier(*(np.concatenate(pair, axis=-1) for pair in zip(following, retried)))
         self.frontier = following
 
+    def _drawn_entries(self, sample: Sample, position: np.ndarray) -> np.ndarray:
+        """Which of the rows' codes, numbered row by row, belong to an input that is drawn at the row's node."""
+        if self.rule.drawn_inputs is None:
+            return np.arange(len(sample.rows) * sample.block.codes.shape[1])
+        n_inputs = self.layout.n_inputs
+        orders = input_orders(n_inputs)
+        n_drawn = np.where(self.frontier.retry, n_inputs, self.rule.drawn_inputs).astype(orders.dtype)
+        lookups = sample.block.inputs.take(sample.rows, axis=0)
+        lookups += (self._draws() * n_inputs).take(position)[:, None]
+        return np.flatnonzero(orders.take(lookups) < n_drawn.take(position)[:, None])
+
     def _draws(self) -> np.ndarray | None:
         if self.rule.drawn_inputs is None:
             return None
@@ -132,62 +152,55 @@ class Growth:
         return (hashed % np.uint64(len(input_orders(self.layout.n_inputs)))).astype(np.intp)
 
 
-def grow_in_block(growth: Growth, block: Block, samples: Sequence[np.ndarray]) -> Trees:
-    """Finish trees whose examples all lie in ``block``. ``samples`` has the statistics for each root."""
-    picked = [np.flatnonzero(sample[WEIGHT] > 0) for sample in samples]
-    rows = np.concatenate(picked)
-    at = np.repeat(np.arange(len(samples)), [len(part) for part in picked])
-    statistics = np.concatenate([sample.take(part, axis=1) for sample, part in zip(samples, picked)], axis=1)
-    growth.weigh(add_up(at, statistics, len(samples)))
-    cells = growth.histogram(block, rows, at, statistics)
+def grow_in_block(growth: Growth, block: Block, statistics: Sequence[np.ndarray]) -> Trees:
+    """Finish trees whose examples all lie in ``block``, given the examples' statistics for each root."""
+    picked = [np.flatnonzero(of_root[WEIGHT] > 0) for of_root in statistics]
+    at = np.repeat(np.arange(len(picked)), [len(rows) for rows in picked])
+    columns = [of_root.take(rows, axis=1) for of_root, rows in zip(statistics, picked)]
+    sample = Sample(block, np.concatenate(picked), np.concatenate(columns, axis=1))
+    growth.weigh(add_up(at, sample.statistics, len(picked)))
+    cells = growth.histogram(sample, at)
     while True:
-        parent_totals = growth.frontier.totals
-        splits = growth.best_splits(cells, parent_totals)
+        n_parents = len(growth.frontier.node)
+        splits = growth.best_splits(cells, growth.frontier.totals)
         growth.apply(splits)
         if not growth.is_open:
             return growth.trees
-        at = growth.trees.step(block.codes, rows * block.codes.shape[1], at)
-        if growth.rule.drawn_inputs is None:
-            cells = _divide_histogram(cells, parent_totals, splits, growth, block, rows, at, statistics)
+        at = growth.trees.step(block.codes, sample.rows * block.codes.shape[1], at)
         position = growth.positions().take(at)
         if position.min() < 0:
             kept = np.flatnonzero(position >= 0)
-            rows, at, position = rows.take(kept), at.take(kept), position.take(kept)
-            statistics = statistics.take(kept, axis=1)
-        if growth.rule.drawn_inputs is not None:
-            cells = growth.histogram(block, rows, position, statistics)
+            sample, at, position = sample.select(kept), at.take(kept), position.take(kept)
+        if growth.rule.drawn_inputs is None:
+            cells = _divide_histogram(cells, n_parents, splits, growth, sample, position)
+        else:
+            cells = growth.histogram(sample, position)
 
 
 def _divide_histogram(
-    cells: Histogram,
-    totals: np.ndarray,
-    splits: Splits,
-    growth: Growth,
-    block: Block,
-    rows: np.ndarray,
-    at: np.ndarray,
-    statistics: np.ndarray,
+    cells: Histogram, n_parents: int, splits: Splits, growth: Growth, sample: Sample, position: np.ndarray
 ) -> Histogram:
-    """The new frontier's cells: add up the lighter child of each split, and subtract for the heavier one."""
-    n_splits, n_slots, n_nodes = len(splits.node), growth.layout.n_slots, len(growth.trees.values)
-    split_of = np.full(totals.shape[1], -1)
+    """The new frontier's cells: add up the lighter open child of each split, and subtract for the other."""
+    n_splits, n_slots = len(splits.node), growth.layout.n_slots
+    split_of = np.full(n_parents, -1)
     split_of[splits.node] = np.arange(n_splits)
     cells = cells._replace(node=split_of.take(cells.node))
     cells = cells.select(np.flatnonzero(cells.node >= 0))
 
-    children = np.arange(n_nodes - 2 * n_splits, n_nodes).reshape(2, -1)
-    left_is_lighter = 2 * splits.left_sums[WEIGHT] <= totals[WEIGHT, splits.node]
-    first_key = np.full(n_nodes, -1)
-    first_key[np.where(left_is_lighter, *children)] = np.arange(n_splits) * n_slots
-    row_keys = first_key.take(at)
-    light = np.flatnonzero(row_keys >= 0)
-    keys = block.slots.take(rows.take(light), axis=0) + row_keys.take(light)[:, None]
-    cell = locate(cells.node * n_slots + cells.slot, keys.ravel(), n_splits * n_slots)
-    lighter = add_up(cell, statistics.take(light, axis=1).repeat(keys.shape[1], axis=1), len(cells.node))
-
-    left = np.where(left_is_lighter.take(cells.node), lighter, cells.sums - lighter)
+    # A closed child has position -1, which picks the last element of these two arrays.
+    children = growth.positions()[-2 * n_splits :].reshape(2, -1)
+    weights = np.append(growth.frontier.totals[WEIGHT], np.inf)
+    first_key = np.full(len(weights), -1)
+    left_is_added = weights[children[0]] <= weights[children[1]]
+    first_key[np.where(left_is_added, *children)] = np.arange(n_splits) * n_slots
+    first_key = first_key.take(position)
+    rows = np.flatnonzero(first_key >= 0)
+    cell_of = locator(cells.node * n_slots + cells.slot, n_splits * n_slots)
+    added = sample.select(rows).add_to_cells(first_key.take(rows), len(cells.node), cell_of)
+
+    left = np.where(left_is_added.take(cells.node), added, cells.sums - added)
     both = Histogram(
-        growth.positions().take(children).take(cells.node, axis=1).ravel(),
+        children.take(cells.node, axis=1).ravel(),
         np.concatenate([cells.slot, cells.slot]),
         np.concatenate([left, cells.sums - left], axis=1),
     )

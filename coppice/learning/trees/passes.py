@@ -9,13 +9,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.learning.arrays import PackedRows, to_lists
-from coppice.learning.blocks import Block
-from coppice.learning.growth import Growth
-from coppice.learning.histograms import WEIGHT, Histogram, Splits, add_up
+from coppice.learning.trees.blocks import Block
+from coppice.learning.trees.growth import Growth, Sample
+from coppice.learning.trees.histograms import WEIGHT, Histogram, add_up
+from coppice.learning.trees.splitting import Splits
 
 _STATISTICS = ("sum", "weight", "extra")
 _NODES_PER_SEARCH = 64
@@ -78,7 +78,7 @@ def _partial_histograms(fold: int, table: pa.Table, jobs: Sequence[GrowthJob]) -
         totals = add_up(position, statistics, len(growth.frontier.node))
         reached = np.flatnonzero(totals[WEIGHT])
         yield _cell_table(number, Histogram(reached, np.full(len(reached), _TOTALS_SLOT), totals[:, reached]))
-        yield _cell_table(number, growth.histogram(block, rows, position, statistics))
+        yield _cell_table(number, growth.histogram(Sample(block, rows, statistics), position))
 
 
 def _cell_table(job: int, cells: Histogram) -> pa.Table:

@@ -90,7 +90,8 @@ class OrderedGroups:
 
         def over(window: WindowSpec, name: str) -> Column:
             value, aggregate, _ = measures[name]
-            return aggregate(value).over(window.orderBy(*self._order).rowsBetween(_START, -1 if name in before else _END))
+            last_row = -1 if name in before else _END
+            return aggregate(value).over(window.orderBy(*self._order).rowsBetween(_START, last_row))
 
         if self._cuts is None:
             group = Window.partitionBy(*self._groups)

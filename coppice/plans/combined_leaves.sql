@@ -4,7 +4,8 @@ CASE any_value(combiner)
     WHEN 'logistic' THEN 1 / (1 + exp(-any_value(base_score) - sum(weight * leaf_value)))
     ELSE list_reduce(
         list_sort(list({'value': leaf_value, 'weight': weight}) FILTER (combiner = 'median')),
-        lambda so_far, leaf: if(so_far.weight >= 0, so_far, {'value': leaf.value, 'weight': so_far.weight + leaf.weight}),
+        lambda so_far, leaf:
+            if(so_far.weight >= 0, so_far, {'value': leaf.value, 'weight': so_far.weight + leaf.weight}),
         {'value': NULL::DOUBLE, 'weight': -sum(weight) / 2}
     ).value
 END

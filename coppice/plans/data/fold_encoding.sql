@@ -10,5 +10,6 @@ WITH cells AS (
         sum(if(n_train = 0, n_test, 0))::BIGINT AS n_unseen_rows, count(*) FILTER (n_train = 0) AS n_unseen_levels
     FROM levels GROUP BY ALL
 )
-SELECT * EXCLUDE (feature_no), (sum(n_levels) OVER (PARTITION BY fold ORDER BY feature_no) - n_levels)::BIGINT AS first_slot
+SELECT * EXCLUDE (feature_no),
+    (sum(n_levels) OVER (PARTITION BY fold ORDER BY feature_no) - n_levels)::BIGINT AS first_slot
 FROM features WHERE n_held_out > 0

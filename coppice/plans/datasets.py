@@ -24,7 +24,8 @@ ALL_INPUTS = Inputs(TEXT_FEATURES, NUMBER_FEATURES)
 
 def whole_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person, with ``label`` 0 unless the target is exactly the positive one."""
-    return read_table(spark, data_dir, "census").withColumn("label", positive_indicator(F.col("target"), POSITIVE_TARGET))
+    label = positive_indicator(F.col("target"), POSITIVE_TARGET)
+    return read_table(spark, data_dir, "census").withColumn("label", label)
 
 
 def labelled_census(spark: SparkSession, data_dir: str) -> DataFrame:

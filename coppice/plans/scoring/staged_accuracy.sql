@@ -1,6 +1,8 @@
 WITH inputs AS (SELECT row_id AS id, label, ${person_features} FROM (${labelled_census})),
 stages AS (
-    SELECT * FROM (SELECT model_id, len(members) AS n, unnest([1, 5, 10, 20, 50, 70, 100, 150, 200]) AS size FROM saved_models)
+    SELECT * FROM (
+        SELECT model_id, len(members) AS n, unnest([1, 5, 10, 20, 50, 70, 100, 150, 200]) AS size FROM saved_models
+    )
     WHERE size <= n
 ), predictions AS (
     SELECT model_id, size, id, (${combined_leaves} - 0.5 > 1e-9)::INT AS prediction

@@ -22,8 +22,8 @@ def batch_predict(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Score every prospect with every stored classifier, and save the scores."""
     present = spark.read.parquet(table_path(data_dir, "prospects")).columns
     features = [name for name in FEATURES if name in present]
-    scored = score_with_stored(distinct_prospects(spark, data_dir), stored_models(spark, data_dir, "classify"), features)
-    scores = scored.select(
+    records, models = distinct_prospects(spark, data_dir), stored_models(spark, data_dir, "classify")
+    scores = score_with_stored(records, models, features).select(
         "model_id",
         "record_id",
         "person_id",

@@ -8,7 +8,8 @@ rules AS (
     SELECT trial_id, count(DISTINCT entries.name) AS n_params,
         count(*) FILTER (param IS NULL) AS n_undeclared,
         count(*) FILTER (entries.name IS NULL) AS n_absent,
-        count(entries.name) FILTER (bounded AND NOT coalesce(number_value BETWEEN low AND high, false)) AS n_out_of_range
+        count(entries.name) FILTER (bounded AND NOT coalesce(number_value BETWEEN low AND high, false))
+            AS n_out_of_range
     FROM entries FULL JOIN rules USING (trial_id, name)
     GROUP BY trial_id
 ), repeats AS (

@@ -1,7 +1,9 @@
 WITH leaders AS (
     SELECT experiment_id, model, params FROM (${adaptive_trials})
     WHERE overfit < 0.05
-    QUALIFY row_number() OVER (PARTITION BY experiment_id, model ORDER BY mean_test_f1 - 0.5 * overfit DESC, trial_id) <= 3
+    QUALIFY row_number() OVER (
+        PARTITION BY experiment_id, model ORDER BY mean_test_f1 - 0.5 * overfit DESC, trial_id
+    ) <= 3
 ), held AS (
     SELECT experiment_id, model, name, number_value FROM leaders JOIN (${param_entries}) USING (params)
 )

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.trial_scores import STUDY
-from coppice.operators import spaces
-from coppice.operators.proposals import propose
 from coppice.plans.datasets import adaptive_trials
 from coppice.runtime import output_folder
 from coppice.sources.files import write_table
 from coppice.sources.tables import read_table
+from coppice.tuning import spaces
+from coppice.tuning.proposals import propose
 
 
 def _spaces_of(spark: SparkSession, data_dir: str, search_kind: str) -> DataFrame:

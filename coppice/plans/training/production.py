@@ -50,6 +50,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None =
     path = f"{output_folder(spark, output_dir, 'model_roundtrip')}/model"
     fitted = Model.train(full_design(labelled_census(spark, data_dir), TEXT_INPUTS), PRODUCTION_BOOSTER)
     fitted.save(path)
-    before = fitted.transform(distinct_prospects(spark, data_dir)).withColumnRenamed("probability", "probability_fitted")
+    records = distinct_prospects(spark, data_dir)
+    before = fitted.transform(records).withColumnRenamed("probability", "probability_fitted")
     after = Model.load(spark, path).transform(before).withColumnRenamed("probability", "probability_loaded")
     return after.select("record_id", "person_id", "probability_fitted", "probability_loaded", "prediction")

@@ -57,7 +57,7 @@ def overfit_analysis(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def experiment_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The verdict on every trial: its position in the search, overfit zone, gate result, place and selection.
+    """An assessment of every trial: its position in the search, overfit zone, gate result, place and selection.
 
     Writes the ``distributions`` per family, ``selected_models`` as CSV, and the ``slices`` of passing boosters.
     """
@@ -65,7 +65,7 @@ def experiment_review(spark: SparkSession, data_dir: str, output_dir: str | None
     measures = ("mean_train_f1", "mean_test_f1", "overfit")
     boosters = {"XGBoost": diagnostics.TUNED_PARAMS["XGBoost"]}
     steps = [
-        lambda: _judge(trials),
+        lambda: _assess(trials),
         lambda: write_table(diagnostics.score_boxes(trials, STUDY, measures), f"{folder}/distributions"),
         lambda: save_selection(trials, f"{folder}/selected_models"),
         lambda: write_table(diagnostics.param_slices(trials, boosters, SELECTION_GATE), f"{folder}/slices"),
@@ -73,12 +73,11 @@ def experiment_review(spark: SparkSession, data_dir: str, output_dir: str | None
     return concurrently(spark, steps)[0]
 
 
-def _judge(trials: DataFrame) -> DataFrame:
+def _assess(trials: DataFrame) -> DataFrame:
     passes = F.coalesce(SELECTION_GATE.passes(), F.lit(False))
     scores = ("mean_train_f1", "mean_test_f1", "mean_test_accuracy", "overfit")
-    gated = trials.select(
-        "trial_id", *STUDY, *scores, passes.alias("passes"), F.when(passes, SELECTION_GATE.robust_f1()).alias("robust_f1")
-    )
+    robust_f1 = F.when(passes, SELECTION_GATE.robust_f1())
+    gated = trials.select("trial_id", *STUDY, *scores, passes.alias("passes"), robust_f1.alias("robust_f1"))
     indexed = with_position(gated, STUDY, ["trial_id"], "trial_index")
     ranked = with_position(indexed, STUDY, [~F.col("passes"), -F.col("robust_f1"), "trial_id"])
     return ranked.withColumn("place", F.when(F.col("passes"), F.col("position") + 1)).select(

@@ -11,7 +11,9 @@ WITH scored AS (
     SELECT *, if(
         bool_and(kind = 'number') OVER axis,
         number_value,
-        dense_rank() OVER (axis ORDER BY list_position(['none', 'boolean', 'number', 'string'], kind), number_value, text_value)
+        dense_rank() OVER (
+            axis ORDER BY list_position(['none', 'boolean', 'number', 'string'], kind), number_value, text_value
+        )
     ) AS tick
     FROM scored JOIN (${param_entries}) USING (params)
     WINDOW axis AS (PARTITION BY experiment_id, model, param)

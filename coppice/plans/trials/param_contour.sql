@@ -2,7 +2,8 @@ WITH numbers AS (SELECT params, param, number_value FROM (${param_entries}) WHER
 pairs AS (
     SELECT experiment_id, mean_test_f1, a.param AS x_param, a.number_value AS x, b.number_value AS y
     FROM (${adaptive_trials}) JOIN numbers AS a USING (params) JOIN numbers AS b USING (params)
-    WHERE model = 'XGBoost' AND mean_test_f1 IS NOT NULL AND a.param IN ('gamma', 'max_depth') AND b.param = 'learning_rate'
+    WHERE model = 'XGBoost' AND mean_test_f1 IS NOT NULL
+        AND a.param IN ('gamma', 'max_depth') AND b.param = 'learning_rate'
 ), scaled AS (
     SELECT *, coalesce(10 * (x - min(x) OVER chart) / nullif(max(x) OVER chart - min(x) OVER chart, 0), 0) AS across,
         coalesce(10 * (y - min(y) OVER chart) / nullif(max(y) OVER chart - min(y) OVER chart, 0), 0) AS up

@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT coalesce(experiment_name, strftime(started_at, 'experiment_%Y-%m-%d_%H-%M')) AS run_name, experiment_id, cv_folds
+    SELECT coalesce(experiment_name, strftime(started_at, 'experiment_%Y-%m-%d_%H-%M')) AS run_name,
+        experiment_id, cv_folds
     FROM experiments
     QUALIFY row_number() OVER (PARTITION BY run_name ORDER BY started_at DESC, experiment_id DESC) = 1
 ), spaces AS (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.functions.params import param_columns, with_entries
+from coppice.functions.params import BOOSTING_PARAMS, param_columns, with_entries
 from coppice.functions.trial_scores import MEAN_SCORES, SELECTION_GATE, STUDY, TEST_MEANS, TEST_SPREADS
 from coppice.operators import diagnostics, selection
 from coppice.plans.datasets import adaptive_trials, grid_trials
@@ -13,8 +13,6 @@ from coppice.runtime import concurrently, materialize, output_folder
 from coppice.sources.files import write_experiment_csv, write_table, write_tables
 from coppice.sources.tables import read_table
 
-BOOSTING_PARAMS = ("n_estimators", "learning_rate", "max_depth", "subsample", "gamma")
-
 
 def save_selection(trials: DataFrame, path: str) -> DataFrame:
     """Write the trials that fill the family quotas as CSV, with their parameters as columns, and return them."""

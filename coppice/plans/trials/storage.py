@@ -20,14 +20,16 @@ from coppice.sources.tables import read_table
 def export_trial_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all trials with their overfit gap and flag as CSV, and return the export as it reads back."""
     path = f"{output_folder(spark, output_dir, 'export_trial_results')}/trials_csv"
-    trials = adaptive_trials(spark, data_dir).select("trial_id", *STUDY, "params", *MEAN_SCORES, "overfit", "overfit_flg")
+    columns = ("trial_id", *STUDY, "params", *MEAN_SCORES, "overfit", "overfit_flg")
+    trials = adaptive_trials(spark, data_dir).select(*columns)
     write_csv(spread(trials), path)
     return read_csv(spark, path, trials.schema)
 
 
 def import_result_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every line of the archived CSV files. Valid lines go to ``trials``, the others to ``quarantine``."""
-    lines = materialize(parse_result_files(spread(read_table(spark, data_dir, "result_files").select("file_id", "csv_text"))))
+    files = spread(read_table(spark, data_dir, "result_files").select("file_id", "csv_text"))
+    lines = materialize(parse_result_files(files))
     write_tables(
         output_folder(spark, output_dir, "import_result_files"),
         trials=lines.filter("valid").select("file_id", "line_no", *DATA_COLUMNS),
@@ -36,14 +38,17 @@ def import_result_files(spark: SparkSession, data_dir: str, output_dir: str | No
     return lines.drop("line")
 
 
-def merge_result_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3) -> DataFrame:
+def merge_result_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
+) -> DataFrame:
     """Bring the trial ``archive`` up to date with the saved files, batch by batch, and summarise its runs."""
     archive = ResultArchive(spark, f"{output_folder(spark, output_dir, 'merge_result_archive')}/archive")
     files = read_table(spark, data_dir, "result_files")
     batch_of_file = F.floor(uniform("batch", 0, "file_id") * n_batches)
     for batch in range(n_batches):
         archive.merge(files.filter(batch_of_file == batch))
-    trials = archive.trials().groupBy("run_name").agg(F.count("*").alias("n_trials"), F.max(OBJECTIVE).alias("best_test_f1"))
+    summaries = F.count("*").alias("n_trials"), F.max(OBJECTIVE).alias("best_test_f1")
+    trials = archive.trials().groupBy("run_name").agg(*summaries)
     return archive.runs().drop("saved_at").join(trials, "run_name", "left").fillna(0, "n_trials")
 
 
@@ -75,5 +80,6 @@ def union_trials(spark: SparkSession, data_dir: str, output_dir: str | None = No
     grid = grid_trials(spark, data_dir).withColumn("origin", F.lit("grid"))
     identity, scores = ("origin", "trial_id", *STUDY, "status"), (*MEAN_SCORES, *TEST_SPREADS, "overfit", "overfit_flg")
     combined = with_entries(adaptive.unionByName(grid, allowMissingColumns=True), strip_prefix=True)
-    stored = write_table(combined.select(*identity, "entries", *scores), f"{output_folder(spark, output_dir, 'union_trials')}/trials")
+    path = f"{output_folder(spark, output_dir, 'union_trials')}/trials"
+    stored = write_table(combined.select(*identity, "entries", *scores), path)
     return stored.select(*identity, F.array_join(F.sort_array("entries.param"), ",").alias("param_names"), *scores)

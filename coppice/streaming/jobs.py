@@ -29,11 +29,13 @@ def stream_score_prospects(
     scored = score_with_stored(stream_table(spark, data_dir, "prospects", folder, n_batches), newest, FEATURES)
     latest = F.max(F.struct("recorded_at", "record_id", "model_id", F.col("score").alias("probability")))
     current = scored.groupBy("person_id").agg(latest.alias("latest")).select("person_id", "latest.*")
-    current = current.drop("recorded_at").withColumn("prediction", predicted_label(F.col("probability"), DECISION_MARGIN))
-    return upsert_available(current, KeyedTable(spark, f"{folder}/scores", ["person_id"]))
+    current = current.withColumn("prediction", predicted_label(F.col("probability"), DECISION_MARGIN))
+    return upsert_available(current.drop("recorded_at"), KeyedTable(spark, f"{folder}/scores", ["person_id"]))
 
 
-def stream_best_trial(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3) -> DataFrame:
+def stream_best_trial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
+) -> DataFrame:
     """Keep a scoreboard of running studies: their trial and overfit counts, and their best trial so far."""
     folder = output_folder(spark, output_dir, "stream_best_trial")
     trials = with_overfit(stream_table(spark, data_dir, "trials", folder, n_batches))

@@ -44,7 +44,7 @@ def scores_of(scored):
 
 def assert_same_rows(actual, expected):
     """Two Arrow tables hold the same typed rows in any order, with doubles equal up to rounding."""
-    assert dict(zip(actual.column_names, actual.schema.types)) == dict(zip(expected.column_names, expected.schema.types))
+    assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
     assert len(actual) == len(expected)
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

@@ -186,7 +186,7 @@ def test_unseen_levels_and_nulls_follow_the_heavier_child(spark):
     booster = NewtonBoosting(n_estimators=1, max_depth=1, learning_rate=1, reg_lambda=0, level_sets=True)
     for known, unknown in ([["p", "q", "q", "q"], "r"], [[0.0, 1.0, 1.0, 1.0], np.nan], [[2.0, 1.0, 1.0, 1.0], np.nan]):
         design = tiny_design(spark, regression=True, x=known, label=[0.0, 8.0, 8.0, 8.0])
-        new_row = design.encoding.transform(frame(spark, pd.DataFrame({"row_id": [0], "fold": np.int32(0), "x": [unknown]})))
+        new_row = design.encoding.transform(train_side(frame(spark, pd.DataFrame({"row_id": [0], "x": [unknown]}))))
         assert scores_of(fit(design, [booster]).score(new_row)).item() == 8
 
 

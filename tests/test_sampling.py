@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from coppice.learning.blocks import Block
+from coppice.learning.trees.blocks import Block
 from coppice.operators import sampling, splits
 from coppice.plans.data.sampling import bootstrap_sample, round_subsample, stratified_split
 from coppice.sources.tables import FEATURES, read_table

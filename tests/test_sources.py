@@ -36,8 +36,9 @@ def test_a_checked_read_refuses_missing_columns_and_bad_keys(spark, tmp_path, sc
 
 
 def test_csv_loses_nothing_and_replaces_an_earlier_export(spark, tmp_path):
-    texts = ['a,"b"', " padded\t", "l\nf", "cr\r\nlf", "c\rr", "end\r", "\n", '"', '""', "\\", '\\"', "#é\U0001f333", " "]
-    rows = [(i, text, 0.1 + i / 3e9, i % 2 == 0, text) for i, text in enumerate([*texts, "null", "﻿x", None])]
+    texts = ['a,"b"', " padded\t", "l\nf", "cr\r\nlf", "c\rr", "end\r", "\n", '"', '""', "\\", '\\"']
+    texts += ["#é\U0001f333", " ", "null", "\ufeffx", None]
+    rows = [(i, text, 0.1 + i / 3e9, i % 2 == 0, text) for i, text in enumerate(texts)]
     exported = table(spark, "i bigint, text string, number double, flag boolean, last string", *rows)
     for _ in range(2):
         write_csv(exported, f"{tmp_path}/csv")
@@ -116,8 +117,9 @@ def test_saving_a_name_again_replaces_only_that_run(spark, tmp_path):
 
     def save(names, models):
         runs = [(next(ids), name, datetime(2025, 3, 9, 2, 5, 59)) for name in names]
-        rows = table(spark, "experiment_id bigint, model string", *[(run[0], model) for run in runs for model in models])
-        store.save(table(spark, "experiment_id bigint, experiment_name string, started_at timestamp_ntz", *runs), rows, rows)
+        experiments = table(spark, "experiment_id bigint, experiment_name string, started_at timestamp_ntz", *runs)
+        rows = experiments.select("experiment_id", F.explode(F.lit(models)).alias("model"))
+        store.save(experiments, rows, rows)
 
     save(["../a=b", "../A=b", "", None], ["x", "y"])
     save(["../a=b"], ["z"])

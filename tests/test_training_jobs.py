@@ -1,4 +1,4 @@
-"""Jobs whose result no SQL can state, judged by held-out accuracy and by what must hold between their rows."""
+"""Jobs whose result no SQL can state, checked by held-out accuracy and by what must hold between their rows."""
 
 from dataclasses import replace
 
@@ -181,7 +181,8 @@ def test_the_forest_grid_refits_its_best_candidate(spark, small_data, tmp_path):
 
 def test_the_family_grid_reports_unflagged_winners(spark, small_data, tmp_path):
     trials = grids.multi_family_grid_search(spark, small_data, str(tmp_path)).toPandas()
-    assert trials.groupby("model").candidate.max().to_dict() == {"GradientBoosting": 15, "RandomForest": 23, "XGBoost": 80}
+    last_candidates = trials.groupby("model").candidate.max().to_dict()
+    assert last_candidates == {"GradientBoosting": 15, "RandomForest": 23, "XGBoost": 80}
     winners = pd.read_parquet(tmp_path / "metric_winners").set_index("metric_winner")
     assert len(winners) == 4 and all(winners[m][m] == trials[~trials.overfit_flg][m].max() for m in winners.index)
     assert {path.name for path in (tmp_path / "models").iterdir()} == set(grids.FAMILY_GRIDS)
@@ -200,7 +201,8 @@ def test_an_experiment_is_saved_under_its_name_without_its_failing_family(spark,
     assert trials.model.value_counts().to_dict() == {"GradientBoosting": 11, "XGBoost": 11}
     assert trials.subsample.between(0.6, 0.9).all() and trials.mean_test_f1.min() > 0.55
     run = RunStore(spark, f"{tmp_path}/results/store").load("a/b")
-    assert (run.configurations.count(), run.spaces.count(), run.trials.filter("status = 'complete'").count()) == (1, 9, 22)
+    assert (run.configurations.count(), run.spaces.count()) == (1, 9)
+    assert dict(run.trials.groupBy("status").count().collect()) == {"complete": 22, "failed": 10}
     assert {path.name for path in tmp_path.glob("models/*/*")} == {"GradientBoosting", "XGBoost"}
 
 
