@@ -25,6 +25,7 @@ from coppice.runtime import Limits, ship_package, within_budget
 
 BRANCH_COLUMNS = f"task long, forest long, first_member long, n_members long, root_path long, {TREE_COLUMNS}"
 _SUM_COLUMNS = "fold int, codes array<int>, forest long, sums array<double>"
+_NO_FORKS = np.empty(0, int)
 
 
 class View(NamedTuple):
@@ -146,11 +147,11 @@ class _ViewReader:
         codes, forest, sums = to_matrix(points["codes"]), branches["forest"][0].as_py(), 0
         for i, head in enumerate(branches.select(["first_member", "n_members", "root_path"]).to_pylist()):
             members = range(head["first_member"], head["first_member"] + head["n_members"])
-            sums += self._read(codes, forest, Trees.from_arrow(branches, i), members, head["root_path"], ())
+            sums += self._read(codes, forest, Trees.from_arrow(branches, i), members, head["root_path"], _NO_FORKS)
         return _sum_table(points, forest, sums)
 
     def _read(
-        self, codes: np.ndarray, forest: int, trees: Trees, members: range, root_path: int, forks: Sequence[int]
+        self, codes: np.ndarray, forest: int, trees: Trees, members: range, root_path: int, forks: np.ndarray
     ) -> np.ndarray:
         views, paths = self.views_of(forest), trees.paths(len(members), root_path)
         rounded = np.rint(trees.values / self.value_step) * self.value_step
@@ -168,14 +169,14 @@ class _ViewReader:
         return sums
 
 
-def _cut(trees: Trees, n_roots: int, values: np.ndarray, is_cut_off: np.ndarray, forks: Sequence[int]) -> np.ndarray:
+def _cut(trees: Trees, n_roots: int, values: np.ndarray, is_cut_off: np.ndarray, forks: np.ndarray) -> np.ndarray:
     """Per node, the value of its deepest ancestor that is not cut off; 0 where another part has the answer."""
     answers = np.where(is_cut_off, 0.0, values)
     if is_cut_off.any():
         for parents, *children in trees.generations(n_roots):
             for child in children:
                 answers[child] = np.where(is_cut_off[child], answers[parents], answers[child])
-    answers[[fork for fork in forks if not is_cut_off[fork]]] = 0
+    answers[forks[~is_cut_off[forks]]] = 0
     return answers
 
 

@@ -97,6 +97,12 @@ class Design:
     def side(self, name: str) -> DataFrame:
         return self.rows.filter(F.col("side") == name)
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """Changes when the encoded rows, their labels or their folds do."""
+        n_rows, checksum = self.rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*self.rows.columns))).first()
+        return f"{n_rows} rows with checksum {checksum}"
+
     def examples(self, merge_labels: bool = False) -> tuple[DataFrame, list[Fold]]:
         """The training rows, with equal ones merged into one *example* of weight ``n``, and their folds.
 

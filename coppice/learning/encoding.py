@@ -22,6 +22,8 @@ from coppice.operators.ordered import OrderedGroups, highest, row_count, total
 from coppice.operators.profile import column_roles
 from coppice.runtime import broadcast_if_small, materialize, ship_package
 
+_RESERVED_NAMES = {"row_id", "label", "fold", "side", "codes", "scores", "neighbors"}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -42,6 +44,8 @@ class Inputs:
     def __post_init__(self) -> None:
         if not self.text and not self.numbers:
             raise ValueError("a model needs at least one input column")
+        if reserved := _RESERVED_NAMES.intersection((*self.text, *self.numbers)):
+            raise ValueError(f"these names cannot be inputs: {', '.join(sorted(reserved))}")
 
     @classmethod
     def by_type(cls, rows: DataFrame, features: Sequence[str], **options) -> Inputs:

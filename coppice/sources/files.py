@@ -15,6 +15,7 @@ from coppice.sources import filesystem
 log = logging.getLogger(__name__)
 
 EXPERIMENT_BUCKETS = 16
+_PREVIEW_ROWS = 15
 
 # RFC 4180 quoting, with every blank and line break inside a field kept as it is.
 _CSV_DIALECT = {
@@ -35,8 +36,10 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     if "experiment_id" in frame.columns:
         frame = frame.sortWithinPartitions("experiment_id")
     _replacing(frame, path).parquet(path)
-    log.info("wrote %s", path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    if log.isEnabledFor(logging.INFO):
+        log.info("wrote %s, which begins:\n%s", path, stored.limit(_PREVIEW_ROWS).toPandas().to_string(index=False))
+    return stored
 
 
 def write_tables(folder: str, **frames: DataFrame) -> dict[str, DataFrame]:

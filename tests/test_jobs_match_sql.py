@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with that statement, as run by DuckDB."""
 
+import re
+
 import pytest
 
 from coppice.catalog import all_jobs, equivalent_sql
@@ -17,8 +19,11 @@ def odd_data(small_data, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_the_given_tables(spark, small_data, job):
-    assert_matches_sql(job(spark, small_data), job, small_data)
+def test_on_the_given_tables(spark, small_data, capsys, job):
+    result = job(spark, small_data)
+    assert_matches_sql(result, job, small_data)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)

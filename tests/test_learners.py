@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from coppice.learning import boosting
 from coppice.learning.boosters import AdaBoost, GradientBoosting, NewtonBoosting
 from coppice.learning.branches import View
 from coppice.learning.design import Design, fit
@@ -12,6 +13,7 @@ from coppice.learning.encoding import Inputs
 from coppice.learning.forest import DecisionTree, RandomForest
 from coppice.learning.mllib import LogisticRegression
 from coppice.learning.neighbors import NearestNeighbors
+from coppice.learning.trees.passes import grow_across_partitions
 from coppice.operators.splits import fold_sides, train_side
 from tests import brute_force
 from tests.support import PEOPLE_INPUTS, frame, make_people, scores_of
@@ -143,6 +145,31 @@ def test_partitioned_training_gives_the_same_models(spark, limits, target):
         np.testing.assert_array_equal(fitted_scores(design, *learners), in_tasks)
 
 
+@pytest.mark.parametrize("task", ["label"], indirect=True)
+def test_partitioned_boosting_survives_losing_everything_cached(spark, limits, monkeypatch, task):
+    design, _ = task
+    booster = GradientBoosting(n_estimators=5, max_depth=1, subsample=0.5)
+    undisturbed = fitted_scores(design, booster)
+
+    def grow_after_a_loss(examples, jobs):
+        spark.catalog.clearCache()
+        grow_across_partitions(examples, jobs)
+
+    monkeypatch.setattr(boosting, "grow_across_partitions", grow_after_a_loss)
+    monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 3)
+    with limits(taskRows=100):
+        np.testing.assert_array_equal(fitted_scores(design, booster), undisturbed)
+
+
+def test_a_vocabulary_too_large_to_broadcast_keeps_every_level(spark, limits):
+    ids = np.arange(40_000)
+    with limits(broadcastBytes=10_000, sliceRows=5_000):
+        design = tiny_design(spark, name=[f"n{i:05d}" for i in ids], label=(ids == 39_998).astype(int))
+        scores = fitted_scores(design, DecisionTree(), GradientBoosting(n_estimators=1, max_depth=2))
+    assert design.encoding.n_levels == {0: [40_000]}
+    assert np.argwhere(scores > 0.5).tolist() == [[39_998, 0], [39_998, 1]]
+
+
 def test_held_out_rows_and_the_input_layout_do_not_influence_a_fit(spark):
     people = PEOPLE.assign(fold=np.int32(0), side=np.where(PEOPLE.index % 3 == 0, "test", "train"))
     is_train = people.side == "train"
