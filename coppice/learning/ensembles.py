@@ -77,7 +77,8 @@ class FittedEnsembles(Fitted):
                 result[rows, : len(values)] = values.T
             return to_lists(result)
 
-        return F.arrow_udf(evaluate, "array<double>")("fold", "codes")
+        # The scores are deterministic. The mark only keeps Spark from computing them again for pushed-down filters.
+        return F.arrow_udf(evaluate, "array<double>").asNondeterministic()("fold", "codes")
 
 
 def ensembles_to_arrow(ensembles: Ensembles) -> pa.Table:

@@ -35,11 +35,11 @@ class Block:
 
     @cached_property
     def slots(self) -> np.ndarray:
-        return self.codes + self.layout.offsets
+        return (self.codes + self.layout.offsets).astype(np.min_scalar_type(self.layout.n_slots))
 
     @cached_property
     def inputs(self) -> np.ndarray:
-        return self.layout.slot_input.take(self.slots)
+        return self.layout.slot_input.astype(np.min_scalar_type(self.layout.n_inputs)).take(self.slots)
 
     def bootstrap(self, seed: int, rate: float | np.ndarray) -> np.ndarray:
         """How often each example is drawn with replacement: a Poisson count. An empty bag is redrawn."""

@@ -42,13 +42,14 @@ class Sample(NamedTuple):
     def select(self, positions: np.ndarray) -> Sample:
         return Sample(self.block, self.rows.take(positions), self.statistics.take(positions, axis=1))
 
+    def parts(self, size: int) -> list[slice]:
+        return [slice(start, start + size) for start in range(0, len(self.rows), size)]
+
     def add_to_cells(self, first_key: np.ndarray, n_cells: int, cell_of: Callable = np.asarray) -> np.ndarray:
         """Add each row's statistics to ``cell_of(its first key + slot)`` for every one of its slots."""
         sums, n_features = np.zeros((len(self.statistics), n_cells)), self.block.codes.shape[1]
-        stride = max(_ROWS_AT_ONCE, n_cells)
-        for part in (slice(start, start + stride) for start in range(0, len(self.rows), stride)):
-            keys = self.block.slots.take(self.rows[part], axis=0)
-            keys += first_key[part, None]
+        for part in self.parts(max(_ROWS_AT_ONCE, n_cells)):
+            keys = self.block.slots.take(self.rows[part], axis=0) + first_key[part, None]
             sums += add_up(cell_of(keys.ravel()), self.statistics[:, part].repeat(n_features, axis=1), n_cells)
         return sums
 
@@ -141,9 +142,11 @@ class Growth:
         n_inputs = self.layout.n_inputs
         orders = input_orders(n_inputs)
         n_drawn = np.where(self.frontier.retry, n_inputs, self.rule.drawn_inputs).astype(orders.dtype)
-        lookups = sample.block.inputs.take(sample.rows, axis=0)
-        lookups += (self._draws() * n_inputs).take(position)[:, None]
-        return np.flatnonzero(orders.take(lookups) < n_drawn.take(position)[:, None])
+        order_starts, inputs = (self._draws() * n_inputs).take(position), sample.block.inputs.take(sample.rows, axis=0)
+        ranks = np.empty(inputs.shape, orders.dtype)
+        for part in sample.parts(_ROWS_AT_ONCE):
+            ranks[part] = orders.take(inputs[part] + order_starts[part, None])
+        return np.flatnonzero(ranks < n_drawn.take(position)[:, None])
 
     def _draws(self) -> np.ndarray | None:
         if self.rule.drawn_inputs is None:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from coppice.runtime import Limits, broadcast_if_small, materialize, ship_package, shuffle_width
 
 _HOT_KEY_BYTES = 64
-_TASKS_PER_CORE = 32
+_PARTITIONS_PER_CORE = 8
 
 
 def deal_into_lanes(
@@ -71,7 +71,7 @@ def group_tasks(rows: DataFrame, n_tasks: int, within: Sequence[str] = ()) -> Gr
     Consecutive tasks go to different partitions. Hashing would put some of a few heavy tasks on one core, and
     adaptive execution would merge partitions that are small in bytes.
     """
-    n_partitions = max(1, min(n_tasks, _TASKS_PER_CORE * shuffle_width(rows.sparkSession)))
+    n_partitions = max(1, min(n_tasks, _PARTITIONS_PER_CORE * shuffle_width(rows.sparkSession)))
     keys = [name for name in ("task", "lane") if name in rows.columns]
     placed = rows.withColumn("partition", F.pmod(sum(map(F.col, keys)), F.lit(n_partitions)).cast("int"))
     return placed.repartitionById(n_partitions, "partition").groupBy("partition", *keys, *within)

@@ -14,6 +14,7 @@ from coppice.learning.forest import DecisionTree, RandomForest
 from coppice.learning.mllib import LogisticRegression
 from coppice.learning.neighbors import NearestNeighbors
 from coppice.learning.trees.passes import grow_across_partitions
+from coppice.learning.validation import evaluate
 from coppice.operators.splits import fold_sides, train_side
 from tests import brute_force
 from tests.support import PEOPLE_INPUTS, frame, make_people, scores_of
@@ -170,6 +171,13 @@ def test_a_vocabulary_too_large_to_broadcast_keeps_every_level(spark, limits):
     assert np.argwhere(scores > 0.5).tolist() == [[39_998, 0], [39_998, 1]]
 
 
+@pytest.mark.parametrize("task", ["label"], indirect=True)
+def test_evaluation_scores_each_row_once(task, capsys):
+    design, _ = task
+    evaluate(design, fit(design, [AdaBoost(n_estimators=2)])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_held_out_rows_and_the_input_layout_do_not_influence_a_fit(spark):
     people = PEOPLE.assign(fold=np.int32(0), side=np.where(PEOPLE.index % 3 == 0, "test", "train"))
     is_train = people.side == "train"
