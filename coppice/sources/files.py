@@ -35,7 +35,7 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     """
     if "experiment_id" in frame.columns:
         frame = frame.sortWithinPartitions("experiment_id")
-    _replacing(frame, path).parquet(path)
+    replacing(frame, path).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     if log.isEnabledFor(logging.INFO):
         log.info("wrote %s, which begins:\n%s", path, stored.limit(_PREVIEW_ROWS).toPandas().to_string(index=False))
@@ -52,7 +52,7 @@ def write_tables(folder: str, **frames: DataFrame) -> dict[str, DataFrame]:
 def write_csv(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the CSV files at ``path``. Flags are spelt ``True`` and ``False``; nulls are empty fields."""
     flags = {name: F.initcap(F.col(name).cast("string")) for name, kind in frame.dtypes if kind == "boolean"}
-    _replacing(frame.withColumns(flags), path).partitionBy(*partition_by).csv(path, **_CSV_DIALECT)
+    replacing(frame.withColumns(flags), path).partitionBy(*partition_by).csv(path, **_CSV_DIALECT)
     log.info("wrote %s", path)
 
 
@@ -74,7 +74,7 @@ def read_experiment_csv(spark: SparkSession, path: str, schema: StructType, expe
     return in_bucket.filter(F.col("experiment_id") == experiment_id).drop("bucket")
 
 
-def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier table at ``path``. A folder that holds anything else is refused."""
     names = filesystem.list_names(frame.sparkSession, path)
     if not all(name.startswith(("part-", "bucket=", "_SUCCESS", "_temporary")) for name in names):
