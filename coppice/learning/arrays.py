@@ -29,6 +29,17 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def serialize(rows: pa.RecordBatch | pa.Table, compression: str | None = None) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=compression)) as writer:
+        writer.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def deserialize(payload: bytes | pa.Buffer) -> pa.Table:
+    return pa.ipc.open_stream(payload).read_all()
+
+
 def map_folds(rows: DataFrame, work: FoldWork, schema: str, max_rows: int | None = None) -> DataFrame:
     """Apply ``work`` to each partition, in tables of one ``fold`` and of at most about ``max_rows``."""
     max_rows = max_rows or Limits.of(rows.sparkSession).task_rows
@@ -60,18 +71,12 @@ class PackedRows:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for fold, packed in zip(batch["fold"].to_pylist(), batch["rows"]):
-                    for result in work(fold, pa.ipc.open_stream(packed.as_buffer()).read_all()):
+                    for result in work(fold, deserialize(packed.as_buffer())):
                         yield from result.to_batches()
 
         return self.frame.mapInArrow(apply, schema)
 
-    def update(self, change: Callable[[int, pa.Table], pa.Table]) -> PackedRows:
-        return PackedRows(self.map(lambda fold, table: _pack(fold, change(fold, table)), _PACKED_COLUMNS))
-
 
 def _pack(fold: int, table: pa.Table) -> Iterator[pa.Table]:
     for batch in table.to_batches(max_chunksize=max(1, len(table) * _PACKED_BYTES // table.nbytes)):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as writer:
-            writer.write(batch)
-        yield pa.table({"fold": pa.array([fold], pa.int32()), "rows": [sink.getvalue().to_pybytes()]})
+        yield pa.table({"fold": pa.array([fold], pa.int32()), "rows": [serialize(batch)]})

@@ -53,7 +53,7 @@ class _Additive(Booster):
         if fold.regression:
             return drawn * fold.quantize(block.label - state, fold.scale), drawn, drawn
         probability = logistic(state)
-        hessian = np.maximum(fold.quantize(probability * (1 - probability)), fold.quantum)
+        hessian = fold.quantize_weights(probability * (1 - probability))
         return drawn * fold.quantize(block.label - probability), drawn * hessian, drawn
 
 
@@ -63,11 +63,11 @@ class GradientBoosting(_Additive):
 
     n_estimators: int = 100
     learning_rate: float = 0.1
-    max_depth: int = 3
+    max_depth: int | None = 3
 
     def rule(self, fold: Fold) -> SplitRule:
         divisor = WEIGHT if fold.regression else EXTRA
-        return SplitRule(self.max_depth, min_weight=1, min_gain=fold.least_gain, divisor=divisor)
+        return SplitRule(self.depth, min_weight=1, min_gain=fold.least_gain, divisor=divisor)
 
     def statistics(self, fold: Fold, block: Block, state: np.ndarray, seed: int) -> np.ndarray:
         residual, hessian, drawn = self._derivatives(fold, block, state, seed)
@@ -87,7 +87,7 @@ class NewtonBoosting(_Additive):
 
     n_estimators: int = 100
     learning_rate: float = 0.3
-    max_depth: int = 6
+    max_depth: int | None = 6
     gamma: float = 0.0
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
@@ -98,7 +98,7 @@ class NewtonBoosting(_Additive):
 
     def rule(self, fold: Fold) -> SplitRule:
         min_weight, min_gain = max(self.min_child_weight, fold.tolerance), max(self.gamma, fold.least_gain)
-        return SplitRule(self.max_depth, min_weight, min_gain, l2=self.reg_lambda)
+        return SplitRule(self.depth, min_weight, min_gain, l2=self.reg_lambda)
 
     def statistics(self, fold: Fold, block: Block, state: np.ndarray, seed: int) -> np.ndarray:
         return np.array(self._derivatives(fold, block, state, seed)[:2])
@@ -114,7 +114,7 @@ class AdaBoost(Booster):
 
     n_estimators: int = 50
     learning_rate: float = 1.0
-    max_depth: int = 1
+    max_depth: int | None = 1
 
     measures_errors = True
 
@@ -125,15 +125,15 @@ class AdaBoost(Booster):
         return 0.0
 
     def rule(self, fold: Fold) -> SplitRule:
-        return replace(fold.impurity_rule(self.max_depth), votes=not fold.regression)
+        return replace(fold.impurity_rule(self.depth), votes=not fold.regression)
 
     def statistics(self, fold: Fold, block: Block, state: np.ndarray, seed: int) -> np.ndarray:
-        weight = fold.quantize(np.exp(state))
+        weight = fold.quantize_weights(np.exp(state))
         weight = block.bootstrap(seed, weight) if fold.regression else block.n * weight
         return np.array([weight * fold.centered(block.label), weight])
 
     def errors(self, fold: Fold, block: Block, state: np.ndarray, tree: Trees) -> Errors:
-        weight, error = fold.quantize(np.exp(state)), np.abs(block.label - tree.predict(block.codes))
+        weight, error = fold.quantize_weights(np.exp(state)), np.abs(block.label - tree.predict(block.codes))
         weighted = block.n * fold.quantize(weight * error, fold.scale)
         return Errors(float(weighted.sum()), float((block.n * weight).sum()), float(error.max()))
 

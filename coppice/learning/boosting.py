@@ -1,39 +1,48 @@
 """The boosting loop.
 
-The work is spread in one of two ways, which give the same models. In general the examples stay partitioned
-and all fits advance in step, sharing one pass per tree level. When each fold's examples are counted to fit into
-one task, Spark spreads the fits instead, which spares a job per level.
+A fit is spread over shards of its examples at every size, and fits that run together share one pass per tree level.
+Only a search, whose many fits on a small table are parallel work already, spreads the fits instead. Both ways give the
+same models.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from coppice.functions.columns import constant
-from coppice.learning.arrays import PackedRows, to_lists, to_matrix
 from coppice.learning.design import Design, Fold, copy_to_tasks
 from coppice.learning.ensembles import ENSEMBLE_COLUMNS, FittedEnsembles, ensembles_from_arrow, ensembles_to_arrow
-from coppice.learning.trees.blocks import Block, derive_seed
-from coppice.learning.trees.growth import Growth, grow_in_block
+from coppice.learning.trees.blocks import Block
+from coppice.learning.trees.draws import derive_seed
+from coppice.learning.trees.growth import FULL_DEPTH, Growth, check_depth, grow_in_block
 from coppice.learning.trees.histograms import Layout
-from coppice.learning.trees.passes import GrowthJob, grow_across_partitions
+from coppice.learning.trees.shards import grow_on_shards, reduce_in_order, shard_examples
 from coppice.learning.trees.splitting import SplitRule
 from coppice.learning.trees.structure import Ensemble, Trees
 from coppice.operators.skew import group_tasks
-from coppice.runtime import Limits, materialize, shuffle_width
+from coppice.runtime import Limits
+
+# From this many fits on, those of a small table are spread over tasks whole.
+SEARCH_FITS = 8
 
 # The examples' running scores are cut loose from their lineage after this many trees.
 CHECKPOINT_EVERY = 10
 
+# A shard holds four numbers per example for each run in progress.
+_RUNS_AT_ONCE = 32
+
+# The numbers of a fold and of a fit.
+_RunKey = tuple[int, int]
+
 
 class Member(NamedTuple):
     """A tree that joins its ensemble with ``weight``. The other fields say how it changes example weights."""
@@ -59,19 +68,24 @@ class Booster(ABC):
 
     n_estimators: int
     learning_rate: float
-    max_depth: int
+    max_depth: int | None
     seed: int = 42
 
     measures_errors = False
 
     def __post_init__(self) -> None:
-        if self.n_estimators < 1 or self.max_depth < 1 or not self.learning_rate > 0:
-            raise ValueError(f"n_estimators, max_depth and learning_rate must be positive in {self}")
+        check_depth(self.depth)
+        if self.n_estimators < 1 or not self.learning_rate > 0:
+            raise ValueError(f"n_estimators and learning_rate must be positive in {self}")
 
     @staticmethod
     def fit_all(design: Design, learners: Sequence[Booster]) -> FittedEnsembles:
         return fit_boosters(design, learners)
 
+    @property
+    def depth(self) -> int:
+        return FULL_DEPTH if self.max_depth is None else self.max_depth
+
     @property
     def fits_means(self) -> bool:
         """Whether a regression needs only the mean label of equal inputs."""
@@ -106,6 +120,23 @@ class Booster(ABC):
     def advance(self, block: Block, state: np.ndarray, member: Member) -> np.ndarray: ...
 
 
+class _Round(NamedTuple):
+    """What a task needs for the next tree of a fit. ``newest`` is the member that its states do not include yet."""
+
+    booster: Booster
+    fold: Fold
+    newest: Member | None
+    seed: int
+
+    def begin(self, block: Block, state: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """The examples' current states, and the statistics that the tree is fitted to."""
+        if state is None:
+            state = np.full(len(block.label), self.booster.base_score(self.fold))
+        if self.newest is not None:
+            state = self.booster.advance(block, state, self.newest)
+        return state, self.booster.statistics(self.fold, block, state, self.seed)
+
+
 @dataclass
 class _Run:
     """The fit of one booster on one fold."""
@@ -114,20 +145,27 @@ class _Run:
     booster: Booster
     fold: Fold
     members: list[Member] = field(default_factory=list)
+    newest: Member | None = None
+    n_rounds: int = 0
 
     def __post_init__(self) -> None:
+        self.key = self.fold.number, self.fit
         self.layout = self.booster.layout(self.fold)
 
-    @property
-    def next_seed(self) -> int:
-        return derive_seed(self.booster.seed, len(self.members))
-
-    def bare(self) -> _Run:
-        """A copy without the trees so far, which is light enough to send to tasks."""
-        return replace(self, members=[])
-
-    def new_growth(self) -> Growth:
-        return Growth(self.layout, self.booster.rule(self.fold), [self.next_seed])
+    def next_round(self) -> tuple[_Round, Growth]:
+        seed = derive_seed(self.booster.seed, self.n_rounds)
+        newest, self.newest, self.n_rounds = self.newest, None, self.n_rounds + 1
+        return _Round(self.booster, self.fold, newest, seed), Growth(self.layout, self.booster.rule(self.fold), [seed])
+
+    def end_round(self, growth: Growth, errors: Errors | None) -> bool:
+        """Add the new tree, and tell whether the fit goes on. A bootstrap sample that was empty is drawn again."""
+        if self.booster.measures_errors and not growth.has_examples:
+            return True
+        self.newest = self.booster.admit(self.fold, growth.trees, errors, not self.members)
+        if self.newest is None:
+            return False
+        self.members.append(self.newest)
+        return not self.newest.is_last and len(self.members) < self.booster.n_estimators
 
     def ensemble(self) -> Ensemble:
         trees, weights = [m.tree for m in self.members], [m.weight for m in self.members]
@@ -142,132 +180,132 @@ def fit_boosters(design: Design, learners: Sequence[Booster]) -> FittedEnsembles
     boosters = list(longest.values())
     views = [(list(longest).index(replace(b, n_estimators=1)), b.n_estimators) for b in learners]
 
-    examples, folds = design.examples(merge_labels=all(booster.fits_means for booster in boosters))
+    merge_labels = all(booster.fits_means for booster in boosters)
+    examples, folds = design.examples(merge_labels)
     runs = [_Run(fit, booster, fold) for fit, booster in enumerate(boosters) for fold in folds]
     if not runs:
         return FittedEnsembles({}, views)
-    if max(fold.n_examples for fold in folds) <= Limits.of(design.spark).task_rows:
+    is_small = max(fold.n_examples for fold in folds) <= Limits.of(design.spark).task_rows
+    # The mean labels per bin of a single input are a histogram of all rows already, which no pass would change.
+    is_histogram = design.regression and merge_labels and len(folds[0].layout.widths) == 1
+    if is_small and (len(runs) >= SEARCH_FITS or is_histogram):
         return FittedEnsembles(_boost_in_tasks(examples, runs), views)
-    with _PartitionedExamples(examples, runs) as partitioned:
-        _boost(runs, partitioned)
-    return FittedEnsembles({(run.fold.number, run.fit): run.ensemble() for run in runs}, views)
 
+    blocks = shard_examples(examples, folds).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for together in batched(runs, _RUNS_AT_ONCE):
+            with _ShardedExamples(blocks, Limits.of(design.spark).broadcast_bytes) as sharded:
+                _boost(together, sharded)
+    finally:
+        blocks.unpersist()
+    return FittedEnsembles({run.key: run.ensemble() for run in runs}, views)
 
-def _boost(runs: list[_Run], examples: _PartitionedExamples | _BlockExamples) -> None:
+
+def _boost(runs: Sequence[_Run], examples: _ShardedExamples | _BlockExamples) -> None:
     """Add trees to all runs until each has its number or stops early."""
     while runs:
-        trees = examples.grow(runs)
-        going_on = []
-        for run, tree, errors in zip(runs, trees, examples.measure(runs, trees)):
-            member = run.booster.admit(run.fold, tree, errors, not run.members)
-            if member is not None:
-                run.members.append(member)
-                if not member.is_last and len(run.members) < run.booster.n_estimators:
-                    going_on.append(run)
-        runs = going_on
-        if runs:
-            examples.advance(runs)
-
-
-class _PartitionedExamples:
-    """Examples that stay in their partitions, with one ``state`` element per fit.
-
-    Each new state is cached on top of the previous one and checkpointed now and then, so a lost executor's
-    partitions are rebuilt by applying a few trees.
+        rounds, growths = {}, {}
+        for run in runs:
+            rounds[run.key], growths[run.key] = run.next_round()
+        errors = examples.grow(rounds, growths)
+        runs = [run for run in runs if run.end_round(growths[run.key], errors.get(run.key))]
+
+
+class _Shard(NamedTuple):
+    """A share of the examples of each fold, with the states and statistics of each run."""
+
+    blocks: dict[int, Block]
+    states: dict[_RunKey, np.ndarray]
+    statistics: dict[_RunKey, np.ndarray]
+
+    def begin(self, rounds: dict[_RunKey, _Round]) -> _Shard:
+        states, statistics = {}, {}
+        for key, own in rounds.items():
+            if block := self.blocks.get(own.fold.number):
+                states[key], statistics[key] = own.begin(block, self.states.get(key))
+        return _Shard(self.blocks, states, statistics)
+
+    def examples_of(self, key: _RunKey) -> tuple[Block, np.ndarray] | None:
+        return (self.blocks[key[0]], self.statistics[key]) if key in self.statistics else None
+
+    def errors(self, trees: dict[_RunKey, tuple[_Round, Trees]]) -> dict[_RunKey, Errors]:
+        return {
+            key: own.booster.errors(own.fold, self.blocks[own.fold.number], self.states[key], tree)
+            for key, (own, tree) in trees.items()
+            if key in self.states
+        }
+
+
+class _ShardedExamples:
+    """Examples that stay on the executors.
+
+    Each round's gradients are computed once and cached on top of the previous round. Now and then the states alone
+    are checkpointed, so a lost executor's shards are rebuilt by applying a few trees.
     """
 
-    def __init__(self, examples: DataFrame, runs: list[_Run]):
-        initial = np.zeros((max(run.fold.number for run in runs) + 1, max(run.fit for run in runs) + 1))
-        for run in runs:
-            initial[run.fold.number, run.fit] = run.booster.base_score(run.fold)
-        state = F.get(constant(initial.tolist(), "array<array<double>>"), "fold")
-        balanced = examples.repartition(shuffle_width(examples.sparkSession), "key")
-        self._rows = PackedRows(materialize(PackedRows.of(balanced.withColumn("state", state)).frame))
-        self._cached = [self._rows.frame.persist()]
+    def __init__(self, blocks: RDD[dict[int, Block]], budget: int):
+        self._blocks = blocks
+        self._budget = budget
+        self._shards = blocks.map(lambda own: _Shard(own, {}, {}))
+        self._cached: list[RDD] = []
+        self._n_rounds = 0
 
-    def __enter__(self) -> _PartitionedExamples:
+    def __enter__(self) -> _ShardedExamples:
         return self
 
     def __exit__(self, *_) -> None:
         self._release(keep=0)
 
-    def grow(self, runs: list[_Run]) -> list[Trees]:
-        jobs = [GrowthJob(r.fold.number, r.new_growth(), partial(_statistics, r.bare(), r.next_seed)) for r in runs]
-        grow_across_partitions(self._rows, jobs)
+    def grow(self, rounds: dict[_RunKey, _Round], growths: dict[_RunKey, Growth]) -> dict[_RunKey, Errors]:
+        """Grow one tree per run, and measure the errors of those whose booster asks for them."""
+        self._n_rounds += 1
+        if self._n_rounds % CHECKPOINT_EVERY == 0:
+            states = self._shards.map(lambda shard: shard.states)
+            states.checkpoint()
+            states.count()
+            self._shards = self._blocks.zip(states).map(lambda pair: _Shard(*pair, {}))
+        self._shards = self._shards.map(partial(_Shard.begin, rounds=rounds)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(self._shards)
+        grow_on_shards(self._shards, growths, _Shard.examples_of, self._budget)
         self._release(keep=1)
-        return [job.growth.trees for job in jobs]
-
-    def measure(self, runs: list[_Run], trees: list[Trees]) -> list[Errors | None]:
-        asked = [(i, run.bare(), trees[i]) for i, run in enumerate(runs) if run.booster.measures_errors]
-        if not asked:
-            return [None] * len(runs)
-
-        def partial_errors(fold: int, table: pa.Table) -> Iterator[pa.Table]:
-            for i, run, tree in asked:
-                if run.fold.number == fold:
-                    block, state = Block.from_arrow(table, run.layout), to_matrix(table["state"])[:, run.fit]
-                    errors = run.booster.errors(run.fold, block, state, tree)
-                    yield pa.Table.from_pylist([{"run": i, **errors._asdict()}])
-
-        parts = self._rows.map(partial_errors, "run long, weighted double, weight double, worst double")
-        totals = parts.groupBy("run").agg(F.sum("weighted"), F.sum("weight"), F.max("worst"))
-        found = {run: Errors(*errors) for run, *errors in totals.collect()}
-        return [found.get(i) for i in range(len(runs))]
-
-    def advance(self, runs: list[_Run]) -> None:
-        newest = [(run.bare(), run.members[-1]) for run in runs]
-
-        def next_state(fold: int, table: pa.Table) -> pa.Table:
-            state = to_matrix(table["state"]).copy()
-            for run, member in newest:
-                if run.fold.number == fold:
-                    block = Block.from_arrow(table, run.layout)
-                    state[:, run.fit] = run.booster.advance(block, state[:, run.fit], member)
-            return table.drop_columns("state").append_column("state", to_lists(state))
-
-        self._rows = self._rows.update(next_state)
-        if len(runs[0].members) % CHECKPOINT_EVERY == 0:
-            self._rows = PackedRows(materialize(self._rows.frame))
-        self._cached.append(self._rows.frame.persist())
+        trees = {key: (own, growths[key].trees) for key, own in rounds.items() if own.booster.measures_errors}
+        return reduce_in_order(self._shards.map(partial(_Shard.errors, trees=trees)), _merge_errors) if trees else {}
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
 
 
-def _statistics(run: _Run, seed: int, block: Block, table: pa.Table) -> np.ndarray:
-    return run.booster.statistics(run.fold, block, to_matrix(table["state"])[:, run.fit], seed)
+def _merge_errors(parts: list[dict[_RunKey, Errors]]) -> dict[_RunKey, Errors]:
+    merged: dict[_RunKey, Errors] = {}
+    for key, errors in (item for part in parts for item in part.items()):
+        weighted, weight, worst = merged.get(key, (0.0, 0.0, 0.0))
+        merged[key] = Errors(weighted + errors.weighted, weight + errors.weight, max(worst, errors.worst))
+    return merged
 
 
 class _BlockExamples:
     """The examples of a single run, held by the task that fits it."""
 
-    def __init__(self, block: Block, run: _Run):
+    def __init__(self, block: Block):
         self._block = block
-        self._state = np.full(len(block.label), run.booster.base_score(run.fold))
-
-    def grow(self, runs: list[_Run]) -> list[Trees]:
-        (run,) = runs
-        statistics = run.booster.statistics(run.fold, self._block, self._state, run.next_seed)
-        return [grow_in_block(run.new_growth(), self._block, [statistics])]
-
-    def measure(self, runs: list[_Run], trees: list[Trees]) -> list[Errors | None]:
-        (run,) = runs
-        return [run.booster.errors(run.fold, self._block, self._state, *trees)]
+        self._state: np.ndarray | None = None
 
-    def advance(self, runs: list[_Run]) -> None:
-        (run,) = runs
-        self._state = run.booster.advance(self._block, self._state, run.members[-1])
+    def grow(self, rounds: dict[_RunKey, _Round], growths: dict[_RunKey, Growth]) -> dict[_RunKey, Errors | None]:
+        ((key, own),) = rounds.items()
+        self._state, statistics = own.begin(self._block, self._state)
+        tree = grow_in_block(growths[key], self._block, [statistics])
+        return {key: own.booster.errors(own.fold, self._block, self._state, tree)}
 
 
-def _boost_in_tasks(examples: DataFrame, runs: list[_Run]) -> dict[tuple[int, int], Ensemble]:
+def _boost_in_tasks(examples: DataFrame, runs: list[_Run]) -> dict[_RunKey, Ensemble]:
     """Send each run a copy of its fold's examples and fit it in a task of its own, the costliest first."""
-    runs = sorted(runs, key=lambda run: -run.booster.n_estimators * run.booster.max_depth)
+    runs = sorted(runs, key=lambda run: -run.booster.n_estimators * run.booster.depth)
 
     def fit_one(table: pa.Table) -> pa.Table:
-        run = runs[table["task"][0].as_py()].bare()
-        _boost([run], _BlockExamples(Block.from_arrow(table, run.fold.layout, is_whole=True), run))
-        return ensembles_to_arrow({(run.fold.number, run.fit): run.ensemble()})
+        run = replace(runs[table["task"][0].as_py()], members=[])
+        _boost([run], _BlockExamples(Block.from_arrow(table.sort_by("key"), run.fold.layout)))
+        return ensembles_to_arrow({run.key: run.ensemble()})
 
     copies = copy_to_tasks(examples, [run.fold.number for run in runs])
     fitted = group_tasks(copies, len(runs)).applyInArrow(fit_one, ENSEMBLE_COLUMNS)

@@ -7,6 +7,7 @@ DataFrame, and a row is scored by sending it to the branches that it reaches.
 from __future__ import annotations
 
 import itertools
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -23,7 +24,7 @@ from coppice.learning.trees.structure import TREE_COLUMNS, WALKS_AT_ONCE, Trees
 from coppice.operators.skew import bounded_cogroup, splittable
 from coppice.runtime import Limits, ship_package, within_budget
 
-BRANCH_COLUMNS = f"task long, forest long, first_member long, n_members long, root_path long, {TREE_COLUMNS}"
+BRANCH_COLUMNS = f"task long, forest long, members array<long>, root_path long, {TREE_COLUMNS}"
 _SUM_COLUMNS = "fold int, codes array<int>, forest long, sums array<double>"
 _NO_FORKS = np.empty(0, int)
 
@@ -140,32 +141,34 @@ class _ViewReader:
     def read_trunks(self, points: pa.Table, bundles: Sequence[Bundle]) -> Iterator[pa.Table]:
         codes = to_matrix(points["codes"])
         for forest, own in itertools.groupby(bundles, lambda bundle: bundle.forest):
-            sums = sum(self._read(codes, forest, bundle.trunk, bundle.members, 1, bundle.forks) for bundle in own)
+            sums = sum(self._read(codes, forest, bundle.trunk, [bundle.members], 1, bundle.forks) for bundle in own)
             yield _sum_table(points, forest, sums)
 
     def read_branches(self, points: pa.Table, branches: pa.Table) -> pa.Table:
         codes, forest, sums = to_matrix(points["codes"]), branches["forest"][0].as_py(), 0
-        for i, head in enumerate(branches.select(["first_member", "n_members", "root_path"]).to_pylist()):
-            members = range(head["first_member"], head["first_member"] + head["n_members"])
-            sums += self._read(codes, forest, Trees.from_arrow(branches, i), members, head["root_path"], _NO_FORKS)
+        for i, head in enumerate(branches.select(["members", "root_path"]).to_pylist()):
+            roots = [[member] for member in head["members"]]
+            sums += self._read(codes, forest, Trees.from_arrow(branches, i), roots, head["root_path"], _NO_FORKS)
         return _sum_table(points, forest, sums)
 
     def _read(
-        self, codes: np.ndarray, forest: int, trees: Trees, members: range, root_path: int, forks: np.ndarray
+        self, codes: np.ndarray, forest: int, trees: Trees, roots: list[Sequence[int]], path: int, forks: np.ndarray
     ) -> np.ndarray:
-        views, paths = self.views_of(forest), trees.paths(len(members), root_path)
+        """``roots`` lists, for each root of ``trees``, the members that it belongs to. They stand at ``path``."""
+        views, paths = self.views_of(forest), trees.paths(len(roots), path)
         rounded = np.rint(trees.values / self.value_step) * self.value_step
         answers = {
-            (depth, of_paths): _cut(trees, len(members), paths if of_paths else rounded, paths >> depth > 1, forks)
+            (depth, of_paths): _cut(trees, len(roots), paths if of_paths else rounded, paths >> depth > 1, forks)
             for depth, of_paths in {(view.depth, view.of_paths) for view in views}
         }
+        uses = [[bisect_left(own, v.end_member) - bisect_left(own, v.first_member) for own in roots] for v in views]
         sums = np.zeros((len(views), len(codes)))
-        stride = max(1, WALKS_AT_ONCE // len(members))
+        stride = max(1, WALKS_AT_ONCE // len(roots))
         for start in range(0, len(codes), stride):
-            leaves = trees.leaves(codes[start : start + stride], range(len(members)))
+            leaves = trees.leaves(codes[start : start + stride], range(len(roots)))
+            values = {cut: answer.take(leaves) for cut, answer in answers.items()}
             for i, view in enumerate(views):
-                used = leaves[max(view.first_member - members.start, 0) : max(view.end_member - members.start, 0)]
-                sums[i, start : start + stride] = answers[view.depth, view.of_paths].take(used).sum(axis=0)
+                sums[i, start : start + stride] = np.einsum("r,rc->c", uses[i], values[view.depth, view.of_paths])
         return sums
 
 

@@ -24,6 +24,10 @@ from coppice.learning.trees.histograms import Layout
 from coppice.learning.trees.splitting import SplitRule
 from coppice.runtime import concurrently, materialize, ship_package
 
+# Statistics are rounded to multiples of this at every size. Their sums are then exact over some two million rows.
+# Larger sums are added in a fixed order or in two exact parts, so reruns agree all the same.
+QUANTUM = 2.0**-32
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -52,19 +56,18 @@ class Fold:
         """The rounding error of a double that holds a sum of unit terms over all rows and features."""
         return _power_of_two(4 * self.n_rows * len(self.layout.widths)) * 2.0**-53
 
-    @property
-    def quantum(self) -> float:
-        """Statistics are cut to multiples of this, which makes their sums independent of the order of adding."""
-        return min(self.tolerance, 2.0**-20)
-
     @property
     def least_gain(self) -> float:
         """Smaller gains are rounding noise."""
         return 1e-12 * self.scale**2
 
     def quantize(self, values: np.ndarray, scale: float = 1.0) -> np.ndarray:
-        step = self.quantum * scale
-        return np.trunc(values * (1 / step)) * step
+        step = QUANTUM * scale
+        return np.rint(values * (1 / step)) * step
+
+    def quantize_weights(self, weights: np.ndarray) -> np.ndarray:
+        """However small a weight, it stays positive, so that its example is not lost."""
+        return np.maximum(self.quantize(weights), QUANTUM)
 
     def centered(self, labels: np.ndarray) -> np.ndarray:
         return self.quantize(labels - self.origin, self.scale)
@@ -79,6 +82,7 @@ class Fold:
 class Design:
     """Rows with ``row_id``, ``label``, ``fold`` and ``side``, encoded by their fold's ``train`` side alone.
 
+    Several folds are encoded whenever they are read, from rows that are stored once, so no copy per fold is kept.
     A forest is as large as its rows, so by default it is grown while it scores and never stored. Pass
     ``keep_fits`` if a fit will be used more than once.
     """
@@ -91,7 +95,8 @@ class Design:
         self.encoding = Encoding.fit(rows.filter(F.col("side") == "train"), inputs)
         self.fold_numbers = sorted(self.encoding.n_levels)
         self.raw_rows = rows.filter(F.col("fold").isin(self.fold_numbers))
-        self.rows = materialize(self.encoding.transform(self.raw_rows).drop(*set(inputs.text) - set(inputs.numbers)))
+        encoded = self.encoding.transform(self.raw_rows).drop(*set(inputs.text) - set(inputs.numbers))
+        self.rows = encoded if len(self.fold_numbers) > 1 else materialize(encoded)
         ship_package(self.spark)
 
     def side(self, name: str) -> DataFrame:

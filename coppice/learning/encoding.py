@@ -1,7 +1,8 @@
 """Turning features into small integer codes, separately for the training side of every fold.
 
 A text feature's code is the number of its level, or 0 for a level that training did not see. This is a one-hot
-encoding that stores only which indicator is set. A number's code is its quantile bin, or 0 for null and NaN.
+encoding that stores only which indicator is set. A number's code is its bin, or 0 for null and NaN. A value with
+at least a bin's share of the rows has a bin to itself, and the other values share the remaining bins by quantiles.
 """
 
 from __future__ import annotations
@@ -14,14 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.columns import is_finite
+from coppice.functions.columns import constant, is_finite
 from coppice.learning.arrays import to_lists
 from coppice.learning.trees.histograms import Layout
 from coppice.operators.one_hot import level_bytes, level_of
-from coppice.operators.ordered import OrderedGroups, highest, row_count, total
+from coppice.operators.ordered import OrderedGroups, highest, row_count, top_per_group, total
 from coppice.operators.profile import column_roles
-from coppice.runtime import broadcast_if_small, materialize, ship_package
+from coppice.runtime import Limits, materialize, ship_package
 
+# A level with more than this share of a fold's rows is frequent. No feature has more of them than its inverse.
+_FREQUENT_SHARE = 2.0**-12
+
+_FEATURE = ["fold", "feature_no"]
 _RESERVED_NAMES = {"row_id", "label", "fold", "side", "codes", "scores", "neighbors"}
 
 
@@ -33,7 +38,7 @@ class Inputs:
         text: categorical columns.
         numbers: numeric columns; columns that are in neither list are dropped.
         fill: replaces null text; without it, null is a level of its own.
-        max_bins: trees split a number at fewer thresholds than this.
+        max_bins: bins per number. A quantile bin that a frequent value falls into is cut in two, at no charge.
     """
 
     text: tuple[str, ...] = ()
@@ -44,6 +49,8 @@ class Inputs:
     def __post_init__(self) -> None:
         if not self.text and not self.numbers:
             raise ValueError("a model needs at least one input column")
+        if self.max_bins < 2:
+            raise ValueError("a number needs at least two bins")
         if reserved := _RESERVED_NAMES.intersection((*self.text, *self.numbers)):
             raise ValueError(f"these names cannot be inputs: {', '.join(sorted(reserved))}")
 
@@ -63,15 +70,16 @@ class Encoding:
     """The fitted encodings of all folds.
 
     Attributes:
-        vocabulary: the ``code`` of each ``fold``, ``feature_no`` and ``level``. It stays a table, since
-            nothing bounds the number of levels.
+        vocabulary: the ``code`` of each ``fold``, ``feature_no`` and ``level``, and whether the level is
+            ``frequent``. It stays a table, since nothing bounds the number of levels.
+        vocabulary_bytes: per text feature, the size of all its levels and of its frequent ones.
         n_levels: per fold, the number of levels of each text feature.
         edges: per fold, the thresholds between the bins of each number.
     """
 
     inputs: Inputs
     vocabulary: DataFrame
-    vocabulary_bytes: int
+    vocabulary_bytes: list[list[int]]
     n_levels: dict[int, list[int]]
     edges: dict[int, list[list[float]]]
 
@@ -81,39 +89,67 @@ class Encoding:
         bins = materialize(_bins(train, inputs))
         summaries = bins.groupBy("fold", "feature_no").agg(
             F.count("*").alias("size"),
-            F.sum(level_bytes()).alias("bytes"),
+            F.array(F.sum(level_bytes()), F.sum(level_bytes() * F.col("frequent").cast("int"))).alias("bytes"),
             F.sort_array(F.collect_list("edge")).alias("edges"),
         )
         found = summaries.collect()
         n_text = len(inputs.text)
         n_levels = {row.fold: [0] * n_text for row in found}
         edges = {row.fold: [[] for _ in inputs.numbers] for row in found}
+        sizes = np.zeros((n_text, 2), int)
         for row in found:
             if row.feature_no < n_text:
+                sizes[row.feature_no] += row.bytes
                 n_levels[row.fold][row.feature_no] = row.size
             else:
                 edges[row.fold][row.feature_no - n_text] = row.edges
         vocabulary = bins.filter(F.col("feature_no") < n_text).drop("edge")
-        return cls(inputs, vocabulary, sum(row.bytes for row in found), n_levels, edges)
+        return cls(inputs, vocabulary, sizes.tolist(), n_levels, edges)
 
     def layout(self, fold: int) -> Layout:
         widths = [n + 1 for n in self.n_levels[fold]] + [len(edges) + 2 for edges in self.edges[fold]]
         return Layout(tuple(widths), len(self.inputs.text))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``codes``, by the encoding of each row's ``fold``."""
-        known = self.vocabulary.select(F.struct("fold", "feature_no", "level").alias("_key"), "code")
-        known = broadcast_if_small(known, self.vocabulary_bytes)
+        """Add ``codes``, by the encoding of each row's ``fold``.
+
+        Levels are looked up in one broadcast of measured size. A feature too wide for it sends only its rare levels
+        to a shuffle join, and the other rows pass through that join spread by a salt.
+        """
+        whole, frequent_only = self._broadcast_features()
+        is_near = F.col("feature_no").isin(whole) | (F.col("feature_no").isin(frequent_only) & F.col("frequent"))
+        entry = F.struct(*_FEATURE, "level").alias("_key"), F.col("code")
+        near = F.broadcast(self.vocabulary.filter(is_near).select(*entry))
         encoded, codes = rows, []
         for i, name in enumerate(self.inputs.text):
             key = F.struct("fold", F.lit(i).alias("feature_no"), level_of(name, self.inputs.fill).alias("level"))
-            encoded = encoded.withColumn("_key", key).join(known.toDF("_key", f"_code{i}"), "_key", "left")
-            codes.append(F.coalesce(f"_code{i}", F.lit(0)))
+            encoded = encoded.withColumn("_key", key).join(near.toDF("_key", f"_code{i}"), "_key", "left")
+            found = [f"_code{i}"]
+            if i not in whole:
+                salt = F.when(F.isnull(f"_code{i}"), 0).otherwise(F.spark_partition_id() + 1)
+                far = self.vocabulary.filter(F.col("feature_no") == i).select(*entry)
+                far = far.select(F.struct("_key", F.lit(0).alias("salt")), "code").toDF("_key", f"_far{i}")
+                encoded = encoded.withColumn("_key", F.struct("_key", salt.alias("salt")))
+                encoded = encoded.join(far.hint("merge"), "_key", "left")
+                found.append(f"_far{i}")
+            codes.append(F.coalesce(*found, F.lit(0)))
         codes = F.array(*codes).cast("array<int>")
         if self.inputs.numbers:
             codes = F.concat(codes, self._bin_codes())
         return encoded.select(*rows.columns, codes.alias("codes"))
 
+    def _broadcast_features(self) -> tuple[list[int], list[int]]:
+        """The text features that are broadcast whole, and those with their frequent levels only. Small ones first."""
+        room, whole, frequent_only = Limits.of(self.vocabulary.sparkSession).broadcast_bytes, [], []
+        for (all_bytes, frequent_bytes), i in sorted(zip(self.vocabulary_bytes, range(len(self.inputs.text)))):
+            if all_bytes <= room:
+                whole.append(i)
+                room -= all_bytes
+            elif frequent_bytes <= room:
+                frequent_only.append(i)
+                room -= frequent_bytes
+        return whole, frequent_only
+
     def _bin_codes(self) -> Column:
         """NumPy's binary search is several times faster here than the same search as Spark expressions."""
         edges = self.edges
@@ -140,16 +176,36 @@ def _bins(train: DataFrame, inputs: Inputs) -> DataFrame:
     cells = [cell(level_of(name, inputs.fill), F.lit(None)) for name in inputs.text] + [
         cell(F.lit(None), F.when(is_finite(F.col(name).cast("double")), F.col(name))) for name in inputs.numbers
     ]
-    feature = ["fold", "feature_no"]
     values = train.select("fold", F.posexplode(F.array(*cells)).alias("feature_no", "cell"))
-    counted = materialize(values.groupBy(*feature, "cell.level", "cell.number").count())
-    ranked = OrderedGroups(counted, feature, ["level", "number"]).annotate(
-        counted,
-        before={"rank": row_count(), "rows_below": total("count"), "previous": highest("number")},
-        overall={"n_values": row_count(), "n_rows": total("count")},
+    counted = materialize(values.groupBy(*_FEATURE, "cell.level", "cell.number").count())
+    bin_rows = _rows_per_bin(counted, inputs.max_bins) if inputs.numbers else F.lit(1)
+    alone = (F.isnull("number") | (F.col("count") >= F.col("bin_rows"))).cast("int")
+    ranked = OrderedGroups(counted, _FEATURE, ["level", "number"]).annotate(
+        counted.withColumn("bin_rows", bin_rows),
+        before={
+            "rank": row_count(),
+            "alone_below": total(alone),
+            "shared_below": total(F.col("count") * (1 - alone)),
+            "previous": highest("number"),
+        },
+        overall={"n_rows": total("count")},
     )
-    quantile = F.floor(F.col("rows_below") / F.col("n_rows") * inputs.max_bins)
-    has_own_bin = F.col("number").isNull() | (F.col("n_values") <= inputs.max_bins)
-    code = (F.when(has_own_bin, F.col("rank")).otherwise(quantile) + 1).cast("int").alias("code")
+    number_bin = 2 * F.col("alone_below") + alone + F.floor(F.col("shared_below") / F.col("bin_rows"))
+    code = (F.when(F.isnull("number"), F.col("rank")).otherwise(number_bin) + 1).cast("int").alias("code")
     midway = F.col("previous") / 2 + F.col("number") / 2
-    return ranked.groupBy(*feature, "level", code).agg(F.min_by(midway, "rank").alias("edge"))
+    return ranked.groupBy(*_FEATURE, "level", code).agg(
+        F.min_by(midway, "rank").alias("edge"),
+        F.max(F.col("count") > _FREQUENT_SHARE * F.col("n_rows")).alias("frequent"),
+    )
+
+
+def _rows_per_bin(counted: DataFrame, max_bins: int) -> Column:
+    """The size of a bin once the values with at least that many rows have taken one each."""
+    commonest = top_per_group(counted.dropna(subset="number"), _FEATURE, [F.desc("count")], max_bins - 1)
+    tops = commonest.groupBy(*_FEATURE).agg(F.sort_array(F.collect_list("count"), asc=False).alias("top"))
+    totals = counted.dropna(subset="number").groupBy(*_FEATURE).agg(F.sum("count"))
+    sizes = {}
+    for fold, feature, top, n_rows in tops.join(totals, _FEATURE).collect():
+        left = n_rows - np.cumsum([0, *top])
+        sizes[f"{fold} {feature}"] = max(1.0, (left / (max_bins - np.arange(len(left)))).min())
+    return F.try_element_at(constant(sizes, "map<string, double>"), F.concat_ws(" ", *_FEATURE))

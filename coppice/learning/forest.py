@@ -1,8 +1,8 @@
 """Decision trees and random forests (Breiman 2001), grown as in PLANET (Panda et al. 2009).
 
 A tree's *trunk* is grown by passes over the partitioned examples, until every open node has few enough of them
-for one task. The examples are then shuffled to these nodes, and each task finishes a *branch*. On a small table
-the trunk is a bare root, and the trees of a *bundle* share one copy of the examples.
+for one task. The examples are then shuffled to these nodes, and each task finishes a *branch*. The trees of a
+*bundle* share a trunk and so one copy of the examples. For many trees on a small table, the trunk is a bare root.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import bisect
 import itertools
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -21,16 +22,20 @@ from pyspark.sql import DataFrame
 from coppice.learning.arrays import PackedRows
 from coppice.learning.branches import BRANCH_COLUMNS, Bundle, FittedForests, Trunks, View
 from coppice.learning.design import Design, Fold
-from coppice.learning.trees.blocks import Block, derive_seed
-from coppice.learning.trees.growth import Growth, grow_in_block
+from coppice.learning.trees.blocks import Block
+from coppice.learning.trees.draws import derive_seed
+from coppice.learning.trees.growth import FULL_DEPTH, Growth, check_depth, grow_in_block
 from coppice.learning.trees.passes import GrowthJob, grow_across_partitions
 from coppice.learning.trees.splitting import SplitRule
 from coppice.learning.trees.structure import WALKS_AT_ONCE, Trees
 from coppice.operators.skew import group_tasks
 from coppice.runtime import Limits, materialize, shuffle_width, within_budget
 
-# What "unlimited" depth means.
-FULL_DEPTH = 30
+# Fewer trees than this are each cut into at least as many branches, however small the table.
+MIN_TASKS = 4
+
+# On a large table, trees no deeper than this are all trunk: they share passes, and no example is shuffled to them.
+TRUNK_ONLY_DEPTH = 10
 
 # Trees times examples in one bundle, which bounds the nodes that one task grows or scores with.
 _WALKS_PER_BUNDLE = 1 << 22
@@ -40,6 +45,9 @@ _VALUE_STEP = 2.0**-42
 
 _TRUNK_BYTES_PER_BRANCH = 512
 
+# The numbers of a fold, a forest and a tree.
+_TreeKey = tuple[int, int, int]
+
 
 @dataclass(frozen=True, kw_only=True)
 class RandomForest:
@@ -48,6 +56,9 @@ class RandomForest:
     Attributes:
         max_features: inputs drawn for each split: ``sqrt`` or ``log2`` of their number, or None for all.
         max_samples: size of each bootstrap sample as a share of the rows; None for all.
+        max_trunks: on a table too large for one task, deep trees share this many trunks, and the examples are
+            shuffled once per trunk (Gieseke and Igel 2018). Below its trunk, every tree has its own sample and
+            inputs. Set it to ``n_estimators`` for trees that are independent from the root.
     """
 
     n_estimators: int = 100
@@ -55,13 +66,15 @@ class RandomForest:
     max_features: str | None = "sqrt"
     max_samples: float | None = None
     bootstrap: bool = True
+    max_trunks: int = 10
     seed: int = 42
 
     def __post_init__(self) -> None:
         if self.max_features not in ("sqrt", "log2", None):
             raise ValueError(f"max_features must be sqrt, log2 or None, not {self.max_features!r}")
-        if self.n_estimators < 1 or self.depth < 1 or not (self.max_samples is None or self.max_samples > 0):
-            raise ValueError(f"n_estimators, max_depth and max_samples must be positive in {self}")
+        check_depth(self.depth)
+        if min(self.n_estimators, self.max_trunks) < 1 or not (self.max_samples is None or self.max_samples > 0):
+            raise ValueError(f"n_estimators, max_trunks and max_samples must be positive in {self}")
 
     @staticmethod
     def fit_all(design: Design, learners: Sequence[RandomForest]) -> FittedForests:
@@ -81,11 +94,12 @@ class RandomForest:
     def member_seed(self, member: int) -> int:
         return derive_seed(self.seed, member)
 
-    def draws(self, fold: Fold, member: int, block: Block) -> np.ndarray:
+    def rate(self, fold: Fold) -> float:
+        return max(self.max_samples or 1.0, 1 / fold.n_rows)
+
+    def draws(self, fold: Fold, member: int, block: Block, attempt: int = 0) -> np.ndarray:
         """How often each example is in the sample of one tree."""
-        if not self.bootstrap:
-            return block.n
-        return block.bootstrap(self.member_seed(member), max(self.max_samples or 1.0, 1 / fold.n_rows))
+        return block.bootstrap(self.member_seed(member), self.rate(fold), attempt) if self.bootstrap else block.n
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -99,9 +113,11 @@ class DecisionTree(RandomForest):
 
 def fit_forests(design: Design, learners: Sequence[RandomForest]) -> FittedForests:
     """Fit forests on all folds. Those that differ only in size or depth are views of one largest forest."""
+    examples, folds = design.examples(merge_labels=not any(learner.bootstrap for learner in learners))
+    is_large = any(fold.n_examples > Limits.of(design.spark).task_rows for fold in folds)
 
     def kind(learner: RandomForest) -> RandomForest:
-        return replace(learner, n_estimators=1, max_depth=1)
+        return replace(learner, n_estimators=1, max_depth=1 if is_large and learner.depth <= TRUNK_ONLY_DEPTH else None)
 
     kinds = list(dict.fromkeys(map(kind, learners)))
     views = [View(kinds.index(kind(learner)), 0, learner.n_estimators, learner.depth) for learner in learners]
@@ -113,13 +129,13 @@ def fit_forests(design: Design, learners: Sequence[RandomForest]) -> FittedFores
         )
         for number, forest in enumerate(kinds)
     ]
-    examples, folds = design.examples(merge_labels=not any(forest.bootstrap for forest in forests))
-    if all(fold.n_examples <= Limits.of(design.spark).task_rows for fold in folds):
-        trunks = Trunks(_bare_bundles(forests, folds, design.spark.sparkContext.defaultParallelism))
+    if is_large or 0 < len(folds) * sum(forest.n_estimators for forest in forests) < MIN_TASKS:
+        examples = materialize(examples.repartition(shuffle_width(design.spark), "key").sortWithinPartitions("key"))
+        bundles, attempts = _grow_trunks(examples, forests, folds, is_large)
     else:
-        examples = materialize(examples.repartition(shuffle_width(design.spark), "key"))
-        trunks = Trunks(_grow_trunks(examples, forests, folds))
-    branches = _grow_branches(examples, forests, {fold.number: fold for fold in folds}, trunks)
+        bundles, attempts = _bare_bundles(forests, folds, design.spark.sparkContext.defaultParallelism), {}
+    trunks = Trunks(bundles)
+    branches = _grow_branches(examples, forests, {fold.number: fold for fold in folds}, trunks, attempts)
     value_step = _VALUE_STEP * max((fold.scale for fold in folds), default=1.0)
     return FittedForests(trunks, materialize(branches) if design.keep_fits else branches, views, value_step)
 
@@ -136,58 +152,92 @@ def _bare_bundles(forests: Sequence[RandomForest], folds: Sequence[Fold], cores:
     return bundles
 
 
-def _grow_trunks(examples: DataFrame, forests: Sequence[RandomForest], folds: Sequence[Fold]) -> list[Bundle]:
-    """One bundle per tree. As many trunks grow side by side as can be broadcast together."""
-    limits = Limits.of(examples.sparkSession)
-    jobs = {}
-    for fold, (number, forest) in itertools.product(folds, enumerate(forests)):
-        for member in range(forest.n_estimators):
-            growth = Growth(fold.layout, forest.rule(fold), [forest.member_seed(member)], branch_size=limits.task_rows)
-            of_member = partial(_trunk_statistics, forest, fold, member)
-            jobs[fold.number, number, member] = GrowthJob(fold.number, growth, of_member)
-    trunk_bytes = _TRUNK_BYTES_PER_BRANCH * max(fold.n_examples for fold in folds) // limits.task_rows
-    packed = PackedRows.of(examples)
+def _grow_trunks(
+    examples: DataFrame, forests: Sequence[RandomForest], folds: Sequence[Fold], is_large: bool
+) -> tuple[list[Bundle], dict[_TreeKey, int]]:
+    """The bundles, and how often the sample of each one's first tree was drawn again for being empty.
+
+    As many trunks grow side by side as can be broadcast together.
+    """
+    limits, fold_of = Limits.of(examples.sparkSession), {fold.number: fold for fold in folds}
+
+    def is_all_trunk(forest: RandomForest) -> bool:
+        return is_large and forest.depth <= TRUNK_ONLY_DEPTH
+
+    def n_trunks(forest: RandomForest) -> int:
+        is_shared = is_large and not is_all_trunk(forest)
+        return min(forest.n_estimators, forest.max_trunks) if is_shared else forest.n_estimators
+
+    def branch_size(forest: RandomForest, fold: Fold) -> int:
+        if is_all_trunk(forest):
+            return 0
+        if n_trunks(forest) == forest.n_estimators:
+            return min(limits.task_rows, math.ceil(fold.n_examples / MIN_TASKS))
+        # A trunk counts the examples in its first tree's sample, but a shared branch gets the others too.
+        in_sample = -math.expm1(-forest.rate(fold)) if forest.bootstrap else 1
+        return math.ceil(in_sample * limits.task_rows / MIN_TASKS)
+
+    def new_job(key: _TreeKey, attempt: int) -> GrowthJob:
+        fold, forest, member = fold_of[key[0]], forests[key[1]], key[2]
+        growth = Growth(fold.layout, forest.rule(fold), [forest.member_seed(member)], 1, branch_size(forest, fold))
+        return GrowthJob(fold, growth, partial(_trunk_statistics, forest, fold, member, attempt))
+
+    pending = [(fold, i, member) for fold in fold_of for i, own in enumerate(forests) for member in range(n_trunks(own))]
+    trunk_bytes = _TRUNK_BYTES_PER_BRANCH * MIN_TASKS * max(fold.n_examples for fold in folds) // limits.task_rows
+    packed, jobs, attempts = PackedRows.of(examples), {}, Counter()
     packed.frame.persist()
     try:
-        for together in within_budget(jobs.values(), lambda _: trunk_bytes, limits.broadcast_bytes):
-            grow_across_partitions(packed, together)
+        while pending:
+            jobs |= {key: new_job(key, attempts[key]) for key in pending}
+            for together in within_budget(map(jobs.get, pending), lambda _: trunk_bytes, limits.broadcast_bytes):
+                grow_across_partitions(packed, together)
+            pending = [key for key in pending if not jobs[key].growth.has_examples]
+            attempts.update(pending)
     finally:
         packed.frame.unpersist()
 
     bundles, n_tasks = [], 0
-    for (fold, forest, member), (_, growth, _) in jobs.items():
-        bundles.append(Bundle(fold, forest, range(member, member + 1), n_tasks, growth.trees, growth.forks))
+    for (fold, number, first), (_, growth, _) in jobs.items():
+        members = range(first, forests[number].n_estimators, n_trunks(forests[number]))
+        bundles.append(Bundle(fold, number, members, n_tasks, growth.trees, growth.forks))
         n_tasks += len(growth.forks)
-    return bundles
+    return bundles, attempts
 
 
-def _trunk_statistics(forest: RandomForest, fold: Fold, member: int, block: Block, _: pa.Table) -> np.ndarray:
-    draws = forest.draws(fold, member, block)
+def _trunk_statistics(forest: RandomForest, fold: Fold, member: int, attempt: int, block: Block) -> np.ndarray:
+    draws = forest.draws(fold, member, block, attempt)
     return np.array([draws * fold.centered(block.label), draws, draws > 0])
 
 
 def _grow_branches(
-    examples: DataFrame, forests: Sequence[RandomForest], folds: dict[int, Fold], trunks: Trunks
+    examples: DataFrame,
+    forests: Sequence[RandomForest],
+    folds: dict[int, Fold],
+    trunks: Trunks,
+    attempts: dict[_TreeKey, int],
 ) -> DataFrame:
     first_tasks = [bundle.first_task for bundle in trunks.bundles]
     owners = [(bundle.forest, bundle.members) for bundle in trunks.bundles]
 
+    def bag(fold: int, number: int, member: int, block: Block) -> np.ndarray:
+        return forests[number].draws(folds[fold], member, block, attempts.get((fold, number, member), 0))
+
     def is_drawn(table: pa.Table, bundle: Bundle) -> np.ndarray:
-        fold = folds[bundle.fold]
-        return forests[bundle.forest].draws(fold, bundle.members[0], Block.from_arrow(table, fold.layout)) > 0
+        block = Block.from_arrow(table, folds[bundle.fold].layout)
+        return sum(bag(bundle.fold, bundle.forest, member, block) for member in bundle.members) > 0
 
     def grow(table: pa.Table) -> pa.Table:
         task, fold_number, root_path = (table[name][0].as_py() for name in ("task", "fold", "root_path"))
         number, all_members = owners[bisect.bisect_right(first_tasks, task) - 1]
         forest, fold = forests[number], folds[fold_number]
-        block = Block.from_arrow(table, fold.layout, is_whole=root_path == 1)
+        block = Block.from_arrow(table.sort_by("key"), fold.layout, is_whole=True)
         label, records = fold.centered(block.label), []
         for members in itertools.batched(all_members, max(1, WALKS_AT_ONCE // len(table))):
             growth = Growth(fold.layout, forest.rule(fold), [*map(forest.member_seed, members)], root_path)
-            bags = [forest.draws(fold, member, block) for member in members]
-            trees = grow_in_block(growth, block, [np.array([bag * label, bag]) for bag in bags])
-            head = {"task": task, "forest": number, "first_member": members[0], "n_members": len(members)}
-            records.append({**head, "root_path": root_path, **trees.to_record()})
+            bags = [bag(fold_number, number, member, block) for member in members]
+            trees = grow_in_block(growth, block, [np.array([drawn * label, drawn]) for drawn in bags])
+            head = {"task": task, "forest": number, "members": members, "root_path": root_path}
+            records.append(head | trees.to_record())
         return pa.Table.from_pylist(records)
 
     return group_tasks(trunks.send(examples, is_drawn), trunks.n_tasks).applyInArrow(grow, BRANCH_COLUMNS)

@@ -22,7 +22,7 @@ from coppice.learning.arrays import map_folds
 from coppice.learning.cells import QUERIES_AT_ONCE, CellSearch, CellTree, Points
 from coppice.learning.design import Design, Fitted
 from coppice.learning.encoding import Inputs
-from coppice.learning.trees.blocks import scramble
+from coppice.learning.trees.draws import scramble
 from coppice.operators.ordered import top_per_group
 from coppice.operators.skew import bounded_cogroup, splittable
 from coppice.runtime import Limits, materialize, ship_package, shuffle_width

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,11 +10,9 @@ import numpy as np
 import pyarrow as pa
 
 from coppice.learning.arrays import to_matrix
+from coppice.learning.trees.draws import binomial, derive_seed, poisson
 from coppice.learning.trees.histograms import Layout
 
-# Above this mean, a count is drawn from the normal approximation of its distribution.
-_NORMAL_FROM = 32
-
 
 @dataclass(frozen=True)
 class Block:
@@ -41,64 +38,13 @@ class Block:
     def inputs(self) -> np.ndarray:
         return self.layout.slot_input.astype(np.min_scalar_type(self.layout.n_inputs)).take(self.slots)
 
-    def bootstrap(self, seed: int, rate: float | np.ndarray) -> np.ndarray:
-        """How often each example is drawn with replacement: a Poisson count. An empty bag is redrawn."""
-        mean = self.n * rate
-        for attempt in itertools.count():
-            drawn = self._draw(derive_seed(seed, attempt), mean, mean, np.exp(-mean), lambda i, k: mean[i] / k)
+    def bootstrap(self, seed: int, rate: float | np.ndarray, first_attempt: int = 0) -> np.ndarray:
+        """How often each example is drawn with replacement. A whole block redraws an empty bag."""
+        for attempt in itertools.count(first_attempt):
+            drawn = poisson(self.key ^ np.uint64(derive_seed(seed, attempt)), self.n * rate)
             if drawn.any() or not self.is_whole:
                 return drawn
 
     def subsample(self, seed: int, share: float) -> np.ndarray:
-        """How many of each example's rows are drawn without replacement: a binomial count."""
-        if share >= 1:
-            return self.n
-        n, p = self.n, min(share, 1 - share)
-        rarer = self._draw(
-            seed, n * p, n * p * (1 - p), np.exp(n * np.log1p(-p)), lambda i, k: (n[i] - k + 1) / k * p / (1 - p)
-        )
-        rarer = np.minimum(rarer, n)
-        return rarer if p == share else n - rarer
-
-    def _draw(
-        self, seed: int, mean: np.ndarray, variance: np.ndarray, p_zero: np.ndarray, ratio: Callable
-    ) -> np.ndarray:
-        """Invert a count distribution in which ``ratio(examples, k)`` is P(k) / P(k - 1).
-
-        The draw is a hash of the example's key, so it is the same in whichever task the example turns up.
-        """
-        hashed = scramble(self.key ^ np.uint64(seed))
-        unit = _unit(hashed)
-        counts = np.zeros(len(unit))
-        rising = np.flatnonzero((unit >= p_zero) & (mean <= _NORMAL_FROM))
-        mass = p_zero.take(rising)
-        excess = unit.take(rising) - mass
-        k = 0
-        while len(rising):
-            k += 1
-            counts[rising] = k
-            mass = mass * ratio(rising, k)
-            excess = excess - mass
-            still = np.flatnonzero((excess >= 0) & (mass > 0))
-            rising, mass, excess = rising.take(still), mass.take(still), excess.take(still)
-        large = np.flatnonzero(mean > _NORMAL_FROM)
-        bell = np.sqrt(-2 * np.log1p(-unit[large])) * np.cos(2 * np.pi * _unit(scramble(hashed[large])))
-        counts[large] = np.maximum(np.rint(mean[large] + np.sqrt(variance[large]) * bell), 0)
-        return counts
-
-
-def scramble(keys: np.ndarray) -> np.ndarray:
-    """The SplitMix64 hash of each unsigned 64-bit key (Steele et al. 2014)."""
-    keys = keys + np.uint64(0x9E3779B97F4A7C15)
-    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return keys ^ (keys >> np.uint64(31))
-
-
-def derive_seed(seed: int, number: int) -> int:
-    """An independent seed for one numbered use of ``seed``."""
-    return int(scramble(scramble(np.array([seed % (1 << 64)], np.uint64)) + np.uint64(number))[0])
-
-
-def _unit(hashed: np.ndarray) -> np.ndarray:
-    return (hashed >> np.uint64(11)) * 2.0**-53
+        """How many of each example's rows are drawn without replacement."""
+        return self.n if share >= 1 else binomial(self.key ^ np.uint64(seed), self.n, share)

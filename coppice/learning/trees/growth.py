@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from numbers import Integral
 from typing import NamedTuple
 
 import numpy as np
 
-from coppice.learning.trees.blocks import Block, scramble
-from coppice.learning.trees.histograms import EXTRA, WEIGHT, Histogram, Layout, add_up, histogram, locator
-from coppice.learning.trees.splitting import SplitRule, Splits, best_splits, input_orders
+from coppice.learning.trees.blocks import Block
+from coppice.learning.trees.draws import scramble, subsets
+from coppice.learning.trees.histograms import EXTRA, WEIGHT, Histogram, Layout, add_up, histogram, is_among, locator
+from coppice.learning.trees.splitting import SplitRule, Splits, best_splits
 from coppice.learning.trees.structure import FEATURE, HIGH, LEFT, LOW, RIGHT, Trees
 
 # The greatest depth at which a node's path is still exact as a double.
 MAX_DEPTH = 52
 
+# What "unlimited" depth means.
+FULL_DEPTH = 30
+
 # Rows whose entries are added up in one go; few enough to stay in the cache.
 _ROWS_AT_ONCE = 4096
 
@@ -62,12 +67,14 @@ class Growth:
     """
 
     def __init__(self, layout: Layout, rule: SplitRule, seeds: Sequence[int], root_path: int = 1, branch_size: int = 0):
+        check_depth(rule.max_depth)
         n_roots = len(seeds)
         self.layout = layout
         self.rule = rule
         self.branch_size = branch_size
         self.trees = Trees.of_leaves(n_roots)
         self.forks = np.empty(0, int)
+        self.has_examples = False
         self.frontier = Frontier(
             np.arange(n_roots),
             np.array(seeds, np.uint64),
@@ -89,6 +96,7 @@ class Growth:
     def weigh(self, totals: np.ndarray) -> None:
         """Record the frontier's totals. Only the roots' are not known from a split."""
         self.frontier = self.frontier._replace(totals=totals)
+        self.has_examples |= bool(totals[WEIGHT].any())
         self.trees.values[self.frontier.node] = self.rule.value(totals)
 
     def histogram(self, sample: Sample, position: np.ndarray) -> Histogram:
@@ -105,7 +113,8 @@ class Growth:
         return histogram(first_key.take(row) + slots, statistics.take(row, axis=1), n_slots)
 
     def best_splits(self, cells: Histogram, totals: np.ndarray) -> Splits:
-        return best_splits(cells, totals, self._draws(), self.layout, self.rule)
+        retry = self.frontier.retry
+        return best_splits(cells, totals, self._node_keys() * retry if retry.any() else None, self.layout, self.rule)
 
     def apply(self, splits: Splits) -> None:
         """Split the chosen nodes. New nodes are numbered left children first, then right children."""
@@ -120,7 +129,7 @@ class Growth:
             trees.add_masks(parents.node[sets], widths, owner, splits.level_codes)
 
         paths = np.concatenate([2 * parents.path, 2 * parents.path + 1])
-        is_open = rule.may_split(totals) & (paths < 1 << min(rule.max_depth, MAX_DEPTH))
+        is_open = rule.may_split(totals) & (paths < 1 << rule.max_depth)
         if self.branch_size:
             is_small = totals[EXTRA] <= self.branch_size
             self.forks = np.concatenate([self.forks, children[is_open & is_small]])
@@ -139,20 +148,65 @@ class Growth:
         """Which of the rows' codes, numbered row by row, belong to an input that is drawn at the row's node."""
         if self.rule.drawn_inputs is None:
             return np.arange(len(sample.rows) * sample.block.codes.shape[1])
-        n_inputs = self.layout.n_inputs
-        orders = input_orders(n_inputs)
-        n_drawn = np.where(self.frontier.retry, n_inputs, self.rule.drawn_inputs).astype(orders.dtype)
-        order_starts, inputs = (self._draws() * n_inputs).take(position), sample.block.inputs.take(sample.rows, axis=0)
-        ranks = np.empty(inputs.shape, orders.dtype)
+        n_inputs, retry = self.layout.n_inputs, self.frontier.retry
+        drawn = subsets(self._node_keys(), n_inputs, self.rule.drawn_inputs) + np.arange(len(retry)) * n_inputs
+        is_drawn, inputs = is_among(drawn.ravel(), len(retry) * n_inputs), sample.block.inputs.take(sample.rows, axis=0)
+        wanted = np.empty(inputs.shape, bool)
         for part in sample.parts(_ROWS_AT_ONCE):
-            ranks[part] = orders.take(inputs[part] + order_starts[part, None])
-        return np.flatnonzero(ranks < n_drawn.take(position)[:, None])
+            wanted[part] = is_drawn(inputs[part] + position[part, None] * n_inputs)
+        wanted[np.flatnonzero(retry.take(position))] = True
+        return np.flatnonzero(wanted)
 
-    def _draws(self) -> np.ndarray | None:
-        if self.rule.drawn_inputs is None:
-            return None
-        hashed = scramble(self.frontier.seed + self.frontier.path.astype(np.uint64))
-        return (hashed % np.uint64(len(input_orders(self.layout.n_inputs)))).astype(np.intp)
+    def _node_keys(self) -> np.ndarray:
+        """What each open node's random choices depend on: its tree's seed and its path."""
+        return scramble(self.frontier.seed + self.frontier.path.astype(np.uint64))
+
+
+class Siblings:
+    """The cells of a new frontier, of which only the ``lighter`` open child of each split must be added up.
+
+    The other child's cells are what that leaves of its parent's.
+    """
+
+    def __init__(self, parents: Histogram, n_parents: int, splits: Splits, growth: Growth):
+        n_splits, n_slots = len(splits.node), growth.layout.n_slots
+        split_of = np.full(n_parents, -1)
+        split_of[splits.node] = np.arange(n_splits)
+        parents = parents._replace(node=split_of.take(parents.node))
+        self._parents = parents.select(np.flatnonzero(parents.node >= 0))
+        self._cell_of = locator(self._parents.node * n_slots + self._parents.slot, n_splits * n_slots)
+
+        # A closed child has position -1, which picks the last element of these two arrays.
+        self._children = growth.positions()[-2 * n_splits :].reshape(2, -1)
+        weights = np.append(growth.frontier.totals[WEIGHT], np.inf)
+        self._first_key = np.full(len(weights), -1)
+        self._left_is_lighter = weights[self._children[0]] <= weights[self._children[1]]
+        self._first_key[np.where(self._left_is_lighter, *self._children)] = np.arange(n_splits) * n_slots
+        self.lighter = np.flatnonzero(self._first_key[:-1] >= 0)
+
+    def from_rows(self, sample: Sample, position: np.ndarray) -> Histogram:
+        first_key = self._first_key.take(position)
+        rows = np.flatnonzero(first_key >= 0)
+        return self._both(sample.select(rows).add_to_cells(first_key.take(rows), len(self._parents.node), self._cell_of))
+
+    def from_lighter(self, cells: Histogram) -> Histogram:
+        places = self._cell_of(self._first_key.take(cells.node) + cells.slot)
+        return self._both(add_up(places, cells.sums, len(self._parents.node)))
+
+    def _both(self, lighter: np.ndarray) -> Histogram:
+        split, slot, sums = self._parents
+        left = np.where(self._left_is_lighter.take(split), lighter, sums - lighter)
+        both = Histogram(
+            self._children.take(split, axis=1).ravel(),
+            np.concatenate([slot, slot]),
+            np.concatenate([left, sums - left], axis=1),
+        )
+        return both.select(np.flatnonzero((both.node >= 0) & (both.sums[WEIGHT] > 0)))
+
+
+def check_depth(max_depth: int) -> None:
+    if not (isinstance(max_depth, Integral) and 1 <= max_depth <= MAX_DEPTH):
+        raise ValueError(f"max_depth must be a whole number from 1 to {MAX_DEPTH}, not {max_depth!r}")
 
 
 def grow_in_block(growth: Growth, block: Block, statistics: Sequence[np.ndarray]) -> Trees:
@@ -175,36 +229,6 @@ def grow_in_block(growth: Growth, block: Block, statistics: Sequence[np.ndarray]
             kept = np.flatnonzero(position >= 0)
             sample, at, position = sample.select(kept), at.take(kept), position.take(kept)
         if growth.rule.drawn_inputs is None:
-            cells = _divide_histogram(cells, n_parents, splits, growth, sample, position)
+            cells = Siblings(cells, n_parents, splits, growth).from_rows(sample, position)
         else:
             cells = growth.histogram(sample, position)
-
-
-def _divide_histogram(
-    cells: Histogram, n_parents: int, splits: Splits, growth: Growth, sample: Sample, position: np.ndarray
-) -> Histogram:
-    """The new frontier's cells: add up the lighter open child of each split, and subtract for the other."""
-    n_splits, n_slots = len(splits.node), growth.layout.n_slots
-    split_of = np.full(n_parents, -1)
-    split_of[splits.node] = np.arange(n_splits)
-    cells = cells._replace(node=split_of.take(cells.node))
-    cells = cells.select(np.flatnonzero(cells.node >= 0))
-
-    # A closed child has position -1, which picks the last element of these two arrays.
-    children = growth.positions()[-2 * n_splits :].reshape(2, -1)
-    weights = np.append(growth.frontier.totals[WEIGHT], np.inf)
-    first_key = np.full(len(weights), -1)
-    left_is_added = weights[children[0]] <= weights[children[1]]
-    first_key[np.where(left_is_added, *children)] = np.arange(n_splits) * n_slots
-    first_key = first_key.take(position)
-    rows = np.flatnonzero(first_key >= 0)
-    cell_of = locator(cells.node * n_slots + cells.slot, n_splits * n_slots)
-    added = sample.select(rows).add_to_cells(first_key.take(rows), len(cells.node), cell_of)
-
-    left = np.where(left_is_added.take(cells.node), added, cells.sums - added)
-    both = Histogram(
-        children.take(cells.node, axis=1).ravel(),
-        np.concatenate([cells.slot, cells.slot]),
-        np.concatenate([left, cells.sums - left], axis=1),
-    )
-    return both.select(np.flatnonzero((both.node >= 0) & (both.sums[WEIGHT] > 0)))

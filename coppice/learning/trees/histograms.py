@@ -32,6 +32,10 @@ class Layout:
     n_text: int
     level_sets: bool = False
 
+    def __reduce__(self) -> tuple:
+        """Leaves the derived tables behind when a layout is sent to a task."""
+        return Layout, (self.widths, self.n_text, self.level_sets)
+
     @cached_property
     def n_slots(self) -> int:
         return sum(self.widths)
@@ -83,6 +87,16 @@ def locator(sorted_keys: np.ndarray, key_range: int) -> Callable[[np.ndarray], n
     return lambda keys: table.take(keys).astype(np.intp)
 
 
+def is_among(keys: np.ndarray, key_range: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that tells which of its arguments are in ``keys``."""
+    if key_range > _MAX_TABLE:
+        known = np.sort(keys)
+        return lambda asked: known.take(known[:-1].searchsorted(asked)) == asked
+    table = np.zeros(key_range, bool)
+    table[keys] = True
+    return table.take
+
+
 def histogram(keys: np.ndarray, statistics: np.ndarray, n_slots: int) -> Histogram:
     """Add up the columns of ``statistics`` by their keys, each of which is ``node * n_slots + slot``."""
     key_range = int(keys.max(initial=0)) + 1

@@ -1,4 +1,4 @@
-"""Growing trees on examples that are spread over many partitions."""
+"""Growing the trunks of deep trees, whose levels may have more cells than any one process could hold."""
 
 from __future__ import annotations
 
@@ -12,9 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from coppice.learning.arrays import PackedRows, to_lists
+from coppice.learning.design import Fold
 from coppice.learning.trees.blocks import Block
 from coppice.learning.trees.growth import Growth, Sample
-from coppice.learning.trees.histograms import WEIGHT, Histogram, add_up
+from coppice.learning.trees.histograms import SUM, WEIGHT, Histogram, add_up
 from coppice.learning.trees.splitting import Splits
 
 _STATISTICS = ("sum", "weight", "extra")
@@ -23,17 +24,17 @@ _NODES_PER_SEARCH = 64
 # A histogram cell in this slot carries its node's totals.
 _TOTALS_SLOT = -1
 
-_CELL_COLUMNS = "job int, node long, slot long, sum double, weight double, extra double"
+_CELL_COLUMNS = "job int, node long, slot long, whole double, sum double, weight double, extra double"
 _DECISION_COLUMNS = """job int, node long, totals array<double>, feature long, low long, high long,
     left_sums array<double>, level_codes array<long>"""
 
 
 class GrowthJob(NamedTuple):
-    """A single tree to grow on one fold. ``statistics`` maps a block and its table to the tree's statistics."""
+    """A single tree to grow on one fold. ``statistics`` maps a block to the tree's statistics."""
 
-    fold: int
+    fold: Fold
     growth: Growth
-    statistics: Callable[[Block, pa.Table], np.ndarray]
+    statistics: Callable[[Block], np.ndarray]
 
 
 def grow_across_partitions(examples: PackedRows, jobs: Sequence[GrowthJob]) -> None:
@@ -56,7 +57,7 @@ def _decide_level(examples: PackedRows, jobs: Sequence[GrowthJob]) -> pa.Table:
         return (
             examples.map(lambda fold, table: _partial_histograms(fold, table, shared.value), _CELL_COLUMNS)
             .groupBy("job", "node", "slot")
-            .agg(*[F.sum(name).alias(name) for name in _STATISTICS])
+            .agg((F.sum("whole") + F.sum("sum")).alias("sum"), *[F.sum(name).alias(name) for name in _STATISTICS[1:]])
             .groupBy("job", F.expr(f"node div {_NODES_PER_SEARCH}"))
             .applyInArrow(lambda cells: _decide(cells, shared.value), _DECISION_COLUMNS)
             .toArrow()
@@ -68,23 +69,25 @@ def _decide_level(examples: PackedRows, jobs: Sequence[GrowthJob]) -> pa.Table:
 def _partial_histograms(fold: int, table: pa.Table, jobs: Sequence[GrowthJob]) -> Iterator[pa.Table]:
     block_for = cache(partial(Block.from_arrow, table))
     for number, job in enumerate(jobs):
-        if job.fold != fold:
+        if job.fold.number != fold:
             continue
         growth, block = job.growth, block_for(job.growth.layout)
-        statistics = job.statistics(block, table)
+        statistics = job.statistics(block)
         position = growth.positions().take(growth.trees.leaves(block.codes)[0])
         rows = np.flatnonzero((position >= 0) & (statistics[WEIGHT] > 0))
         position, statistics = position.take(rows), statistics.take(rows, axis=1)
         totals = add_up(position, statistics, len(growth.frontier.node))
         reached = np.flatnonzero(totals[WEIGHT])
-        yield _cell_table(number, Histogram(reached, np.full(len(reached), _TOTALS_SLOT), totals[:, reached]))
-        yield _cell_table(number, growth.histogram(Sample(block, rows, statistics), position))
+        node_totals = Histogram(reached, np.full(len(reached), _TOTALS_SLOT), totals[:, reached])
+        for cells in (node_totals, growth.histogram(Sample(block, rows, statistics), position)):
+            yield _cell_table(number, cells, job.fold.scale)
 
 
-def _cell_table(job: int, cells: Histogram) -> pa.Table:
-    size = len(cells.node)
-    sums = dict(zip(_STATISTICS, [*cells.sums, np.zeros(size)]))
-    return pa.table({"job": np.full(size, job, np.int32), "node": cells.node, "slot": cells.slot, **sums})
+def _cell_table(job: int, cells: Histogram, scale: float) -> pa.Table:
+    """A sum travels as its ``whole`` multiples of ``scale`` and the rest. Both add up exactly in any order."""
+    sums, whole = dict(zip(_STATISTICS, cells.sums)), np.rint(cells.sums[SUM] / scale) * scale
+    keys = {"job": np.full(len(whole), job, np.int32), "node": cells.node, "slot": cells.slot}
+    return pa.table({**keys, "whole": whole, **sums, "sum": cells.sums[SUM] - whole})
 
 
 def _decide(cells: pa.Table, jobs: Sequence[GrowthJob]) -> pa.Table:

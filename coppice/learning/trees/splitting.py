@@ -6,12 +6,13 @@ squared error and, for a binary target, proportional to the decrease of Gini imp
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
+from coppice.learning.trees.draws import scramble
 from coppice.learning.trees.histograms import SUM, WEIGHT, Histogram, Layout
 
 
@@ -62,27 +63,26 @@ class Splits(NamedTuple):
     level_owner: np.ndarray
     level_codes: np.ndarray
 
-
-@lru_cache(maxsize=8)
-def input_orders(n_inputs: int) -> np.ndarray:
-    """A pool of random orders of the inputs, each as the rank of every input. A node's draw picks one."""
-    n_orders = int(np.clip((1 << 19) // n_inputs, 64, 2048))
-    ranks = np.tile(np.arange(n_inputs, dtype=np.min_scalar_type(n_inputs)), (n_orders, 1))
-    return np.random.default_rng(n_inputs).permuted(ranks, axis=1)
+    @classmethod
+    def concatenate(cls, parts: Sequence[Splits]) -> Splits:
+        firsts = np.cumsum([0, *(len(part.node) for part in parts)])
+        renumbered = [part._replace(level_owner=part.level_owner + first) for part, first in zip(parts, firsts)]
+        return cls(*(np.concatenate(field, axis=-1) for field in zip(*renumbered)))
 
 
 def best_splits(
-    cells: Histogram, totals: np.ndarray, draws: np.ndarray | None, layout: Layout, rule: SplitRule
+    cells: Histogram, totals: np.ndarray, retry_keys: np.ndarray | None, layout: Layout, rule: SplitRule
 ) -> Splits:
     """The split with the highest gain for every node that has a valid one; ties go to the first input.
 
-    ``totals`` has a column of statistics per node, and ``draws`` each node's row in :func:`input_orders`.
+    ``totals`` has a column of statistics per node. A node whose entry in ``retry_keys`` is not 0 takes one random
+    input among those that can split it.
     """
     if layout.level_sets:
         cells = _levels_by_mean(cells, layout, rule)
     candidates = _Candidates(cells, totals, layout, rule)
-    if rule.drawn_inputs is not None:
-        candidates.keep_drawn_inputs(draws)
+    if retry_keys is not None:
+        candidates.keep_one_input(retry_keys)
     winners = candidates.winners()
     splits = candidates.as_ranges(winners)
     return candidates.as_level_sets(winners, splits) if layout.level_sets else splits
@@ -110,12 +110,12 @@ class _Candidates:
             self.nulls_right[nullable.take(better)] = True
             self.score[nullable.take(better)] = score.take(better)
 
-    def keep_drawn_inputs(self, draws: np.ndarray) -> None:
-        """Keep each node's drawn inputs or, if none of them can split it, the next one in its order that can."""
-        node, n_inputs = self.cells.node, self.layout.n_inputs
-        rank = input_orders(n_inputs).take(draws.take(node) * n_inputs + self.input)
-        turn = np.where(self.score > -np.inf, np.maximum(rank, self.rule.drawn_inputs - 1), n_inputs)
-        self.score[turn > _per_node(np.minimum, turn, node)] = -np.inf
+    def keep_one_input(self, keys: np.ndarray) -> None:
+        """For each node with a key, keep the input of lowest keyed hash among those that can split it."""
+        retried = np.flatnonzero((keys.take(self.cells.node) != 0) & (self.score > -np.inf))
+        node = self.cells.node.take(retried)
+        turn = scramble(keys.take(node) - self.input.take(retried).astype(np.uint64))
+        self.score[retried[turn > _per_node(np.minimum, turn, node)]] = -np.inf
 
     def winners(self) -> np.ndarray:
         """Each node's first candidate with the top score, if its gain is worth a split."""

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.learning import boosting
+from coppice.learning import boosting, forest
 from coppice.learning.boosters import AdaBoost, GradientBoosting, NewtonBoosting
 from coppice.learning.branches import View
 from coppice.learning.design import Design, fit
@@ -13,7 +13,7 @@ from coppice.learning.encoding import Inputs
 from coppice.learning.forest import DecisionTree, RandomForest
 from coppice.learning.mllib import LogisticRegression
 from coppice.learning.neighbors import NearestNeighbors
-from coppice.learning.trees.passes import grow_across_partitions
+from coppice.learning.trees import shards
 from coppice.learning.validation import evaluate
 from coppice.operators.splits import fold_sides, train_side
 from tests import brute_force
@@ -90,9 +90,9 @@ def test_adaboost_regression_weighs_trees_by_their_loss_and_takes_the_median(tas
 
 def test_a_forest_is_the_mean_of_different_trees(task):
     design, _ = task
-    forest = fit(design, [RandomForest(n_estimators=7)])
+    fitted = fit(design, [RandomForest(n_estimators=7)])
     members = [View(0, i, i + 1, 30) for i in range(7)]
-    scores = scores_of(forest.with_views([*forest.views, *members]).score(design.rows))
+    scores = scores_of(fitted.with_views([*fitted.views, *members]).score(design.rows))
     np.testing.assert_allclose(scores[:, 0], scores[:, 1:].mean(axis=1))
     assert np.unique(scores[:, 1:], axis=1).shape[1] == 7
 
@@ -128,7 +128,7 @@ def test_logistic_regression_reaches_the_penalised_optimum(task):
 
 
 @pytest.mark.parametrize("target", ["label", "value"])
-def test_partitioned_training_gives_the_same_models(spark, limits, target):
+def test_partitioned_training_gives_the_same_models(spark, limits, monkeypatch, target):
     rows = fold_sides(frame(spark, PEOPLE), 2).withColumn("label", F.col(target))
     design = Design(rows, PEOPLE_INPUTS, regression=target == "value")
     learners = [
@@ -141,25 +141,81 @@ def test_partitioned_training_gives_the_same_models(spark, limits, target):
         RandomForest(n_estimators=2, max_samples=0.8, max_depth=2),
         RandomForest(n_estimators=2, max_features="log2", max_depth=1),
     ]
+    monkeypatch.setattr(boosting, "SEARCH_FITS", 1)
     in_tasks = fitted_scores(design, *learners)
-    with limits(taskRows=40, broadcastBytes=20_000):
+    with limits(taskRows=100, broadcastBytes=200_000):
         np.testing.assert_array_equal(fitted_scores(design, *learners), in_tasks)
 
 
 @pytest.mark.parametrize("task", ["label"], indirect=True)
-def test_partitioned_boosting_survives_losing_everything_cached(spark, limits, monkeypatch, task):
+def test_partitioned_boosting_survives_losing_everything_cached(spark, monkeypatch, task):
     design, _ = task
     booster = GradientBoosting(n_estimators=5, max_depth=1, subsample=0.5)
     undisturbed = fitted_scores(design, booster)
 
-    def grow_after_a_loss(examples, jobs):
-        spark.catalog.clearCache()
-        grow_across_partitions(examples, jobs)
+    def grow_after_a_loss(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(cached.id(), True)
+        shards.grow_on_shards(*arguments)
 
-    monkeypatch.setattr(boosting, "grow_across_partitions", grow_after_a_loss)
+    monkeypatch.setattr(boosting, "grow_on_shards", grow_after_a_loss)
     monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 3)
-    with limits(taskRows=100):
-        np.testing.assert_array_equal(fitted_scores(design, booster), undisturbed)
+    np.testing.assert_array_equal(fitted_scores(design, booster), undisturbed)
+
+
+@pytest.mark.parametrize("family", [GradientBoosting, NewtonBoosting, AdaBoost])
+def test_a_single_booster_sums_the_histograms_of_several_shards(monkeypatch, task, family):
+    merge, sources = shards._merge, []
+
+    def counting_merge(parts):
+        sources.append(sum(len(keys) > 0 for ((keys, _),) in parts))
+        return merge(parts)
+
+    monkeypatch.setattr(shards, "_merge", counting_merge)
+    fit(task[0], [family(n_estimators=2, max_depth=1)])
+    assert sources == [shards.MIN_SHARDS] * 2
+
+
+@pytest.mark.parametrize("task", ["label"], indirect=True)
+def test_a_level_too_wide_for_one_pass_gives_the_same_tree(limits, task):
+    booster = NewtonBoosting(n_estimators=1, max_depth=4, level_sets=True)
+    with limits(broadcastBytes=70_000):
+        in_parts = fitted_scores(task[0], booster)
+    np.testing.assert_array_equal(in_parts, fitted_scores(task[0], booster))
+
+
+def test_a_single_tree_is_finished_by_several_tasks(task):
+    assert fit(task[0], [DecisionTree()]).branches.count() >= forest.MIN_TASKS
+
+
+@pytest.mark.parametrize("task", ["label"], indirect=True)
+def test_a_large_table_is_copied_per_trunk_and_not_per_tree(limits, task):
+    design, label = task
+    with limits(taskRows=300):
+        fitted = fit(design, [RandomForest(n_estimators=12, max_trunks=3)])
+        shallow = fit(design, [RandomForest(n_estimators=12, max_trunks=3, max_depth=2)])
+    assert fitted.trunks.send(design.rows.select("fold", "codes")).count() <= 3 * len(label)
+    assert (len(shallow.trunks.bundles), shallow.trunks.n_tasks) == (12, 0)
+    members = [View(0, i, i + 1, 30) for i in range(12)]
+    scores = scores_of(fitted.with_views([*fitted.views, *members]).score(design.rows))
+    np.testing.assert_allclose(scores[:, 0], scores[:, 1:].mean(axis=1))
+    assert np.unique(scores[:, 1:], axis=1).shape[1] == 12 and ((scores[:, 0] > 0.5) == label).mean() > 0.9
+
+
+def test_a_much_repeated_value_takes_one_bin_and_leaves_the_others_to_the_rest(spark):
+    values = np.concatenate([np.zeros(50_000), np.arange(1, 3001), np.full(400, 1500)])
+    (edges,) = tiny_design(spark, x=values, label=0).encoding.edges[0]
+    assert 254 <= len(edges) <= 255 and {0.5, 1499.5, 1500.5} <= set(edges) and np.diff(edges).max() <= 12
+
+
+def test_one_wide_column_leaves_the_other_lookups_as_broadcasts(spark, limits):
+    ids = np.arange(6000)
+    design = tiny_design(spark, wide=np.where(ids % 3, ids, 0).astype(str), narrow=(ids % 2).astype(str), label=0)
+    with limits(broadcastBytes=10_000):
+        encoded = design.encoding.transform(design.raw_rows)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
+    assert sorted(encoded.select("row_id", "codes").collect()) == sorted(design.rows.select("row_id", "codes").collect())
 
 
 def test_a_vocabulary_too_large_to_broadcast_keeps_every_level(spark, limits):
@@ -213,8 +269,14 @@ def test_adaboost_stops_early(spark, label):
 
 def test_one_class_and_an_empty_feature_can_be_fitted(spark):
     design = tiny_design(spark, a=["p", None], b=[np.nan, np.nan], label=[1, 1])
-    scores = fitted_scores(design, RandomForest(max_samples=0.01), GradientBoosting(), AdaBoost(), NearestNeighbors())
-    np.testing.assert_allclose(scores, 1)
+    learners = RandomForest(max_samples=0.01), GradientBoosting(), AdaBoost(), NearestNeighbors()
+    np.testing.assert_allclose(fitted_scores(design, *learners), 1)
+
+
+def test_an_empty_bootstrap_sample_is_drawn_again_across_partitions(spark):
+    design = tiny_design(spark, a=["p", "q"], label=[1, 1])
+    trees = [RandomForest(n_estimators=1, max_samples=0.01, seed=seed) for seed in range(6)]
+    np.testing.assert_allclose([fitted_scores(design, *trees[:3]), fitted_scores(design, *trees[3:])], 1)
 
 
 def test_unseen_levels_and_nulls_follow_the_heavier_child(spark):
@@ -230,5 +292,7 @@ def test_bad_labels_and_parameters_are_refused(spark):
         fit(tiny_design(spark, a=["p", "q"], label=[0, 2]), [DecisionTree()])
     with pytest.raises(ValueError, match="subsample"):
         GradientBoosting(subsample=0)
+    with pytest.raises(ValueError, match="max_depth"):
+        DecisionTree(max_depth=53)
     with pytest.raises(ValueError, match="max_features"):
         RandomForest(max_features="half")

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from coppice.learning.trees import draws as keyed
 from coppice.learning.trees.blocks import Block
 from coppice.operators import sampling, splits
 from coppice.plans.data.sampling import bootstrap_sample, round_subsample, stratified_split
@@ -92,6 +93,28 @@ def test_merged_rows_are_drawn_as_their_copies_would_be(copies, rate):
     assert abs(np.corrcoef(bag, block.bootstrap(2, rate))[0, 1]) < 0.01
 
 
+def test_large_counts_follow_their_exact_law():
+    keys, ks = np.arange(1_000_000, dtype=np.uint64), range(121)
+    poisson = [math.exp(k * math.log(33) - 33 - math.lgamma(k + 1)) for k in ks]
+    binomial = [math.comb(120, k) * 0.3**k * 0.7 ** (120 - k) for k in ks]
+    drawn = keyed.poisson(keys, np.full(len(keys), 33.0)), keyed.binomial(keys, np.full(len(keys), 120.0), 0.3)
+    for counts, law in zip(drawn, (poisson, binomial)):
+        shares = np.bincount(counts.astype(int), minlength=121) / len(keys)
+        assert np.abs(np.cumsum(shares - law)).max() < 0.0018
+
+
+def test_every_input_of_a_wide_table_is_drawn_equally_often():
+    drawn = keyed.subsets(keyed.scramble(np.arange(10_000)), 40_000, 200)
+    counts = np.bincount(drawn.ravel(), minlength=40_000)
+    assert np.diff(np.sort(drawn, axis=0), axis=0).min() > 0
+    assert counts.min() > 0 and counts.var() == pytest.approx(counts.mean(), rel=0.05)
+
+
+def test_all_subsets_of_a_few_inputs_are_equally_likely():
+    drawn = np.sort(keyed.subsets(keyed.scramble(np.arange(100_000)), 5, 3), axis=0)
+    np.testing.assert_allclose(np.unique(drawn, axis=1, return_counts=True)[1], [10_000] * 10, rtol=0.04)
+
+
 def test_probes_span_the_values_and_need_some(spark):
     values = frame(spark, pd.DataFrame({"x": [4.0, -2.0, None]}))
     assert [row.x for row in sampling.probe_grid(values, "x", 4).collect()] == [-2, 0, 2, 4]
