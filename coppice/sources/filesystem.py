@@ -44,3 +44,15 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.getFileStatus(location).isDirectory()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A file's length and time of modification, which change when it is written again."""
+    system, location = _resolve(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getLen()} bytes at {status.getModificationTime()}"

@@ -11,22 +11,46 @@ from coppice.sources import filesystem
 from coppice.sources.keyed_table import KeyedTable
 from coppice.sources.tables import SCHEMAS, read_table, table_path
 
+BATCH_BYTES_SETTING = "spark.coppice.batchBytes"
+
+_BATCH_BYTES = 64 << 30
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int) -> DataFrame:
-    """Stream a table's files in about ``n_batches`` micro-batches.
+    """Stream a table's files in about ``n_batches`` micro-batches, or in more to keep to ``spark.coppice.batchBytes``.
 
     A table that is a folder is read in place, so a later run picks up the files that have arrived since. A file
-    source cannot divide a single file, so such a table is first rewritten, once, as several under ``folder``.
+    source cannot divide a single file, so the rows of such a table first go to an inbox under ``folder``.
     """
     source = table_path(data_dir, name)
     if not filesystem.is_folder(spark, source):
-        source = f"{folder}/inbox"
-        if not filesystem.exists(spark, f"{source}/_SUCCESS"):
-            rows = read_table(spark, data_dir, name)
-            rows.repartition(n_batches * max(1, rows.rdd.getNumPartitions())).write.mode("overwrite").parquet(source)
-    n_files = len(spark.read.schema(SCHEMAS[name]).parquet(source).inputFiles())
-    files_per_batch = max(1, math.ceil(n_files / n_batches))
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        source = _fill_inbox(spark, data_dir, name, folder, n_batches)
+    n_bytes = filesystem.total_bytes(spark, source)
+    n_files = max(1, len(spark.read.schema(SCHEMAS[name]).parquet(source).inputFiles()))
+    # Half a file of slack lets files of slightly different sizes fill the batches evenly.
+    share = math.ceil(n_bytes * (math.ceil(n_files / n_batches) + 0.5) / n_files)
+    batch_bytes = max(1, min(share, int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES)))))
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(source)
+
+
+def _fill_inbox(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int) -> str:
+    """Add the rows that a single file has gained since the last run. A stream cannot take back rows that it lost."""
+    inbox, record, file = f"{folder}/inbox", f"{folder}/ingested.txt", table_path(data_dir, name)
+    stamp = filesystem.stamp(spark, file).encode()
+    if filesystem.exists(spark, record) and filesystem.read_bytes(spark, record) == stamp:
+        return inbox
+    rows = read_table(spark, data_dir, name)
+    n_files = n_batches * max(1, rows.rdd.getNumPartitions())
+    if filesystem.exists(spark, inbox):
+        known = spark.read.schema(SCHEMAS[name]).parquet(inbox)
+        if not known.exceptAll(rows).isEmpty():
+            raise ValueError(f"{file} has lost rows that were streamed already; start anew in another output folder")
+        rows = rows.exceptAll(known)
+    rows.repartition(n_files).write.mode("append").parquet(inbox)
+    filesystem.write_bytes(spark, record, stamp)
+    return inbox
 
 
 def upsert_available(
@@ -34,14 +58,18 @@ def upsert_available(
 ) -> DataFrame:
     """Process all input that has arrived, upsert the changed rows of each micro-batch, and return the table.
 
-    Offsets and aggregation state are checkpointed beside the table. A batch that is replayed after a stop
-    overwrites its own version of the table, so nothing is lost or counted twice. ``finish`` may turn a batch of
-    updates, given its number, into the rows to store.
+    State grows with the keys, so it is kept on disk in RocksDB, unless the session names another store. It is
+    checkpointed with the offsets beside the table. A batch that is replayed after a stop overwrites its own version
+    of the table, so nothing is lost or counted twice. ``finish`` may turn a batch of updates, given its number, into
+    the rows to store.
     """
 
     def write(batch: DataFrame, number: int) -> None:
         table.upsert(finish(batch, number) if finish else batch, version=number)
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/checkpoint")
+    settings = updates.sparkSession.conf
+    if settings.get(_STATE_STORE, None) is None:
+        settings.set(_STATE_STORE, _ROCKSDB)
     writer.foreachBatch(write).trigger(availableNow=True).start().awaitTermination()
     return table.read()

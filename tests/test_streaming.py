@@ -44,3 +44,27 @@ def test_late_files_and_a_crash_leave_the_result_unchanged(spark, small_data, tm
     arrive(2, 3)
     assert_matches_sql(job(spark, str(data), output, n_batches=1), job, small_data)
     assert_matches_sql(job(spark, str(data), output), job, small_data)
+
+
+def test_a_single_file_may_grow_between_runs_but_not_shrink(spark, small_data, tmp_path):
+    rows, output = pq.read_table(table_path(small_data, "trials")), tmp_path / "output"
+
+    def run(arrived):
+        pq.write_table(arrived, tmp_path / "trials.parquet")
+        return jobs.stream_best_trial(spark, str(tmp_path), str(output), n_batches=1)
+
+    assert sum(row.n_trials for row in run(rows[:100]).collect()) == 100
+    assert_matches_sql(run(rows), jobs.stream_best_trial, small_data)
+    assert "RocksDB" in (output / "scoreboard" / "checkpoint" / "offsets" / "0").read_text()
+    with pytest.raises(ValueError, match="lost rows"):
+        run(rows[1:])
+
+
+def test_batches_are_bounded_by_bytes(spark, small_data, tmp_path, limits):
+    rows, inbox = pq.read_table(table_path(small_data, "trials")), tmp_path / "trials.parquet"
+    inbox.mkdir()
+    for number in range(3):
+        pq.write_table(rows[number * 20 :][:20], inbox / f"{number}.parquet")
+    with limits(batchBytes=1000):
+        jobs.stream_best_trial(spark, str(tmp_path), str(tmp_path / "output"), n_batches=1)
+    assert len(list(tmp_path.glob("output/scoreboard/rows/*"))) == 3
