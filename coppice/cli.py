@@ -16,8 +16,10 @@ _OPTIONS = {
     "int": {"type": int},
     "float": {"type": float},
     "bool": {"action": "store_true"},
-    "str | None": {"metavar": "PATH"},
+    "str": {},
+    "str | None": {},
     "ExperimentConfig": {"type": ExperimentConfig.read, "metavar": "FILE"},
+    "Sequence[ExperimentConfig]": {"type": ExperimentConfig.read, "metavar": "FILE", "nargs": "+"},
 }
 
 

@@ -43,6 +43,14 @@ def f1(c: Confusion) -> Column:
     return ratio_or_zero(2 * c.tp, 2 * c.tp + c.fp + c.fn)
 
 
+def specificity(c: Confusion) -> Column:
+    return ratio_or_zero(c.tn, c.tn + c.fp)
+
+
+def balanced_accuracy(c: Confusion) -> Column:
+    return (recall(c) + specificity(c)) / 2
+
+
 SCORERS: Mapping[str, Scorer] = {"accuracy": accuracy, "precision": precision, "recall": recall, "f1": f1}
 
 

@@ -31,6 +31,7 @@ PARAM_TYPES = {
     "max_samples": "double",
     "max_features": "string",
 }
+MAX_PARAM_COLUMNS = 1_000
 BOOSTING_PARAMS = ("n_estimators", "learning_rate", "max_depth", "subsample", "gamma")
 
 _DOUBLE_QUOTED = r'"[^"\\\x00-\x1f]*+"'
@@ -55,14 +56,18 @@ def with_entries(trials: DataFrame, strip_prefix: bool = False) -> DataFrame:
     """
     ship_package(trials.sparkSession)
     text = F.col("params")
-    unusual = F.arrow_udf(_read_unusual, _ENTRIES)(F.when(~text.rlike(_PLAIN_DICTIONARY), text))
+    is_plain = F.coalesce(text.rlike(_PLAIN_DICTIONARY), F.lit(True))
+    unusual = F.arrow_udf(_read_unusual, _ENTRIES)(text)
     keys, tokens = (F.regexp_extract_all(text, F.lit(_PLAIN_ENTRY), group) for group in (1, 2))
     # The outer transform only names the entries, so that they are not parsed again for each comparison.
     plain = F.transform(F.array(F.zip_with(keys, tokens, _plain_entry)), _last_of_each_key)[0]
-    entries = F.coalesce(unusual, plain, F.array())
-    if strip_prefix:
-        entries = F.transform(entries, lambda entry: entry.withField("param", without_prefix(entry.param)))
-    return trials.withColumn("entries", entries)
+
+    def parsed(rows: DataFrame, entries: Column) -> DataFrame:
+        if strip_prefix:
+            entries = F.transform(entries, lambda entry: entry.withField("param", without_prefix(entry.param)))
+        return rows.withColumn("entries", F.coalesce(entries, F.array()))
+
+    return parsed(trials.filter(is_plain), plain).union(parsed(trials.filter(~is_plain), unusual))
 
 
 def explode_entries(trials: DataFrame, strip_prefix: bool = False) -> DataFrame:
@@ -82,10 +87,12 @@ def entry_named(name: Column | str) -> Column:
 
 
 def typed_param(name: str, data_type: str) -> Column:
-    """A parameter as ``string``, ``double`` or ``bigint``; null if it is absent or of another type."""
+    """A parameter as ``string``, ``boolean``, ``double`` or ``bigint``; null if it is absent or of another type."""
     entry = entry_named(name)
     if data_type == "string":
         return F.when(entry.kind == "string", entry.text_value)
+    if data_type == "boolean":
+        return F.when(entry.kind == "boolean", entry.text_value == "true")
     if data_type == "bigint":
         return F.when(is_whole(entry.number_value), entry.number_value.try_cast("bigint"))
     return entry.number_value
@@ -96,6 +103,31 @@ def param_columns(names: Iterable[str] = tuple(PARAM_TYPES)) -> list[Column]:
     return [typed_param(name, PARAM_TYPES[name]).alias(name) for name in names]
 
 
+def found_param_columns(parsed: DataFrame) -> dict[str, Column]:
+    """A column for every parameter that occurs in the ``entries`` of ``parsed``, of the narrowest type that fits.
+
+    A parameter of mixed kinds is text. A name that is taken, in any case of letters, gets ``param_`` in front.
+    """
+    kind = F.when(F.col("kind") == "number", "double").when(F.col("kind") != "none", F.col("kind"))
+    is_long = is_whole(F.col("number_value")) & (F.abs("number_value") < 2.0**63)
+    summaries = parsed.select(F.inline_outer("entries")).dropna(subset="param").groupBy("param")
+    found = summaries.agg(F.collect_set(kind), F.every(is_long)).orderBy("param").take(MAX_PARAM_COLUMNS + 1)
+    if len(found) > MAX_PARAM_COLUMNS:
+        raise ValueError(f"more than {MAX_PARAM_COLUMNS} parameters cannot be columns; use explode_entries")
+
+    columns, taken = {}, {name.lower() for name in parsed.columns}
+    for param, kinds, all_long in found:
+        name, entry = param, entry_named(param)
+        while name.lower() in taken:
+            name = f"param_{name}"
+        taken.add(name.lower())
+        if len(kinds) == 1:
+            columns[name] = typed_param(param, "bigint" if all_long else kinds[0])
+        else:
+            columns[name] = F.coalesce(entry.text_value, entry.number_value.cast("string"))
+    return columns
+
+
 def _unquote(token: Column) -> Column:
     return token.substr(F.lit(2), F.length(token) - 2)
 
@@ -121,7 +153,7 @@ def _last_of_each_key(entries: Column) -> Column:
 
 def _read_unusual(texts: pa.Array) -> pa.Array:
     with warnings.catch_warnings(action="ignore", category=SyntaxWarning):
-        entries = [None if text is None else _read_entries(text.strip()) for text in texts.to_pylist()]
+        entries = [_read_entries(text.strip()) for text in texts.to_pylist()]
     return pa.array(entries, pa.list_(_ARROW_ENTRY))
 
 

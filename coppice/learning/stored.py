@@ -6,7 +6,7 @@ read and broadcast in groups of measured size, and each group scores the rows in
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,14 +37,14 @@ def all_members(n_members: int) -> list[tuple[int, int]]:
 
 
 @dataclass(frozen=True)
-class _Coder:
+class Coder:
     """Codes for just the levels and thresholds that some split tests. Text features come first."""
 
     levels: dict[str, list[str]]
     thresholds: dict[str, np.ndarray]
 
     @classmethod
-    def of(cls, models: Sequence[dict], text: Sequence[str], numbers: Sequence[str]) -> _Coder:
+    def of(cls, models: Sequence[dict], text: Sequence[str], numbers: Sequence[str]) -> Coder:
         splits = {name: [] for name in (*text, *numbers)}
         for model in models:
             for node in (node for member in model["members"] for node in member["nodes"]):
@@ -99,17 +99,22 @@ def score_with_stored(
     Adds ``model_id``, ``n_members``, ``first_member``, ``end_member``, the combined ``score`` and ``last_value``,
     the leaf value in the range's last member. Raises ValueError if a model reads anything but ``features``.
     """
+    return reduce(DataFrame.unionByName, [_score(rows, part, features, ranges) for part in read_in_groups(models)])
+
+
+def read_in_groups(models: DataFrame) -> Iterator[list[dict]]:
+    """The models in at least one group, each small enough to broadcast."""
     sizes = sorted(models.select("model_id", F.octet_length(F.to_json("members"))).collect())
-    groups = within_budget(sizes, lambda size: size[1], Limits.of(rows.sparkSession).broadcast_bytes)
-    parts = [models.filter(F.col("model_id").between(group[0][0], group[-1][0])) for group in groups] or [models]
-    return reduce(DataFrame.unionByName, [_score(rows, part.toArrow().to_pylist(), features, ranges) for part in parts])
+    groups = within_budget(sizes, lambda size: size[1], Limits.of(models.sparkSession).broadcast_bytes)
+    for part in [models.filter(F.col("model_id").between(group[0][0], group[-1][0])) for group in groups] or [models]:
+        yield part.toArrow().to_pylist()
 
 
 def _score(rows: DataFrame, models: Sequence[dict], features: Sequence[str], ranges: MemberRanges) -> DataFrame:
     spark = rows.sparkSession
     ship_package(spark)
     text, numbers = column_roles(rows, features)
-    coder = _Coder.of(models, text, numbers)
+    coder = Coder.of(models, text, numbers)
     plan = [(coder.ensemble(model), ranges(len(model["members"]))) for model in models]
     shared = spark.sparkContext.broadcast((coder, plan))
 

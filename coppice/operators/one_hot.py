@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.operators.ordered import with_position
-from coppice.runtime import broadcast_if_small, materialize
+from coppice.operators.skew import salted_join
+from coppice.runtime import Limits, materialize
 
 # The level that stands in for null text when it is imputed.
 MISSING_LEVEL = "missing"
@@ -59,24 +60,18 @@ def design_matrix(
     """
     n_levels, size_bytes = vocabulary.agg(F.count("*"), F.coalesce(F.sum(level_bytes()), F.lit(0))).first()
     known = vocabulary.select(F.struct("feature", "level").alias("input"), "slot")
-    known = broadcast_if_small(known, size_bytes)
-
-    def cell(feature: str, level: Column, value: Column, slot: int | None) -> Column:
-        source = F.struct(F.lit(feature).alias("feature"), level.alias("level"))
-        return F.struct(source.alias("input"), value.alias("cell"), F.lit(slot).cast("int").alias("fixed_slot"))
-
-    cells = [cell(name, level_of(name, fill), F.lit(1.0), None) for name in text] + [
-        cell(name, F.lit(None).cast("string"), F.col(name).cast("double"), n_levels + i)
-        for i, name in enumerate(numbers)
-    ]
-    placed = rows.select(key, F.inline(F.array(*cells))).join(known, "input", "left")
-    return placed.select(
-        key,
-        F.coalesce("fixed_slot", "slot").alias("slot"),
-        "input.feature",
-        "cell",
-        F.lit(n_levels + len(numbers)).alias("width"),
-    ).dropna(subset="slot")
+    inputs = F.struct(_feature_name(text).alias("feature"), "level").alias("input")
+    levels = _levels(rows, text, fill, key).select(key, inputs)
+    if size_bytes <= Limits.of(rows.sparkSession).broadcast_bytes:
+        placed = levels.join(F.broadcast(known), "input")
+    else:
+        placed = salted_join(levels, known, ["input"])
+    indicators = placed.select(key, "slot", "input.feature", F.lit(1.0).alias("cell"))
+
+    values = F.array(*[F.col(name).cast("double") for name in numbers]).cast("array<double>")
+    passed = rows.select(key, F.posexplode(values).alias("feature_no", "cell"))
+    passed = passed.select(key, F.col("feature_no") + n_levels, _feature_name(numbers), "cell")
+    return indicators.union(passed).withColumn("width", F.lit(n_levels + len(numbers)))
 
 
 def fold_vocabularies(rows: DataFrame, features: Sequence[str]) -> DataFrame:

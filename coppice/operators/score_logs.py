@@ -40,9 +40,11 @@ def summarize_fold_scores(fold_scores: DataFrame) -> DataFrame:
     return summary.withColumn("gap", F.col("mean_train") - F.col("mean_test"))
 
 
-def labelled_predictions(predictions: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Each logged ``prediction`` once, beside the ``label`` of its row. Works on streams too."""
-    distinct = predictions.filter(F.col("prediction").isNotNull()).distinct()
+def labelled_predictions(predictions: DataFrame, labelled: DataFrame, outcome: str = "prediction") -> DataFrame:
+    """Each logged row with an ``outcome`` once, beside the ``label`` of its row. Works on streams too."""
+    logged = predictions.dropna(subset=outcome)
+    # In a batch, one partitioning serves both the search for copies and the join.
+    distinct = (logged if logged.isStreaming else logged.repartition("row_id")).distinct()
     return distinct.join(labelled.select("row_id", "label"), "row_id")
 
 

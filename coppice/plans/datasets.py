@@ -13,6 +13,7 @@ from coppice.learning.encoding import Inputs
 from coppice.operators.one_hot import MISSING_LEVEL
 from coppice.operators.splits import fold_sides, holdout_sides, train_side
 from coppice.runtime import shuffle_width, spread
+from coppice.sources.run_store import RunStore, run_name
 from coppice.sources.tables import NEGATIVE_TARGET, NUMBER_FEATURES, POSITIVE_TARGET, TEXT_FEATURES, read_table
 
 # Indicators of the imputed text features; the numbers are dropped.
@@ -51,16 +52,27 @@ def full_design(rows: DataFrame, inputs: Inputs) -> Design:
 
 def distinct_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record once, spread over all cores for the scoring that follows."""
-    records = read_table(spark, data_dir, "prospects").drop("recorded_at").distinct()
-    return records.repartition(shuffle_width(spark), "record_id")
+    records = read_table(spark, data_dir, "prospects").drop("recorded_at")
+    return records.repartition(shuffle_width(spark), "record_id").dropDuplicates(["record_id"])
 
 
 def finite_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "points").filter(is_finite("x") & is_finite("y"))
 
 
-def adaptive_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_overfit(read_table(spark, data_dir, "trials"))
+def run_table(spark: SparkSession, data_dir: str, name: str, run: str | None = None) -> DataFrame:
+    """``experiments``, ``search_spaces`` or ``trials`` of all runs or of one, from a data folder or a store of runs."""
+    if (store := RunStore(spark, data_dir)).exists():
+        return dict(zip(("experiments", "search_spaces", "trials"), store.load(run)))[name]
+    table = read_table(spark, data_dir, name)
+    if run is None:
+        return table
+    named = read_table(spark, data_dir, "experiments").filter(run_name() == run)
+    return table.join(named, "experiment_id", "semi").select(*table.columns)
+
+
+def adaptive_trials(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    return with_overfit(run_table(spark, data_dir, "trials", run))
 
 
 def grid_trials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,18 +8,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import ratio_or_zero
-from coppice.functions.metrics import Confusion, Scorer, f1, rows_counted, score_predictions, summarize_folds
-from coppice.functions.trial_scores import ROUNDING_MARGIN, TEST_MEANS, TEST_SPREADS, with_overfit
+from coppice.functions.metrics import (
+    Confusion,
+    Scorer,
+    f1,
+    rows_counted,
+    score_predictions,
+    specificity,
+    summarize_folds,
+)
+from coppice.functions.trial_scores import ROUNDING_MARGIN, SELECTION_GATE, TEST_MEANS, TEST_SPREADS, with_overfit
 from coppice.operators import score_logs
 from coppice.operators.statistics import describe_approximately
+from coppice.operators.thresholds import best_thresholds, precision_recall_curves
 from coppice.plans.datasets import labelled_census
+from coppice.runtime import output_folder
+from coppice.sources.files import write_table
 from coppice.sources.tables import read_table
 
 
-def specificity(c: Confusion) -> Column:
-    return ratio_or_zero(c.tn, c.tn + c.fp)
-
-
 def matthews_correlation(c: Confusion) -> Column:
     margins = (c.tp + c.fp) * (c.tp + c.fn) * (c.tn + c.fp) * (c.tn + c.fn)
     return ratio_or_zero(c.tp * c.tn - c.fp * c.fn, F.sqrt(margins))
@@ -54,6 +61,23 @@ def summarize_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decision_thresholds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_precision: float = SELECTION_GATE.min_precision,
+) -> DataFrame:
+    """Each evaluated model's probability cut-off with the best held-out F1 above the precision floor.
+
+    Folds are pooled. The cut-off and its scores are null if none is precise enough. Writes the whole ``curves``.
+    """
+    groups, log = ["eval_id", "model"], read_table(spark, data_dir, "cv_predictions").filter(F.col("side") == "test")
+    held_out = log.select(*score_logs.PREDICTION_KEY, "probability")
+    scored = score_logs.labelled_predictions(held_out, labelled_census(spark, data_dir), "probability")
+    path = f"{output_folder(spark, output_dir, 'decision_thresholds')}/curves"
+    return best_thresholds(write_table(precision_recall_curves(scored, groups), path), groups, min_precision)
+
+
 def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of each trial's fold scores per metric, where a rerun replaces the earlier attempt."""
     return score_logs.summarize_fold_scores(read_table(spark, data_dir, "fold_scores"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import is_finite
 from coppice.functions.metrics import accuracy, f1, predicted_label, score_predictions
+from coppice.learning.permutation import permutation_importance
 from coppice.learning.stored import DECISION_MARGIN, score_with_stored
 from coppice.operators.sampling import probe_grid
 from coppice.plans.datasets import distinct_prospects, finite_points, labelled_census, stored_models
@@ -83,3 +84,9 @@ def staged_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = models.withColumn("size", F.explode(F.lit(list(STAGE_SIZES)))).filter("size <= size(members)")
     listed = predictions.unionByName(stages.select("model_id", "size"), allowMissingColumns=True)
     return score_predictions(listed, ["model_id", "size"], {"accuracy": accuracy, "f1": f1})
+
+
+def feature_importance(spark: SparkSession, data_dir: str, n_shuffles: int = 4) -> DataFrame:
+    """Which features each stored classifier relies on: the F1 that it loses when one is shuffled across all people."""
+    people, models = labelled_census(spark, data_dir), stored_models(spark, data_dir, "classify")
+    return permutation_importance(people, models, FEATURES, n_shuffles)

@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.trial_scores import STUDY
-from coppice.plans.datasets import adaptive_trials
+from coppice.plans.datasets import adaptive_trials, run_table
 from coppice.runtime import output_folder
 from coppice.sources.files import write_table
-from coppice.sources.tables import read_table
 from coppice.tuning import spaces
 from coppice.tuning.proposals import propose
 
 
 def _spaces_of(spark: SparkSession, data_dir: str, search_kind: str) -> DataFrame:
-    experiments = read_table(spark, data_dir, "experiments").filter(F.col("search_kind") == search_kind)
+    experiments = run_table(spark, data_dir, "experiments").filter(F.col("search_kind") == search_kind)
     seeds = experiments.select("experiment_id", "random_state")
-    return read_table(spark, data_dir, "search_spaces").join(seeds, "experiment_id")
+    return run_table(spark, data_dir, "search_spaces").join(seeds, "experiment_id")
 
 
 def validate_search_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name what is wrong with each parameter range, before cluster time is spent on it."""
-    return spaces.validate(read_table(spark, data_dir, "search_spaces"))
+    return spaces.validate(run_table(spark, data_dir, "search_spaces"))
 
 
 def param_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +44,9 @@ def propose_trials(spark: SparkSession, data_dir: str, n_proposals: int = 5) ->
 
 def refine_search_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """A draft of the next run's numeric ranges: the span of each study's three most robust trials."""
-    return spaces.refine(read_table(spark, data_dir, "search_spaces"), adaptive_trials(spark, data_dir))
+    return spaces.refine(run_table(spark, data_dir, "search_spaces"), adaptive_trials(spark, data_dir))
 
 
 def audit_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find trials that stray from their search space, or whose scores repeat those of an earlier trial."""
-    return spaces.audit(adaptive_trials(spark, data_dir), read_table(spark, data_dir, "search_spaces"))
+    return spaces.audit(adaptive_trials(spark, data_dir), run_table(spark, data_dir, "search_spaces"))

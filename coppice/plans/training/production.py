@@ -52,5 +52,5 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None =
     fitted.save(path)
     records = distinct_prospects(spark, data_dir)
     before = fitted.transform(records).withColumnRenamed("probability", "probability_fitted")
-    after = Model.load(spark, path).transform(before).withColumnRenamed("probability", "probability_loaded")
+    after = Model.load(path).transform(before).withColumnRenamed("probability", "probability_loaded")
     return after.select("record_id", "person_id", "probability_fitted", "probability_loaded", "prediction")

@@ -16,37 +16,39 @@ from coppice.runtime import concurrently, output_folder
 from coppice.sources.files import write_table
 
 
-def family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_counts(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Each run at a glance: its families in order, and how many of their trials failed, overfit or passed."""
-    return diagnostics.family_counts(adaptive_trials(spark, data_dir))
+    return diagnostics.family_counts(adaptive_trials(spark, data_dir, run))
 
 
-def describe_gated_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_gated_trials(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Score statistics of the trials that pass the selection gate, per family over all experiments."""
-    return diagnostics.describe_scores(adaptive_trials(spark, data_dir).filter(SELECTION_GATE.passes()), ["model"])
+    return diagnostics.describe_scores(adaptive_trials(spark, data_dir, run).filter(SELECTION_GATE.passes()), ["model"])
 
 
-def trial_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_series(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Train and test F1 in the order of each study's trials, to see whether the search drifts into overfit."""
-    return diagnostics.trial_series(adaptive_trials(spark, data_dir))
+    return diagnostics.trial_series(adaptive_trials(spark, data_dir, run))
 
 
-def melt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def melt_scores(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Train and test F1 of every trial in long form, as charting tools want them for grouped box plots."""
-    return melt(adaptive_trials(spark, data_dir), ["trial_id", *STUDY], ["mean_train_f1", "mean_test_f1"], "measure")
+    return melt(adaptive_trials(spark, data_dir, run), ["trial_id", *STUDY], ["mean_train_f1", "mean_test_f1"], "measure")
 
 
-def overfit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def overfit_tradeoff(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Each trial's test scores against its distance from the overfit line."""
-    return diagnostics.overfit_tradeoff(adaptive_trials(spark, data_dir))
+    return diagnostics.overfit_tradeoff(adaptive_trials(spark, data_dir, run))
 
 
-def overfit_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def overfit_analysis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None
+) -> DataFrame:
     """Box plot statistics of every study's test scores, train F1 and overfit gap.
 
     Writes them as ``summary``, along with ``trial_series`` and ``tradeoff``.
     """
-    folder, trials = output_folder(spark, output_dir, "overfit_analysis"), adaptive_trials(spark, data_dir)
+    folder, trials = output_folder(spark, output_dir, "overfit_analysis"), adaptive_trials(spark, data_dir, run)
     measures = (*TEST_MEANS, "mean_train_f1", "overfit")
     reports = [
         lambda: write_table(diagnostics.score_boxes(trials, STUDY, measures), f"{folder}/summary"),
@@ -56,12 +58,14 @@ def overfit_analysis(spark: SparkSession, data_dir: str, output_dir: str | None
     return concurrently(spark, reports)[0]
 
 
-def experiment_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def experiment_review(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None
+) -> DataFrame:
     """An assessment of every trial: its position in the search, overfit zone, gate result, place and selection.
 
     Writes the ``distributions`` per family, ``selected_models`` as CSV, and the ``slices`` of passing boosters.
     """
-    folder, trials = output_folder(spark, output_dir, "experiment_review"), adaptive_trials(spark, data_dir)
+    folder, trials = output_folder(spark, output_dir, "experiment_review"), adaptive_trials(spark, data_dir, run)
     measures = ("mean_train_f1", "mean_test_f1", "overfit")
     boosters = {"XGBoost": diagnostics.TUNED_PARAMS["XGBoost"]}
     steps = [

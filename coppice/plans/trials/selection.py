@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from coppice.functions.params import BOOSTING_PARAMS, param_columns, with_entries
 from coppice.functions.trial_scores import MEAN_SCORES, SELECTION_GATE, STUDY, TEST_MEANS, TEST_SPREADS
 from coppice.operators import diagnostics, selection
-from coppice.plans.datasets import adaptive_trials, grid_trials
+from coppice.plans.datasets import adaptive_trials, grid_trials, run_table
 from coppice.runtime import concurrently, materialize, output_folder
 from coppice.sources.files import write_experiment_csv, write_table, write_tables
-from coppice.sources.tables import read_table
 
 
 def save_selection(trials: DataFrame, path: str) -> DataFrame:
@@ -24,36 +23,38 @@ def save_selection(trials: DataFrame, path: str) -> DataFrame:
     return selected
 
 
-def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str | None = None
+) -> DataFrame:
     """Choose each experiment's models for refinement: precise, not overfit, and most robust in their family.
 
     Writes ``selected_models`` as CSV, and the reports ``passing_scores`` and ``shortlist``.
     """
-    folder, trials = output_folder(spark, output_dir, "model_selection"), adaptive_trials(spark, data_dir)
+    folder, trials = output_folder(spark, output_dir, "model_selection"), adaptive_trials(spark, data_dir, run)
 
     def report() -> None:
         passing = diagnostics.describe_scores(trials.filter(SELECTION_GATE.passes()), STUDY)
-        write_tables(folder, passing_scores=passing, shortlist=top_k_per_family(spark, data_dir))
+        write_tables(folder, passing_scores=passing, shortlist=top_k_per_family(spark, data_dir, run=run))
 
     return concurrently(spark, [lambda: save_selection(trials, f"{folder}/selected_models"), report])[0]
 
 
-def top_k_per_family(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_k_per_family(spark: SparkSession, data_dir: str, k: int = 3, run: str | None = None) -> DataFrame:
     """The most robust trials of every study that pass the gate, with their margin over its precision floor."""
     margin = (F.col("mean_test_precision") - SELECTION_GATE.min_precision).alias("precision_margin")
-    return selection.shortlist(adaptive_trials(spark, data_dir), k).select(
+    return selection.shortlist(adaptive_trials(spark, data_dir, run), k).select(
         *STUDY, "place", "trial_id", "robust_f1", "overfit", "mean_test_precision", "mean_test_accuracy", margin
     )
 
 
-def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_trial(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Each study's trial with the highest test F1, gate or no gate, and how many trials tie with it."""
-    return selection.best_trials(adaptive_trials(spark, data_dir))
+    return selection.best_trials(adaptive_trials(spark, data_dir, run))
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each refined experiment beat its parent in robust F1, precision and overfit."""
-    return selection.compare_with_parents(read_table(spark, data_dir, "experiments"), adaptive_trials(spark, data_dir))
+    return selection.compare_with_parents(run_table(spark, data_dir, "experiments"), adaptive_trials(spark, data_dir))
 
 
 def rank_trials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.ordered import top_per_group
+from coppice.operators.skew import salted_join
 from coppice.runtime import materialize
 from coppice.sources.keyed_table import KeyedTable
 
@@ -33,6 +34,21 @@ class RunStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, ["run_name"])
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def id_of(self, name: str) -> int | None:
+        """The ``experiment_id`` of a saved run."""
+        saved = self._table.read().filter(F.col("run_name") == name).first() if self.exists() else None
+        return saved and saved.experiment_id
+
+    def id_for(self, name: str) -> int:
+        """The ``experiment_id`` to save a run with: the one it has, or else one that no saved run has."""
+        if not self.exists():
+            return 1
+        own = self.id_of(name)
+        return own if own is not None else 1 + (self._table.read().agg(F.max("experiment_id")).first()[0] or 0)
+
     def save(self, experiments: DataFrame, spaces: DataFrame, trials: DataFrame) -> None:
         """Store the latest experiment of each name in place of that run; other runs stay as they are."""
         named = experiments.withColumn("run_name", run_name())
@@ -40,7 +56,7 @@ class RunStore:
         runs = materialize(top_per_group(named, ["run_name"], latest_first, 1).drop("place"))
 
         def of_runs(rows: DataFrame) -> DataFrame:
-            owned = rows.join(runs.select("experiment_id", "run_name"), "experiment_id")
+            owned = salted_join(rows, runs.select("experiment_id", "run_name"), ["experiment_id"])
             return owned.sortWithinPartitions("run_name", "model")
 
         self._table.upsert(runs, spaces=of_runs(spaces), trials=of_runs(trials))

@@ -6,6 +6,9 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from coppice.catalog import equivalent_sql
 from coppice.learning.encoding import Inputs
@@ -37,6 +40,19 @@ def frame(spark, rows):
     return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
 
 
+def write_data(parent, base=None, **tables):
+    """A new data folder with the given records. Other tables are those of the folder ``base``, or else empty."""
+    folder = parent / "data"
+    folder.mkdir()
+    for name, schema in SCHEMAS.items():
+        if base and name not in tables:
+            os.symlink(table_path(base, name), table_path(folder, name))
+        else:
+            table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema)))
+            pq.write_table(table, table_path(folder, name))
+    return str(folder)
+
+
 def scores_of(scored):
     """The ``scores`` of a scored frame as a matrix, in the order of fold and ``row_id``."""
     return np.stack(scored.select("fold", "row_id", "scores").toPandas().sort_values(["fold", "row_id"]).scores)

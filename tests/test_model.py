@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
 from coppice.learning.boosters import AdaBoost, NewtonBoosting
@@ -31,7 +31,7 @@ def test_a_loaded_model_scores_raw_rows_exactly_as_before(spark, limits, tmp_pat
     model.save(str(tmp_path))
     before, after = (
         fitted.transform(frame(spark, NEW_PEOPLE)).orderBy("row_id").toPandas()
-        for fitted in (model, Model.load(spark, str(tmp_path)))
+        for fitted in (model, Model.load(str(tmp_path)))
     )
     assert list(after.columns) == [*NEW_PEOPLE.columns, "probability", "prediction"]
     assert len(after) == len(NEW_PEOPLE) and after.equals(before)
@@ -42,7 +42,7 @@ def test_saving_replaces_an_earlier_model_of_another_kind(spark, tmp_path):
     people = frame(spark, make_people(100))
     Trainer(DecisionTree(), PEOPLE_INPUTS).fit(people).save(str(tmp_path))
     Trainer(AdaBoost(n_estimators=1), PEOPLE_INPUTS).fit(people).save(str(tmp_path))
-    assert Model.load(spark, str(tmp_path)).description.startswith("AdaBoost")
+    assert Model.load(str(tmp_path)).description.startswith("AdaBoost")
 
 
 def test_a_regressor_works_as_a_stage_of_an_mllib_pipeline(spark):
@@ -52,6 +52,16 @@ def test_a_regressor_works_as_a_stage_of_an_mllib_pipeline(spark):
     assert (scored.prediction - scored.value).var() < 0.05 * scored.value.var()
 
 
+def test_a_pipeline_is_tuned_by_a_param_map_and_saved_whole(spark, tmp_path):
+    people, trainer = frame(spark, make_people(200)), Trainer(AdaBoost(), PEOPLE_INPUTS)
+    pipeline = Pipeline(stages=[SQLTransformer(statement="SELECT *, 1 AS one FROM __THIS__"), trainer])
+    fitted = pipeline.fit(people, {trainer.n_estimators: 2, trainer.max_bins: 3})
+    fitted.save(str(tmp_path / "unit"))
+    loaded = PipelineModel.load(str(tmp_path / "unit"))
+    assert "n_estimators=2" in loaded.stages[1].description and len(loaded.stages[1].encoding.edges[0][0]) == 2
+    assert sorted(loaded.transform(people).collect()) == sorted(fitted.transform(people).collect())
+
+
 def test_a_stack_does_not_trust_a_base_that_memorises_noise(spark):
     people = make_people(600).assign(label=np.random.default_rng(5).integers(0, 2, 600))
     model = Trainer(Stack(bases=(DecisionTree(),)), PEOPLE_INPUTS).fit(frame(spark, people))

@@ -54,7 +54,7 @@ def test_the_saved_production_model_gives_the_reported_metrics(spark, medium_dat
     (metrics,) = production.train_final_model(spark, medium_data, str(tmp_path)).collect()
     people = labelled_census(spark, medium_data)
     held_out = people.join(stratified_split(spark, medium_data).filter("split = 'test'"), "row_id", "left_semi")
-    scored = Model.load(spark, f"{tmp_path}/model").transform(held_out).toPandas()
+    scored = Model.load(f"{tmp_path}/model").transform(held_out).toPandas()
     assert scored.groupby(["label", "prediction"]).size().tolist() == [metrics.tn, metrics.fp, metrics.fn, metrics.tp]
     n_dropped = pd.read_parquet(tmp_path / "dropped_targets")["count"].sum()
     assert metrics.n_train + metrics.n_test + n_dropped == read_table(spark, medium_data, "census").count()
@@ -175,7 +175,7 @@ def test_the_forest_grid_refits_its_best_candidate(spark, small_data, tmp_path):
     ranked = grids.forest_grid_search(spark, small_data, str(tmp_path)).orderBy("rank_test_f1", "candidate").collect()
     assert sorted(row.candidate for row in ranked) == list(range(54))
     assert all(row.rank_test_f1 == 1 + sum(o.mean_test_f1 > row.mean_test_f1 for o in ranked) for row in ranked)
-    saved = Model.load(spark, f"{tmp_path}/models/RandomForest").description
+    saved = Model.load(f"{tmp_path}/models/RandomForest").description
     assert all(f"{name}={ranked[0][name]!r}" in saved for name in grids.FOREST_GRID)
 
 
@@ -215,7 +215,7 @@ def test_the_best_logged_boosters_are_refitted(spark, small_data, tmp_path):
     rows = refit.refit_best(spark, small_data, str(tmp_path)).collect()
     assert len(rows) == 2 and all(row.train_f1 > 0.7 for row in rows)
     for row in rows:
-        assert f"learning_rate={row.learning_rate}" in Model.load(spark, f"{tmp_path}/models/{row.model}").description
+        assert f"learning_rate={row.learning_rate}" in Model.load(f"{tmp_path}/models/{row.model}").description
 
 
 @pytest.mark.parametrize("job", [spaces.sample_space, spaces.propose_trials])
