@@ -1,11 +1,14 @@
 """Nearest neighbours by Euclidean distance over unscaled numbers and one-hot levels.
 
-No row is compared with all others. The labelled rows are partitioned into cells of space. A query first visits
-its own cell, which bounds how far its neighbours can be, and then only the cells within that bound.
+No row is compared with all others. The labelled rows are partitioned into cells of space. A query finds its
+neighbours in its own cell, and travels on only if their distance reaches across a border. The map of cells is of bounded
+size; cells that are still too large are divided again by maps that stay on the executors.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,13 +27,15 @@ from coppice.learning.design import Design, Fitted
 from coppice.learning.encoding import Inputs
 from coppice.learning.trees.draws import scramble
 from coppice.operators.ordered import top_per_group
-from coppice.operators.skew import bounded_cogroup, splittable
+from coppice.operators.skew import bounded_cogroup, group_tasks, splittable
 from coppice.runtime import Limits, materialize, ship_package, shuffle_width
 
 # The map of cells is built from a sample of about MAX_CELLS * _SAMPLES_PER_CELL rows at most.
 MAX_CELLS = 1 << 14
 _SAMPLES_PER_CELL = 64
 _LEAST_CELL_ROWS = 4096
+# The tasks of a divided cell are numbered from a multiple of this prime, which spreads them over the partitions.
+_TASKS_PER_CELL = 16_777_259
 
 _POINT = ["fold", "levels", "numbers"]
 _POINT_COLUMNS = "fold int, levels array<int>, numbers array<double>"
@@ -76,7 +81,10 @@ class NeighborIndex:
         self.k = k
         maps = _map_cells(known)
         self._n_tasks = sum(int(fold_map.n_tasks.sum()) for fold_map in maps.values())
-        self._maps = known.sparkSession.sparkContext.broadcast(maps)
+        self._n_known = known.count()
+        is_coarse = any(fold_map.n_tasks.max() > 1 for fold_map in maps.values())
+        self._maps = known.sparkSession.sparkContext.broadcast({fold: own.undivided() for fold, own in maps.items()})
+        self._finer_maps = materialize(self._divide_cells()) if is_coarse else None
 
     @classmethod
     def build(cls, design: Design, k: int) -> NeighborIndex:
@@ -100,21 +108,49 @@ class NeighborIndex:
     def find(self, rows: DataFrame, slack: float = 0.0) -> DataFrame:
         """The neighbours of each distinct point among ``rows``."""
         shrink, n_rows = (1 + slack) ** -2, rows.count()
-        known = self._send(self.known, _FoldMap.place)
-
-        def visit(queries: DataFrame, work: Callable, column: str) -> DataFrame:
-            return bounded_cogroup(queries, known, work, f"{_POINT_COLUMNS}, {column}", self._n_tasks, n_rows)
-
-        at_home = self._send(rows.select(*_point(self.inputs)).distinct(), _FoldMap.home)
-        bounded = visit(at_home, partial(_with_radius, k=self.k), "radius double")
-        if n_rows > Limits.of(rows.sparkSession).task_rows:
-            # The second visit reads its queries twice, to look for hot cells first.
-            bounded = materialize(bounded)
-        in_reach = self._send(bounded, partial(_FoldMap.reach, shrink=shrink))
-        found = visit(in_reach, partial(_with_neighbors, k=self.k, shrink=shrink), _NEIGHBORS_COLUMN)
+        known = self._route(self.known, _FoldMap.place, self._n_known)
+
+        def visit(queries: DataFrame) -> DataFrame:
+            work, schema = partial(_with_neighbors, k=self.k, shrink=shrink), f"{_POINT_COLUMNS}, {_NEIGHBORS_COLUMN}"
+            return bounded_cogroup(queries, known, work, f"{schema}, visited long", self._n_tasks, n_rows)
+
+        points = rows.select(*_point(self.inputs)).distinct().withColumn("radius", F.lit(math.inf))
+        at_home = materialize(visit(self._route(points, _FoldMap.home, n_rows)))
+        radius = F.coalesce(F.get("neighbors", self.k - 1)["squared_distance"], F.lit(math.inf)).alias("radius")
+        in_reach = self._route(at_home.select(*_POINT, radius, "visited"), partial(_FoldMap.reach, shrink=shrink), n_rows)
+        found = at_home.union(visit(in_reach.filter("task != visited")))
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, self.k)
         return found.groupBy(F.struct(*_POINT).alias("_point")).agg(nearest.alias("neighbors"))
 
+    def _divide_cells(self) -> DataFrame:
+        """A map of each cell, built in the cell's task from a sample of its rows."""
+        task_rows = Limits.of(self.known.sparkSession).task_rows
+        share = min(1.0, 4 * _SAMPLES_PER_CELL / task_rows)
+        sample = self._send(self.known.filter(uniform("finer cells", 0, "fold", "row_id") < share), _FoldMap.place)
+
+        def divide(own: pa.Table) -> pa.Table:
+            task, points = own["task"][0].as_py(), Points.from_arrow(own.sort_by("row_id"))
+            finer = _FoldMap.of(points, share * task_rows, task * _TASKS_PER_CELL)
+            return pa.table({"task": [task], "map": [pickle.dumps(finer)]})
+
+        return group_tasks(sample, self._n_tasks).applyInArrow(divide, "task long, map binary")
+
+    def _route(self, points: DataFrame, route: Callable, n_points: int) -> DataFrame:
+        """Like :meth:`_send`, and then on through the maps of divided cells."""
+        sent = self._send(points, route)
+        if self._finer_maps is None:
+            return sent
+        names = points.columns
+
+        def forward(table: pa.Table, maps: pa.Table) -> pa.Table:
+            rows, tasks = np.arange(len(table)), table["task"].to_numpy() * _TASKS_PER_CELL
+            if maps:
+                rows, tasks = route(pickle.loads(maps["map"][0].as_py()), table)
+            return table.select(names).take(rows).append_column("task", [tasks])
+
+        schema = ", ".join(f"{name} {kind}" for name, kind in sent.dtypes)
+        return materialize(bounded_cogroup(sent, self._finer_maps, forward, schema, self._n_tasks, n_points))
+
     def _send(self, points: DataFrame, route: Callable) -> DataFrame:
         """One row for each pair of a point and a ``task`` that ``route(fold map, points)`` returns."""
         maps = self._maps
@@ -135,6 +171,16 @@ class _FoldMap(NamedTuple):
     first_task: np.ndarray
     n_tasks: np.ndarray
 
+    @classmethod
+    def of(cls, sample: Points, samples_per_task: float, first_task: int) -> _FoldMap:
+        cells = CellTree.grow(sample, _SAMPLES_PER_CELL, is_sample=True)
+        n_tasks = np.where(cells.left == 0, np.ceil(cells.sizes / samples_per_task), 0).astype(int)
+        return cls(cells, first_task + np.cumsum(n_tasks) - n_tasks, n_tasks)
+
+    def undivided(self) -> _FoldMap:
+        """The same cells, each with its first task alone."""
+        return self._replace(n_tasks=self.n_tasks.clip(max=1))
+
     def place(self, known: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Each labelled row goes to one of its cell's tasks."""
         homes = self.cells.homes(Points.from_arrow(known))
@@ -174,25 +220,13 @@ def _map_cells(known: DataFrame) -> dict[int, _FoldMap]:
     maps, n_used = {}, 0
     for fold, _, _ in sorted(folds):
         points = Points.from_arrow(sample.filter(pc.equal(sample["fold"], fold)))
-        cells = CellTree.grow(points, _SAMPLES_PER_CELL, is_sample=True)
-        n_tasks = np.where(cells.left == 0, np.ceil(cells.sizes / share / task_rows), 0).astype(int)
-        maps[fold] = _FoldMap(cells, n_used + np.cumsum(n_tasks) - n_tasks, n_tasks)
-        n_used += n_tasks.sum()
+        maps[fold] = _FoldMap.of(points, share * task_rows, n_used)
+        n_used += maps[fold].n_tasks.sum()
     return maps
 
 
-def _with_radius(queries: pa.Table, known: pa.Table, k: int) -> pa.Table:
-    """Add a squared distance within which each query has ``k`` known rows; infinite if there are too few."""
-    radius = np.full(len(queries), np.inf)
-    if len(known) >= k:
-        search = CellSearch(Points.from_arrow(queries), Points.from_arrow(known), k)
-        search.widen(np.flatnonzero(search.distances[:, -1] == np.inf), radius)
-        radius = search.distances[:, -1]
-    return queries.select(_POINT).append_column("radius", [radius])
-
-
 def _with_neighbors(queries: pa.Table, known: pa.Table, k: int, shrink: float) -> pa.Table:
-    """Add up to ``k`` nearest known rows within each query's radius."""
+    """Add up to ``k`` nearest known rows within each query's radius, and the task that was ``visited``."""
     counts, neighbors = np.zeros(len(queries), int), pa.array([], pa.struct(_NEIGHBOR_FIELDS))
     if known:
         known, radius = known.sort_by("row_id"), queries["radius"].to_numpy()
@@ -203,4 +237,5 @@ def _with_neighbors(queries: pa.Table, known: pa.Table, k: int, shrink: float) -
         counts = is_found.sum(axis=1)
         neighbors = pa.StructArray.from_arrays([search.distances[is_found], *identity], list(_NEIGHBOR_FIELDS))
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    return queries.select(_POINT).append_column("neighbors", pa.ListArray.from_arrays(offsets, neighbors))
+    found = queries.select(_POINT).append_column("neighbors", pa.ListArray.from_arrays(offsets, neighbors))
+    return found.append_column("visited", queries["task"])

@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from coppice.learning import neighbors
 from coppice.learning.cells import CellSearch, Points, squared_distances
 from coppice.learning.design import Design
 from coppice.learning.encoding import Inputs
@@ -39,6 +40,15 @@ def test_neighbors_are_exact_with_ties_to_the_lower_id(spark, limits, inputs, ta
     np.testing.assert_array_equal(distances, np.sort(expected)[:, :3])
 
 
+def test_cells_too_large_for_the_map_are_divided_and_the_search_stays_exact(spark, limits, monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_CELLS", 1)
+    with limits(taskRows=100):
+        assert NeighborIndex.build(Design(train_side(frame(spark, KNOWN)), PEOPLE_INPUTS), 3)._finer_maps.count() > 0
+        ids, _ = search(spark, KNOWN, PEOPLE_INPUTS)
+    nearest = np.argsort(brute_force.squared_distances(QUERIES, KNOWN, PEOPLE_INPUTS), kind="stable")[:, :3]
+    np.testing.assert_array_equal(ids, KNOWN.row_id.to_numpy()[nearest])
+
+
 def test_slack_bounds_how_much_farther_a_neighbor_may_be(spark, limits):
     with limits(taskRows=300):
         _, distances = search(spark, KNOWN, PEOPLE_INPUTS, slack=1.0)
