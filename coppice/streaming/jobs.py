@@ -14,7 +14,7 @@ from coppice.functions.trial_scores import OBJECTIVE, ROUNDING_MARGIN, STUDY, wi
 from coppice.learning.stored import DECISION_MARGIN, score_with_stored
 from coppice.operators.score_logs import FOLD_SCORE_KEY, PREDICTION_KEY, labelled_predictions, latest_attempts
 from coppice.plans.datasets import labelled_census, stored_models
-from coppice.runtime import materialize, output_folder
+from coppice.runtime import materialize, output_folder, shuffle_width
 from coppice.sources.keyed_table import KeyedTable
 from coppice.sources.tables import FEATURES, read_table
 from coppice.streaming.upserts import stream_table, upsert_available
@@ -57,8 +57,14 @@ def stream_prediction_metrics(
     folder = output_folder(spark, output_dir, "stream_prediction_metrics")
     held_out = stream_table(spark, data_dir, "cv_predictions", folder, n_batches).filter(F.col("side") == "test")
     dated = held_out.select(*PREDICTION_KEY, "prediction", F.to_date("scored_at").alias("day"))
-    metrics = score_predictions(labelled_predictions(dated, labelled_census(spark, data_dir)), ["day", "model"])
-    return upsert_available(metrics, KeyedTable(spark, f"{folder}/metrics", ["day", "model"]))
+    # The labels are partitioned and sorted once, so that a batch shuffles only its own rows to meet them.
+    labels = labelled_census(spark, data_dir).select("row_id", "label")
+    labels = labels.repartition(shuffle_width(spark), "row_id").sortWithinPartitions("row_id").persist()
+    try:
+        metrics = score_predictions(labelled_predictions(dated, labels), ["day", "model"])
+        return upsert_available(metrics, KeyedTable(spark, f"{folder}/metrics", ["day", "model"]))
+    finally:
+        labels.unpersist()
 
 
 def stream_fold_summary(
