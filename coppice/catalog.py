@@ -45,7 +45,7 @@ def equivalent_sql(job: Job) -> str | None:
 
     ``${name}`` in such a file stands for another one, in the same folder or among the shared ones in ``plans``.
     """
-    folders = resources.files(job.__module__.rpartition(".")[0]), resources.files(plans)
+    folders = resources.files(job.__module__), resources.files(plans)
 
     def read(name: str) -> str | None:
         for folder in folders:
