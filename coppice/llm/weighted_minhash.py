@@ -44,9 +44,9 @@ _SHINGLES_AT_ONCE = 512
 class WeightedMinHash:
     """What counts as a near duplicate, and how candidates are found.
 
-    A shingle weighs its count in the document times its inverse document frequency ``ln(N / df)``, which is
-    rescaled to run from ``idf_floor`` to 1. Without a floor, the shingles of a much-copied text would weigh next to
-    nothing, and the largest groups of near copies would be the ones that go unnoticed.
+    A shingle weighs ``1 + ln(count in the document)``, so that one repeated phrase cannot outweigh a text, times its
+    inverse document frequency ``ln(N / df)``, rescaled to run from ``idf_floor`` to 1. Without a floor, the shingles of
+    a much-copied text would weigh next to nothing, and the largest groups of near copies would go unnoticed.
 
     With the defaults, a pair at the threshold shares a band with probability 0.998, and one at 0.85 with 0.9999.
     """
@@ -176,7 +176,7 @@ class _Shingles(NamedTuple):
     def entries(self, frequencies: np.ndarray, n_docs: int, method: WeightedMinHash) -> np.ndarray:
         entries = np.empty(len(self.places), _ENTRY)
         entries["shingle"] = self.distinct[self.places]
-        entries["weight"] = self.counts * method.idf(frequencies, n_docs)[self.places]
+        entries["weight"] = np.rint((1 + np.log(self.counts)) * method.idf(frequencies, n_docs)[self.places])
         return entries
 
 

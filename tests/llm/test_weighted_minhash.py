@@ -16,8 +16,8 @@ def brute_force(rows):
         counts.append(Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))))
     frequency = Counter(shingle for own in counts for shingle in own)
     idf = {df: round(256 * (1 - 0.5 * math.log(df) / math.log(len(rows)))) for df in set(frequency.values())}
-    weights = [Counter({shingle: n * idf[frequency[shingle]] for shingle, n in own.items()}) for own in counts]
-    totals = [own.total() for own in weights]
+    weights = [{key: round((1 + math.log(n)) * idf[frequency[key]]) for key, n in own.items()} for own in counts]
+    totals = [sum(own.values()) for own in weights]
 
     def is_linked(i, j):
         common = sum(min(weights[i][key], weights[j][key]) for key in weights[i].keys() & weights[j].keys())
