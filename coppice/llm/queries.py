@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,13 +78,7 @@ def token_files(
     """Write the documents as compressed token ids, and report each one's place and checksum as read back."""
     path, tokenizer = output_folder(spark, output_dir, "token_files"), TokenizerFile.read(WORD_TOKENIZER, tokenizer_dir)
     write_token_files(read_corpus_table(spark, data_dir), tokenizer, path, END_ID)
-
-    @F.arrow_udf("long")
-    def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(own.values.to_numpy().astype("<u4")) for own in ids], pa.int64())
-
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return read_token_files(spark, path).select("doc_id", "start", n_tokens, checksum("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, with_ids=False)
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

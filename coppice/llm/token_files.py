@@ -7,8 +7,10 @@ can write to, and so that a reader can split a shard between tasks.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,17 +49,19 @@ def write_token_files(docs: DataFrame, tokenizer: TokenizerFile, path: str, end_
     frames.write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document: ``doc_id``, the number of ids before its ``start``, and its ``ids`` with the end id.
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """Decode all frames to one row per document. A damaged frame fails the job.
 
-    Damaged frames fail the job.
+    Gives ``doc_id``, the number of ids before its ``start``, ``n_tokens`` with the end id, the ``ids_crc32`` of the
+    decoded ids as little-endian 32-bit integers and, unless only the files are to be verified, the ``ids`` themselves.
     """
     ship_package(spark)
     frames = spark.read.schema(_FRAMES).parquet(path)
     # One row per shard, of which there are at most as many as the writer had shuffle partitions.
     sizes = frames.groupBy("shard").agg(F.sum("n_ids").alias("size"))
     origins = sizes.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("origin"))
-    return frames.join(F.broadcast(origins), "shard").mapInArrow(_to_documents, "doc_id long, start long, ids array<int>")
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
+    return frames.join(F.broadcast(origins), "shard").mapInArrow(partial(_to_documents, with_ids=with_ids), schema)
 
 
 def _to_frames(batches: Iterator[pa.RecordBatch], file: TokenizerFile, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -80,12 +84,16 @@ def _to_frames(batches: Iterator[pa.RecordBatch], file: TokenizerFile, end_id: i
             first += len(ids)
 
 
-def _to_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_documents(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_struct_array():
             ids, offsets = decode_frame(row["frame"].as_py()), offsets_of(row["lengths"].values.to_numpy())
             if not len(ids) == offsets[-1] == row["n_ids"].as_py():
                 raise CorruptFrame("a frame does not match its document index")
-            starts = row["origin"].as_py() + row["first"].as_py() + offsets[:-1]
-            lists = to_list_array(ids.view(np.int32), offsets)
-            yield pa.record_batch({"doc_id": row["doc_ids"].values, "start": starts, "ids": lists})
+            documents = {
+                "doc_id": row["doc_ids"].values,
+                "start": row["origin"].as_py() + row["first"].as_py() + offsets[:-1],
+                "n_tokens": np.diff(offsets),
+                "ids_crc32": [zlib.crc32(ids[start:stop]) for start, stop in pairwise(offsets.tolist())],
+            }
+            yield pa.record_batch(documents | ({"ids": to_list_array(ids.view(np.int32), offsets)} if with_ids else {}))
