@@ -1,7 +1,8 @@
 """Fitted forests.
 
 Fully grown trees are as large as their training data. Only their trunks are broadcast; the branches stay in a
-DataFrame, and a row is scored by sending it to the branches that it reaches.
+DataFrame, and a row is scored by sending it to the branches that it reaches. A stored forest that is measured to fit
+into one broadcast goes to the rows instead.
 """
 
 from __future__ import annotations
@@ -49,6 +50,12 @@ class Bundle(NamedTuple):
     trunk: Trees
     forks: np.ndarray
 
+    def route(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that go on below the trunk, and the number of the fork that each one reaches."""
+        leaves = self.trunk.leaves(codes)[0]
+        going_on = np.flatnonzero(np.isin(leaves, self.forks))
+        return going_on, np.searchsorted(self.forks, leaves[going_on])
+
 
 @dataclass(frozen=True)
 class Trunks:
@@ -74,10 +81,8 @@ class Trunks:
         def address(table: pa.Table, bundles: Sequence[Bundle]) -> Iterator[pa.Table]:
             for bundle in bundles:
                 if len(bundle.forks) and (wanted := table.filter(is_wanted(table, bundle)) if is_wanted else table):
-                    leaves = bundle.trunk.leaves(to_matrix(wanted["codes"]))[0]
-                    going_on = np.flatnonzero(np.isin(leaves, bundle.forks))
-                    task = bundle.first_task + np.searchsorted(bundle.forks, leaves[going_on])
-                    root_path = bundle.trunk.paths()[leaves[going_on]]
+                    going_on, forks = bundle.route(to_matrix(wanted["codes"]))
+                    task, root_path = bundle.first_task + forks, bundle.trunk.paths()[bundle.forks[forks]]
                     yield wanted.take(going_on).append_column("task", [task]).append_column("root_path", [root_path])
 
         columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
@@ -98,19 +103,44 @@ class Trunks:
 
 @dataclass(frozen=True)
 class FittedForests(Fitted):
-    """Each of ``views`` is one learner. Tree values are added in multiples of ``value_step``."""
+    """Each of ``views`` is one learner. Tree values are added in multiples of ``value_step``.
+
+    Unless it ``is_stored``, reading the ``branches`` grows them.
+    """
 
     trunks: Trunks
     branches: DataFrame
     views: Sequence[View]
     value_step: float
+    is_stored: bool = True
 
     def with_views(self, views: Sequence[View]) -> FittedForests:
         return replace(self, views=views)
 
     def scorer(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """Scores each distinct input once."""
         reader = _ViewReader(self.views, self.value_step)
+        if self.is_stored and self._bytes() <= Limits.of(rows.sparkSession).broadcast_bytes:
+            return self._broadcast_scorer(reader)
+        return self._shuffle_scorer(reader, rows)
+
+    def _bytes(self) -> int:
+        size = F.sum(4 * F.size("nodes").cast("long") + 8 * F.size("node_values").cast("long") + F.size("level_masks"))
+        return (self.branches.agg(size).first()[0] or 0) + sum(bundle.trunk.nbytes for bundle in self.trunks.bundles)
+
+    def _broadcast_scorer(self, reader: _ViewReader) -> Callable[[DataFrame], DataFrame]:
+        spark = self.branches.sparkSession
+        ship_package(spark)
+        shared = spark.sparkContext.broadcast((self.trunks.bundles, self.branches.toArrow().sort_by("task")))
+
+        def evaluate(fold: pa.Array, codes: pa.Array) -> pa.Array:
+            return to_lists(reader.read_forests(fold.to_numpy(), to_matrix(codes), *shared.value))
+
+        # The scores are deterministic. The mark only keeps Spark from computing them again for pushed-down filters.
+        scores = F.arrow_udf(evaluate, "array<double>").asNondeterministic()("fold", "codes")
+        return lambda frame: frame.withColumn("scores", scores)
+
+    def _shuffle_scorer(self, reader: _ViewReader, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """Scores each distinct input once."""
         points = rows.select("fold", "codes").distinct()
         sent, n_tasks = self.trunks.send(points), self.trunks.n_tasks
         sums = bounded_cogroup(sent, self.branches, reader.read_branches, _SUM_COLUMNS, n_tasks, rows.count())
@@ -145,11 +175,30 @@ class _ViewReader:
             yield _sum_table(points, forest, sums)
 
     def read_branches(self, points: pa.Table, branches: pa.Table) -> pa.Table:
-        codes, forest, sums = to_matrix(points["codes"]), branches["forest"][0].as_py(), 0
-        for i, head in enumerate(branches.select(["members", "root_path"]).to_pylist()):
-            roots = [[member] for member in head["members"]]
-            sums += self._read(codes, forest, Trees.from_arrow(branches, i), roots, head["root_path"], _NO_FORKS)
-        return _sum_table(points, forest, sums)
+        return _sum_table(points, branches["forest"][0].as_py(), self._read_task(to_matrix(points["codes"]), branches))
+
+    def read_forests(
+        self, folds: np.ndarray, codes: np.ndarray, bundles: Sequence[Bundle], branches: pa.Table
+    ) -> np.ndarray:
+        """Each row's score in every view, from all trunks and from all branches in the order of their tasks."""
+        sums, tasks = np.zeros((len(self.views), len(codes))), branches["task"].to_numpy()
+        for bundle in bundles:
+            rows = np.flatnonzero(folds == bundle.fold)
+            own = self._read(codes[rows], bundle.forest, bundle.trunk, [bundle.members], 1, bundle.forks)
+            going_on, forks = bundle.route(codes[rows])
+            for fork in np.unique(forks):
+                first, end = np.searchsorted(tasks, bundle.first_task + fork + np.arange(2))
+                below = going_on[forks == fork]
+                own[:, below] += self._read_task(codes[rows[below]], branches[first:end])
+            sums[np.ix_([view.forest == bundle.forest for view in self.views], rows)] += own
+        return sums.T / [view.end_member - view.first_member for view in self.views]
+
+    def _read_task(self, codes: np.ndarray, branches: pa.Table) -> np.ndarray:
+        sums = 0
+        for i, head in enumerate(branches.select(["forest", "members", "root_path"]).to_pylist()):
+            trees, roots = Trees.from_arrow(branches, i), [[member] for member in head["members"]]
+            sums += self._read(codes, head["forest"], trees, roots, head["root_path"], _NO_FORKS)
+        return sums
 
     def _read(
         self, codes: np.ndarray, forest: int, trees: Trees, roots: list[Sequence[int]], path: int, forks: np.ndarray

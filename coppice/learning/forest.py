@@ -130,14 +130,15 @@ def fit_forests(design: Design, learners: Sequence[RandomForest]) -> FittedFores
         for number, forest in enumerate(kinds)
     ]
     if is_large or 0 < len(folds) * sum(forest.n_estimators for forest in forests) < MIN_TASKS:
-        examples = materialize(examples.repartition(shuffle_width(design.spark), "key").sortWithinPartitions("key"))
+        examples = examples.repartition(shuffle_width(design.spark), "key").sortWithinPartitions("key", "fold")
         bundles, attempts = _grow_trunks(examples, forests, folds, is_large)
     else:
         bundles, attempts = _bare_bundles(forests, folds, design.spark.sparkContext.defaultParallelism), {}
     trunks = Trunks(bundles)
     branches = _grow_branches(examples, forests, {fold.number: fold for fold in folds}, trunks, attempts)
     value_step = _VALUE_STEP * max((fold.scale for fold in folds), default=1.0)
-    return FittedForests(trunks, materialize(branches) if design.keep_fits else branches, views, value_step)
+    branches = materialize(branches) if design.keep_fits else branches
+    return FittedForests(trunks, branches, views, value_step, is_stored=design.keep_fits)
 
 
 def _bare_bundles(forests: Sequence[RandomForest], folds: Sequence[Fold], cores: int) -> list[Bundle]:
@@ -182,7 +183,7 @@ def _grow_trunks(
         growth = Growth(fold.layout, forest.rule(fold), [forest.member_seed(member)], 1, branch_size(forest, fold))
         return GrowthJob(fold, growth, partial(_trunk_statistics, forest, fold, member, attempt))
 
-    pending = [(fold, i, member) for fold in fold_of for i, own in enumerate(forests) for member in range(n_trunks(own))]
+    pending = [(fold, i, tree) for fold in fold_of for i, own in enumerate(forests) for tree in range(n_trunks(own))]
     trunk_bytes = _TRUNK_BYTES_PER_BRANCH * MIN_TASKS * max(fold.n_examples for fold in folds) // limits.task_rows
     packed, jobs, attempts = PackedRows.of(examples), {}, Counter()
     packed.frame.persist()

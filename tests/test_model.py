@@ -38,6 +38,17 @@ def test_a_loaded_model_scores_raw_rows_exactly_as_before(spark, limits, tmp_pat
     assert (after.prediction == after.label).mean() > 0.72
 
 
+def test_a_forest_that_fits_a_broadcast_scores_the_same_without_a_shuffle(spark, limits):
+    with limits(taskRows=300):
+        model = Trainer(RandomForest(n_estimators=5, max_trunks=2), PEOPLE_INPUTS).fit(frame(spark, make_people(600)))
+    direct = model.transform(frame(spark, NEW_PEOPLE))
+    with limits(broadcastBytes=10_000):
+        shuffled = model.transform(frame(spark, NEW_PEOPLE))
+    plans = [scored._jdf.queryExecution().executedPlan().toString() for scored in (direct, shuffled)]
+    assert ["hashpartitioning" in plan for plan in plans] == [False, True]
+    assert direct.orderBy("row_id").toPandas().equals(shuffled.orderBy("row_id").toPandas())
+
+
 def test_saving_replaces_an_earlier_model_of_another_kind(spark, tmp_path):
     people = frame(spark, make_people(100))
     Trainer(DecisionTree(), PEOPLE_INPUTS).fit(people).save(str(tmp_path))
