@@ -8,9 +8,10 @@ order, so floating-point sums are the same in every run.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Generator, Hashable, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -122,6 +123,7 @@ def _steps(growth: Growth, budget: int) -> Generator[np.ndarray, Histogram]:
 
 def _add_up(shard: object, requests: Sequence[_Request], examples_of: Callable) -> list[tuple | None]:
     """Per request: the keys of the shard's occupied cells, and their sums."""
+    _freeze_imports()
     answers = []
     for tree, growth, positions in requests:
         if (own := examples_of(shard, tree)) is None:
@@ -137,6 +139,13 @@ def _add_up(shard: object, requests: Sequence[_Request], examples_of: Callable)
     return answers
 
 
+@cache
+def _freeze_imports() -> None:
+    """Spark collects garbage after every Python task, and going through the loaded modules takes longer than a pass."""
+    gc.collect()
+    gc.freeze()
+
+
 def _merge(shards: list[list[tuple | None]]) -> list[tuple | None]:
     def total(parts: list[tuple]) -> tuple:
         keys, sums = (np.concatenate(field, axis=-1) for field in zip(*parts))
