@@ -6,8 +6,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from types import ModuleType
 
-from coppice.catalog import all_jobs
+from coppice.catalog import JOB_MODULES, all_jobs
 from coppice.runtime import build_session
 from coppice.tuning.config import ExperimentConfig
 
@@ -16,17 +17,16 @@ _OPTIONS = {
     "int": {"type": int},
     "float": {"type": float},
     "bool": {"action": "store_true"},
-    "str": {},
     "str | None": {},
     "ExperimentConfig": {"type": ExperimentConfig.read, "metavar": "FILE"},
     "Sequence[ExperimentConfig]": {"type": ExperimentConfig.read, "metavar": "FILE", "nargs": "+"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coppice", description="Train, tune and compare ensemble models on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -39,8 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -1,8 +1,8 @@
 """Nearest neighbours by Euclidean distance over unscaled numbers and one-hot levels.
 
 No row is compared with all others. The labelled rows are partitioned into cells of space. A query finds its
-neighbours in its own cell, and travels on only if their distance reaches across a border. The map of cells is of bounded
-size; cells that are still too large are divided again by maps that stay on the executors.
+neighbours in its own cell, and travels on only if their distance reaches across a border. The map of cells is of
+bounded size; cells that are still too large are divided again by maps that stay on the executors.
 """
 
 from __future__ import annotations
@@ -117,7 +117,8 @@ class NeighborIndex:
         points = rows.select(*_point(self.inputs)).distinct().withColumn("radius", F.lit(math.inf))
         at_home = materialize(visit(self._route(points, _FoldMap.home, n_rows)))
         radius = F.coalesce(F.get("neighbors", self.k - 1)["squared_distance"], F.lit(math.inf)).alias("radius")
-        in_reach = self._route(at_home.select(*_POINT, radius, "visited"), partial(_FoldMap.reach, shrink=shrink), n_rows)
+        bounded = at_home.select(*_POINT, radius, "visited")
+        in_reach = self._route(bounded, partial(_FoldMap.reach, shrink=shrink), n_rows)
         found = at_home.union(visit(in_reach.filter("task != visited")))
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, self.k)
         return found.groupBy(F.struct(*_POINT).alias("_point")).agg(nearest.alias("neighbors"))

@@ -1,7 +1,7 @@
 """Permutation importance (Breiman 2001) of stored classifiers, for all models and features in one shuffle.
 
 The rows are dealt into random rings, and each row borrows one feature at a time from the next few rows of its ring.
-Those are uniformly random other rows, as under a permutation of the whole column, and every value is used equally often.
+Those are uniformly random other rows, as under a permutation of the whole column, and all values are used equally.
 """
 
 from __future__ import annotations

@@ -11,7 +11,8 @@ import numpy as np
 _INVERSION_UP_TO = 32
 
 # What Stirling's formula misses of log Gamma(x), for x from 1 on. Its series takes over where this table ends.
-_STIRLING_GAPS = np.array([math.lgamma(x) - (x - 0.5) * math.log(x) + x - math.log(math.tau) / 2 for x in range(1, 257)])
+_STIRLING_GAPS = np.array([math.lgamma(x) - (x - 0.5) * math.log(x) + x for x in range(1, 257)])
+_STIRLING_GAPS -= math.log(math.tau) / 2
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:

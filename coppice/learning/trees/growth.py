@@ -187,7 +187,8 @@ class Siblings:
     def from_rows(self, sample: Sample, position: np.ndarray) -> Histogram:
         first_key = self._first_key.take(position)
         rows = np.flatnonzero(first_key >= 0)
-        return self._both(sample.select(rows).add_to_cells(first_key.take(rows), len(self._parents.node), self._cell_of))
+        sums = sample.select(rows).add_to_cells(first_key.take(rows), len(self._parents.node), self._cell_of)
+        return self._both(sums)
 
     def from_lighter(self, cells: Histogram) -> Histogram:
         places = self._cell_of(self._first_key.take(cells.node) + cells.slot)

@@ -33,7 +33,8 @@ def trial_series(spark: SparkSession, data_dir: str, run: str | None = None) ->
 
 def melt_scores(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Train and test F1 of every trial in long form, as charting tools want them for grouped box plots."""
-    return melt(adaptive_trials(spark, data_dir, run), ["trial_id", *STUDY], ["mean_train_f1", "mean_test_f1"], "measure")
+    trials = adaptive_trials(spark, data_dir, run)
+    return melt(trials, ["trial_id", *STUDY], ["mean_train_f1", "mean_test_f1"], "measure")
 
 
 def overfit_tradeoff(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:

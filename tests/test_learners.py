@@ -1,4 +1,6 @@
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -16,6 +18,7 @@ from coppice.learning.neighbors import NearestNeighbors
 from coppice.learning.trees import shards
 from coppice.learning.validation import evaluate
 from coppice.operators.splits import fold_sides, train_side
+from coppice.runtime import shared_folder
 from tests import brute_force
 from tests.support import PEOPLE_INPUTS, frame, make_people, scores_of
 
@@ -215,7 +218,7 @@ def test_one_wide_column_leaves_the_other_lookups_as_broadcasts(spark, limits):
         encoded = design.encoding.transform(design.raw_rows)
     plan = encoded._jdf.queryExecution().executedPlan().toString()
     assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
-    assert sorted(encoded.select("row_id", "codes").collect()) == sorted(design.rows.select("row_id", "codes").collect())
+    assert dict(encoded.select("row_id", "codes").collect()) == dict(design.rows.select("row_id", "codes").collect())
 
 
 def test_a_vocabulary_too_large_to_broadcast_keeps_every_level(spark, limits):
@@ -249,6 +252,19 @@ def test_held_out_rows_and_the_input_layout_do_not_influence_a_fit(spark):
     np.testing.assert_array_equal(before[is_train], after[is_train])
 
 
+def test_rows_are_stored_once_however_many_folds_there_are(spark):
+    people, folder = frame(spark, make_people(20_000)), Path(urlparse(shared_folder(spark)).path)
+
+    def stored_bytes(n_folds):
+        earlier = set(folder.iterdir())
+        design = Design(fold_sides(people, n_folds), PEOPLE_INPUTS)
+        size = sum(file.stat().st_size for part in set(folder.iterdir()) - earlier for file in part.glob("*"))
+        assert len(design.fold_numbers) == n_folds
+        return size
+
+    assert stored_bytes(8) < 1.2 * stored_bytes(2)
+
+
 def test_penalty_and_least_gain_on_a_worked_example(spark):
     design = tiny_design(spark, regression=True, x=[0, 0, 1, 1], label=[0.0, 0.0, 6.0, 6.0])
     stump = NewtonBoosting(n_estimators=1, learning_rate=1, max_depth=1)

@@ -15,6 +15,7 @@ from coppice.plans.training import classifiers, neighbors, production, regressio
 from coppice.plans.trials.hyperparameters import param_importance
 from coppice.sources.run_store import RunStore
 from coppice.sources.tables import TEXT_FEATURES, read_table
+from coppice.tuning.search import Evaluator
 from tests import brute_force
 
 
@@ -96,8 +97,9 @@ def test_the_stack_is_a_logistic_function_of_its_bases(spark, medium_data):
     assert held_out_f1(rows) > 0.64
 
 
-def test_stack_summaries(spark, small_data):
-    models = stacking.compare_stack(spark, small_data).toPandas().set_index("model")
+def test_stack_summaries(spark, small_data, medium_data):
+    models = stacking.compare_stack(spark, medium_data).toPandas().set_index("model")
+    assert models.accuracy.min() >= 0.8 and models.stack_gain.min() >= -0.02
     np.testing.assert_allclose(models.accuracy + models.stack_gain, [models.accuracy["stack"]] * 3)
     (trial,) = stacking.stacking_cross_validation(spark, small_data).collect()
     assert trial.mean_test_f1 > 0.55 and trial.overfit == trial.mean_train_f1 - trial.mean_test_f1
@@ -120,18 +122,22 @@ def test_cross_validation_holds_out_every_row_once(spark, medium_data):
     assert folds.f1.min() > 0.7
 
 
-def test_validation_curves_rise_on_the_training_side(spark, small_data):
+def test_validation_curves_rise_on_the_training_side_and_reach_their_floors(spark, medium_data):
     def curve(job, *index):
-        return job(spark, small_data).toPandas().set_index(list(index)).sort_index()
+        return job(spark, medium_data).toPandas().set_index(list(index)).sort_index()
 
     forests = curve(validation.forest_validation_curves, "param", "param_value")
     boosters = curve(validation.booster_validation_curves, "param", "param_value")
     assert forests.train_accuracy["max_depth", 25] > forests.train_accuracy["max_depth", 1] + 0.1
     assert boosters.loc["max_depth", 6].equals(boosters.loc["gamma", 0])
     assert boosters.train_accuracy["gamma", 10] < boosters.train_accuracy["gamma", 0]
-    assert curve(validation.gboost_validation_curve, "n_estimators").train_accuracy.is_monotonic_increasing
+    assert forests.query("param == 'n_estimators' or param_value >= 15").test_accuracy.min() >= 0.83
+    assert boosters.test_accuracy.min() >= 0.85
+    rounds = curve(validation.gboost_validation_curve, "n_estimators")
+    assert rounds.train_accuracy.is_monotonic_increasing and rounds.test_accuracy.loc[50:].min() >= 0.84
     depths = curve(validation.adaboost_validation_curve, "max_depth")
     assert depths.index[depths.is_best].tolist() == [depths.test_accuracy.idxmax()]
+    assert depths.test_accuracy.min() >= 0.83
 
 
 @pytest.fixture(scope="module")
@@ -157,7 +163,8 @@ def test_bagging_averages_away_the_differences_between_trees(spark, medium_data,
     curves = regression.forest_size_curves(spark, medium_data).toPandas().sort_values(["size", "probe"])
     forests, trees = curves[curves.member == 0], curves[curves.member > 0]
     np.testing.assert_allclose(forests.prediction, trees.groupby(["size", "probe"]).prediction.mean())
-    assert len(set(shares)) == 6 and 0.5 < max(shares) < explained(forests[forests["size"] == 50], points)
+    assert len(set(shares)) == 6 and min(shares) >= 0.5
+    assert max(shares) < explained(forests[forests["size"] == 50], points)
 
 
 def test_boosted_curves_build_up_from_their_members(spark, medium_data, points):
@@ -171,16 +178,17 @@ def test_boosted_curves_build_up_from_their_members(spark, medium_data, points):
     assert all(explained(curves.query("size == 50"), points) > 0.93 for curves in (adaboost, gradient, totals))
 
 
-def test_the_forest_grid_refits_its_best_candidate(spark, small_data, tmp_path):
-    ranked = grids.forest_grid_search(spark, small_data, str(tmp_path)).orderBy("rank_test_f1", "candidate").collect()
-    assert sorted(row.candidate for row in ranked) == list(range(54))
+def test_the_forest_grid_refits_its_best_candidate(spark, medium_data, tmp_path):
+    ranked = grids.forest_grid_search(spark, medium_data, str(tmp_path)).orderBy("rank_test_f1", "candidate").collect()
+    assert sorted(row.candidate for row in ranked) == list(range(54)) and ranked[0].mean_test_f1 >= 0.66
     assert all(row.rank_test_f1 == 1 + sum(o.mean_test_f1 > row.mean_test_f1 for o in ranked) for row in ranked)
     saved = Model.load(f"{tmp_path}/models/RandomForest").description
     assert all(f"{name}={ranked[0][name]!r}" in saved for name in grids.FOREST_GRID)
 
 
-def test_the_family_grid_reports_unflagged_winners(spark, small_data, tmp_path):
-    trials = grids.multi_family_grid_search(spark, small_data, str(tmp_path)).toPandas()
+def test_the_family_grid_reports_unflagged_winners(spark, medium_data, tmp_path):
+    trials = grids.multi_family_grid_search(spark, medium_data, str(tmp_path)).toPandas()
+    assert trials.groupby("model").mean_test_f1.max().min() >= 0.66
     last_candidates = trials.groupby("model").candidate.max().to_dict()
     assert last_candidates == {"GradientBoosting": 15, "RandomForest": 23, "XGBoost": 80}
     winners = pd.read_parquet(tmp_path / "metric_winners").set_index("metric_winner")
@@ -194,21 +202,29 @@ def test_a_missing_plugin_fails_alone(spark, small_data):
     assert trials.mean_train_f1["logistic"].is_monotonic_increasing and trials.error["absent"].notna().all()
 
 
-def test_an_experiment_is_saved_under_its_name_without_its_failing_family(spark, small_data, tmp_path):
+def test_an_experiment_is_saved_under_its_name_without_its_failing_family(spark, medium_data, tmp_path):
     models = {**experiments.BOOSTING_EXPERIMENT.models, "AdaBoost": {"colour": {"type": "int", "low": 1, "high": 2}}}
     config = replace(experiments.BOOSTING_EXPERIMENT, experiment_name="a/b", trial_budget=11, models=models)
-    trials = experiments.run_experiment(spark, small_data, str(tmp_path), config).toPandas()
+    trials = experiments.run_experiment(spark, medium_data, str(tmp_path), config).toPandas()
     assert trials.model.value_counts().to_dict() == {"GradientBoosting": 11, "XGBoost": 11}
-    assert trials.subsample.between(0.6, 0.9).all() and trials.mean_test_f1.min() > 0.55
+    assert trials.subsample.between(0.6, 0.9).all() and trials.mean_test_f1.min() >= 0.68
     run = RunStore(spark, f"{tmp_path}/results/store").load("a/b")
     assert (run.configurations.count(), run.spaces.count()) == (1, 9)
     assert dict(run.trials.groupBy("status").count().collect()) == {"complete": 22, "failed": 10}
     assert {path.name for path in tmp_path.glob("models/*/*")} == {"GradientBoosting", "XGBoost"}
 
 
-def test_a_search_in_two_sittings_uses_its_budget_once(spark, small_data):
-    trials = experiments.resume_search(spark, small_data).orderBy("trial").toPandas()
-    assert trials.trial.tolist() == list(range(35)) and trials.resumed.sum() == 15
+def test_a_search_in_two_sittings_fits_each_trial_once(spark, medium_data, monkeypatch):
+    evaluate, fitted = Evaluator.evaluate, []
+
+    def counting(evaluator, candidates):
+        fitted.extend(candidate.trial_id for candidate in candidates)
+        return evaluate(evaluator, candidates)
+
+    monkeypatch.setattr(Evaluator, "evaluate", counting)
+    trials = experiments.resume_search(spark, medium_data).orderBy("trial").toPandas()
+    assert trials.trial.tolist() == fitted == list(range(35)) and trials.resumed.sum() == 15
+    assert trials.mean_test_f1.max() >= 0.68
 
 
 def test_the_best_logged_boosters_are_refitted(spark, small_data, tmp_path):
@@ -233,3 +249,5 @@ def test_importances_of_a_study_sum_to_one(spark, medium_data):
     rows = param_importance(spark, medium_data).toPandas()
     np.testing.assert_allclose(rows.groupby(["experiment_id", "model"]).importance.sum(), 1)
     assert rows.importance.min() >= 0
+    large = rows[rows.n_trials >= 100].pivot(index=["experiment_id", "model"], columns="param", values="importance")
+    assert len(large) > 0 and (large.max_depth > large.subsample).all()

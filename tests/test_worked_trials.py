@@ -42,7 +42,8 @@ def test_the_gate_is_strict_on_both_lines_and_so_is_the_flag(spark, tmp_path):
 
 def test_quotas_go_by_robust_f1_with_ties_to_the_earlier_trial(spark, tmp_path):
     # Trial 1 has the best F1, but 0.71 - 0.3 * 0.04 = 0.698.
-    trials = [trial(1, 0.71, 0.75), trial(4, 0.7, 0.7), trial(3, 0.7, 0.7, max_depth=4.5), trial(2, 0.7, 0.7, max_depth=4.0)]
+    trials = [trial(1, 0.71, 0.75), trial(4, 0.7, 0.7)]
+    trials += [trial(3, 0.7, 0.7, max_depth=4.5), trial(2, 0.7, 0.7, max_depth=4.0)]
     trials += [trial(5, model="GradientBoosting"), trial(6, train=0.4, model="GradientBoosting"), trial(7, model="Ada")]
     selected = selection.model_selection(spark, write_data(tmp_path, trials=trials))
     assert rows(selected, "trial_id", "place", "max_depth") == [(2, 1, 4), (3, 2, None), (6, 1, None)]
@@ -81,7 +82,10 @@ def test_the_audit_counts_each_kind_of_departure(spark, tmp_path):
 
 
 def test_every_parameter_found_gets_a_column_of_its_narrowest_type(spark):
-    texts = ["{'n': 1.0, 'rate': 1, 'on': True, 'mix': 'a', 'params': None, 'N': 2}", "{'n': None, 'rate': 0.5, 'mix': 2}"]
+    texts = [
+        "{'n': 1.0, 'rate': 1, 'on': True, 'mix': 'a', 'params': None, 'N': 2}",
+        "{'n': None, 'rate': 0.5, 'mix': 2}",
+    ]
     parsed = with_entries(spark.createDataFrame(enumerate(texts), "id long, params string"))
     wide = parsed.withColumns(found_param_columns(parsed)).drop("params", "entries").orderBy("id")
     assert wide.columns == ["id", "N", "mix", "param_n", "on", "param_params", "rate"]
