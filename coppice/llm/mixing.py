@@ -215,7 +215,8 @@ def _targets(stripes: DataFrame, mixture: Mixture) -> tuple[DataFrame, float]:
     cap = F.col("source_size") * mixture.max_epochs
     weighted = ranked.filter("weight > 0")
     by_room = OrderedGroups(weighted, ["corpus"], [-cap / F.col("weight"), "rank"], n_sources)
-    sums = by_room.annotate(weighted, {"later_caps": total(cap), "later_weights": total("weight")}, {"caps": total(cap)})
+    later = {"later_caps": total(cap), "later_weights": total("weight")}
+    sums = by_room.annotate(weighted, before=later, overall={"caps": total(cap)})
     left = budget - (F.col("caps") - F.col("later_caps") - cap)
     level = sums.agg(F.max(left / (F.col("later_weights") + F.col("weight")))).first()[0] or 0.0
     return ranked.withColumn("target", F.least(cap.cast("double"), level * F.col("weight"))), budget

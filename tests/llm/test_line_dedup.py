@@ -27,7 +27,8 @@ def fingerprints(lines):
 
 def brute_force(rows):
     """Tests all pairs of lines: a common block, close fingerprints, and the edit similarity."""
-    found = [(i, n, line) for i, text in sorted(rows) for n, line in enumerate(text.split("\n")) if re.search(r"\w", line)]
+    found = [(i, n, line) for i, text in sorted(rows) for n, line in enumerate(text.split("\n"))]
+    found = [place for place in found if re.search(r"\w", place[-1])]
     lines = [" ".join(re.findall(r"\w+", line.lower())) for *_, line in found]
     prints = fingerprints(lines)
 

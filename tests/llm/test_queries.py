@@ -101,5 +101,6 @@ def test_the_suffix_tree_beats_word_frequencies_on_held_out_texts(result_of, doc
     tokens = docs.text.map(lambda text: [*(word.encode().lower() for word in words_of(text)), None])
     counts = Counter(token for own in tokens[~held_out] for token in own)
     total = counts.total() + len(counts) + 1
-    np.testing.assert_allclose(rows.base_score, [sum(math.log10((counts[t] + 1) / total) for t in own) for own in tokens])
+    expected = [sum(math.log10((counts[token] + 1) / total) for token in own) for own in tokens]
+    np.testing.assert_allclose(rows.base_score, expected)
     assert np.array_equal(rows.held_out, held_out) and (rows.score > rows.base_score)[held_out].mean() > 0.9
