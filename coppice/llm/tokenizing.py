@@ -6,25 +6,23 @@ import json
 import os
 import sys
 from abc import ABC, abstractmethod
-from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from coppice.llm.arrays import Blobs, offsets_of, to_binary, to_list_array
+from coppice.llm.arrays import Blobs, span_hashes, to_binary, to_list_array
 from coppice.llm.words import is_space
 
 # Split patterns for which the argument in ``stable_cuts`` holds, besides the one built into the byte-level splitter.
 _KNOWN_PATTERNS = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 130
+_CACHE_BYTES = 64 << 20
 _PIECES_AT_ONCE = 4096
 
 
@@ -89,13 +87,47 @@ def has_stable_cuts(config: dict) -> bool:
     )
 
 
+class _PieceCache:
+    """The ids of pieces, in flat arrays. A sorted index of hashes finds a piece, and its bytes confirm it."""
+
+    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[list[int]]]):
+        self._encode_pieces = encode_pieces
+        self._pieces, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """Look up distinct pieces, and encode those that are new."""
+        if sum(part.nbytes for part in (self._pieces, self._ids, self._hashes, self._rows)) > _CACHE_BYTES:
+            self._forget_later_half()
+        data, offsets = Blobs.of(pieces)
+        hashes = span_hashes(data, offsets[:-1], offsets[1:])
+        order, rows = np.argsort(hashes), np.empty(len(pieces), np.int32)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows[order] = self._rows.take(places, mode="clip")
+        is_new = pc.not_equal(self._pieces.take(rows), pieces).to_numpy(zero_copy_only=False)[order]
+
+        new, places = order[is_new], places[is_new]
+        rows[new], added = len(self._pieces) + np.arange(len(new)), pieces.take(new)
+        parts = (decode_leniently(added[at : at + _PIECES_AT_ONCE]) for at in range(0, len(new), _PIECES_AT_ONCE))
+        encoded = [pa.array([*self._encode_pieces(part)], self._ids.type) for part in parts]
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, added]), pa.concat_arrays([self._ids, *encoded])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, rows[new])
+        return self._ids.take(rows)
+
+    def _forget_later_half(self) -> None:
+        """Frequent pieces were met first."""
+        n_kept = (len(self._pieces) + 1) // 2
+        self._pieces, self._ids = self._pieces[:n_kept], self._ids[:n_kept]
+        self._hashes, self._rows = self._hashes[self._rows < n_kept], self._rows[self._rows < n_kept]
+
+
 class PieceEncoder(ABC):
     """Encodes texts by cutting them at stable positions, and remembers the ids of pieces in a bounded cache."""
 
     def __init__(self, may_cut: bool):
         self._may_cut = may_cut
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = _PieceCache(self.encode_pieces)
 
     @abstractmethod
     def encode_pieces(self, pieces: list[str]) -> Iterable[list[int]]:
@@ -108,25 +140,9 @@ class PieceEncoder(ABC):
         is_cut[content.offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = to_binary(content.data, cuts).dictionary_encode()
-        packed = self._look_up(decode_leniently(pieces.dictionary))
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids = to_list_array(np.frombuffer(b"".join(packed), np.int32), offsets_of(sizes)).take(pieces.indices)
+        ids = self._cache.ids_of(pieces.dictionary).take(pieces.indices)
         return to_list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, content.offsets)])
 
-    def _look_up(self, pieces: list[str]) -> list[bytes]:
-        if self._cached_bytes > _CACHE_BYTES:
-            # Frequent pieces were met first, so it is the later half that goes.
-            self._cache = dict(islice(self._cache.items(), len(self._cache) // 2))
-            self._cached_bytes = sum(_CACHE_ENTRY_BYTES + len(piece) + len(ids) for piece, ids in self._cache.items())
-        packed = list(map(self._cache.get, pieces))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), _PIECES_AT_ONCE):
-            places = missing[start : start + _PIECES_AT_ONCE]
-            for place, ids in zip(places, self.encode_pieces([pieces[place] for place in places])):
-                packed[place] = self._cache[pieces[place]] = array("i", ids).tobytes()
-                self._cached_bytes += _CACHE_ENTRY_BYTES + len(pieces[place]) + len(packed[place])
-        return packed
-
 
 class JsonTokenizer(PieceEncoder):
     """A tokenizer of the ``tokenizers`` library, without added marks, truncation or padding."""
