@@ -1,9 +1,5 @@
 """A corpus stored once in compressed chunks, for operators that pass over it several times.
 
-Shuffling one row per word, shingle or line costs many times the size of the text. Instead, a chunk sends each of
-its distinct keys once, packed by hash range, and gets the corpus-wide sums back in the same order, without the
-keys. However frequent a key is, it reaches its range once per chunk.
-
 Rows and lines have an *address*: the chunk's base plus their number in it. Addresses are unique even where ids
 are null or repeated, and they are stable, because the chunks are checkpointed.
 """
@@ -23,35 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coppice.llm.arrays import (
-    PORTION_BYTES,
-    Blobs,
-    offsets_of,
-    run_offsets,
-    segment_sums,
-    text_portions,
-    to_binary,
-)
-from coppice.llm.frames import settle
+from coppice.functions.columns import constant
+from coppice.learning.arrays import deserialize, serialize
+from coppice.llm.arrays import PORTION_BYTES, offsets_of, text_portions
+from coppice.llm.frames import by_task, settle
+from coppice.llm.key_sums import QUESTION_COLUMNS, Sums, answer_questions, fan_out, pack_question
 from coppice.runtime import ship_package
 
 CHUNK_BYTES_SETTING = "spark.coppice.chunkBytes"
 
-# An address holds, from its high bits down: the input partition, the chunk in it, and the item in the chunk.
-_CHUNK_BITS, _ITEM_BITS = 13, 27
+_ITEM_BITS = 32
 _ROWS, _PICKS = -2, -1
 
 
-class Sums(NamedTuple):
-    """Per key of a chunk: the totals over the corpus, and whether the chunk ``owns`` the key.
-
-    Of the chunks whose first value for a key is positive, exactly one owns it. That lets them count distinct keys.
-    """
-
-    totals: np.ndarray
-    owns: np.ndarray
-
-
 class Chunk(NamedTuple):
     """What a pass sees: the rows, the answers to earlier questions, and the numbers of the picked items."""
 
@@ -67,10 +47,11 @@ Question = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Chunks:
-    """The stored chunks, and the answers that they have received so far with their numbers of columns."""
+    """The stored chunks, numbered from 0, and the answers that they have received with their numbers of columns."""
 
     stored: DataFrame
     count: int
+    n_rows: int
     answers: tuple[tuple[DataFrame, int], ...] = ()
 
     @classmethod
@@ -82,13 +63,15 @@ class Chunks:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (batch[part] for batch in batches for part in text_portions(batch["text"], budget))
             for number, part in enumerate(parts):
-                if number >> _CHUNK_BITS:
-                    raise ValueError(f"an input partition is too large: repartition, or raise {CHUNK_BYTES_SETTING}")
-                chunk = TaskContext.get().partitionId() << _CHUNK_BITS | number
-                yield pa.record_batch({"chunk": [chunk], "payload": [serialize(part)]})
+                place = {"origin": TaskContext.get().partitionId(), "number": number}
+                yield pa.RecordBatch.from_pylist([place | {"n_rows": len(part), "payload": serialize(part, "zstd")}])
 
-        stored = settle(rows.mapInArrow(pack, "chunk long, payload binary"))
-        return cls(stored, stored.count())
+        packed = settle(rows.mapInArrow(pack, "origin long, number long, n_rows long, payload binary"))
+        per_partition = packed.groupBy("origin").agg(F.count("*"), F.sum("n_rows")).collect()
+        origins, counts, n_rows = np.array(per_partition, np.int64).reshape(-1, 3).T
+        firsts = constant(offsets_of(np.bincount(origins, counts).astype(np.int64)).tolist(), "array<long>")
+        number = F.get(firsts, F.col("origin").cast("int")) + F.col("number")
+        return cls(packed.select(number.alias("task"), "payload"), int(counts.sum()), int(n_rows.sum()))
 
     def map(
         self, work: Callable[[Chunk], pa.Table], schema: StructType | str, picks: DataFrame | None = None
@@ -98,102 +81,30 @@ class Chunks:
         arrow_schema, widths = to_arrow_schema(schema), [width for _, width in self.answers]
         mail = self.stored.withColumns({"slot": F.lit(_ROWS), "place": F.lit(0).cast("long")})
         for slot, (answer, _) in enumerate(self.answers):
-            mail = mail.unionByName(answer.withColumn("slot", F.lit(slot)))
+            mail = mail.unionByName(answer.withColumnRenamed("sender", "task").withColumn("slot", F.lit(slot)))
         if picks is not None:
             chunk, item = F.shiftright(picks[0], _ITEM_BITS), picks[0] % (1 << _ITEM_BITS)
-            picked = picks.select(chunk.alias("chunk"), F.lit(_PICKS).alias("slot"), item.alias("place"))
+            picked = picks.select(chunk.alias("task"), F.lit(_PICKS).alias("slot"), item.alias("place"))
             mail = mail.unionByName(picked, allowMissingColumns=True)
 
         def apply(own: pa.Table) -> pa.Table:
             def held(slot: int) -> pa.Table:
-                return own.filter(pc.equal(own["slot"], slot)).sort_by("place")
+                return own.filter(pc.equal(own["slot"], slot))
 
-            rows = deserialize(held(_ROWS)["payload"][0])
-            sums = [_read_sums(held(slot)["payload"], width) for slot, width in enumerate(widths)]
-            base = own["chunk"][0].as_py() << _ITEM_BITS
-            return work(Chunk(base, rows, sums, held(_PICKS)["place"].to_numpy())).cast(arrow_schema)
+            rows = deserialize(held(_ROWS)["payload"][0].as_py())
+            sums = [Sums.read(held(slot), width) for slot, width in enumerate(widths)]
+            base = own["task"][0].as_py() << _ITEM_BITS
+            return work(Chunk(base, rows, sums, np.sort(held(_PICKS)["place"]))).cast(arrow_schema)
 
-        return mail.groupBy("chunk").applyInArrow(apply, schema)
+        return by_task(mail, self.count).applyInArrow(apply, schema)
 
     def with_sums(self, question: Question, width: int = 1) -> Chunks:
         """Add up, by key, the ``width`` values that all chunks give. Later passes find the result in ``sums``."""
-        n_ranges = max(1, self.count)
+        n_ranges = fan_out(self.count)
 
         def ask(chunk: Chunk) -> pa.Table:
             keys, values = question(chunk)
-            ranges = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
-            bounds = run_offsets(ranges)
-            sender = np.full(len(bounds) - 1, chunk.base >> _ITEM_BITS)
-            columns = [sender, ranges[bounds[:-1]], to_binary(keys, bounds), pack_integers(values, bounds * width)]
-            return pa.table(columns, ["chunk", "place", "keys", "values"])
-
-        def answer(asked: pa.Table) -> pa.Table:
-            keys = Blobs.of(asked["keys"])
-            totals, owns = _sum_by_key(keys.data.view(np.uint64), unpack_integers(asked["values"]).reshape(-1, width))
-            totals[:, 0] = 2 * totals[:, 0] + owns
-            payloads = pack_integers(totals, keys.offsets // 8 * width)
-            return pa.table({"chunk": asked["chunk"], "place": asked["place"], "payload": payloads})
-
-        questions = self.map(ask, "chunk long, place long, keys binary, values binary")
-        answers = settle(questions.groupBy("place").applyInArrow(answer, "chunk long, place long, payload binary"))
-        return replace(self, answers=(*self.answers, (answers, width)))
+            return pack_question(chunk.base >> _ITEM_BITS, keys, values.reshape(-1, width), n_ranges)
 
-
-def serialize(rows: pa.RecordBatch | pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write(rows)
-    return sink.getvalue().to_pybytes()
-
-
-def deserialize(payload: pa.BinaryScalar) -> pa.Table:
-    return pa.ipc.open_stream(payload.as_py()).read_all()
-
-
-def pack_integers(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """One binary value per range of the flattened integers, as zigzag varints. Most counts take a single byte."""
-    signed = values.reshape(-1).astype(np.int64, copy=False)
-    rest = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
-    sizes = np.ones(len(rest), np.uint8)
-    for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
-        sizes += rest >= 1 << bits
-    bounds = offsets_of(sizes)
-    data, at = np.empty(bounds[-1], np.uint8), bounds[:-1]
-    while len(rest):
-        data[at] = rest.astype(np.uint8) | 0x80
-        unfinished = np.flatnonzero(rest >= 0x80)
-        rest, at = rest[unfinished] >> np.uint64(7), at[unfinished] + 1
-    data[bounds[1:] - 1] &= 0x7F
-    return to_binary(data, bounds[offsets])
-
-
-def unpack_integers(payloads: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """All integers of a column that :func:`pack_integers` made."""
-    data = Blobs.of(payloads).data
-    ends = np.flatnonzero(data < 0x80)
-    values = data[ends].astype(np.uint64)
-    longer, back = np.flatnonzero(data[ends - 1] >= 0x80), 1
-    while len(longer):
-        values[longer] = values[longer] << np.uint64(7) | data[ends[longer] - back] & 0x7F
-        back += 1
-        longer = longer[data[ends[longer] - back] >= 0x80]
-    return (values >> np.uint64(1)).view(np.int64) ^ -(values & np.uint64(1)).view(np.int64)
-
-
-def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> Sums:
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    run_of = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
-    ordered = values.take(order, axis=0)
-    totals, owns = np.empty_like(values), np.zeros(len(keys), bool)
-    totals[order] = segment_sums(ordered, runs).take(run_of, axis=0)
-    claims = np.flatnonzero(ordered[:, 0] > 0)
-    owns[order[claims[run_offsets(run_of[claims])[:-1]]]] = True
-    return Sums(totals, owns)
-
-
-def _read_sums(payloads: pa.ChunkedArray, width: int) -> Sums:
-    totals = unpack_integers(payloads).reshape(-1, width)
-    owns = (totals[:, 0] & 1).astype(bool)
-    totals[:, 0] >>= 1
-    return Sums(totals, owns)
+        answers = settle(answer_questions(self.map(ask, QUESTION_COLUMNS), self.count, n_ranges, width))
+        return replace(self, answers=(*self.answers, (answers, width)))

@@ -1,8 +1,8 @@
 """Near-duplicate vectors: exact cosine links, screened by products of int8 codes with rigorous error bounds.
 
 A unit vector is ``x = scale * code + e``. For two of them, the product of the scaled codes differs from the cosine by
-at most ``|e_x| + |e_y| + |e_x| |e_y|`` (Cauchy-Schwarz). Only pairs that could reach the threshold within that bound are
-recomputed in double precision, so the result is that of comparing all pairs exactly.
+at most ``|e_x| + |e_y| + |e_x| |e_y|`` (Cauchy-Schwarz). Only pairs that could reach the threshold within that bound
+are recomputed in double precision, so the result is that of comparing all pairs exactly.
 
 A label's distinct vectors are cut into slices of bounded size, and each pair of slices is one task. Tasks return
 counts and local groups, never pairs. The work grows with the square of a label's distinct vectors.
@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.columns import is_finite
-from coppice.learning.arrays import to_lists, to_matrix
-from coppice.llm.chunks import deserialize, serialize
+from coppice.learning.arrays import deserialize, serialize, to_lists, to_matrix
 from coppice.llm.components import connected_components, unite, with_component
 from coppice.llm.frames import balanced_join, settle, shield
 from coppice.llm.linking import tile_bytes
@@ -117,7 +116,7 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Per node with links within one slice or between two: their number, and the root of its group in this tile."""
     if len(tile) == 1 and tile["row"][0] != tile["column"][0]:
         return pa.table({name: pa.array([], pa.int64()) for name in ("node", "root", "links")})
-    slices = [deserialize(members) for members in tile["members"]]
+    slices = [deserialize(members.as_py()) for members in tile["members"]]
     members = pa.concat_tables(slices)
     nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
     vectors = _rescaled(to_matrix(members["embedding"]))

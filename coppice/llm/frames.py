@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from coppice.operators.skew import deal_into_lanes
+from coppice.operators.skew import deal_into_lanes, group_tasks
 from coppice.runtime import materialize, shuffle_width
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -46,6 +46,11 @@ def settle(frame: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def by_task(rows: DataFrame, n_tasks: int) -> GroupedData:
+    """Group rows by their ``task`` number, dealt evenly over no more partitions than a shuffle has."""
+    return group_tasks(rows, min(n_tasks, shuffle_width(rows.sparkSession)))
+
+
 def balanced_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table, salting every key that holds more than one partition's share of them.
 

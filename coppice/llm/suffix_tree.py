@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm.arrays import Blobs, enumerate_ragged, offsets_of, scramble, segment_sums
-from coppice.llm.chunks import Chunk, Chunks, Sums
+from coppice.llm.chunks import Chunk, Chunks
 from coppice.llm.frames import shield
+from coppice.llm.key_sums import Sums
 from coppice.llm.words import Words
 
 _END = scramble(np.array([1]))[0]

@@ -105,14 +105,14 @@ def near_duplicate_classes(docs: DataFrame, method: WeightedMinHash = WeightedMi
     Words are split at white space and lower-cased. A text of fewer words than a shingle is one shingle. Null, empty
     and blank texts form one class. Texts of any length count in full, and other columns are ignored.
     """
-    return _classify(Chunks.of(texts_of(docs)), docs.count(), method).drop("address")
+    return _classify(Chunks.of(texts_of(docs)), method).drop("address")
 
 
 def drop_near_duplicates(docs: DataFrame, method: WeightedMinHash = WeightedMinHash()) -> DataFrame:
     """The rows that :func:`near_duplicate_classes` keeps, with all their columns unchanged."""
     rows = shield(docs, "doc_id", "text")
     chunks = Chunks.of(rows)
-    kept = _classify(chunks, docs.count(), method).filter("kept").select("address")
+    kept = _classify(chunks, method).filter("kept").select("address")
     return chunks.map(lambda chunk: chunk.rows.take(chunk.picks), rows.schema, kept).toDF(*docs.columns)
 
 
@@ -123,8 +123,8 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return float(common / (a["weight"].sum(dtype=np.float64) + b["weight"].sum(dtype=np.float64) - common))
 
 
-def _classify(chunks: Chunks, n_docs: int, method: WeightedMinHash) -> DataFrame:
-    counted = chunks.with_sums(partial(_document_frequencies, method=method))
+def _classify(chunks: Chunks, method: WeightedMinHash) -> DataFrame:
+    counted, n_docs = chunks.with_sums(partial(_document_frequencies, method=method)), chunks.n_rows
     schema = "address long, doc_id long, digest binary, size long, centrality double, sketch binary"
     rows = settle(counted.map(partial(_sketches, n_docs=n_docs, method=method), schema))
 

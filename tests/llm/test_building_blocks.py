@@ -8,10 +8,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from coppice.llm import key_sums
 from coppice.llm.arrays import Blobs
-from coppice.llm.chunks import Chunks, pack_integers, unpack_integers
+from coppice.llm.chunks import Chunks
 from coppice.llm.components import connected_components
 from coppice.llm.frames import balanced_join, shield, texts_of
+from coppice.llm.key_sums import pack_integers, unpack_integers
 from coppice.llm.words import Words
 from tests.llm.support import documents, prose, words_of
 
@@ -30,7 +32,9 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(set(zip(expected, words.hashes))) == len(set(expected)) == len(set(words.hashes))
 
 
-def test_chunks_learn_corpus_counts_and_one_of_them_owns_each_key(spark, limits):
+@pytest.mark.parametrize("fan_in", [1000, 3], ids=["direct", "through relays"])
+def test_chunks_learn_corpus_counts_and_one_of_them_owns_each_key(spark, limits, monkeypatch, fan_in):
+    monkeypatch.setattr(key_sums, "FAN_IN", fan_in)
     rows = [(i, prose(60, i)) for i in range(40)] + [(40, "")]
 
     def count_words(chunk):
