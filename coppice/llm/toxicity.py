@@ -26,6 +26,8 @@ _PORTION_BYTES = 64 << 10
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CONTRAST = np.array([-1.0, 1.0])
 _BIAS_RATE = 0.05
+# Weaker embeddings would hardly move, and they belong to the common n-grams that make a step costly.
+_LEAST_STRENGTH = 0.005
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ class Training:
 
 
 class SubwordClassifier(NamedTuple):
-    """The ``embeddings`` of the ``known`` buckets, and the softmax above their mean. Other buckets have zero vectors."""
+    """The ``embeddings`` of the ``known`` buckets, and the softmax above their mean. Others have zero vectors."""
 
     subwords: Subwords
     known: np.ndarray
@@ -196,7 +198,8 @@ def _associations(texts: pa.Array, labels: np.ndarray, training: Training) -> tu
     passed = statistic >= training.min_association
     log_ratios = np.log(present[passed] / counts + 1 / len(labels)) @ _CONTRAST
     strengths = np.sqrt(statistic[passed]) * log_ratios**2
-    return seen[passed], strengths / strengths.max(initial=1e-9)
+    strengths /= strengths.max(initial=1e-9)
+    return seen[passed][strengths >= _LEAST_STRENGTH], strengths[strengths >= _LEAST_STRENGTH]
 
 
 def _known_entries(texts: pa.Array, known: np.ndarray, subwords: Subwords) -> list[np.ndarray]:
