@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from coppice.learning.trees.draws import scramble
+
 # A task works through its texts in portions of about this size, which bounds its temporary arrays.
 PORTION_BYTES = 4 << 20
 
@@ -85,15 +87,10 @@ def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slic
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, budget)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A bijection of 64-bit integers whose outputs look random: the finaliser of SplitMix64."""
-    mixed = values.astype(np.uint64)
-    mixed += np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= np.uint64(factor)
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

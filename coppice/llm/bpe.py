@@ -8,10 +8,11 @@ precedes it. Following these back from the end of the word gives its encoding, w
 
 from __future__ import annotations
 
+import gc
 import json
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -21,14 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from coppice.llm.arrays import PORTION_BYTES, Blobs, offsets_of, portions, text_portions, to_binary
+from coppice.llm.arrays import Blobs, offsets_of, portions, release_memory, text_portions, to_binary
 from coppice.llm.frames import shield, texts_of
 from coppice.llm.tokenizing import PieceEncoder, TokenizerFile, decode_leniently, has_stable_cuts
 from coppice.runtime import ship_package, spread
 
 # The bytes that a byte-level vocabulary writes as themselves. The others become U+0100 and onwards, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 16
+_PORTION_BYTES = 1 << 20
 
 
 class PrefixBpe(PieceEncoder):
@@ -117,38 +119,43 @@ def encode_texts(docs: DataFrame, tokenizer: TokenizerFile, with_decoded: bool =
     becomes that token. A null text is an empty one, and long texts count in full. Null ids and repeated rows are
     encoded like any other, and other columns are ignored.
     """
-    _checked_config(tokenizer)
-    ship_package(docs.sparkSession)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"]):
-                ids = _codec(tokenizer).encode(batch["text"][part])
-                rows = pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
-                yield rows.append_column("decoded", _codec(tokenizer).decode(ids)) if with_decoded else rows
+    def encode(codec: PrefixBpe, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in text_portions(batch["text"], _PORTION_BYTES):
+            ids = codec.encode(batch["text"][part])
+            rows = pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
+            yield rows.append_column("decoded", codec.decode(ids)) if with_decoded else rows
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
-    return spread(texts_of(docs)).mapInArrow(encode, schema)
+    return _with_codec(spread(texts_of(docs)), tokenizer, encode, schema)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """``doc_id`` and ``text`` for rows with ``ids``. Special tokens are spelt out, and a null list is an empty one."""
-    _checked_config(tokenizer)
-    ship_package(encoded.sparkSession)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy(), PORTION_BYTES // 4):
-                texts = _codec(tokenizer).decode(batch["ids"][part])
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "text": texts})
+    def decode(codec: PrefixBpe, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in portions(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy(), _PORTION_BYTES // 4):
+            yield pa.record_batch({"doc_id": batch["doc_id"][part], "text": codec.decode(batch["ids"][part])})
 
     rows = shield(encoded, "doc_id", "ids").selectExpr("CAST(doc_id AS long)", "ids")
-    return rows.mapInArrow(decode, "doc_id long, text string")
+    return _with_codec(rows, tokenizer, decode, "doc_id long, text string")
+
 
+def _with_codec(rows: DataFrame, file: TokenizerFile, work: Callable, schema: str) -> DataFrame:
+    """Run ``work(codec, batch)`` on all rows. A codec and its cache last for one task, and burden no later stage."""
+    _checked_config(file)
+    ship_package(rows.sparkSession)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = None
+        for batch in batches:
+            codec = codec or PrefixBpe(file)
+            yield from work(codec, batch)
+        del codec
+        gc.collect()
+        release_memory()
 
-@lru_cache(maxsize=1)
-def _codec(file: TokenizerFile) -> PrefixBpe:
-    return PrefixBpe(file)
+    return rows.mapInArrow(apply, schema)
 
 
 def _checked_config(file: TokenizerFile) -> dict:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from coppice.functions.columns import constant
 from coppice.learning.arrays import deserialize, serialize
-from coppice.llm.arrays import PORTION_BYTES, offsets_of, text_portions
+from coppice.llm.arrays import PORTION_BYTES, offsets_of, release_memory, text_portions
 from coppice.llm.frames import by_task, settle
 from coppice.llm.key_sums import QUESTION_COLUMNS, Sums, answer_questions, fan_out, pack_question
 from coppice.runtime import ship_package
@@ -94,7 +94,9 @@ class Chunks:
             rows = deserialize(held(_ROWS)["payload"][0].as_py())
             sums = [Sums.read(held(slot), width) for slot, width in enumerate(widths)]
             base = own["task"][0].as_py() << _ITEM_BITS
-            return work(Chunk(base, rows, sums, np.sort(held(_PICKS)["place"]))).cast(arrow_schema)
+            result = work(Chunk(base, rows, sums, np.sort(held(_PICKS)["place"]))).cast(arrow_schema)
+            release_memory()
+            return result
 
         return by_task(mail, self.count).applyInArrow(apply, schema)
 
