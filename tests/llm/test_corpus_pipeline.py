@@ -42,3 +42,14 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, small_data,
     assert once <= bag(result, "doc_id") <= (once + once if name == "source_mix" else once)
     assert result.columns == nothing.columns == (["doc_id", "ids"] if name == "bpe_encoding" else docs.columns)
     assert nothing.isEmpty()
+
+
+def test_columns_of_any_type_pass_through_the_filtering_stages(spark, small_data):
+    extras = """NULL, timestamp'2025-01-02 03:04:05', timestamp_ntz'2025-01-02 03:04:05', date'2025-01-02', 1.50,
+        array(1), struct('x'), X'00ff', CAST(NULL AS string), 7""".split(",")
+    docs = spark.range(2).selectExpr("CAST(id AS int)", "concat('text ', id)", "'web'", *extras)
+    docs = docs.toDF("doc_id", "text", "source", *"aabcdefg", "lang", "text")
+    result = docs
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        result = stage(spark, result, small_data)
+    assert result.dtypes == docs.dtypes and sorted(result.collect()) == sorted(docs.collect())

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import zlib
 from collections import Counter
 
@@ -55,8 +56,8 @@ def test_bpe_digests_agree_with_the_library(result_of, docs, libraries):
     assert rows.decoded_sha256.equals(docs.text.map(sha256))
 
 
-def test_toxic_documents_are_found_among_the_held_out_ones(spark, medium_data):
-    data = medium_data.replace("sf0.01", "sf0.1")
+def test_toxic_documents_are_found_among_the_held_out_ones(spark):
+    data = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     rows = queries.toxicity(spark, data).toPandas().set_index("doc_id")
     assert np.array_equal(rows.held_out, is_held_out(rows, 4)) and rows.score.between(0, 1).all()
     unseen = pd.read_parquet(table_path(data, "labels")).join(rows[rows.held_out], "doc_id", "inner")
