@@ -35,7 +35,7 @@ from coppice.runtime import Limits
 SEARCH_FITS = 8
 
 # The examples' running scores are cut loose from their lineage after this many trees.
-CHECKPOINT_EVERY = 10
+CHECKPOINT_EVERY = 16
 
 # A shard holds four numbers per example for each run in progress.
 _RUNS_AT_ONCE = 32

@@ -32,7 +32,8 @@ class Block:
 
     @cached_property
     def slots(self) -> np.ndarray:
-        return (self.codes + self.layout.offsets).astype(np.min_scalar_type(self.layout.n_slots))
+        kind = np.min_scalar_type(self.layout.n_slots)
+        return self.codes.astype(kind) + self.layout.offsets.astype(kind)
 
     @cached_property
     def inputs(self) -> np.ndarray:

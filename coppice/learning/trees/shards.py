@@ -34,6 +34,8 @@ MIN_SHARDS = 4
 # How many partial results meet in one place.
 FAN_IN = 16
 _CELL_BYTES = 32
+# With this many examples, a pass over a shard takes about as long as starting its task.
+_WORTH_A_TASK = 25_000
 
 
 class _Request(NamedTuple):
@@ -50,8 +52,8 @@ class _Request(NamedTuple):
 
 def shard_examples(examples: DataFrame, folds: Sequence[Fold]) -> RDD[dict[int, Block]]:
     """One element per partition: a bounded share of the examples, as a block per fold."""
-    shard_rows = Limits.of(examples.sparkSession).task_rows / 4
-    n_shards = max(MIN_SHARDS, math.ceil(sum(fold.n_examples for fold in folds) / shard_rows))
+    n_examples, most_rows = sum(fold.n_examples for fold in folds), Limits.of(examples.sparkSession).task_rows / 4
+    n_shards = max(MIN_SHARDS, min(math.ceil(n_examples / _WORTH_A_TASK), FAN_IN), math.ceil(n_examples / most_rows))
     dealt = examples.withColumn("shard", F.pmod("key", F.lit(n_shards)).cast("int")).repartitionById(n_shards, "shard")
 
     def pack(rows: pa.Table) -> pa.Table:
