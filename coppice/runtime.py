@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import tempfile
 import uuid
@@ -9,12 +10,12 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from importlib import resources
+from importlib import import_module, resources
 from importlib.resources.abc import Traversable
 from threading import Lock
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import TaskContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +28,12 @@ CONCURRENT_JOBS = 6
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
+# Spark collects garbage after every Python task, and going through the loaded libraries takes longer than a short
+# task. A worker therefore exempts them once, along with pandas, which Arrow would load later.
+if TaskContext.get() is not None:
+    import_module("pandas")
+    gc.freeze()
+
 
 @dataclass(frozen=True)
 class Limits:
