@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coppice.learning.trees.draws import scramble
 from coppice.llm.arrays import (
     Blobs,
     enumerate_ragged,
     offsets_of,
     portions,
     run_offsets,
-    scramble,
     segment_sums,
     to_binary,
     to_list_array,
@@ -56,6 +56,9 @@ class FuzzyLines:
             bits than ``bands`` always meet, and lines further apart whenever they happen to share a block. Narrower
             blocks find more distant lines, and put more unrelated ones in each bucket.
         max_bit_share: lines that meet are verified if at most this share of their bits differs.
+
+    Equal normalised lines are always found. With the defaults, a line with one edited word meets its original about a
+    third of the time at 75 characters, three quarters at 300, and nine tenths beyond 400.
     """
 
     similarity: float = 0.9

@@ -18,7 +18,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coppice.functions.randomness import uniform
@@ -227,21 +227,21 @@ def _draw(units: DataFrame, stripes: DataFrame, sources: DataFrame) -> DataFrame
 
     A unit is drawn in every epoch in which its middle lies before the target.
     """
+    in_source = Window.partitionBy("source").orderBy("stripe")
+    in_stripe = Window.partitionBy("source", "stripe").orderBy("turn", "doc_id", "content")
 
-    def sum_before(value: Column | str, *window: str) -> Column:
-        earlier = Window.partitionBy(*window[:-1]).orderBy(window[-1]).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    def sum_before(value: Column | str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     starts = stripes.select(
         "source",
         "stripe",
-        sum_before("words", "source", "stripe").alias("words_before"),
-        sum_before("docs", "source", "stripe").alias("docs_before"),
+        sum_before("words", in_source).alias("words_before"),
+        sum_before("docs", in_source).alias("docs_before"),
     )
     joined = _join_on(units, _join_on(starts, sources, ["source"]), ["source", "stripe"])
-    joined = joined.withColumn("turn", F.struct("turn", "doc_id", "content"))
-    middle = F.col("words_before") + sum_before("words", "source", "stripe", "turn") + F.col("words") / 2
-    place = F.col("docs_before") + sum_before((F.col("words") > 0).cast("long"), "source", "stripe", "turn")
+    middle = F.col("words_before") + sum_before("words", in_stripe) + F.col("words") / 2
+    place = F.col("docs_before") + sum_before((F.col("words") > 0).cast("long"), in_stripe)
     epochs = F.when(F.col("words") > 0, F.ceil((F.col("target") - middle) / F.col("source_size")))
     return joined.withColumns({"place": place, "epochs": F.greatest(epochs, F.lit(0))}).drop("turn")
 

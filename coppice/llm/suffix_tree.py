@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.arrays import Blobs, enumerate_ragged, offsets_of, scramble, segment_sums
+from coppice.learning.trees.draws import scramble
+from coppice.llm.arrays import Blobs, enumerate_ragged, offsets_of, segment_sums
 from coppice.llm.chunks import Chunk, Chunks
 from coppice.llm.frames import shield
 from coppice.llm.key_sums import Sums

@@ -18,15 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.arrays import (
-    Blobs,
-    enumerate_ragged,
-    offsets_of,
-    run_offsets,
-    scramble,
-    segment_sums,
-    to_binary,
-)
+from coppice.learning.trees.draws import scramble
+from coppice.llm.arrays import Blobs, enumerate_ragged, offsets_of, run_offsets, segment_sums, to_binary
 from coppice.llm.chunks import Chunk, Chunks
 from coppice.llm.components import with_component
 from coppice.llm.frames import balanced_join, settle, shield, texts_of

@@ -6,7 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from coppice.llm.arrays import Blobs, enumerate_ragged, scramble, segment_sums, span_hashes
+from coppice.learning.trees.draws import scramble
+from coppice.llm.arrays import Blobs, enumerate_ragged, segment_sums, span_hashes
 
 # A word is a run of anything but the space and the controls from tab to carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
