@@ -15,7 +15,15 @@ def within_edit_distance(a: str, b: str, limit: int) -> bool:
     a, b = _differing_parts(a, b)
     if max(len(a), len(b)) <= limit or _anchored_cost(a, b) <= limit:
         return True
-    return _gram_bound(a, b) <= limit and edit_distance(a, b) <= limit
+    if _gram_bound(a, b) > limit:
+        return False
+    # Cutting equally much off the end of both never adds to the distance, so unrelated strings fail early.
+    shorter, length = min(len(a), len(b)), limit + limit // 2 + _ANCHOR
+    while 2 * length < shorter:
+        if edit_distance(a[: length - shorter], b[: length - shorter]) > limit:
+            return False
+        length *= 2
+    return edit_distance(a, b) <= limit
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -54,15 +62,21 @@ def _anchored_cost(a: str, b: str) -> int:
     """The cost of some alignment, found by cutting both strings at a passage that they share."""
     a, b = _differing_parts(a, b)
     if min(len(a), len(b)) >= 3 * _ANCHOR:
-        for eighths in (4, 3, 5, 2):
-            at = len(a) * eighths // 8
-            drift = abs(len(a) - len(b)) + len(a) // 16 + _ANCHOR
-            found = b.find(a[at : at + _ANCHOR], max(0, at - drift), at + drift + _ANCHOR)
-            if found >= 0:
-                return _anchored_cost(a[:at], b[:found]) + _anchored_cost(a[at:], b[found:])
+        # A passage may recur by chance, so of several, the one with the median shift is trusted.
+        if anchors := sorted(filter(None, (_nearest_copy(a, b, len(a) * eighths // 8) for eighths in range(2, 7)))):
+            shift, at = anchors[len(anchors) // 2]
+            return _anchored_cost(a[:at], b[: at + shift]) + _anchored_cost(a[at:], b[at + shift :])
     return max(len(a), len(b))
 
 
+def _nearest_copy(a: str, b: str, at: int) -> tuple[int, int] | None:
+    """How far the passage of ``a`` that begins ``at`` has shifted in ``b``, and that place."""
+    passage, reach = a[at : at + _ANCHOR], abs(len(a) - len(b)) + len(a) // 16 + _ANCHOR
+    places = b.find(passage, at, at + reach + _ANCHOR), b.rfind(passage, max(0, at - reach), at + _ANCHOR)
+    shifts = [place - at for place in places if place >= 0]
+    return (min(shifts, key=abs), at) if shifts else None
+
+
 def _gram_bound(a: str, b: str) -> float:
     """One edit changes the counts of the trigrams by at most 6 in all (Ukkonen, 1992)."""
     codes = [np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64) for text in (a, b)]

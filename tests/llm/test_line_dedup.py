@@ -52,6 +52,12 @@ def test_edit_distance_and_its_shortcuts_are_exact(parts):
     assert within_edit_distance(a, b, distance) and not within_edit_distance(a, b, distance - 1)
 
 
+def test_very_long_lines_are_told_similar_or_not():
+    line = prose(30_000, 1)
+    assert within_edit_distance(line, edited(line, 900, 1), len(line) // 10)
+    assert not within_edit_distance(line, prose(30_000, 2), len(line) // 10)
+
+
 def test_fingerprints_differ_in_proportion_to_the_angle_between_lines():
     words = [f"w{i:04}" for i in range(3000)]
     prints = fingerprints([" ".join(words[shift : shift + 1000]) for shift in (0, 50, 500, 2000)])
