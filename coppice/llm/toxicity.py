@@ -7,8 +7,10 @@ labelled rows, and the model of fixed size then scores every text where it is re
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +21,12 @@ from pyspark.sql import functions as F
 from coppice.llm.arrays import offsets_of, run_offsets, segment_sums, span_hashes, text_portions
 from coppice.llm.frames import settle, shield, texts_of
 from coppice.llm.tokenizing import decode_leniently
-from coppice.llm.words import is_space
+from coppice.llm.words import WORD_PATTERN, is_space
 from coppice.runtime import ship_package, spread
 
 _PORTION_BYTES = 64 << 10
+# A long text is scored in stretches that end with a word, which bounds memory and changes no feature.
+_STRETCH = re.compile(rf"(?s).{{1,{_PORTION_BYTES}}}(?:{WORD_PATTERN})?")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CONTRAST = np.array([-1.0, 1.0])
 _BIAS_RATE = 0.05
@@ -47,7 +51,7 @@ class Subwords:
             owners, buckets = np.divmod(cells[runs[:-1]], 1 << 32)
             yield owners + part.start, buckets, np.diff(runs) / sizes[owners]
 
-    def buckets(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def buckets(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per kind of feature, the bucket of each occurrence and the offsets between the texts."""
         padded = [f" {text.lower()} " for text in texts]
         offsets = offsets_of(np.array([len(text) for text in padded]))
@@ -104,7 +108,8 @@ class SubwordClassifier(NamedTuple):
         margins[self.known] = self.embeddings @ self.weights @ _CONTRAST
         sums, sizes = np.zeros(len(texts)), np.zeros(len(texts))
         for part in text_portions(texts, _PORTION_BYTES):
-            for buckets, offsets in self.subwords.buckets(_strings(texts[part])):
+            stretches = zip_longest(*map(_STRETCH.findall, _strings(texts[part])), fillvalue="")
+            for buckets, offsets in chain.from_iterable(map(self.subwords.buckets, stretches)):
                 sums[part] += segment_sums(margins[buckets], offsets, np.float64)
                 sizes[part] += np.diff(offsets)
         return _logistic(sums / np.maximum(sizes, 1) + self.biases @ _CONTRAST)

@@ -40,8 +40,9 @@ def test_unseen_texts_and_misspellings_are_classified(model):
         assert ((model.probabilities(texts) >= 0.3) == expected).mean() >= 0.9
 
 
-def test_a_score_is_the_softmax_of_the_mean_embedding(model):
-    text = pa.array([f"{prose(150, 1)} snivwick"])
+@pytest.mark.parametrize("copies", [1, 300])
+def test_a_score_is_the_softmax_of_the_mean_embedding(model, copies):
+    text = pa.array([f"{prose(150, 1)} snivwick " * copies])
     table = np.zeros((1 << model.subwords.bucket_bits, model.embeddings.shape[1]))
     table[model.known] = model.embeddings
     _, buckets, shares = next(model.subwords.bags(text))
