@@ -28,7 +28,8 @@ def deal_into_lanes(
     """
     key = F.xxhash64(*keys).alias("_key")
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / lane_rows).cast("int").alias("_lanes"))
-    hot = materialize(sizes.filter("_lanes > 1"))
+    # Hot keys are few, so they are stored as one file and not as a nearly empty one per partition.
+    hot = materialize(sizes.filter("_lanes > 1").repartition(1))
     n_hot = hot.count()
     if n_hot == 0:
         return _single_lane(rows), _single_lane(partners)
