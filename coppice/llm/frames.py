@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.skew import deal_into_lanes, group_tasks
 from coppice.runtime import materialize, shuffle_width
+from coppice.sources.tables import table_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MIN_LANE_ROWS = 128
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def shield(frame: DataFrame, *names: str) -> DataFrame:
     """Rename every column but the first of each of ``names``, so that none can clash with a working column.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coppice.llm.bpe import encode_texts
 from coppice.llm.embedding_dedup import cosine_duplicates
 from coppice.llm.exact_dedup import exact_duplicates
+from coppice.llm.frames import read_corpus_table
 from coppice.llm.line_dedup import deduplicate_lines
 from coppice.llm.mixing import Mixture, cycling_weights, mix_report
 from coppice.llm.suffix_tree import score_texts
@@ -17,7 +18,6 @@ from coppice.llm.tokenizing import TokenizerFile
 from coppice.llm.toxicity import SubwordClassifier, score_documents, train_classifier
 from coppice.llm.weighted_minhash import near_duplicate_classes
 from coppice.runtime import output_folder
-from coppice.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -27,10 +27,6 @@ TOXIC_FROM = 0.3
 MIXTURE = Mixture(cycling_weights(3, 1, 2), budget=1.5, max_epochs=2)
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def held_out(folds: int) -> Column:
     """One fold of the documents, by a checksum of their id. A null id is not held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.llm.bpe import encode_texts
+from coppice.llm.frames import read_corpus_table
 from coppice.llm.line_dedup import drop_repeated_lines
 from coppice.llm.mixing import mix_documents
-from coppice.llm.queries import BYTE_TOKENIZER, MIXTURE, TOXIC_FROM, read_corpus_table, toxicity_model
+from coppice.llm.queries import BYTE_TOKENIZER, MIXTURE, TOXIC_FROM, toxicity_model
 from coppice.llm.tokenizing import TokenizerFile
 from coppice.llm.toxicity import drop_flagged
 from coppice.llm.weighted_minhash import drop_near_duplicates

@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 
 from coppice.catalog import equivalent_sql
+from coppice.cli import main
 from coppice.llm import queries
 from coppice.sources.tables import table_path
 from tests.llm.support import words_of
@@ -105,3 +106,8 @@ def test_the_suffix_tree_beats_word_frequencies_on_held_out_texts(result_of, doc
     expected = [sum(math.log10((counts[token] + 1) / total) for token in own) for own in tokens]
     np.testing.assert_allclose(rows.base_score, expected)
     assert np.array_equal(rows.held_out, held_out) and (rows.score > rows.base_score)[held_out].mean() > 0.9
+
+
+def test_a_corpus_job_runs_from_the_command_line(spark, medium_data, docs, tmp_path):
+    main(["token_counts", medium_data, "--result", str(tmp_path / "counts")], modules=[queries])
+    assert len(pd.read_parquet(tmp_path / "counts")) == len(docs)
