@@ -3,6 +3,10 @@
 Normalised lines get a SimHash (Charikar, 2002), which is cut into blocks. By the pigeonhole principle, fingerprints
 that differ in fewer bits than there are blocks agree in a whole block (Manku et al., 2007). Lines that meet in a block
 are verified by edit similarity, and each connected group keeps its first occurrence.
+
+Each bit is the sign of a random projection of the line's word pairs. The projections are heavy-tailed (Li et al., 2013)
+and those of one byte share their magnitudes, so an edit spoils a few bytes and leaves the others whole. With votes of
+equal weight it would flip bits all over a short line's fingerprint, and hardly any block would survive.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coppice.learning.trees.draws import scramble
-from coppice.llm.arrays import (
-    Blobs,
-    enumerate_ragged,
-    offsets_of,
-    portions,
-    run_offsets,
-    segment_sums,
-    to_binary,
-    to_list_array,
-)
+from coppice.llm.arrays import Blobs, enumerate_ragged, offsets_of, segment_sums, to_binary, to_list_array
 from coppice.llm.chunks import Chunk, Chunks
 from coppice.llm.edit_distance import within_edit_distance
 from coppice.llm.frames import settle, shield
@@ -40,10 +35,11 @@ from coppice.llm.words import Words
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 # Characters of three or more bytes belong mostly to scripts without spaces, so each is a feature of its own.
 _WIDE_LEAD_BYTE = 0xE0
-# Eight votes are counted at once in the bytes of a word. A byte holds 17 votes of weight 15.
-_MAX_WEIGHT, _VOTES_PER_BYTE = 15, 17
-_LOW_BITS = np.uint64(0x0101010101010101)
-_FEATURES_AT_ONCE = 1 << 15
+# One vote in ``k`` weighs ``k ** _TAIL_POWER`` or more, for ``k`` up to ``_WEIGHT_LEVELS``.
+_TAIL_POWER, _WEIGHT_LEVELS = 4, 256
+# A feature draws its votes on 32 bits at a time from a table that fits the processor's cache.
+_TABLE_ROWS, _TABLE_BITS = 1 << 12, 32
+_FEATURES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -57,13 +53,13 @@ class FuzzyLines:
             blocks find more distant lines, and put more unrelated ones in each bucket.
         max_bit_share: lines that meet are verified if at most this share of their bits differs.
 
-    Equal normalised lines are always found. With the defaults, a line with one edited word meets its original about a
-    third of the time at 75 characters, three quarters at 300, and nine tenths beyond 400.
+    Equal normalised lines are always found. With the defaults, a line with one edited word meets its original seven
+    times in ten at 8 words, nine in ten at 15, and nearly always from 30 on.
     """
 
     similarity: float = 0.9
     bands: int = 8
-    band_bytes: int = 3
+    band_bytes: int = 4
     max_bit_share: float = 0.25
 
     def __post_init__(self) -> None:
@@ -77,12 +73,14 @@ class FuzzyLines:
         return 8 * self.bands * self.band_bytes
 
     def fingerprints(self, words: Words) -> np.ndarray:
-        """The SimHash of each line as a row of bytes. Each distinct word votes with its length as its weight."""
-        rows = [np.zeros((0, self.bits // 8), np.uint8)]
-        for part in portions(words.counts + 1, _FEATURES_AT_ONCE):
-            own = slice(words.offsets[part.start], words.offsets[part.stop])
-            rows.append(_simhash(words.hashes[own], words.lengths[own], words.counts[part], self.bits))
-        return np.concatenate(rows)
+        """The SimHash of each line as a row of bytes. The first and the last word pair with the line's ends."""
+        padded = np.insert(words.hashes, words.offsets, 0)
+        draws, sizes = _draws(scramble(padded[:-1]) + padded[1:], self.bits // _TABLE_BITS), words.counts + 1
+        starts, signs = offsets_of(sizes), np.empty((len(sizes), self.bits // 8), np.uint8)
+        for size in np.unique(sizes).tolist():
+            lines = np.flatnonzero(sizes == size)
+            signs[lines] = _simhash(draws.take(starts[lines] + np.arange(size)[:, None], axis=0))
+        return signs
 
     def plausible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.bitwise_count((a ^ b).view(np.uint64)).sum(axis=1) <= self.max_bit_share * self.bits
@@ -187,21 +185,26 @@ def _keep_picked_lines(chunk: Chunk) -> pa.Table:
     return rows.append_column("n_removed", pa.array(segment_sums(~stays, offsets, np.int64)))
 
 
-def _simhash(hashes: np.ndarray, lengths: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
-    # One sort finds the distinct words of each line: 16 bits of line, 44 of hash and 4 of weight.
-    owners = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-    cells = np.sort(owners << 48 | hashes >> 20 << 4 | np.minimum(lengths, _MAX_WEIGHT).astype(np.uint64))
-    cells = cells[run_offsets(cells)[:-1]]
-    sizes = np.bincount((cells >> 48).view(np.int64), minlength=len(counts))
-    features, weights, offsets = cells << 16, cells & _MAX_WEIGHT, offsets_of(sizes)
-
-    batches = -(-sizes // _VOTES_PER_BYTE)
-    lines, places = enumerate_ragged(batches)
-    starts = offsets[lines] + places * _VOTES_PER_BYTE
-    tallies = np.empty((len(starts), bits // 8), np.uint64)
-    for column in range(bits // 8):
-        if column % 8 == 0:
-            features = scramble(features)
-        tallies[:, column] = np.add.reduceat((features >> column % 8 & _LOW_BITS) * weights, starts)
-    votes = segment_sums(tallies.view(np.uint8), offsets_of(batches), np.int32)
-    return np.packbits(2 * votes > segment_sums(weights, offsets).astype(np.int32)[:, None], axis=1)
+def _draws(features: np.ndarray, count: int) -> np.ndarray:
+    """For each feature, ``count`` rows of the vote table."""
+    hashes = scramble(features)[:, None] * (scramble(np.arange(1, math.ceil(count / 4) + 1)) | np.uint64(1))
+    return hashes.view(np.uint16)[:, :count] // ((1 << 16) // _TABLE_ROWS)
+
+
+def _simhash(draws: np.ndarray) -> np.ndarray:
+    """Fingerprints from draws by place and line. Votes are added place by place, so equal lines round alike."""
+    table, step, signs = _vote_table(), max(1, _FEATURES_AT_ONCE // len(draws)), []
+    stretches = [draws[start : start + _FEATURES_AT_ONCE] for start in range(0, len(draws), _FEATURES_AT_ONCE)]
+    for first in range(0, draws.shape[1], step):
+        votes = sum(table.take(own[:, first : first + step], axis=0).sum(axis=0) for own in stretches)
+        signs.append(np.packbits(votes > 0))
+    return np.concatenate(signs).reshape(draws.shape[1], -1)
+
+
+@cache
+def _vote_table() -> np.ndarray:
+    """Random signs, times a weight per byte. Every row has its negative, or long lines would all drift one way."""
+    random, shape = np.random.default_rng(0), (_TABLE_ROWS // 2, _TABLE_BITS // 8)
+    levels = random.permuted(np.indices(shape)[0] % _WEIGHT_LEVELS + 1, axis=0)
+    votes = random.choice([-1, 1], (*shape, 8)) * (_WEIGHT_LEVELS**_TAIL_POWER / levels**_TAIL_POWER)[:, :, None]
+    return np.concatenate([votes, -votes]).reshape(_TABLE_ROWS, _TABLE_BITS).astype(np.float32)

@@ -34,7 +34,7 @@ def brute_force(rows):
 
     def is_linked(i, j):
         differing = prints[i] ^ prints[j]
-        meet = not differing.reshape(8, 3).any(axis=1).all() and np.bitwise_count(differing).sum() <= 48
+        meet = not differing.reshape(8, 4).any(axis=1).all() and np.bitwise_count(differing).sum() <= 64
         return meet and 10 * edit_distance(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))
 
     gone = {found[i][:2] for group in groups_of(len(found), is_linked) for i in sorted(group)[1:]}
@@ -58,11 +58,31 @@ def test_very_long_lines_are_told_similar_or_not():
     assert not within_edit_distance(line, prose(30_000, 2), len(line) // 10)
 
 
-def test_fingerprints_differ_in_proportion_to_the_angle_between_lines():
-    words = [f"w{i:04}" for i in range(3000)]
-    prints = fingerprints([" ".join(words[shift : shift + 1000]) for shift in (0, 50, 500, 2000)])
-    shares = np.bitwise_count(prints[0] ^ prints[1:]).sum(axis=1) / 192
-    assert shares == pytest.approx(np.arccos([0.95, 0.5, 0]) / np.pi, abs=0.08)
+def meeting_share(first, second):
+    a, b = fingerprints(first), fingerprints(second)
+    return ((a == b).reshape(len(a), 8, 4).all(axis=2).any(axis=1) & FuzzyLines().plausible(a, b)).mean()
+
+
+@pytest.mark.parametrize("shift", [1, 10, 40])
+def test_fingerprints_differ_in_proportion_to_the_word_pairs_that_lines_do_not_share(shift):
+    a, b = (
+        fingerprints([" ".join(f"w{line}x{i}" for i in range(start, start + 30)) for line in range(200)])
+        for start in (0, shift)
+    )
+    common = max(0, 29 - shift)
+    assert np.bitwise_count(a ^ b).mean() / 8 == pytest.approx((1 - common / (62 - common)) / 2, abs=0.02)
+
+
+@pytest.mark.parametrize(("n_words", "floor"), [(8, 0.65), (15, 0.88), (30, 0.98), (300, 0.99)])
+def test_a_line_with_an_edited_word_meets_its_original_and_no_stranger(n_words, floor):
+    lines = [prose(n_words, i) for i in range(1000)]
+    assert meeting_share(lines, [edited(line, 1, i) for i, line in enumerate(lines)]) >= floor
+    assert meeting_share(lines[1:], lines[:-1]) == 0
+
+
+def test_a_fingerprint_does_not_depend_on_the_lines_beside_it():
+    lines = [prose(size, i) for i, size in enumerate([0, 1, 5, 5, 5, 700, 700, 1023, 1024, 5000, *[40] * 100])]
+    assert np.array_equal(fingerprints(lines), np.concatenate([fingerprints([line]) for line in lines]))
 
 
 @pytest.mark.parametrize("sizes", [{}, {"chunkBytes": 5_000, "tileBytes": 30_000}], ids=["whole", "tiled"])
@@ -70,7 +90,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, limits, sizes):
     footer, chain = prose(60, "footer"), [prose(50, "chain")]
     for step in range(60):
         chain.append(edited(chain[-1], 1, step))
-    # Rotations have the same fingerprint, but only close ones are similar.
+    # Rotations have nearly the same fingerprint, but only close ones are similar.
     ring = prose(60, "ring").split()
     rotated = [" ".join(ring[at:] + ring[:at]) for at in (0, 1, 2, 20, 21, 22, 23, 40, 41, 50) * 6]
     rows = [(i, f"{prose(20, i)}\n\n{edited(footer, i % 9, i)}\n---\n{chain[i]}\n{rotated[i]}") for i in range(60)]
