@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _ANCHOR = 12
 _GRAM = 3
+# An alignment that leaves this many diagonals costs at least as many edits.
+_BAND = 64
+_BANDED_LENGTH = 1024
+# A lone surrogate, which no decoded text contains.
+_NO_CHARACTER = "\ud800"
+
+
+def within_edit_distances(pairs: Sequence[tuple[str, str]], limits: Sequence[int]) -> list[bool]:
+    """:func:`within_edit_distance` for many pairs, of which all short ones are computed side by side."""
+    short = [number for number, pair in enumerate(pairs) if max(map(len, pair)) <= _BANDED_LENGTH]
+    short.sort(key=lambda number: -min(map(len, pairs[number])))
+    costs = _banded_costs([sorted(pairs[number], key=len) for number in short]).tolist() if short else []
+    settled = {at: cost <= limits[at] for at, cost in zip(short, costs) if cost <= limits[at] or limits[at] < _BAND}
+    return [settled[at] if at in settled else within_edit_distance(*pair, limits[at]) for at, pair in enumerate(pairs)]
 
 
 def within_edit_distance(a: str, b: str, limit: int) -> bool:
@@ -44,6 +61,30 @@ def edit_distance(a: str, b: str) -> int:
     return len(b) + rising.bit_count() - falling.bit_count()
 
 
+def _banded_costs(pairs: Sequence[Sequence[str]]) -> np.ndarray:
+    """The cost of the best alignment within a band of diagonals that fills one machine word (Hyyrö, 2003).
+
+    Each pair has its shorter string first, and pairs come in descending order of that length.
+    """
+    lengths, longer = np.array([(len(a), len(b)) for a, b in pairs]).T
+    costs = (longer - lengths).astype(np.uint64)
+    surplus = np.minimum(costs, _BAND - 1)
+    margins, kind = (_BAND - 1 - surplus) // 2, f"U{lengths[0] + _BAND}"
+    texts = [a for a, _ in pairs], [_NO_CHARACTER * margin + b for margin, (_, b) in zip(margins.tolist(), pairs)]
+    columns, rows = (np.array(side, kind).view(np.uint32).reshape(len(pairs), -1) for side in texts)
+    windows, last_diagonal = sliding_window_view(rows, _BAND, axis=1), margins + surplus
+    rising, falling = ~np.uint64(0) << margins, np.zeros_like(margins)
+    for place, n_open in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
+        rising, falling = rising[:n_open], falling[:n_open]
+        equal = windows[:n_open, place] == columns[:n_open, place, None]
+        matches = np.packbits(equal, bitorder="little").view("<u8")
+        level = (((matches & rising) + rising) ^ rising) | matches | falling
+        costs[:n_open] += ~level >> last_diagonal[:n_open] & 1
+        gains, below = falling | ~(level | rising), level >> 1
+        rising, falling = (level & rising) | ~(below | gains), below & gains
+    return costs
+
+
 def _differing_parts(a: str, b: str) -> tuple[str, str]:
     head = _common_prefix(a, b)
     tail = _common_prefix(a[head:][::-1], b[head:][::-1])

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, partial
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql.types import StructType
 from coppice.learning.trees.draws import scramble
 from coppice.llm.arrays import Blobs, enumerate_ragged, offsets_of, segment_sums, to_binary, to_list_array
 from coppice.llm.chunks import Chunk, Chunks
-from coppice.llm.edit_distance import within_edit_distance
+from coppice.llm.edit_distance import within_edit_distances
 from coppice.llm.frames import settle, shield
 from coppice.llm.linking import similar_groups
 from coppice.llm.words import Words
@@ -61,6 +63,7 @@ class FuzzyLines:
     bands: int = 8
     band_bytes: int = 4
     max_bit_share: float = 0.25
+    pairs_at_once: ClassVar[int] = 1024
 
     def __post_init__(self) -> None:
         if not 0 < self.similarity <= 1:
@@ -85,10 +88,10 @@ class FuzzyLines:
     def plausible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.bitwise_count((a ^ b).view(np.uint64)).sum(axis=1) <= self.max_bit_share * self.bits
 
-    def similar(self, a: bytes, b: bytes) -> bool:
-        first, second = a.decode(), b.decode()
-        allowed = math.floor((1 - self.similarity) * max(len(first), len(second)) + 1e-9)
-        return within_edit_distance(first, second, allowed)
+    def similar(self, pairs: Sequence[tuple[bytes, bytes]]) -> list[bool]:
+        lines = [(a.decode(), b.decode()) for a, b in pairs]
+        allowed = [math.floor((1 - self.similarity) * max(len(a), len(b)) + 1e-9) for a, b in lines]
+        return within_edit_distances(lines, allowed)
 
 
 def deduplicate_lines(docs: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:

@@ -10,8 +10,9 @@ those links are found in three steps, none of which caps a bucket:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import batched, compress
 from typing import Protocol
 
 import numpy as np
@@ -34,16 +35,20 @@ _PAIRS_AT_ONCE = 1 << 15
 
 
 class Matcher(Protocol):
-    """How sketches and payloads are compared. A sketch begins with ``bands`` keys of ``band_bytes`` each."""
+    """How sketches and payloads are compared. A sketch begins with ``bands`` keys of ``band_bytes`` each.
+
+    The exact test is given ``pairs_at_once`` pairs at a time.
+    """
 
     bands: int
     band_bytes: int
+    pairs_at_once: int
 
     def plausible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Which pairs of sketches, given as rows of bytes, deserve the exact test."""
 
-    def similar(self, a: bytes, b: bytes) -> bool:
-        """The exact test on two payloads."""
+    def similar(self, pairs: Sequence[tuple[bytes, bytes]]) -> list[bool]:
+        """The exact test on pairs of payloads."""
 
 
 def tile_bytes(frame: DataFrame) -> int:
@@ -107,7 +112,8 @@ def _hub_links(spokes: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passed = [matcher.similar(a.as_py(), b.as_py()) for a, b in zip(batch["payload"], batch["hub_payload"])]
+            sides = ((a.as_py(), b.as_py()) for a, b in zip(batch["payload"], batch["hub_payload"]))
+            passed = [close for some in batched(sides, matcher.pairs_at_once) for close in matcher.similar(some)]
             yield pa.record_batch({"a": batch["node"], "b": batch["hub"]}).filter(passed)
 
     return settle(loaded.mapInArrow(verify, "a long, b long"))
@@ -169,12 +175,14 @@ def _members_with_candidates(batches: Iterator[pa.RecordBatch], matcher: Matcher
 def _verify_tiles(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[pa.RecordBatch]:
     """Test the candidates, except between components that earlier tests have joined."""
     for tiles in _whole_tiles(batches):
-        components, payloads = tiles["component"].to_numpy(), tiles["payload"].to_pylist()
+        components, payloads = tiles["component"].to_pylist(), tiles["payload"].to_pylist()
         parents: dict[int, int] = {}
-        for i, j in _candidates(tiles, matcher):
-            for x, y, a, b in zip(i.tolist(), j.tolist(), components[i].tolist(), components[j].tolist()):
-                a, b = _root(parents, a), _root(parents, b)
-                if a != b and matcher.similar(payloads[x], payloads[y]):
+        candidates = (pair for i, j in _candidates(tiles, matcher) for pair in zip(i.tolist(), j.tolist()))
+        apart = ((x, y) for x, y in candidates if _root(parents, components[x]) != _root(parents, components[y]))
+        for pairs in batched(apart, matcher.pairs_at_once):
+            for x, y in compress(pairs, matcher.similar([(payloads[x], payloads[y]) for x, y in pairs])):
+                a, b = _root(parents, components[x]), _root(parents, components[y])
+                if a != b:
                     parents[b] = a
         yield pa.record_batch([pa.array(list(ends), pa.int64()) for ends in (parents, parents.values())], ["a", "b"])
 

@@ -8,6 +8,7 @@ complete weighted shingle sets.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from typing import ClassVar, NamedTuple
@@ -51,6 +52,7 @@ class WeightedMinHash:
     idf_floor: float = 0.5
     seed: int = 0
     band_bytes: ClassVar[int] = 8
+    pairs_at_once: ClassVar[int] = 1
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 1 / _WEIGHT_UNIT <= self.idf_floor <= 1):
@@ -85,8 +87,8 @@ class WeightedMinHash:
         common = np.minimum(shared_a, shared_b)
         return common / (total_a + total_b - common) >= self.threshold
 
-    def similar(self, a: bytes, b: bytes) -> bool:
-        return weighted_jaccard(np.frombuffer(a, _ENTRY), np.frombuffer(b, _ENTRY)) >= self.threshold
+    def similar(self, pairs: Sequence[tuple[bytes, bytes]]) -> list[bool]:
+        return [weighted_jaccard(*(np.frombuffer(side, _ENTRY) for side in pair)) >= self.threshold for pair in pairs]
 
 
 def near_duplicate_classes(docs: DataFrame, method: WeightedMinHash = WeightedMinHash()) -> DataFrame:

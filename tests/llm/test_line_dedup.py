@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coppice.llm.edit_distance import edit_distance, within_edit_distance
+from coppice.llm.edit_distance import edit_distance, within_edit_distance, within_edit_distances
 from coppice.llm.line_dedup import FuzzyLines, deduplicate_lines, drop_repeated_lines, line_words
 from tests.llm.support import bag, documents, edited, groups_of, odd_rows, prose, with_clashing_columns
 
@@ -52,6 +53,22 @@ def test_edit_distance_and_its_shortcuts_are_exact(parts):
     assert within_edit_distance(a, b, distance) and not within_edit_distance(a, b, distance - 1)
 
 
+def test_pairs_tested_side_by_side_are_exact_at_their_limit():
+    draw, pairs = random.Random(0), [("", ""), ("", "a"), ("\0a", "a\0\0"), ("a" * 70, "")]
+    for _ in range(400):
+        a = b = "".join(draw.choices("abcdé😀", k=draw.choice([3, 40, 200, 700, 1100])))
+        for _ in range(draw.randrange(8)):
+            at = draw.randint(0, len(b))
+            b = b[:at] + "x" * draw.choice([0, 0, 1, 31, 32]) + b[at + draw.choice([0, 0, 1, 31, 32]) :]
+        pairs.append((a, b))
+    line = prose(100, 0)
+    pairs += [("#" * shift + line, line + "#" * (63 - shift + extra)) for shift in range(64) for extra in (0, 1)]
+    distances = [edit_distance(a, b) for a, b in pairs]
+    assert all(within_edit_distances(pairs, distances))
+    assert not any(within_edit_distances(pairs, [distance - 1 for distance in distances]))
+    assert within_edit_distances([], []) == []
+
+
 def test_very_long_lines_are_told_similar_or_not():
     line = prose(30_000, 1)
     assert within_edit_distance(line, edited(line, 900, 1), len(line) // 10)
