@@ -1,12 +1,13 @@
 """Removing lines that recur across a corpus, exactly or with small edits.
 
-Normalised lines get a SimHash (Charikar, 2002), which is cut into blocks. By the pigeonhole principle, fingerprints
-that differ in fewer bits than there are blocks agree in a whole block (Manku et al., 2007). Lines that meet in a block
-are verified by edit similarity, and each connected group keeps its first occurrence.
-
-Each bit is the sign of a random projection of the line's word pairs. The projections are heavy-tailed (Li et al., 2013)
-and those of one byte share their magnitudes, so an edit spoils a few bytes and leaves the others whole. With votes of
-equal weight it would flip bits all over a short line's fingerprint, and hardly any block would survive.
+Normalised lines get a SimHash (Charikar, 2002), whose bytes are permuted several times and cut into blocks (Manku et
+al., 2007). Lines that meet in a block are verified by edit similarity, and each connected group keeps its first
+occurrence.
+
+Each bit is the sign of a sparse random projection of the line's character n-grams, so an edit costs the same few
+features wherever it falls. The projections are heavy-tailed (Li et al., 2013) and those of one byte share their
+magnitudes, so an edit spoils a few bytes and leaves the others whole. With votes of equal weight it would flip bits all
+over the fingerprint, and hardly any block would survive.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cached_property, partial
 from typing import ClassVar
 
 import numpy as np
@@ -26,7 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coppice.learning.trees.draws import scramble
-from coppice.llm.arrays import Blobs, enumerate_ragged, offsets_of, segment_sums, to_binary, to_list_array
+from coppice.llm.arrays import (
+    Blobs,
+    enumerate_ragged,
+    offsets_of,
+    portions,
+    run_offsets,
+    segment_sums,
+    to_binary,
+    to_list_array,
+)
 from coppice.llm.chunks import Chunk, Chunks
 from coppice.llm.edit_distance import within_edit_distances
 from coppice.llm.frames import settle, shield
@@ -35,13 +45,18 @@ from coppice.llm.words import Words
 
 # In a lower-cased line, everything in ASCII but letters and digits only separates words.
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-# Characters of three or more bytes belong mostly to scripts without spaces, so each is a feature of its own.
+# Characters of three or more bytes belong mostly to scripts without spaces, so each is a word of its own.
 _WIDE_LEAD_BYTE = 0xE0
-# One vote in ``k`` weighs ``k ** _TAIL_POWER`` or more, for ``k`` up to ``_WEIGHT_LEVELS``.
-_TAIL_POWER, _WEIGHT_LEVELS = 4, 256
-# A feature draws its votes on 32 bits at a time from a table that fits the processor's cache.
-_TABLE_ROWS, _TABLE_BITS = 1 << 12, 32
-_FEATURES_AT_ONCE = 512
+# The ``k``-th heaviest vote on a byte weighs about ``k ** -_TAIL_POWER`` of the heaviest.
+_TAIL_POWER = 16
+# The features of a short line vote repeatedly, ever more lightly, until a byte has this many votes on average.
+_VOTES_PER_BYTE = 4
+_VOTES_AT_ONCE = 1 << 15
+# An n-gram counts along with its zone of the line. Edits move it little, and unrelated lines share far fewer that way.
+_GRAM, _ZONES = 5, 6
+_FEATURE_BITS = 40
+# How many standard deviations the share of equal bytes may lie below its mean.
+_DEVIATIONS = 3
 
 
 @dataclass(frozen=True)
@@ -50,43 +65,54 @@ class FuzzyLines:
 
     Attributes:
         similarity: least ``1 - edit distance / longer length`` of two normalised lines.
-        bands, band_bytes: number and size of the blocks of a fingerprint. Lines whose fingerprints differ in fewer
-            bits than ``bands`` always meet, and lines further apart whenever they happen to share a block. Narrower
-            blocks find more distant lines, and put more unrelated ones in each bucket.
-        max_bit_share: lines that meet are verified if at most this share of their bits differs.
+        sketch_bytes: size of a fingerprint.
+        bands, band_bytes: number and size of the blocks drawn from a fingerprint. More or narrower blocks miss fewer
+            lines, and narrower ones put more unrelated lines in each bucket.
+        leads: how many bytes take turns to begin the blocks. A fingerprint is shuffled once for each.
 
-    Equal normalised lines are always found. With the defaults, a line with one edited word meets its original seven
-    times in ten at 8 words, nine in ten at 15, and nearly always from 30 on.
+    Equal normalised lines are always found. Edited ones meet by chance, which is least when they use up all allowed
+    edits and no two of these touch the same n-gram. With the defaults, about 99 in 100 meet even then.
     """
 
     similarity: float = 0.9
-    bands: int = 8
-    band_bytes: int = 4
-    max_bit_share: float = 0.25
+    sketch_bytes: int = 128
+    bands: int = 224
+    band_bytes: int = 3
+    leads: int = 16
     pairs_at_once: ClassVar[int] = 1024
 
     def __post_init__(self) -> None:
         if not 0 < self.similarity <= 1:
             raise ValueError("similarity must lie in (0, 1]")
-        if not 1 <= self.band_bytes <= 8 or self.bands * self.band_bytes % 8:
-            raise ValueError("blocks must have 1 to 8 bytes, and together a multiple of 8")
-
-    @property
-    def bits(self) -> int:
-        return 8 * self.bands * self.band_bytes
-
-    def fingerprints(self, words: Words) -> np.ndarray:
-        """The SimHash of each line as a row of bytes. The first and the last word pair with the line's ends."""
-        padded = np.insert(words.hashes, words.offsets, 0)
-        draws, sizes = _draws(scramble(padded[:-1]) + padded[1:], self.bits // _TABLE_BITS), words.counts + 1
-        starts, signs = offsets_of(sizes), np.empty((len(sizes), self.bits // 8), np.uint8)
-        for size in np.unique(sizes).tolist():
-            lines = np.flatnonzero(sizes == size)
-            signs[lines] = _simhash(draws.take(starts[lines] + np.arange(size)[:, None], axis=0))
+        if min(self.bands, self.leads) < 1 or not 1 <= self.band_bytes <= 8:
+            raise ValueError("needs at least one lead and one block, of 1 to 8 bytes")
+        if self.sketch_bytes <= self.leads or self.sketch_bytes % 8:
+            raise ValueError("sketch_bytes must be a multiple of 8 above leads")
+
+    @cached_property
+    def band_places(self) -> np.ndarray:
+        n_others, n_places = self.sketch_bytes - self.leads, self.bands * (self.band_bytes - 1)
+        lots = scramble(np.arange((n_places // n_others + 1) * n_others)).reshape(-1, n_others)
+        others = self.leads + lots.argsort().ravel()[:n_places].reshape(self.bands, self.band_bytes - 1)
+        return np.column_stack([np.arange(self.bands) % self.leads, others])
+
+    @cached_property
+    def min_equal_bytes(self) -> float:
+        """A byte survives with the Jaccard similarity of the features, of which an edit spoils ``_GRAM``."""
+        spoilt = min(1.0, _GRAM * (1 - self.similarity))
+        jaccard = (1 - spoilt) / (1 + spoilt)
+        return self.sketch_bytes * jaccard - _DEVIATIONS * math.sqrt(self.sketch_bytes * jaccard * (1 - jaccard))
+
+    def fingerprints(self, lines: pa.Array) -> np.ndarray:
+        """The SimHash of each normalised line as a row of bytes."""
+        weights = pc.binary_length(lines).to_numpy() + _VOTES_PER_BYTE * self.sketch_bytes
+        signs = np.empty((len(lines), self.sketch_bytes), np.uint8)
+        for part in portions(weights, _VOTES_AT_ONCE):
+            signs[part] = _simhash(*_features(lines[part]), self.sketch_bytes)
         return signs
 
     def plausible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.bitwise_count((a ^ b).view(np.uint64)).sum(axis=1) <= self.max_bit_share * self.bits
+        return np.bitwise_count((a == b).view(np.uint64)).sum(axis=1) >= self.min_equal_bytes
 
     def similar(self, pairs: Sequence[tuple[bytes, bytes]]) -> list[bool]:
         lines = [(a.decode(), b.decode()) for a, b in pairs]
@@ -160,7 +186,7 @@ def _occurrences(chunk: Chunk, method: FuzzyLines) -> pa.Table:
     tie_breaks = (segment_sums(scramble(digests ^ scramble(numbers)), offsets) >> np.uint64(32)).astype(np.int64)
     columns = {
         "digest": digests.view(np.int64),
-        "sketch": to_binary(method.fingerprints(words)),
+        "sketch": to_binary(method.fingerprints(lines)),
         "size": segment_sums(words.lengths + 1, words.offsets),
         "doc_id": chunk.rows["doc_id"].take(owners),
         "rank": numbers << 32 | tie_breaks[owners],
@@ -188,26 +214,41 @@ def _keep_picked_lines(chunk: Chunk) -> pa.Table:
     return rows.append_column("n_removed", pa.array(segment_sums(~stays, offsets, np.int64)))
 
 
-def _draws(features: np.ndarray, count: int) -> np.ndarray:
-    """For each feature, ``count`` rows of the vote table."""
-    hashes = scramble(features)[:, None] * (scramble(np.arange(1, math.ceil(count / 4) + 1)) | np.uint64(1))
-    return hashes.view(np.uint16)[:, :count] // ((1 << 16) // _TABLE_ROWS)
-
-
-def _simhash(draws: np.ndarray) -> np.ndarray:
-    """Fingerprints from draws by place and line. Votes are added place by place, so equal lines round alike."""
-    table, step, signs = _vote_table(), max(1, _FEATURES_AT_ONCE // len(draws)), []
-    stretches = [draws[start : start + _FEATURES_AT_ONCE] for start in range(0, len(draws), _FEATURES_AT_ONCE)]
-    for first in range(0, draws.shape[1], step):
-        votes = sum(table.take(own[:, first : first + step], axis=0).sum(axis=0) for own in stretches)
-        signs.append(np.packbits(votes > 0))
-    return np.concatenate(signs).reshape(draws.shape[1], -1)
-
-
-@cache
-def _vote_table() -> np.ndarray:
-    """Random signs, times a weight per byte. Every row has its negative, or long lines would all drift one way."""
-    random, shape = np.random.default_rng(0), (_TABLE_ROWS // 2, _TABLE_BITS // 8)
-    levels = random.permuted(np.indices(shape)[0] % _WEIGHT_LEVELS + 1, axis=0)
-    votes = random.choice([-1, 1], (*shape, 8)) * (_WEIGHT_LEVELS**_TAIL_POWER / levels**_TAIL_POWER)[:, :, None]
-    return np.concatenate([votes, -votes]).reshape(_TABLE_ROWS, _TABLE_BITS).astype(np.float32)
+def _features(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-grams of the normalised lines, and their number per line. Each repeat is a feature of its own."""
+    text = "".join(f"{line} " for line in pc.utf8_lower(lines).to_pylist())
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    in_word = _in_word(codes)
+    kept = in_word | np.roll(in_word, 1)
+    sizes = segment_sums(kept, offsets_of(pc.utf8_length(lines).to_numpy() + 1), np.int64)
+    codes, (owners, places) = (codes * in_word)[kept].astype(np.uint64), enumerate_ragged(sizes)
+    grams = codes
+    for back in range(1, _GRAM):
+        grams = grams * np.uint64(0x110001) + np.roll(codes, back) * (places >= back)
+    grams = scramble(grams)
+    # Every n-gram has zone borders of its own, so that a small shift takes only a few across.
+    zones = (places * _ZONES / sizes[owners] + _fractions(grams)).astype(np.uint64)
+    mask = np.uint64((1 << _FEATURE_BITS) - 1)
+    ordered = np.sort(owners.astype(np.uint64) << np.uint64(_FEATURE_BITS) | (grams + zones) & mask)
+    _, repeats = enumerate_ragged(np.diff(run_offsets(ordered)))
+    return scramble(repeats.astype(np.uint64) << np.uint64(_FEATURE_BITS) | ordered & mask), sizes
+
+
+def _simhash(features: np.ndarray, sizes: np.ndarray, n_bytes: int) -> np.ndarray:
+    """The signs of the summed votes. A vote picks one byte, a sign for each of its bits and one weight for them all."""
+    turns = np.repeat(-(-_VOTES_PER_BYTE * n_bytes // np.maximum(sizes, 1)), sizes)
+    voters, turn = enumerate_ragged(turns)
+    votes = scramble(features[voters] + turn.astype(np.uint64))
+    picked = (votes >> np.uint64(8)).astype(np.uint16).astype(np.int64) * n_bytes >> 16
+    cells = np.repeat(np.arange(len(sizes)) * n_bytes, sizes)[voters] + picked
+    weights, ayes = (turn + _fractions(votes)) ** -_TAIL_POWER, votes.astype(np.uint8)
+    half = np.bincount(cells, weights, len(sizes) * n_bytes) / 2
+    signs = np.zeros(len(half), np.uint8)
+    for bit in range(8):
+        signs |= (np.bincount(cells, weights * (ayes >> bit & 1), len(half)) > half).view(np.uint8) << bit
+    return signs.reshape(-1, n_bytes)
+
+
+def _fractions(hashes: np.ndarray) -> np.ndarray:
+    """The upper half of each hash as a number strictly between 0 and 1."""
+    return ((hashes >> np.uint64(32)).view(np.int64) + 0.5) * 2.0**-32

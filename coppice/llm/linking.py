@@ -10,20 +10,22 @@ those links are found in three steps, none of which caps a bucket:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import batched, compress
+from functools import partial, reduce
+from itertools import batched, compress, pairwise
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.learning.trees.draws import scramble
 from coppice.llm.arrays import Blobs, enumerate_ragged, portions, run_offsets
 from coppice.llm.components import connected_components, with_component
 from coppice.llm.frames import balanced_join, settle
-from coppice.runtime import shuffle_width
+from coppice.runtime import Limits, shuffle_width
 
 TILE_BYTES_SETTING = "spark.coppice.tileBytes"
 
@@ -32,16 +34,20 @@ _TILE_BYTES = 4 << 20
 _MEMBER_BYTES = 4 << 10
 _SCREENED_MEMBERS = 128
 _PAIRS_AT_ONCE = 1 << 15
+# A lane holds its buckets whole, and can afford to screen larger ones.
+_LANE_ROWS, _LANE_SCREENED_MEMBERS = 1 << 14, 1 << 12
+# Leads are shuffled in waves of about this size, or one at a time.
+_WAVE_BYTES = 256 << 20
 
 
 class Matcher(Protocol):
-    """How sketches and payloads are compared. A sketch begins with ``bands`` keys of ``band_bytes`` each.
+    """How sketches and payloads are compared. Each row of ``band_places`` lists the bytes of a sketch in one band.
 
     The exact test is given ``pairs_at_once`` pairs at a time.
     """
 
     bands: int
-    band_bytes: int
+    band_places: np.ndarray
     pairs_at_once: int
 
     def plausible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -64,7 +70,7 @@ def similar_groups(items: DataFrame, matcher: Matcher, fetch: Callable[[DataFram
             ``centrality``, which says how good a hub it is and never changes the result.
         fetch: gives ``(node, payload)`` for a column of distinct nodes.
     """
-    members = settle(_screened_members(items, matcher))
+    members = _members(items, matcher)
     payloads = settle(fetch(members.select("node").distinct()))
     members = settle(members.join(items.select("node", "size", "centrality"), "node"))
     hubs = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "sketch")).alias("hub"))
@@ -81,15 +87,78 @@ def similar_groups(items: DataFrame, matcher: Matcher, fetch: Callable[[DataFram
     return labels if further.isEmpty() else connected_components(further.union(labels))
 
 
-def _screened_members(items: DataFrame, matcher: Matcher) -> DataFrame:
-    """One row per item and ``bucket`` in which it may have a partner. A bucket's remainder is its band.
+def _members(items: DataFrame, matcher: Matcher) -> DataFrame:
+    """One stored row per item and ``bucket`` in which it may have a partner. A bucket's remainder is its band.
+
+    Bands that begin with the same byte, their *lead*, share one copy of the items, which is dealt into lanes by the
+    value of that byte. A lane too large for one task is copied per band instead.
+    """
+    firsts = matcher.band_places[:, 0]
+    leads = np.unique(firsts).tolist()
+    if len(leads) == matcher.bands:
+        return settle(_screened_members(items, matcher, range(matcher.bands)))
+    n_items, task_rows = max(1, items.count()), Limits.of(items.sparkSession).task_rows
+    n_lanes = min(256, math.ceil(n_items / min(_LANE_ROWS, task_rows)))
+
+    def in_lanes(some: Sequence[int]) -> DataFrame:
+        copies = items.select(F.explode(F.lit(list(some))).alias("lead"), "node", "sketch")
+        value = F.expr("int(conv(hex(substring(sketch, lead + 1, 1)), 16, 10))")
+        return copies.withColumn("lane", F.col("lead") * n_lanes + value % n_lanes)
+
+    sizes = in_lanes(leads).groupBy("lane").count()
+    crowded = [row.lane for row in sizes.filter(F.col("count") > task_rows).collect()] if n_items > task_rows else []
+    parts, schema = [], "bucket long, node long, sketch binary"
+    for wave in batched(leads, max(1, _WAVE_BYTES // (n_items * int(matcher.band_places.max() + 1)))):
+        lanes = in_lanes(wave).filter(~F.col("lane").isin(crowded)).groupBy("lane")
+        parts.append(settle(lanes.applyInArrow(lambda lane: _screen_lane(lane, matcher), schema)))
+    for lead in sorted({lane // n_lanes for lane in crowded}):
+        rows = in_lanes([lead]).filter(F.col("lane").isin(crowded))
+        parts.append(settle(_screened_members(rows, matcher, np.flatnonzero(firsts == lead).tolist())))
+    return reduce(DataFrame.union, parts)
+
+
+def _screen_lane(lane: pa.Table, matcher: Matcher) -> pa.Table:
+    """The members of a lane's buckets. A plausible pair is needed only in the first band that it shares."""
+    sketches, places = _matrix(lane["sketch"]), matcher.band_places
+    members, buckets = [], []
+    for band in np.flatnonzero(places[:, 0] == lane["lead"][0].as_py()):
+        columns = [np.ascontiguousarray(sketches[:, place]) for place in places[band]]
+        keys, order = sum(own.astype(np.uint64) << 8 * at for at, own in enumerate(columns)), np.lexsort(columns)
+        runs = run_offsets(keys[order])
+        sizes, ends = np.repeat(np.diff(runs), np.diff(runs)), _run_ends(runs)
+        kept, following = sizes > _LANE_SCREENED_MEMBERS, np.arange(1, len(lane) + 1)
+        if len(at := np.flatnonzero((sizes > _SCREENED_MEMBERS) & ~kept & (following < ends))):
+            # A crowd of near copies is known by its neighbours and moved to the end, where it starts no pairs.
+            at = at[matcher.plausible(sketches[order[at]], sketches[order[at + 1]])]
+            kept[at] = kept[at + 1] = True
+            moved = np.argsort(2 * ends + kept, kind="stable")
+            order, kept = order[moved], kept[moved]
+        ordered = sketches.take(order, axis=0)
+        for i, j in _pairs(following, np.where(kept, following, ends)):
+            close = matcher.plausible(ordered.take(i, axis=0), ordered.take(j, axis=0))
+            i, j = i[close], j[close]
+            due = _first_band(ordered[i], ordered[j], places) == band
+            kept[i[due]] = kept[j[due]] = True
+        members.append(order[kept])
+        hashes = scramble(keys[order[kept]]) >> matcher.bands.bit_length() + 1
+        buckets.append(hashes.view(np.int64) * matcher.bands + band)
+    rows = lane.select(["node", "sketch"]).take(np.concatenate(members))
+    return rows.add_column(0, "bucket", [np.concatenate(buckets)])
+
+
+def _screened_members(items: DataFrame, matcher: Matcher, bands: Sequence[int]) -> DataFrame:
+    """The members of the buckets of some bands, from one copy of the items per band.
 
     Range partitioning cuts a crowded bucket over many tasks. Buckets that are large or cut pass unscreened.
     """
-    bands, width = matcher.bands, matcher.band_bytes
-    keys = [F.xxhash64(F.substring("sketch", band * width + 1, width)) for band in range(bands)]
-    buckets = [F.shiftrightunsigned(key, bands.bit_length() + 1) * bands + band for band, key in enumerate(keys)]
-    entries = items.select(F.explode(F.array(*buckets)).alias("bucket"), "node", "sketch")
+
+    def bucket(band: int) -> Column:
+        places = matcher.band_places[band]
+        spans = pairwise(run_offsets(places - np.arange(len(places))).tolist())
+        key = F.xxhash64(*[F.substring("sketch", int(places[start]) + 1, end - start) for start, end in spans])
+        return F.shiftrightunsigned(key, matcher.bands.bit_length() + 1) * matcher.bands + band
+
+    entries = items.select(F.explode(F.array(*map(bucket, bands))).alias("bucket"), "node", "sketch")
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,16 +267,17 @@ def _candidates(tiles: pa.RecordBatch, matcher: Matcher) -> Iterator[tuple[np.nd
     """Plausible pairs of rows of different components. A pair counts only in the first band that it shares."""
     bucket, tile, side, component = (tiles[name].to_numpy() for name in ("bucket", "tile", "side", "component"))
     sketches = _matrix(tiles["sketch"])
-    keys = np.zeros((len(tiles), matcher.bands, 8), np.uint8)
-    keys[:, :, : matcher.band_bytes] = sketches[:, : matcher.bands * matcher.band_bytes].reshape(*keys.shape[:2], -1)
-    keys = keys.view(np.uint64)[:, :, 0]
     for i, j in _pairs(_run_ends(run_offsets(bucket, tile, side)), _run_ends(run_offsets(bucket, tile))):
         close = (component[i] != component[j]) & matcher.plausible(sketches[i], sketches[j])
         i, j = i[close], j[close]
-        due = (keys[i] == keys[j]).argmax(axis=1) == bucket[i] % matcher.bands
+        due = _first_band(sketches[i], sketches[j], matcher.band_places) == bucket[i] % matcher.bands
         yield i[due], j[due]
 
 
+def _first_band(a: np.ndarray, b: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (a == b).take(places.T, axis=1).all(axis=1).argmax(axis=1)
+
+
 def _pairs(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each row ``i`` with the rows from ``starts[i]`` up to ``stops[i]``, a bounded number at a time."""
     counts = stops - starts

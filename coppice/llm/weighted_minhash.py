@@ -58,6 +58,10 @@ class WeightedMinHash:
         if not (0 < self.threshold <= 1 and 1 / _WEIGHT_UNIT <= self.idf_floor <= 1):
             raise ValueError(f"threshold must lie in (0, 1] and idf_floor in [1/{_WEIGHT_UNIT}, 1]")
 
+    @property
+    def band_places(self) -> np.ndarray:
+        return np.arange(self.bands * self.band_bytes).reshape(self.bands, -1)
+
     def idf(self, frequencies: np.ndarray, n_docs: int) -> np.ndarray:
         rarity = 1 - np.log(frequencies) / math.log(max(n_docs, 2))
         return np.rint(_WEIGHT_UNIT * (self.idf_floor + (1 - self.idf_floor) * rarity))

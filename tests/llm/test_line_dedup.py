@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coppice.llm.edit_distance import edit_distance, within_edit_distance, within_edit_distances
-from coppice.llm.line_dedup import FuzzyLines, deduplicate_lines, drop_repeated_lines, line_words
+from coppice.llm.line_dedup import FuzzyLines, deduplicate_lines, drop_repeated_lines
 from tests.llm.support import bag, documents, edited, groups_of, odd_rows, prose, with_clashing_columns
 
 
@@ -23,20 +23,17 @@ def table_distance(a, b):
 
 
 def fingerprints(lines):
-    return FuzzyLines().fingerprints(line_words(pa.array(lines)))
+    return FuzzyLines().fingerprints(pa.array(lines))
 
 
 def brute_force(rows):
-    """Tests all pairs of lines: a common block, close fingerprints, and the edit similarity."""
+    """Tests all pairs of lines by their edit similarity alone."""
     found = [(i, n, line) for i, text in sorted(rows) for n, line in enumerate(text.split("\n"))]
     found = [place for place in found if re.search(r"\w", place[-1])]
     lines = [" ".join(re.findall(r"\w+", line.lower())) for *_, line in found]
-    prints = fingerprints(lines)
 
     def is_linked(i, j):
-        differing = prints[i] ^ prints[j]
-        meet = not differing.reshape(8, 4).any(axis=1).all() and np.bitwise_count(differing).sum() <= 64
-        return meet and 10 * edit_distance(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))
+        return 10 * edit_distance(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))
 
     gone = {found[i][:2] for group in groups_of(len(found), is_linked) for i in sorted(group)[1:]}
     return Counter(
@@ -77,17 +74,42 @@ def test_very_long_lines_are_told_similar_or_not():
 
 def meeting_share(first, second):
     a, b = fingerprints(first), fingerprints(second)
-    return ((a == b).reshape(len(a), 8, 4).all(axis=2).any(axis=1) & FuzzyLines().plausible(a, b)).mean()
+    return ((a == b)[:, FuzzyLines().band_places].all(axis=2).any(axis=1) & FuzzyLines().plausible(a, b)).mean()
 
 
-@pytest.mark.parametrize("shift", [1, 10, 40])
-def test_fingerprints_differ_in_proportion_to_the_word_pairs_that_lines_do_not_share(shift):
-    a, b = (
-        fingerprints([" ".join(f"w{line}x{i}" for i in range(start, start + 30)) for line in range(200)])
-        for start in (0, shift)
-    )
-    common = max(0, 29 - shift)
-    assert np.bitwise_count(a ^ b).mean() / 8 == pytest.approx((1 - common / (62 - common)) / 2, abs=0.02)
+def with_typos(line, n_edits, seed):
+    """Deliberately corrupted text, made up for the test: characters replaced, inserted and dropped."""
+    draw, chars = random.Random(seed), list(line)
+    for at in draw.sample(range(len(chars)), n_edits):
+        chars[at] = draw.choice(["q", chars[at] + "x", ""])
+    return "".join(chars)
+
+
+@pytest.mark.parametrize("n_changed", [1, 10, 40, 120])
+def test_fingerprints_differ_in_proportion_to_the_grams_that_lines_do_not_share(n_changed):
+    lines = ["".join(chr(0x4E00 + 50 * line + i) for i in range(240)) for line in range(200)]
+    a = fingerprints([line[:120] for line in lines])
+    b = fingerprints([line[120 : 120 + n_changed] + line[n_changed:120] for line in lines])
+    common = max(0, 117 - n_changed)
+    assert np.bitwise_count(a ^ b).mean() / 8 == pytest.approx((1 - common / (242 - common)) / 2, abs=0.02)
+
+
+@pytest.mark.parametrize("n_words", [8, 15, 30, 300])
+@pytest.mark.parametrize(("chars_per_edit", "floor"), [(20, 1.0), (10, 0.99)])
+def test_a_line_with_scattered_typos_meets_its_original(n_words, chars_per_edit, floor):
+    lines = [prose(n_words, i) for i in range(1000)]
+    copies = [with_typos(line, len(line) // chars_per_edit, i) for i, line in enumerate(lines)]
+    assert meeting_share(lines, copies) >= floor
+
+
+@pytest.mark.parametrize("sizes", [{}, {"taskRows": 190}], ids=["whole lanes", "crowded lanes"])
+def test_lines_with_scattered_typos_go_as_by_edit_distance_alone(spark, limits, sizes):
+    lines, footer = [prose(8 + i, i) for i in range(40)], prose(40, "footer")
+    lines += [with_typos(line, len(line) // 12, i) for i, line in enumerate(lines)]
+    rows = list(enumerate(lines + [with_typos(footer, 1, i) for i in range(190)]))
+    with limits(**sizes):
+        result = bag(deduplicate_lines(documents(spark, rows)), "doc_id", "text")
+    assert result == brute_force(rows) and sum(bool(text) for _, text in result) == 41
 
 
 @pytest.mark.parametrize(("n_words", "floor"), [(8, 0.65), (15, 0.88), (30, 0.98), (300, 0.99)])
