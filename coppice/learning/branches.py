@@ -23,12 +23,15 @@ from coppice.learning.arrays import map_folds, to_lists, to_matrix
 from coppice.learning.design import Fitted, copy_to_tasks
 from coppice.learning.trees.structure import TREE_COLUMNS, WALKS_AT_ONCE, Trees
 from coppice.operators.skew import bounded_cogroup, splittable
-from coppice.runtime import Limits, ship_package, within_budget
+from coppice.runtime import Limits, ship_package, store_batch, within_budget
 
 BRANCH_COLUMNS = f"task long, forest long, members array<long>, root_path long, {TREE_COLUMNS}"
 _SUM_COLUMNS = "fold int, codes array<int>, forest long, sums array<double>"
 _NO_FORKS = np.empty(0, int)
 
+# Rows are copied once per trunk, so this bounds the copies that are on disk together.
+_TRUNKS_AT_ONCE = 10
+
 
 class View(NamedTuple):
     """One score: the mean over some trees of a forest, cut at ``depth``, of their values or leaf paths."""
@@ -69,8 +72,16 @@ class Trunks:
 
     @property
     def are_bare(self) -> bool:
-        """Whether every tree is one branch that starts at the root."""
-        return all(0 in bundle.forks for bundle in self.bundles)
+        """Whether every tree is one branch that starts at the root, and the tasks count from 0."""
+        return all(0 in bundle.forks and bundle.first_task == task for task, bundle in enumerate(self.bundles))
+
+    def in_batches(self, rows: DataFrame, work: Callable[[Trunks, DataFrame], DataFrame]) -> DataFrame:
+        """The union of ``work(a few trunks, the rows of their folds)``. Several batches are stored one by one."""
+        batches = list(within_budget(self.bundles, lambda bundle: len(bundle.forks) > 0, _TRUNKS_AT_ONCE))
+        if self.are_bare or len(batches) == 1:
+            return work(self, rows)
+        results = (work(Trunks(own), rows.filter(F.col("fold").isin({b.fold for b in own}))) for own in batches)
+        return reduce(DataFrame.unionByName, map(store_batch, results))
 
     def send(self, rows: DataFrame, is_wanted: Callable[[pa.Table, Bundle], np.ndarray] | None = None) -> DataFrame:
         """Each row once per branch that it reaches, with that branch's ``task`` and ``root_path``."""
@@ -142,16 +153,26 @@ class FittedForests(Fitted):
     def _shuffle_scorer(self, reader: _ViewReader, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
         """Scores each distinct input once."""
         points = rows.select("fold", "codes").distinct()
-        sent, n_tasks = self.trunks.send(points), self.trunks.n_tasks
-        sums = bounded_cogroup(sent, self.branches, reader.read_branches, _SUM_COLUMNS, n_tasks, rows.count())
+        n_rows, names = rows.count(), [f"sum_{number}" for number in range(len(self.views))]
+
+        def per_point(sums: DataFrame) -> DataFrame:
+            totals = [
+                f"sum(if(forest = {view.forest}, sums[{reader.views_of(view.forest).index(view)}], 0d)) AS {name}"
+                for view, name in zip(self.views, names)
+            ]
+            return sums.groupBy("fold", "codes").agg(*map(F.expr, totals))
+
+        def read_branches(trunks: Trunks, own: DataFrame) -> DataFrame:
+            first = min((bundle.first_task for bundle in trunks.bundles), default=0)
+            sent, n_tasks = trunks.send(own), trunks.n_tasks
+            branches = self.branches.filter(F.col("task").between(first, first + n_tasks - 1))
+            return per_point(bounded_cogroup(sent, branches, reader.read_branches, _SUM_COLUMNS, n_tasks, n_rows))
+
+        sums = self.trunks.in_batches(points, read_branches)
         if not self.trunks.are_bare:
-            sums = sums.unionByName(self.trunks.map(points, reader.read_trunks, _SUM_COLUMNS))
-        means = [
-            f"sum(if(forest = {view.forest}, sums[{reader.views_of(view.forest).index(view)}], 0d))"
-            f" / {view.end_member - view.first_member}"
-            for view in self.views
-        ]
-        scores = sums.groupBy("fold", "codes").agg(F.expr(f"array({', '.join(means)})").alias("scores"))
+            sums = sums.unionByName(per_point(self.trunks.map(points, reader.read_trunks, _SUM_COLUMNS)))
+        means = [F.sum(name) / (view.end_member - view.first_member) for view, name in zip(self.views, names)]
+        scores = sums.groupBy("fold", "codes").agg(F.array(*means).alias("scores"))
         return lambda frame: frame.join(splittable(scores), ["fold", "codes"]).select(*frame.columns, "scores")
 
 

@@ -56,9 +56,9 @@ class RandomForest:
     Attributes:
         max_features: inputs drawn for each split: ``sqrt`` or ``log2`` of their number, or None for all.
         max_samples: size of each bootstrap sample as a share of the rows; None for all.
-        max_trunks: on a table too large for one task, deep trees share this many trunks, and the examples are
-            shuffled once per trunk (Gieseke and Igel 2018). Below its trunk, every tree has its own sample and
-            inputs. Set it to ``n_estimators`` for trees that are independent from the root.
+        max_trunks: None for trees that are independent from the root. With a number, deep trees share this many
+            trunks on a table of any size, and the examples are shuffled once per trunk (Gieseke and Igel 2018).
+            Only below its trunk does such a tree have its own sample and inputs.
     """
 
     n_estimators: int = 100
@@ -66,14 +66,14 @@ class RandomForest:
     max_features: str | None = "sqrt"
     max_samples: float | None = None
     bootstrap: bool = True
-    max_trunks: int = 10
+    max_trunks: int | None = None
     seed: int = 42
 
     def __post_init__(self) -> None:
         if self.max_features not in ("sqrt", "log2", None):
             raise ValueError(f"max_features must be sqrt, log2 or None, not {self.max_features!r}")
         check_depth(self.depth)
-        if min(self.n_estimators, self.max_trunks) < 1 or not (self.max_samples is None or self.max_samples > 0):
+        if self.n_estimators < 1 or not all(own is None or own > 0 for own in (self.max_trunks, self.max_samples)):
             raise ValueError(f"n_estimators, max_trunks and max_samples must be positive in {self}")
 
     @staticmethod
@@ -84,6 +84,11 @@ class RandomForest:
     def depth(self) -> int:
         return FULL_DEPTH if self.max_depth is None else self.max_depth
 
+    @property
+    def n_trunks(self) -> int:
+        is_shared = self.max_trunks is not None and self.depth > TRUNK_ONLY_DEPTH
+        return min(self.n_estimators, self.max_trunks) if is_shared else self.n_estimators
+
     def rule(self, fold: Fold) -> SplitRule:
         rule = fold.impurity_rule(self.depth)
         if self.max_features is None:
@@ -117,7 +122,8 @@ def fit_forests(design: Design, learners: Sequence[RandomForest]) -> FittedFores
     is_large = any(fold.n_examples > Limits.of(design.spark).task_rows for fold in folds)
 
     def kind(learner: RandomForest) -> RandomForest:
-        return replace(learner, n_estimators=1, max_depth=1 if is_large and learner.depth <= TRUNK_ONLY_DEPTH else None)
+        grows_apart = learner.depth <= TRUNK_ONLY_DEPTH and (is_large or learner.max_trunks is not None)
+        return replace(learner, n_estimators=1, max_depth=1 if grows_apart else None)
 
     kinds = list(dict.fromkeys(map(kind, learners)))
     views = [View(kinds.index(kind(learner)), 0, learner.n_estimators, learner.depth) for learner in learners]
@@ -129,7 +135,8 @@ def fit_forests(design: Design, learners: Sequence[RandomForest]) -> FittedFores
         )
         for number, forest in enumerate(kinds)
     ]
-    if is_large or 0 < len(folds) * sum(forest.n_estimators for forest in forests) < MIN_TASKS:
+    is_shared = bool(folds) and any(forest.n_trunks < forest.n_estimators for forest in forests)
+    if is_large or is_shared or 0 < len(folds) * sum(forest.n_estimators for forest in forests) < MIN_TASKS:
         examples = examples.repartition(shuffle_width(design.spark), "key").sortWithinPartitions("key", "fold")
         bundles, attempts = _grow_trunks(examples, forests, folds, is_large)
     else:
@@ -165,25 +172,21 @@ def _grow_trunks(
     def is_all_trunk(forest: RandomForest) -> bool:
         return is_large and forest.depth <= TRUNK_ONLY_DEPTH
 
-    def n_trunks(forest: RandomForest) -> int:
-        is_shared = is_large and not is_all_trunk(forest)
-        return min(forest.n_estimators, forest.max_trunks) if is_shared else forest.n_estimators
-
     def branch_size(forest: RandomForest, fold: Fold) -> int:
         if is_all_trunk(forest):
             return 0
-        if n_trunks(forest) == forest.n_estimators:
+        if forest.n_trunks == forest.n_estimators:
             return min(limits.task_rows, math.ceil(fold.n_examples / MIN_TASKS))
         # A trunk counts the examples in its first tree's sample, but a shared branch gets the others too.
         in_sample = -math.expm1(-forest.rate(fold)) if forest.bootstrap else 1
-        return math.ceil(in_sample * limits.task_rows / MIN_TASKS)
+        return math.ceil(in_sample * min(limits.task_rows, fold.n_examples) / MIN_TASKS)
 
     def new_job(key: _TreeKey, attempt: int) -> GrowthJob:
         fold, forest, member = fold_of[key[0]], forests[key[1]], key[2]
         growth = Growth(fold.layout, forest.rule(fold), [forest.member_seed(member)], 1, branch_size(forest, fold))
         return GrowthJob(fold, growth, partial(_trunk_statistics, forest, fold, member, attempt))
 
-    pending = [(fold, i, tree) for fold in fold_of for i, own in enumerate(forests) for tree in range(n_trunks(own))]
+    pending = [(fold, i, tree) for fold in fold_of for i, own in enumerate(forests) for tree in range(own.n_trunks)]
     trunk_bytes = _TRUNK_BYTES_PER_BRANCH * MIN_TASKS * max(fold.n_examples for fold in folds) // limits.task_rows
     packed, jobs, attempts = PackedRows.of(examples), {}, Counter()
     packed.frame.persist()
@@ -199,7 +202,7 @@ def _grow_trunks(
 
     bundles, n_tasks = [], 0
     for (fold, number, first), (_, growth, _) in jobs.items():
-        members = range(first, forests[number].n_estimators, n_trunks(forests[number]))
+        members = range(first, forests[number].n_estimators, forests[number].n_trunks)
         bundles.append(Bundle(fold, number, members, n_tasks, growth.trees, growth.forks))
         n_tasks += len(growth.forks)
     return bundles, attempts
@@ -241,4 +244,7 @@ def _grow_branches(
             records.append(head | trees.to_record())
         return pa.Table.from_pylist(records)
 
-    return group_tasks(trunks.send(examples, is_drawn), trunks.n_tasks).applyInArrow(grow, BRANCH_COLUMNS)
+    def grow_batch(batch: Trunks, rows: DataFrame) -> DataFrame:
+        return group_tasks(batch.send(rows, is_drawn), batch.n_tasks).applyInArrow(grow, BRANCH_COLUMNS)
+
+    return trunks.in_batches(examples, grow_batch)

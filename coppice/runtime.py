@@ -99,6 +99,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store_batch(frame: DataFrame) -> DataFrame:
+    """Materialize ``frame``, and have Spark release its shuffles before the next batch writes its own."""
+    stored = materialize(frame)
+    # The session's setting for this would also reach the jobs that run side by side.
+    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """Settings or per-candidate results as a DataFrame. Absent keys are null."""
     columns = StructType.fromDDL(schema)

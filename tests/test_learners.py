@@ -191,6 +191,25 @@ def test_a_single_tree_is_finished_by_several_tasks(task):
     assert fit(task[0], [DecisionTree()]).branches.count() >= forest.MIN_TASKS
 
 
+@pytest.mark.parametrize("task", ["label"], indirect=True)
+def test_a_deep_forest_of_many_trees_is_the_same_on_a_large_table(limits, task):
+    design, _ = task
+    forests = [RandomForest(n_estimators=12)]
+    expected = scores_of(fit(design, forests).score(design.rows))
+    with limits(taskRows=300):
+        fitted = fit(design, forests)
+    assert [len(bundle.members) for bundle in fitted.trunks.bundles] == [1] * 12
+    np.testing.assert_array_equal(scores_of(fitted.score(design.rows)), expected)
+    with limits(broadcastBytes=10_000):
+        np.testing.assert_array_equal(scores_of(fitted.score(design.rows)), expected)
+
+
+@pytest.mark.parametrize("task", ["label"], indirect=True)
+def test_trunks_are_shared_on_request_on_a_small_table_too(task):
+    trunks = fit(task[0], [RandomForest(n_estimators=12, max_trunks=3)]).trunks
+    assert len(trunks.bundles) == 3 and not trunks.are_bare
+
+
 @pytest.mark.parametrize("task", ["label"], indirect=True)
 def test_a_large_table_is_copied_per_trunk_and_not_per_tree(limits, task):
     design, label = task
