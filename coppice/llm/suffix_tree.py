@@ -1,6 +1,6 @@
 """Scoring texts with a probabilistic suffix tree (Ron, Singer and Tishby, 1996) over words.
 
-The tree grows one level per pass: a context is extended only if it is frequent. A context is then retained if its
+The tree grows one level per pass: a context is extended only if it recurs. A context is then retained if its
 next-word distribution diverges from that of its own suffix, and each word is predicted from the longest retained suffix
 of its history. The tree is never held in one place. Each chunk of the corpus asks for the counts along its own paths.
 """
@@ -38,7 +38,8 @@ class SuffixTree:
 
     Attributes:
         max_depth: most words in a context.
-        min_count: training occurrences that make a context a candidate.
+        min_count: training occurrences that make a context a candidate. A context seen once cannot pass the test
+            below, so at 2 that test alone decides.
         min_divergence: nats by which a candidate must beat its suffix over all its occurrences. Each occurrence is
             left out of its own estimate, so a context gains nothing by memorising words that it saw once.
         skew: the context's share in the mixture with its suffix that the test uses, which keeps it finite.
@@ -46,7 +47,7 @@ class SuffixTree:
     """
 
     max_depth: int = 3
-    min_count: int = 50
+    min_count: int = 2
     min_divergence: float = 3.0
     skew: float = 0.25
     discount: float = 0.9

@@ -76,6 +76,12 @@ def test_scores_equal_those_of_a_tree_held_in_dictionaries(spark, limits, chunk_
     assert len(scored) == len(rows)
 
 
+def test_by_default_a_context_seen_twice_is_retained_if_it_diverges(spark):
+    rows = [(1, "rare pair"), (2, "rare pair"), (3, " ".join(f"w{i}" for i in range(200))), (4, "rare pair")]
+    scored = score_texts(documents(spark, rows), F.expr(HELD_OUT)).filter("held_out").first()
+    assert scored.mean_depth == 1 and scored.score > scored.base_score + 3
+
+
 def test_the_smoothing_rule_gives_distributions():
     tree = PlainTree(map(phrases, range(60)))
     for state in tree.retained:
