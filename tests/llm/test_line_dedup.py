@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from coppice.llm import linking
 from coppice.llm.edit_distance import edit_distance, within_edit_distance, within_edit_distances
 from coppice.llm.line_dedup import FuzzyLines, deduplicate_lines, drop_repeated_lines
 from tests.llm.support import bag, documents, edited, groups_of, odd_rows, prose, with_clashing_columns
@@ -139,6 +140,27 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, limits, sizes):
     assert sum(row.n_removed for row in result.collect()) > 120
 
 
+def test_a_crowd_of_near_copies_is_not_stored_once_per_band(spark, monkeypatch):
+    footer, links_between, n_members = prose(40, "footer"), linking._links_between_groups, []
+
+    def counting(members, *others):
+        n_members.append(members.count())
+        return links_between(members, *others)
+
+    monkeypatch.setattr(linking, "_links_between_groups", counting)
+    result = deduplicate_lines(documents(spark, [(i, with_typos(footer, 2, i)) for i in range(400)]))
+    assert [row.doc_id for row in result.collect() if row.text] == [0]
+    assert sum(n_members) < 400
+
+
+def test_the_cheap_test_passes_every_plausible_pair_and_hardly_any_other():
+    method, lines = FuzzyLines(), [prose(30, i) for i in range(200)]
+    a, b = fingerprints(lines), fingerprints([with_typos(line, i // 4, i) for i, line in enumerate(lines)])
+    passed = method.may_be_plausible(method.outlines(a)[:, :, None], method.outlines(b)[:, None, :])
+    plausible = (a[:, None] == b[None]).sum(axis=2) >= method.min_equal_bytes
+    assert passed[plausible].all() and 100 < plausible.sum() <= passed.sum() < 250
+
+
 def test_case_punctuation_and_spacing_do_not_matter(spark):
     rows = [(2, "own line\nALL rights  reserved!\r\n"), (1, "All rights reserved.\n\nall-rights-reserved")]
     result = deduplicate_lines(documents(spark, rows))
