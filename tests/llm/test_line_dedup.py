@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coppice.llm import linking
+from coppice.llm import line_dedup, linking
 from coppice.llm.edit_distance import edit_distance, within_edit_distance, within_edit_distances
 from coppice.llm.line_dedup import FuzzyLines, deduplicate_lines, drop_repeated_lines
 from tests.llm.support import bag, documents, edited, groups_of, odd_rows, prose, with_clashing_columns
@@ -161,6 +161,13 @@ def test_the_cheap_test_passes_every_plausible_pair_and_hardly_any_other():
     assert passed[plausible].all() and 100 < plausible.sum() <= passed.sum() < 250
 
 
+def test_equal_lines_are_fingerprinted_once(monkeypatch):
+    lines, features, seen = [prose(9, 0), "", prose(9, 1)], line_dedup._features, []
+    expected = np.tile(fingerprints(lines), (50, 1))
+    monkeypatch.setattr(line_dedup, "_features", lambda own: seen.append(len(own)) or features(own))
+    assert np.array_equal(fingerprints(lines * 50), expected) and seen == [3]
+
+
 def test_case_punctuation_and_spacing_do_not_matter(spark):
     rows = [(2, "own line\nALL rights  reserved!\r\n"), (1, "All rights reserved.\n\nall-rights-reserved")]
     result = deduplicate_lines(documents(spark, rows))
