@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coppice.learning import boosting, forest
 from coppice.learning.boosters import AdaBoost, GradientBoosting, NewtonBoosting
-from coppice.learning.branches import View
+from coppice.learning.branches import Trunks, View
 from coppice.learning.design import Design, fit
 from coppice.learning.encoding import Inputs
 from coppice.learning.forest import DecisionTree, RandomForest
@@ -224,6 +224,23 @@ def test_a_large_table_is_copied_per_trunk_and_not_per_tree(limits, task):
     assert np.unique(scores[:, 1:], axis=1).shape[1] == 12 and ((scores[:, 0] > 0.5) == label).mean() > 0.9
 
 
+def test_the_trees_of_a_search_are_grown_and_scored_a_batch_at_a_time(spark, limits, monkeypatch):
+    design, cores = Design(fold_sides(frame(spark, PEOPLE), 2), PEOPLE_INPUTS), spark.sparkContext.defaultParallelism
+    forests = [RandomForest(n_estimators=cores, max_depth=4, max_features=kind) for kind in ("sqrt", "log2", None)]
+    expected, send, n_copies = fitted_scores(design, *forests), Trunks.send, []
+
+    def counting_send(trunks, *others):
+        n_copies.append(trunks.n_tasks)
+        return send(trunks, *others)
+
+    monkeypatch.setattr(forest, "_WALKS_PER_BUNDLE", 1)
+    with limits(taskRows=400):
+        fitted = fit(design, forests)
+    monkeypatch.setattr(Trunks, "send", counting_send)
+    np.testing.assert_array_equal(scores_of(fitted.score(design.rows)), expected)
+    assert n_copies == [2 * cores] * 6
+
+
 def test_a_much_repeated_value_takes_one_bin_and_leaves_the_others_to_the_rest(spark):
     values = np.concatenate([np.zeros(50_000), np.arange(1, 3001), np.full(400, 1500)])
     (edges,) = tiny_design(spark, x=values, label=0).encoding.edges[0]
