@@ -3,7 +3,7 @@ import pytest
 
 from coppice.learning.trees.blocks import Block
 from coppice.learning.trees.draws import scramble
-from coppice.learning.trees.growth import Growth, Sample, grow_in_block
+from coppice.learning.trees.growth import Growth, Sample, grow_by_columns, grow_in_block
 from coppice.learning.trees.histograms import Layout
 from coppice.learning.trees.splitting import SplitRule
 
@@ -40,3 +40,11 @@ def test_testing_whole_columns_reaches_the_leaves_of_single_rows(examples, depth
     block, statistics = examples
     tree = grow_in_block(new_growth(depth), block, [statistics])
     np.testing.assert_array_equal(tree.reach(block.columns), tree.leaves(block.codes)[0])
+
+
+@pytest.mark.parametrize("depth", [1, 4, 10])
+def test_a_tree_grown_by_columns_equals_one_grown_by_rows(examples, monkeypatch, depth):
+    block, statistics = examples
+    tree = grow_by_columns(new_growth(depth), block, statistics)
+    monkeypatch.setattr(Sample, "is_dense", lambda *_: False)
+    np.testing.assert_equal(tree.to_record(), grow_in_block(new_growth(depth), block, [statistics]).to_record())
