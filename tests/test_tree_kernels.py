@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from coppice.learning.trees import draws
 from coppice.learning.trees.blocks import Block
 from coppice.learning.trees.draws import scramble
 from coppice.learning.trees.growth import Growth, Sample, grow_by_columns, grow_in_block
@@ -48,3 +49,9 @@ def test_a_tree_grown_by_columns_equals_one_grown_by_rows(examples, monkeypatch,
     tree = grow_by_columns(new_growth(depth), block, statistics)
     monkeypatch.setattr(Sample, "is_dense", lambda *_: False)
     np.testing.assert_equal(tree.to_record(), grow_in_block(new_growth(depth), block, [statistics]).to_record())
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.8])
+def test_single_rows_are_subsampled_as_by_the_general_inversion(share):
+    keys, n = np.arange(N_ROWS, dtype=np.uint64), np.resize([1.0, 1.0, 1.0, 2.0, 500.0], N_ROWS)
+    np.testing.assert_array_equal(draws.binomial(keys, n, share), draws._any_binomial(keys, n, share))
