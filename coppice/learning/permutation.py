@@ -7,8 +7,9 @@ Those are uniformly random other rows, as under a permutation of the whole colum
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import ratio_or_zero
 from coppice.learning.stored import DECISION_MARGIN, Coder, read_in_groups
+from coppice.learning.trees.histograms import Layout
 from coppice.learning.trees.structure import FEATURE, LEFT, RIGHT, Ensemble
 from coppice.operators.profile import column_roles
 from coppice.operators.skew import group_tasks
@@ -25,6 +27,12 @@ from coppice.runtime import ship_package
 _RING_ROWS = 2048
 _COUNTS = ("n_positive", "tp", "predicted", "shuffled_tp", "shuffled_predicted")
 
+# A bit per leaf is cheaper than a walk up to this many nodes per tree, and fits a task up to this many bits.
+_MASKED_NODES, _MASK_BITS = 1 << 9, 1 << 28
+
+# Gives the scores of some rows when they take other codes of one feature.
+_Rescorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def permutation_importance(
     rows: DataFrame, models: DataFrame, features: Sequence[str], n_shuffles: int = 4, seed: int = 42
@@ -73,19 +81,70 @@ def permutation_importance(
 
 
 def _ring_counts(ensemble: Ensemble, codes: np.ndarray, labels: pa.Array, n_shuffles: int) -> Iterator[tuple]:
-    """The ``_COUNTS`` per feature. Only trees that read it are walked again, and only by rows whose code changes."""
-    is_positive, values = labels.to_numpy() == 1, ensemble.member_values(codes)
-    predicted = ensemble.combine(values) - 0.5 > DECISION_MARGIN
-    nodes = ensemble.trees.nodes
-    for feature, column in enumerate(codes.T):
-        reads = np.logical_or.reduceat((nodes[FEATURE] == feature) & (nodes[LEFT] != nodes[RIGHT]), ensemble.roots)
-        readers, shuffled = ensemble._replace(roots=ensemble.roots[reads]), np.tile(predicted, (n_shuffles, 1))
+    """The ``_COUNTS`` per feature. Only the rows whose code changes are scored again."""
+    n_nodes, n_masks = len(ensemble.trees.values), codes.size + 8 * int(codes.max(axis=0).sum())
+    is_small = n_nodes <= _MASKED_NODES * len(ensemble.roots) and n_nodes * n_masks <= _MASK_BITS
+    scores, rescorers = (_by_masks if is_small and ensemble.combiner != "median" else _by_walks)(ensemble, codes)
+    is_positive, predicted = labels.to_numpy() == 1, scores - 0.5 > DECISION_MARGIN
+    for column, rescore in zip(codes.T, rescorers):
+        shuffled = np.tile(predicted, (n_shuffles, 1))
         for shift, outcome in enumerate(shuffled, 1):
             borrowed = np.roll(column, shift)
-            if reads.any() and len(changed := np.flatnonzero(borrowed != column)):
-                new_codes, new_values = codes[changed], values.take(changed, axis=1)
-                new_codes[:, feature] = borrowed[changed]
-                new_values[reads] = readers.member_values(new_codes)
-                outcome[changed] = ensemble.combine(new_values) - 0.5 > DECISION_MARGIN
+            if len(changed := np.flatnonzero(borrowed != column)):
+                outcome[changed] = rescore(changed, borrowed[changed]) - 0.5 > DECISION_MARGIN
         flags = is_positive, predicted & is_positive, predicted, shuffled & is_positive, shuffled
         yield tuple(map(np.count_nonzero, flags))
+
+
+def _by_walks(ensemble: Ensemble, codes: np.ndarray) -> tuple[np.ndarray, list[_Rescorer]]:
+    """The scores, and per feature a rescorer that walks the trees that read it."""
+    nodes, values = ensemble.trees.nodes, ensemble.member_values(codes)
+
+    def rescore(feature: int, rows: np.ndarray, borrowed: np.ndarray) -> np.ndarray:
+        reads = np.logical_or.reduceat((nodes[FEATURE] == feature) & (nodes[LEFT] != nodes[RIGHT]), ensemble.roots)
+        new_codes, new_values = codes[rows], values.take(rows, axis=1)
+        new_codes[:, feature] = borrowed
+        if reads.any():
+            new_values[reads] = ensemble._replace(roots=ensemble.roots[reads]).member_values(new_codes)
+        return ensemble.combine(new_values)
+
+    return ensemble.combine(values), [partial(rescore, feature) for feature in range(codes.shape[1])]
+
+
+def _by_masks(ensemble: Ensemble, codes: np.ndarray) -> tuple[np.ndarray, list[_Rescorer]]:
+    """The same without a walk: a row reaches the leaves that all its codes allow (Lucchese et al. 2015)."""
+    layout = Layout(tuple((codes.max(axis=0) + 1).tolist()), 0)
+    masks, byte_sums = _leaf_masks(ensemble, layout)
+    own, everything = masks[(codes + layout.offsets).T], np.full((len(codes), masks.shape[1]), 0xFF, np.uint8)
+    before, after = ([*accumulate(side, np.bitwise_and, initial=everything)] for side in (own, own[::-1]))
+    shares = byte_sums.take(before[-1] + 256 * np.arange(masks.shape[1]))
+    sums = shares.sum(axis=1)
+
+    def rescore(feature: int, rows: np.ndarray, borrowed: np.ndarray) -> np.ndarray:
+        reached = (before[feature] & after[-2 - feature])[rows] & masks[layout.offsets[feature] + borrowed]
+        moved = np.flatnonzero(reached != before[-1][rows])
+        row = moved // masks.shape[1]
+        byte = moved - row * masks.shape[1]
+        change = byte_sums.take(reached.take(moved) + 256 * byte) - shares.take(rows.take(row) * masks.shape[1] + byte)
+        return ensemble.from_sum(sums[rows] + np.bincount(row, change, len(rows)), ensemble.weights)
+
+    return ensemble.from_sum(sums, ensemble.weights), [partial(rescore, feature) for feature in range(len(own))]
+
+
+def _leaf_masks(ensemble: Ensemble, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+    """Per slot, a bit for each leaf that its code allows. Per byte of those and its value, the leaves' weighted sum."""
+    trees, level, weights = ensemble.trees, ensemble.roots, ensemble.weights
+    allowed, of_leaves, values = np.ones((len(level), layout.n_slots), bool), [], []
+    while len(level):
+        is_leaf = trees.nodes[LEFT, level] == level
+        of_leaves.append(allowed[is_leaf])
+        values.append((weights * trees.values[level])[is_leaf])
+        parents, weights, allowed = level[~is_leaf], np.tile(weights[~is_leaf], 2), np.tile(allowed[~is_leaf], (2, 1))
+        tested = np.flatnonzero(trees.nodes[FEATURE, parents, None] == layout.slot_feature.astype(np.int32))
+        parent, slot = np.divmod(tested, layout.n_slots)
+        goes_left = trees.follow(layout.slot_code[slot], parents[parent]) == trees.nodes[LEFT, parents][parent]
+        allowed[parent + goes_left * len(parents), slot] = False
+        level = trees.nodes[LEFT:, parents].ravel()
+    values, bits = np.concatenate(values), np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0)
+    byte_sums = np.einsum("lb,bv->lv", np.pad(values, (0, -len(values) % 8)).reshape(-1, 8), bits)
+    return np.ascontiguousarray(np.packbits(np.concatenate(of_leaves), axis=0).T), byte_sums.ravel()

@@ -92,13 +92,13 @@ class Trees:
 
     def step(self, codes: np.ndarray, starts: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Move rows one level down from the nodes ``at``. ``starts`` are their offsets in flat ``codes``."""
-        return self._follow(codes.take(starts + self.nodes[FEATURE].take(at)), at)
+        return self.follow(codes.take(starts + self.nodes[FEATURE].take(at)), at)
 
     def descend(self, columns: np.ndarray, at: np.ndarray, parents: np.ndarray) -> np.ndarray:
         """Move all rows one level down from ``parents``, the inner nodes in ``at``. Codes lie feature by feature."""
         if len(parents) * (len(at) + _SCAN_OVERHEAD) > _SCANNED_NODES * len(at):
             at = at.astype(np.intp, copy=False)
-            return self._follow(columns.take(self.nodes[FEATURE].take(at) * np.intp(len(at)) + np.arange(len(at))), at)
+            return self.follow(columns.take(self.nodes[FEATURE].take(at) * np.intp(len(at)) + np.arange(len(at))), at)
         kind = np.min_scalar_type(len(self.values)).type
         at, tests = at.astype(kind), self.nodes[:, parents].T.tolist()
         for node, (feature, low, high, mask_start, left, right) in zip(parents.tolist(), tests):
@@ -108,10 +108,11 @@ class Trees:
                 at ^= (here & (column >= low) & (column <= high)).view(np.uint8) * kind(right ^ left)
             elif len(rows := np.flatnonzero(here)):
                 own = column.take(rows)
-                at[rows] = self._follow(np.arange(int(own.max()) + 1), node).astype(kind).take(own)
+                at[rows] = self.follow(np.arange(int(own.max()) + 1), node).astype(kind).take(own)
         return at
 
-    def _follow(self, code: np.ndarray, at: np.ndarray | int) -> np.ndarray:
+    def follow(self, code: np.ndarray, at: np.ndarray | int) -> np.ndarray:
+        """The children to which the nodes ``at`` send a ``code`` of their feature."""
         nodes = self.nodes
         right = (code < nodes[LOW].take(at)) | (code > nodes[HIGH].take(at))
         if len(self.masks) > 1:
@@ -193,6 +194,10 @@ class Ensemble(NamedTuple):
         weighted = np.zeros(values.shape[1])
         for weight, row in zip(weights, values):
             weighted += weight * row
+        return self.from_sum(weighted, weights)
+
+    def from_sum(self, weighted: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The prediction of members with these ``weights`` from the weighted sum of their values. Not for a median."""
         if self.combiner == "mean":
             return weighted / np.cumsum(weights)[-1]
         if self.combiner == "logistic":

@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from coppice.learning import permutation
 from coppice.learning.permutation import permutation_importance
-from coppice.learning.stored import score_with_stored
+from coppice.learning.stored import Coder, score_with_stored
 from coppice.plans.datasets import labelled_census, stored_models
 from coppice.sources.tables import FEATURES
 from coppice.tuning.importance import forest_effects
@@ -73,3 +74,26 @@ def test_without_people_every_feature_is_listed_with_zeros(spark, small_data):
     models = stored_models(spark, small_data, "classify")
     rows = permutation_importance(labelled_census(spark, small_data).limit(0), models, FEATURES).collect()
     assert len(rows) == 14 * models.count() and {row[2:] for row in rows} == {(0, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("combiner", ["mean", "logistic"])
+def test_leaf_masks_give_the_scores_of_walking_the_trees(combiner):
+    random = np.random.default_rng(0)
+
+    def split(at):
+        test = {"threshold": random.integers(9), "left_levels": list(random.choice(list("pqrs"), 2))}
+        children = {"left_node": 2 * at + 1, "right_node": 2 * at + 2, "missing_left": random.random() < 0.5}
+        return {"feature": random.choice(["text", "x", "y"]), **test, **children}
+
+    def member(n_splits):
+        leaves = [{"feature": None, "leaf_value": value} for value in random.random(n_splits + 1)]
+        return {"weight": random.random(), "nodes": [*map(split, range(n_splits)), *leaves]}
+
+    model = {"members": [*map(member, (0, 1, 7, 20, 90))], "combiner": combiner, "base_score": -1.0}
+    ensemble, codes = Coder.of([model], ["text"], ["x", "y", "unread"]).ensemble(model), random.integers(0, 6, (300, 4))
+    scores, masked = permutation._by_masks(ensemble, codes)
+    expected, walked = permutation._by_walks(ensemble, codes)
+    np.testing.assert_allclose(scores, expected, rtol=1e-13)
+    rows = np.arange(0, 300, 2)
+    for column, by_masks, by_walks in zip(codes.T, masked, walked, strict=True):
+        np.testing.assert_allclose(by_masks(rows, column[rows + 1]), by_walks(rows, column[rows + 1]), rtol=1e-13)
