@@ -5,6 +5,7 @@ Workers deliver at least once, so both logs may hold copies of a row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.columns import nan_to_null
 from coppice.functions.trial_scores import STUDY
+from coppice.runtime import Limits
 
 PREDICTION_KEY = ["eval_id", "model", "fold", "row_id"]
 FOLD_SCORE_KEY = ["trial_id", "fold", "side", "metric"]
@@ -43,9 +45,12 @@ def summarize_fold_scores(fold_scores: DataFrame) -> DataFrame:
 def labelled_predictions(predictions: DataFrame, labelled: DataFrame, outcome: str = "prediction") -> DataFrame:
     """Each logged row with an ``outcome`` once, beside the ``label`` of its row. Works on streams too."""
     logged = predictions.dropna(subset=outcome)
-    # In a batch, one partitioning serves both the search for copies and the join.
-    distinct = (logged if logged.isStreaming else logged.repartition("row_id")).distinct()
-    return distinct.join(labelled.select("row_id", "label"), "row_id")
+    if not logged.isStreaming:
+        # One partitioning serves both the search for copies and the join. Both hold a partition's rows in memory.
+        spark = logged.sparkSession
+        n_partitions = math.ceil(predictions.count() / Limits.of(spark).task_rows)
+        logged = logged.repartition(max(n_partitions, spark.sparkContext.defaultParallelism), "row_id")
+    return logged.distinct().join(labelled.select("row_id", "label"), "row_id")
 
 
 def held_out_probabilities(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
