@@ -44,13 +44,15 @@ def summarize_fold_scores(fold_scores: DataFrame) -> DataFrame:
 
 def labelled_predictions(predictions: DataFrame, labelled: DataFrame, outcome: str = "prediction") -> DataFrame:
     """Each logged row with an ``outcome`` once, beside the ``label`` of its row. Works on streams too."""
-    logged = predictions.dropna(subset=outcome)
+    logged, labels = predictions.dropna(subset=outcome), labelled.select("row_id", "label")
     if not logged.isStreaming:
         # One partitioning serves both the search for copies and the join. Both hold a partition's rows in memory.
         spark = logged.sparkSession
         n_partitions = math.ceil(predictions.count() / Limits.of(spark).task_rows)
         logged = logged.repartition(max(n_partitions, spark.sparkContext.defaultParallelism), "row_id")
-    return logged.distinct().join(labelled.select("row_id", "label"), "row_id")
+        # Two columns of a wide table look small enough to broadcast, but they grow with the table.
+        labels = labels.hint("merge")
+    return logged.distinct().join(labels, "row_id")
 
 
 def held_out_probabilities(predictions: DataFrame, models: Sequence[str]) -> DataFrame:

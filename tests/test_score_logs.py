@@ -9,3 +9,4 @@ def test_partitions_of_the_prediction_log_stay_bounded(spark, limits):
         rows = labelled_predictions(log, spark.range(4000).selectExpr("id AS row_id", "1 AS label"))
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) <= 200
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
