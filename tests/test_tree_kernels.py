@@ -55,3 +55,10 @@ def test_a_tree_grown_by_columns_equals_one_grown_by_rows(examples, monkeypatch,
 def test_single_rows_are_subsampled_as_by_the_general_inversion(share):
     keys, n = np.arange(N_ROWS, dtype=np.uint64), np.resize([1.0, 1.0, 1.0, 2.0, 500.0], N_ROWS)
     np.testing.assert_array_equal(draws.binomial(keys, n, share), draws._any_binomial(keys, n, share))
+
+
+@pytest.mark.parametrize("depth", [1, 4, 10])
+def test_growing_a_tree_gives_its_values_for_drawn_and_other_examples(examples, depth):
+    (block, statistics), predicted = examples, np.full(N_ROWS, np.nan)
+    tree = grow_by_columns(new_growth(depth), block, statistics, predicted)
+    np.testing.assert_array_equal(predicted, tree.values[tree.leaves(block.codes)[0]])
