@@ -1,12 +1,14 @@
 import numpy as np
 import pytest
 
+from coppice.learning import ensembles
 from coppice.learning.trees import draws
 from coppice.learning.trees.blocks import Block
 from coppice.learning.trees.draws import scramble
 from coppice.learning.trees.growth import Growth, Sample, grow_by_columns, grow_in_block
 from coppice.learning.trees.histograms import Layout
 from coppice.learning.trees.splitting import SplitRule
+from coppice.learning.trees.structure import Ensemble, Trees
 
 N_ROWS = 60_000
 LAYOUT = Layout((3, 9, 40, 5, 300, 70), n_text=3, level_sets=True)
@@ -62,3 +64,16 @@ def test_growing_a_tree_gives_its_values_for_drawn_and_other_examples(examples,
     (block, statistics), predicted = examples, np.full(N_ROWS, np.nan)
     tree = grow_by_columns(new_growth(depth), block, statistics, predicted)
     np.testing.assert_array_equal(predicted, tree.values[tree.leaves(block.codes)[0]])
+
+
+@pytest.mark.parametrize("depths", [(), (1,), (3, 2), (4, 5), (6, 1), (10, 3)])
+@pytest.mark.parametrize("room", [0, 1 << 20])
+def test_shortcuts_give_the_values_of_walking_each_tree(examples, monkeypatch, depths, room):
+    block, statistics = examples
+    members = [Trees.of_leaves(1), *(grow_by_columns(new_growth(depth), block, statistics) for depth in depths)]
+    ensemble, shortcuts = Ensemble.of(members, [1.0] * len(members), "sum", 0.0), ensembles._TaskShortcuts()
+    monkeypatch.setattr(ensembles, "_SHORTCUT_BYTES", room)
+    for codes in (block.codes[:100] % 3, block.codes):
+        values = shortcuts.member_values({(0, 0): ensemble}, (0, 0), codes)
+        np.testing.assert_array_equal(values, ensemble.member_values(codes))
+    assert bool(shortcuts._known) == bool(room)
