@@ -32,6 +32,9 @@ class _Additive(Booster):
     def fits_means(self) -> bool:
         return self.subsample == 1
 
+    def draws_rows(self, fold: Fold) -> bool:
+        return self.subsample < 1
+
     def combiner(self, fold: Fold) -> str:
         return "sum" if fold.regression else "logistic"
 
@@ -118,6 +121,9 @@ class AdaBoost(Booster):
 
     measures_errors = True
 
+    def draws_rows(self, fold: Fold) -> bool:
+        return fold.regression
+
     def combiner(self, fold: Fold) -> str:
         return "median" if fold.regression else "mean"
 

@@ -21,13 +21,13 @@ CACHED_ROWS = 1 << 15
 
 @dataclass(frozen=True)
 class Block:
-    """Examples of one fold. ``is_whole`` says that the fold has no others."""
+    """Examples of one fold. ``is_whole`` says that the fold has no others. Only random draws need a ``key``."""
 
     layout: Layout
     codes: np.ndarray
     label: np.ndarray
     n: np.ndarray
-    key: np.ndarray
+    key: np.ndarray | None
     is_whole: bool = False
 
     @classmethod
@@ -35,13 +35,18 @@ class Block:
         label, n, key = (examples[name].to_numpy() for name in ("label", "n", "key"))
         return cls(layout, to_matrix(examples["codes"]), label, n.astype(float), key.view(np.uint64), is_whole)
 
+    def __reduce__(self) -> tuple:
+        """Leaves the derived tables behind when a block is cached."""
+        return Block, (self.layout, self.codes, self.label, self.n, self.key, self.is_whole)
+
     def compact(self) -> Block:
-        """The same examples with their codes laid out as ``columns``, which are then free to get."""
-        return replace(self, codes=self.columns.T)
+        """The same examples with their codes laid out as ``columns``, and whole numbers in the narrowest type."""
+        return replace(self, codes=self.columns.T, label=_narrow(self.label), n=_narrow(self.n))
 
     def outcomes(self, rows: np.ndarray | slice) -> Block:
         """Some examples without their codes, which is all that their statistics depend on."""
-        return Block(self.layout, self.codes[:0], self.label[rows], self.n[rows], self.key[rows])
+        label, n = (own[rows].astype(float, copy=False) for own in (self.label, self.n))
+        return Block(self.layout, self.codes[:0], label, n, None if self.key is None else self.key[rows])
 
     @cached_property
     def columns(self) -> np.ndarray:
@@ -109,3 +114,9 @@ class Block:
 
 def cached_parts(n_rows: int) -> list[slice]:
     return [slice(start, start + CACHED_ROWS) for start in range(0, max(1, n_rows), CACHED_ROWS)]
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    clipped = values.clip(0, np.iinfo(np.uint32).max)
+    whole = clipped.astype(np.min_scalar_type(int(clipped.max(initial=0))))
+    return whole if np.array_equal(whole, values) else values

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Generator, Hashable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from operator import itemgetter
 from typing import NamedTuple
@@ -47,7 +48,7 @@ class _Request(NamedTuple):
         return self.growth.trees.nbytes + len(self.positions) * self.growth.layout.n_slots * _CELL_BYTES
 
 
-def shard_examples(examples: DataFrame, folds: Sequence[Fold]) -> RDD[dict[int, Block]]:
+def shard_examples(examples: DataFrame, folds: Sequence[Fold], with_keys: bool) -> RDD[dict[int, Block]]:
     """One element per partition: a bounded share of the examples, as a block per fold."""
     shard_rows = Limits.of(examples.sparkSession).task_rows / 4
     n_shards = max(MIN_SHARDS, math.ceil(sum(fold.n_examples for fold in folds) / shard_rows))
@@ -59,7 +60,8 @@ def shard_examples(examples: DataFrame, folds: Sequence[Fold]) -> RDD[dict[int,
     def unpack(packed: Row) -> dict[int, Block]:
         rows = deserialize(packed.rows)
         parts = ((fold, rows.filter(pc.equal(rows["fold"], fold.number))) for fold in folds)
-        return {fold.number: Block.from_arrow(own, fold.layout).compact() for fold, own in parts if own}
+        blocks = {fold.number: Block.from_arrow(own, fold.layout).compact() for fold, own in parts if own}
+        return blocks if with_keys else {number: replace(block, key=None) for number, block in blocks.items()}
 
     return dealt.groupBy("shard").applyInArrow(pack, "rows binary").rdd.map(unpack)
 
@@ -78,12 +80,12 @@ def reduce_in_order[T](parts: RDD[T], merge: Callable[[list[T]], T]) -> T:
 def grow_on_shards[S](
     shards: RDD[S],
     growths: Mapping[Hashable, Growth],
-    examples_of: Callable[[S, Hashable], tuple[Block, np.ndarray] | None],
+    examples_of: Callable[[S, Hashable], tuple[Block, Callable] | None],
     budget: int,
 ) -> None:
     """Finish single trees, which share their passes. What reaches this process at once stays within ``budget``.
 
-    ``examples_of(shard, tree)`` gives the shard's block and statistics for a tree, if it has any.
+    ``examples_of(shard, tree)`` gives the shard's block for a tree, if any, and a function from rows to statistics.
     """
     budget //= FAN_IN
     steps = {tree: _steps(growth, budget) for tree, growth in growths.items()}
@@ -127,13 +129,15 @@ def _add_up(shard: object, requests: Sequence[_Request], examples_of: Callable)
         if (own := examples_of(shard, tree)) is None:
             answers.append(None)
             continue
-        block, statistics = own
+        block, statistics_of = own
         position_of_node = np.full(len(growth.trees.values), -1)
         position_of_node[growth.frontier.node[positions]] = positions
         at = growth.trees.reach(block.columns)
-        rows = np.flatnonzero((position_of_node >= 0).take(at) & (statistics[WEIGHT] > 0))
-        sample = Sample(block, rows, statistics.take(rows, axis=1))
-        cells = growth.histogram(sample, position_of_node.take(at.take(rows)))
+        rows = np.flatnonzero((position_of_node >= 0).take(at))
+        sample = Sample(block, rows, statistics_of(rows if len(rows) < len(at) else slice(None)))
+        if not (is_drawn := sample.statistics[WEIGHT] > 0).all():
+            sample = sample.select(np.flatnonzero(is_drawn))
+        cells = growth.histogram(sample, position_of_node.take(at.take(sample.rows)))
         answers.append((cells.node * growth.layout.n_slots + cells.slot, cells.sums))
     return answers
 
