@@ -8,7 +8,7 @@ same models.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import batched
@@ -257,10 +257,10 @@ class _ShardedExamples:
     executor's shards are rebuilt by applying a few trees.
     """
 
-    def __init__(self, blocks: RDD[dict[int, Block]], budget: int):
+    def __init__(self, blocks: RDD[tuple[int, dict[int, Block]]], budget: int):
         self._blocks = blocks
         self._budget = budget
-        self._shards = blocks.map(lambda own: _Shard(own, {}, {}))
+        self._shards = blocks.mapValues(lambda own: _Shard(own, {}, {}))
         self._cached: list[RDD] = []
         self._n_rounds = 0
 
@@ -274,22 +274,36 @@ class _ShardedExamples:
         """Grow one tree per run, and measure the errors of those whose booster asks for them."""
         self._n_rounds += 1
         if self._n_rounds % CHECKPOINT_EVERY == 0:
-            states = self._shards.map(lambda shard: shard.states)
+            states = self._shards.mapValues(lambda shard: shard.states)
             states.checkpoint()
             states.count()
-            self._shards = self._blocks.zip(states).map(lambda pair: _Shard(*pair, {}))
-        self._shards = self._shards.map(partial(_Shard.begin, rounds=rounds))
+            self._shards = states.union(self._blocks).mapPartitions(_rejoin, preservesPartitioning=True)
+        self._shards = self._shards.mapValues(partial(_Shard.begin, rounds=rounds))
         self._cached.append(self._shards.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        grow_on_shards(self._shards, growths, _Shard.examples_of, self._budget)
+        shards = self._shards.values()
+        grow_on_shards(shards, growths, _Shard.examples_of, self._budget)
         self._release(keep=1)
         trees = {key: (own, growths[key].trees) for key, own in rounds.items() if own.booster.measures_errors}
-        return reduce_in_order(self._shards.map(partial(_Shard.errors, trees=trees)), _merge_errors) if trees else {}
+        return reduce_in_order(shards.map(partial(_Shard.errors, trees=trees)), _merge_errors) if trees else {}
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
 
 
+def _rejoin(halves: Iterable[tuple[int, dict]]) -> Iterator[tuple[int, _Shard]]:
+    """Shards from a partition of a union, in which their states precede their blocks.
+
+    A union of RDDs with one partitioner pairs their partitions. ``zip`` would take three Python workers per task.
+    """
+    states = {}
+    for number, half in halves:
+        if number in states:
+            yield number, _Shard(half, states.pop(number), {})
+        else:
+            states[number] = half
+
+
 def _merge_errors(parts: list[dict[_RunKey, Errors]]) -> dict[_RunKey, Errors]:
     merged: dict[_RunKey, Errors] = {}
     for key, errors in (item for part in parts for item in part.items()):

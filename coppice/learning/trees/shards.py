@@ -48,14 +48,14 @@ class _Request(NamedTuple):
         return self.growth.trees.nbytes + len(self.positions) * self.growth.layout.n_slots * _CELL_BYTES
 
 
-def shard_examples(examples: DataFrame, folds: Sequence[Fold], with_keys: bool) -> RDD[dict[int, Block]]:
-    """One element per partition: a bounded share of the examples, as a block per fold."""
+def shard_examples(examples: DataFrame, folds: Sequence[Fold], with_keys: bool) -> RDD[tuple[int, dict[int, Block]]]:
+    """Bounded shares of the examples, each as a block per fold, partitioned and sorted by their numbers."""
     shard_rows = Limits.of(examples.sparkSession).task_rows / 4
     n_shards = max(MIN_SHARDS, math.ceil(sum(fold.n_examples for fold in folds) / shard_rows))
     dealt = examples.withColumn("shard", F.pmod("key", F.lit(n_shards)).cast("int")).repartitionById(n_shards, "shard")
 
     def pack(rows: pa.Table) -> pa.Table:
-        return pa.table({"rows": [serialize(rows.sort_by("key"))]})
+        return pa.table({"shard": rows["shard"][:1], "rows": [serialize(rows.sort_by("key"))]})
 
     def unpack(packed: Row) -> dict[int, Block]:
         rows = deserialize(packed.rows)
@@ -63,7 +63,9 @@ def shard_examples(examples: DataFrame, folds: Sequence[Fold], with_keys: bool)
         blocks = {fold.number: Block.from_arrow(own, fold.layout).compact() for fold, own in parts if own}
         return blocks if with_keys else {number: replace(block, key=None) for number, block in blocks.items()}
 
-    return dealt.groupBy("shard").applyInArrow(pack, "rows binary").rdd.map(unpack)
+    packed = dealt.groupBy("shard").applyInArrow(pack, "shard int, rows binary")
+    shards = packed.rdd.map(lambda row: (row.shard, unpack(row))).partitionBy(n_shards, int)
+    return shards.mapPartitions(partial(sorted, key=itemgetter(0)), preservesPartitioning=True)
 
 
 def reduce_in_order[T](parts: RDD[T], merge: Callable[[list[T]], T]) -> T:

@@ -1,5 +1,6 @@
 import pickle
 
+import numpy as np
 import pytest
 
 from coppice.learning import boosting
@@ -34,3 +35,12 @@ def test_a_pass_reads_little_more_than_codes_and_states(design, monkeypatch):
     sizes = watch_rounds(monkeypatch, lambda own: own.map(pickle.dumps).map(len).sum())
     boosting.fit_boosters(design, [GradientBoosting(n_estimators=2, max_depth=1)])
     assert len(sizes) == 2 and max(sizes) < 13 * N_ROWS
+
+
+def test_checkpointed_states_rejoin_their_blocks_without_a_zip(design, monkeypatch):
+    boosters = [GradientBoosting(n_estimators=3, max_depth=1)]
+    expected = boosting.fit_boosters(design, boosters).ensembles[0, 0].trees.to_record()
+    monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 3)
+    lineages = watch_rounds(monkeypatch, lambda own: own.toDebugString())
+    np.testing.assert_equal(boosting.fit_boosters(design, boosters).ensembles[0, 0].trees.to_record(), expected)
+    assert b"PartitionerAwareUnion" in lineages[-1] and b"Zipped" not in lineages[-1]
