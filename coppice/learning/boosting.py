@@ -203,7 +203,7 @@ def fit_boosters(design: Design, learners: Sequence[Booster]) -> FittedEnsembles
         return FittedEnsembles(_boost_in_tasks(examples, runs), views)
 
     with_keys = any(run.booster.draws_rows(run.fold) for run in runs)
-    blocks = shard_examples(examples, folds, with_keys).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = shard_examples(examples, folds, len(boosters), with_keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for together in batched(runs, _RUNS_AT_ONCE):
             with _ShardedExamples(blocks, Limits.of(design.spark).broadcast_bytes) as sharded:

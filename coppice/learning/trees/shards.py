@@ -9,7 +9,7 @@ order, so floating-point sums are the same in every run.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Generator, Hashable, Mapping, Sequence
+from collections.abc import Callable, Generator, Hashable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from operator import itemgetter
@@ -31,8 +31,10 @@ from coppice.learning.trees.splitting import Splits
 from coppice.runtime import Limits, within_budget
 
 MIN_SHARDS = 4
-# How many partial results meet in one place.
-FAN_IN = 16
+# How many partial results meet in one place, and how many may if they are small.
+FAN_IN, _SMALL_FAN_IN = 16, 64
+# Beyond so many tasks in a pass, a task goes through several shards, up to this number divided by that of the fits.
+MIN_TASKS, _SHARDS_PER_TASK = 24, 10
 _CELL_BYTES = 32
 
 
@@ -48,10 +50,13 @@ class _Request(NamedTuple):
         return self.growth.trees.nbytes + len(self.positions) * self.growth.layout.n_slots * _CELL_BYTES
 
 
-def shard_examples(examples: DataFrame, folds: Sequence[Fold], with_keys: bool) -> RDD[tuple[int, dict[int, Block]]]:
+def shard_examples(
+    examples: DataFrame, folds: Sequence[Fold], n_fits: int, with_keys: bool
+) -> RDD[tuple[int, dict[int, Block]]]:
     """Bounded shares of the examples, each as a block per fold, partitioned and sorted by their numbers."""
     shard_rows = Limits.of(examples.sparkSession).task_rows / 4
     n_shards = max(MIN_SHARDS, math.ceil(sum(fold.n_examples for fold in folds) / shard_rows))
+    n_tasks = max(min(n_shards, MIN_TASKS), math.ceil(n_shards / max(1, _SHARDS_PER_TASK // n_fits)))
     dealt = examples.withColumn("shard", F.pmod("key", F.lit(n_shards)).cast("int")).repartitionById(n_shards, "shard")
 
     def pack(rows: pa.Table) -> pa.Table:
@@ -64,17 +69,21 @@ def shard_examples(examples: DataFrame, folds: Sequence[Fold], with_keys: bool)
         return blocks if with_keys else {number: replace(block, key=None) for number, block in blocks.items()}
 
     packed = dealt.groupBy("shard").applyInArrow(pack, "shard int, rows binary")
-    shards = packed.rdd.map(lambda row: (row.shard, unpack(row))).partitionBy(n_shards, int)
+    shards = packed.rdd.map(lambda row: (row.shard, unpack(row))).partitionBy(n_tasks, int)
     return shards.mapPartitions(partial(sorted, key=itemgetter(0)), preservesPartitioning=True)
 
 
-def reduce_in_order[T](parts: RDD[T], merge: Callable[[list[T]], T]) -> T:
-    """Merge one element per partition in a tree of fixed shape, whatever the order in which tasks finish."""
-    numbered = parts.mapPartitionsWithIndex(lambda index, own: ((index, part) for part in own))
-    n_parts = parts.getNumPartitions()
-    while n_parts > FAN_IN:
-        n_parts = math.ceil(n_parts / FAN_IN)
-        grouped = numbered.groupBy(lambda pair: pair[0] // FAN_IN, n_parts, int)
+def reduce_in_order[T](parts: RDD[T], merge: Callable[[list[T]], T], fan_in: int = FAN_IN) -> T:
+    """Merge a few elements per partition in a tree of fixed shape, whatever the order in which tasks finish."""
+
+    def of_partition(index: int, own: Iterable[T]) -> list[tuple[int, T]]:
+        own = list(own)
+        return [(index, merge(own) if len(own) > 1 else own[0])] if own else []
+
+    numbered, n_parts = parts.mapPartitionsWithIndex(of_partition), parts.getNumPartitions()
+    while n_parts > fan_in:
+        n_parts = math.ceil(n_parts / fan_in)
+        grouped = numbered.groupBy(lambda pair: pair[0] // fan_in, n_parts, int)
         numbered = grouped.mapValues(lambda pairs: merge([part for _, part in sorted(pairs, key=itemgetter(0))]))
     return merge(numbered.values().collect())
 
@@ -97,7 +106,9 @@ def grow_on_shards[S](
         for together in within_budget(asked, _Request.size, budget):
             parts = shards.map(partial(_add_up, requests=together, examples_of=examples_of))
             widths = [request.growth.layout.n_slots for request in together]
-            for request, width, (keys, sums) in zip(together, widths, reduce_in_order(parts, _merge)):
+            is_small = sum(map(_Request.size, together)) * _SMALL_FAN_IN <= budget * FAN_IN
+            answers = reduce_in_order(parts, _merge, _SMALL_FAN_IN if is_small else FAN_IN)
+            for request, width, (keys, sums) in zip(together, widths, answers):
                 positions = steps[request.tree].send(Histogram(*np.divmod(keys, width), sums))
                 if len(positions):
                     requests.append(request._replace(positions=positions))

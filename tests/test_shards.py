@@ -44,3 +44,13 @@ def test_checkpointed_states_rejoin_their_blocks_without_a_zip(design, monkeypat
     lineages = watch_rounds(monkeypatch, lambda own: own.toDebugString())
     np.testing.assert_equal(boosting.fit_boosters(design, boosters).ensembles[0, 0].trees.to_record(), expected)
     assert b"PartitionerAwareUnion" in lineages[-1] and b"Zipped" not in lineages[-1]
+
+
+def test_many_shards_share_tasks_and_give_the_same_trees(design, limits, monkeypatch):
+    boosters = [GradientBoosting(n_estimators=3, max_depth=1, subsample=0.8)]
+    expected = boosting.fit_boosters(design, boosters).ensembles[0, 0].trees.to_record()
+    monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 3)
+    shapes = watch_rounds(monkeypatch, lambda own: (own.count(), own.getNumPartitions()))
+    with limits(taskRows=1000):
+        np.testing.assert_equal(boosting.fit_boosters(design, boosters).ensembles[0, 0].trees.to_record(), expected)
+    assert shapes == [(40, 24)] * 3
