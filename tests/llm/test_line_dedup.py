@@ -153,6 +153,20 @@ def test_a_crowd_of_near_copies_is_not_stored_once_per_band(spark, monkeypatch):
     assert sum(n_members) < 400
 
 
+def test_lines_that_share_a_passage_are_stored_at_most_once_per_lead(spark, monkeypatch):
+    passage, links_between, copies = prose(14, "passage"), linking._links_between_groups, Counter()
+
+    def counting(members, *others):
+        copies.update(row.node for row in members.collect())
+        return links_between(members, *others)
+
+    monkeypatch.setattr(linking, "_links_between_groups", counting)
+    lines = [f"{passage} {prose(8, i)}" for i in range(150)]
+    rows = list(enumerate(lines + [with_typos(line, 5, i) for i, line in enumerate(lines[:30])]))
+    assert bag(deduplicate_lines(documents(spark, rows)), "doc_id", "text") == brute_force(rows)
+    assert 1 < max(copies.values()) <= FuzzyLines().leads
+
+
 def test_the_cheap_test_passes_every_plausible_pair_and_hardly_any_other():
     method, lines = FuzzyLines(), [prose(30, i) for i in range(200)]
     a, b = fingerprints(lines), fingerprints([with_typos(line, i // 4, i) for i, line in enumerate(lines)])
