@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from coppice.learning.trees.draws import scramble
+from coppice.llm import linking
 from coppice.llm.weighted_minhash import WeightedMinHash, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import bag, documents, edited, groups_of, id_order, odd_rows, prose, words_of
 
@@ -62,3 +63,11 @@ def test_dropping_keeps_one_whole_row_of_each_class(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_words(spark, rows):
     assert near_duplicate_classes(documents(spark, rows)).collect() == [(1, 1, 1, True)] * len(rows)
+
+
+def test_copies_that_their_hubs_have_joined_cause_no_waves_of_payloads(spark, monkeypatch):
+    base, deal, waves = prose(2000, "base"), linking._deal_into_tiles, []
+    monkeypatch.setattr(linking, "_WAVE_BYTES", 1 << 20)
+    monkeypatch.setattr(linking, "_deal_into_tiles", lambda wave: waves.append(wave) or deal(wave))
+    classes = near_duplicate_classes(documents(spark, [(i, edited(base, 1, i)) for i in range(12)]))
+    assert bag(classes, "class_id", "class_size") == {(0, 12): 12} and len(waves) == 1
