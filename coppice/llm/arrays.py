@@ -49,6 +49,15 @@ def to_list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.List
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """The first byte of all values, then the second, and so on. Small numbers compress far better that way."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.copy().tobytes()
+
+
+def from_planes(planes: pa.Buffer, kind: str) -> np.ndarray:
+    return np.column_stack(tuple(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1))).view(kind)[:, 0]
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(sizes) + 1, np.int64)
     np.cumsum(sizes, out=offsets[1:])
@@ -77,6 +86,23 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The order that sorts unsigned 64-bit hashes. Sorting their high bits with their places beats ``argsort``."""
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    nearly = hashes.take(order)
+    return order.take(nearly.argsort(kind="stable")) if (nearly[1:] < nearly[:-1]).any() else order
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and where each given one is among them."""
+    order = hash_order(hashes)
+    ordered, is_new, places = hashes.take(order), np.ones(len(order), bool), np.empty(len(order), np.int64)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new), places
+
+
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive ranges of items, each of which exceeds ``budget`` by less than its last item."""
     for start, stop in pairwise(run_offsets(offsets_of(sizes)[:-1] // budget).tolist()):

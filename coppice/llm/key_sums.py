@@ -15,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.arrays import Blobs, offsets_of, run_offsets, segment_sums, to_binary
+from coppice.llm.arrays import Blobs, hash_order, offsets_of, run_offsets, segment_sums, to_binary
 from coppice.llm.frames import by_task, settle
 
 FAN_IN = 1 << 14
-QUESTION_COLUMNS = "sender long, place long, keys binary, values binary"
+QUESTION_COLUMNS = "sender long, place long, keys binary, steps binary, values binary"
 _ANSWER_COLUMNS = "sender long, place long, payload binary"
+# So many bytes of a key travel as they are. The rest is a small step up from the key before, centred for one varint.
+_LOW_BYTES, _STEP_CENTRE = 5, 64
 
 
 class Sums(NamedTuple):
@@ -49,9 +51,9 @@ def pack_question(sender: int, keys: np.ndarray, values: np.ndarray, n_ranges: i
     """Ascending 64-bit hashes and a row of integers for each, as one row per ``place``, which is a range of hashes."""
     ranges = ((keys >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
     bounds = run_offsets(ranges)
-    packed = to_binary(keys, bounds), pack_integers(values, bounds * values.shape[1])
+    packed = *_pack_keys(keys, bounds), pack_integers(values, bounds * values.shape[1])
     places = ranges[bounds[:-1]]
-    return pa.table([np.full(len(places), sender), places, *packed], ["sender", "place", "keys", "values"])
+    return pa.table([np.full(len(places), sender), places, *packed], ["sender", "place", "keys", "steps", "values"])
 
 
 def answer_questions(questions: DataFrame, n_senders: int, n_ranges: int, width: int) -> DataFrame:
@@ -80,9 +82,9 @@ class _Merged:
 
     def __init__(self, questions: pa.Table, width: int):
         self._questions = questions
-        data, offsets = Blobs.of(questions["keys"])
-        self._offsets, self._order = offsets // 8 * width, np.argsort(data.view(np.uint64))
-        keys = data.view(np.uint64)[self._order]
+        keys, offsets = _unpack_keys(questions)
+        self._offsets, self._order = offsets * width, hash_order(keys)
+        keys = keys[self._order]
         self._values = unpack_integers(questions["values"]).reshape(-1, width).take(self._order, axis=0)
         self._runs = run_offsets(keys)
         self.keys, self.totals = keys[self._runs[:-1]], segment_sums(self._values, self._runs)
@@ -101,6 +103,24 @@ class _Merged:
         return self._questions.select(["sender", "place"]).append_column("payload", payloads)
 
 
+def _pack_keys(keys: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    high = (keys >> np.uint64(8 * _LOW_BYTES)).view(np.int64)
+    steps = np.diff(high, prepend=0)
+    steps[offsets[:-1]] = high[offsets[:-1]]
+    low = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES]
+    return to_binary(low, offsets), pack_integers(steps - _STEP_CENTRE, offsets)
+
+
+def _unpack_keys(questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of some questions, and the offsets between the questions."""
+    (low, bounds), steps = Blobs.of(questions["keys"]), unpack_integers(questions["steps"]) + _STEP_CENTRE
+    high, offsets = np.cumsum(steps), bounds // _LOW_BYTES
+    high -= np.repeat(high[offsets[:-1]] - steps[offsets[:-1]], np.diff(offsets))
+    keys = (high << 8 * _LOW_BYTES).astype("<u8")
+    keys.view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES] = low.reshape(-1, _LOW_BYTES)
+    return keys, offsets
+
+
 def pack_integers(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value per range of the flattened integers, as zigzag varints. Most counts take a single byte."""
     signed = values.reshape(-1).astype(np.int64, copy=False)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.learning.trees.draws import scramble
-from coppice.llm.arrays import Blobs, enumerate_ragged, offsets_of, segment_sums
+from coppice.llm.arrays import Blobs, distinct_hashes, enumerate_ragged, from_planes, offsets_of, segment_sums, to_planes
 from coppice.llm.chunks import Chunk, Chunks
 from coppice.llm.frames import shield
 from coppice.llm.key_sums import Sums
@@ -74,25 +74,43 @@ def score_texts(docs: DataFrame, held_out: Column, tree: SuffixTree = SuffixTree
     """
     flagged = docs.select(F.coalesce(held_out, F.lit(False)).alias("held_out"), "*")
     rows = shield(flagged, "doc_id", "text", "held_out").select(F.col("doc_id").cast("long"), "text", "held_out")
-    chunks = Chunks.of(rows)
+    chunks = Chunks.of(rows, _Tokens.pack)
     for _ in range(tree.max_depth + 1):
         chunks = chunks.with_sums(partial(_count_next_level, tree=tree))
-    chunks = chunks.with_sums(partial(_context_statistics, tree=tree), width=2)
+    for depths in _context_passes(tree):
+        chunks = chunks.with_sums(partial(_context_statistics, tree=tree, depths=depths), width=2)
     schema = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
         base_score double, score double, mean_depth double"""
     return chunks.map(partial(_score, tree=tree), schema)
 
 
 class _Tokens(NamedTuple):
+    """The tokens of a chunk, as hashes and as places in its sorted ``vocabulary``."""
+
     symbols: np.ndarray
     offsets: np.ndarray
     trains: np.ndarray
+    vocabulary: np.ndarray
+    numbers: np.ndarray
+
+    @staticmethod
+    def pack(rows: pa.RecordBatch) -> pa.Table:
+        """Texts as a single row, from which :meth:`of` reads their tokens."""
+        words = Words.of(Blobs.of(pc.ascii_lower(rows["text"])))
+        vocabulary, numbers = distinct_hashes(np.insert(words.hashes, words.offsets[1:], _END))
+        lists = {"doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": words.counts + 1}
+        planes = {"gaps": np.diff(vocabulary, prepend=np.uint64(0)).astype("<u8"), "numbers": numbers.astype("<u4")}
+        return pa.table(
+            {name: pa.ListArray.from_arrays([0, len(rows)], values) for name, values in lists.items()}
+            | {name: [to_planes(values)] for name, values in planes.items()}
+        )
 
     @classmethod
     def of(cls, chunk: Chunk) -> _Tokens:
-        words = Words.of(Blobs.of(pc.ascii_lower(chunk.rows["text"])))
-        trains = np.repeat(~chunk.rows["held_out"].to_numpy(), words.counts + 1)
-        return cls(np.insert(words.hashes, words.offsets[1:], _END), offsets_of(words.counts + 1), trains)
+        held_out, n_tokens = (np.asarray(chunk.rows[name][0].values) for name in ("held_out", "n_tokens"))
+        vocabulary = np.cumsum(from_planes(chunk.rows["gaps"][0].as_buffer(), "<u8"))
+        numbers = from_planes(chunk.rows["numbers"][0].as_buffer(), "<u4").astype(np.int64)
+        return cls(vocabulary.take(numbers), offsets_of(n_tokens), np.repeat(~held_out, n_tokens), vocabulary, numbers)
 
 
 class _Level(NamedTuple):
@@ -117,13 +135,13 @@ def _levels(chunk: Chunk, tokens: _Tokens, tree: SuffixTree) -> Iterator[_Level]
     at, following = np.arange(len(places)), np.arange(1, len(places) + 1)
     following[tokens.offsets[1:] - 1] = tokens.offsets[:-1]
     train_tokens = np.broadcast_to(chunk.sums[0].totals[0] if chunk.sums else 0, at.shape)
-    level = _Level(at, np.broadcast_to(0, at.shape), train_tokens, *np.unique(tokens.symbols, return_inverse=True))
+    level = _Level(at, np.broadcast_to(0, at.shape), train_tokens, tokens.vocabulary, tokens.numbers)
     yield level
     for depth, sums in enumerate(chunk.sums[: tree.max_depth]):
         counts, at = _event_counts(level, sums), following[level.at]
         frequent = np.flatnonzero((counts >= tree.min_count) & (places[at] >= depth))
         at, context_of = at[frequent], level.event_of[frequent]
-        events = np.unique(scramble(level.events)[context_of] + tokens.symbols[at], return_inverse=True)
+        events = distinct_hashes(scramble(level.events)[context_of] + tokens.symbols[at])
         level = _Level(at, context_of, counts[frequent], *events)
         yield level
 
@@ -140,32 +158,43 @@ def _event_counts(level: _Level, sums: Sums) -> np.ndarray:
     return sums.totals[1:, 0][level.event_of]
 
 
-def _contexts(levels: list[_Level]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The sorted contexts of all levels, and per level where each token's context is among them."""
-    tables = [_ROOT, *(level.events for level in levels[:-1])]
+def _context_passes(tree: SuffixTree) -> list[slice]:
+    """The depths whose contexts are summed together: each by itself, but for the root. That bounds a shuffle."""
+    return [slice(0, 2), *(slice(depth, depth + 1) for depth in range(2, tree.max_depth + 1))]
+
+
+def _contexts(levels: list[_Level], depths: slice) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted contexts of one pass, and per level of it where each token's context is among them."""
+    tables, levels = [_ROOT, *(level.events for level in levels[:-1])][depths], levels[depths]
     keys, starts = np.concatenate(tables), offsets_of(np.array([len(table) for table in tables]))
     is_used = np.zeros(len(keys), bool)
     for level, start in zip(levels, starts):
         is_used[start:][level.context_of] = True
     used = np.flatnonzero(is_used)
-    used = used[np.argsort(keys[used])]
     places = np.zeros(len(keys), np.int64)
     places[used] = np.arange(len(used))
     return keys[used], [places[start:][level.context_of] for level, start in zip(levels, starts)]
 
 
-def _context_statistics(chunk: Chunk, tree: SuffixTree) -> tuple[np.ndarray, np.ndarray]:
+def _estimates(level: _Level, sums: Sums) -> np.ndarray:
+    """Each token's probability in its context, by all other occurrences."""
+    return np.maximum(_event_counts(level, sums) - 1, 0) / np.maximum(level.context_counts - 1, 1)
+
+
+def _context_statistics(chunk: Chunk, tree: SuffixTree, depths: slice) -> tuple[np.ndarray, np.ndarray]:
     """This chunk's share of each context's number of distinct followers and of its divergence from its suffix."""
     tokens = _Tokens.of(chunk)
-    levels = list(_levels(chunk, tokens, tree))
-    keys, places = _contexts(levels)
+    levels = list(islice(_levels(chunk, tokens, tree), depths.stop))
+    keys, places = _contexts(levels, depths)
     shares, suffix_estimate = np.zeros((len(keys), 2)), np.zeros(len(tokens.symbols))
-    for level, sums, context_of in zip(levels, chunk.sums, places):
+    if (above := depths.start - 1) >= 0:
+        suffix_estimate[levels[above].at] = _estimates(levels[above], chunk.sums[above])
+    for level, sums, context_of in zip(levels[depths], chunk.sums[depths], places):
         context_of_event = np.empty(len(level.events), np.int64)
         context_of_event[level.event_of] = context_of
         shares[:, 0] += np.bincount(context_of_event, sums.owns[1:], len(keys))
 
-        estimate = np.maximum(_event_counts(level, sums) - 1, 0) / np.maximum(level.context_counts - 1, 1)
+        estimate = _estimates(level, sums)
         tested = np.flatnonzero(tokens.trains[level.at] & (suffix_estimate[level.at] > 0))
         gains = np.log(1 - tree.skew + tree.skew * estimate[tested] / suffix_estimate[level.at[tested]])
         shares[:, 1] += np.bincount(context_of[tested], np.rint(gains * _UNITS_PER_NAT), len(keys))
@@ -176,22 +205,25 @@ def _context_statistics(chunk: Chunk, tree: SuffixTree) -> tuple[np.ndarray, np.
 def _score(chunk: Chunk, tree: SuffixTree) -> pa.Table:
     tokens = _Tokens.of(chunk)
     levels = list(_levels(chunk, tokens, tree))
-    followers, divergences = chunk.sums[-1].totals.T
+    passes = zip(_context_passes(tree), chunk.sums[len(levels) :])
+    statistics = (sums.totals.take(own, axis=0).T for depths, sums in passes for own in _contexts(levels, depths)[1])
+    followers, _ = next(statistics)
     word_counts, train_tokens = _event_counts(levels[0], chunk.sums[0]), levels[0].context_counts[0]
     base = (word_counts + 1) / (train_tokens + followers[0] + 1)
 
     smoothed, predicted, depths = base.copy(), base.copy(), np.zeros(len(base))
-    for depth, (level, sums, context_of) in islice(enumerate(zip(levels, chunk.sums, _contexts(levels)[1])), 1, None):
+    for depth, (level, sums) in islice(enumerate(zip(levels, chunk.sums)), 1, None):
+        followers, divergences = next(statistics)
         seen = np.maximum(_event_counts(level, sums) - tree.discount, 0)
-        smoothed[level.at] = (seen + tree.discount * followers[context_of] * smoothed[level.at]) / level.context_counts
-        retained = level.at[divergences[context_of] >= tree.min_divergence * _UNITS_PER_NAT]
+        smoothed[level.at] = (seen + tree.discount * followers * smoothed[level.at]) / level.context_counts
+        retained = level.at[divergences >= tree.min_divergence * _UNITS_PER_NAT]
         predicted[retained], depths[retained] = smoothed[retained], depth
 
     n_tokens = np.diff(tokens.offsets)
     return pa.table(
         {
-            "doc_id": chunk.rows["doc_id"],
-            "held_out": chunk.rows["held_out"],
+            "doc_id": chunk.rows["doc_id"][0].values,
+            "held_out": chunk.rows["held_out"][0].values,
             "n_tokens": n_tokens,
             "n_known": segment_sums(word_counts > 0, tokens.offsets, np.int64),
             "train_tokens": np.full(len(n_tokens), train_tokens),

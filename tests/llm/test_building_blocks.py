@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coppice.llm import key_sums
-from coppice.llm.arrays import Blobs
+from coppice.llm.arrays import Blobs, distinct_hashes
 from coppice.llm.chunks import Chunks
 from coppice.llm.components import connected_components
 from coppice.llm.frames import balanced_join, shield, texts_of
@@ -48,6 +48,23 @@ def test_chunks_learn_corpus_counts_and_one_of_them_owns_each_key(spark, limits,
     assert sorted(row.n for row in owned.collect()) == sorted(expected.values())
 
 
+def test_a_pass_shuffles_neither_the_chunks_nor_their_answers(spark, limits):
+    def count_words(chunk):
+        return np.unique(Words.of(Blobs.of(chunk.rows["text"])).hashes, return_counts=True)
+
+    with limits(chunkBytes=900):
+        chunks = Chunks.of(texts_of(documents(spark, [(i, prose(60, i)) for i in range(20)]))).with_sums(count_words)
+    owned = chunks.map(lambda chunk: pa.table({"n": chunk.sums[0].totals[chunk.sums[0].owns, 0]}), "n long")
+    assert sum(row.n for row in owned.collect()) == 1200
+    assert "Exchange" not in owned._jdf.queryExecution().executedPlan().toString()
+
+
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 20)))
+def test_hashes_that_differ_in_their_lowest_bits_alone_are_told_apart(values):
+    hashes = np.array(values, np.uint64)
+    np.testing.assert_equal(distinct_hashes(hashes), np.unique(hashes, return_inverse=True))
+
+
 def test_components_of_a_chain_a_star_and_a_dense_graph_over_many_batches(spark, limits):
     draw = random.Random(0)
     links = [(i, i + 1) for i in range(150)] + [(1000, 1001 + i) for i in range(200)] + [(-1, -1), (-2, -3), (-3, -2)]
