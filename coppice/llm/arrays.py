@@ -16,6 +16,7 @@ from coppice.learning.trees.draws import scramble
 PORTION_BYTES = 4 << 20
 
 _ROW_BYTES = 32
+_REUSED_BYTES = 31 << 20
 _BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -86,21 +87,31 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """The order that sorts unsigned 64-bit hashes. Sorting their high bits with their places beats ``argsort``."""
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in order, and that order. Sorting their high bits with their places beats ``argsort``."""
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
-    nearly = hashes.take(order)
-    return order.take(nearly.argsort(kind="stable")) if (nearly[1:] < nearly[:-1]).any() else order
+    marked = hashes & ~low
+    marked |= np.arange(len(hashes), dtype=np.min_scalar_type(len(hashes)))
+    marked.sort()
+    order, nearly = (marked & low).view(np.int64), np.bitwise_and(marked, ~low, out=marked)
+    nearly |= hashes.astype(np.min_scalar_type(low)).take(order)
+    if (nearly[1:] < nearly[:-1]).any():
+        mended = nearly.argsort(kind="stable")
+        return nearly.take(mended), order.take(mended)
+    return nearly, order
 
 
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in ascending order, and where each given one is among them."""
-    order = hash_order(hashes)
-    ordered, is_new, places = hashes.take(order), np.ones(len(order), bool), np.empty(len(order), np.int64)
-    is_new[1:] = ordered[1:] != ordered[:-1]
-    places[order] = np.cumsum(is_new) - 1
-    return ordered.compress(is_new), places
+    ordered, order = sort_hashes(hashes)
+    is_new = np.zeros(len(order), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    # Narrow numbers are scattered much faster, since more of them stay in the cache.
+    ranks = is_new.astype(np.min_scalar_type(len(order)))
+    places = np.empty_like(ranks)
+    places[order] = np.cumsum(ranks, dtype=ranks.dtype, out=ranks)
+    is_new[:1] = True
+    return ordered.compress(is_new), places.astype(np.int64)
 
 
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -113,6 +124,11 @@ def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slic
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, budget)
 
 
+def reuse_memory() -> None:
+    """Spare large temporary arrays their page faults: once glibc has freed a block, it recycles smaller ones."""
+    np.empty(_REUSED_BYTES, np.uint8)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system. A Python worker outlives its task, and would otherwise keep its peak."""
     pa.default_memory_pool().release_unused()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.arrays import Blobs, hash_order, offsets_of, run_offsets, segment_sums, to_binary
+from coppice.llm.arrays import Blobs, offsets_of, run_offsets, sort_hashes, to_binary
 from coppice.llm.frames import by_task, settle
 
 FAN_IN = 1 << 14
@@ -83,23 +83,24 @@ class _Merged:
     def __init__(self, questions: pa.Table, width: int):
         self._questions = questions
         keys, offsets = _unpack_keys(questions)
-        self._offsets, self._order = offsets * width, hash_order(keys)
-        keys = keys[self._order]
+        self._offsets, (keys, self._order) = offsets * width, sort_hashes(keys)
         self._values = unpack_integers(questions["values"]).reshape(-1, width).take(self._order, axis=0)
         self._runs = run_offsets(keys)
-        self.keys, self.totals = keys[self._runs[:-1]], segment_sums(self._values, self._runs)
+        running = np.cumsum(self._values, axis=0).take(self._runs[1:] - 1, axis=0)
+        self.keys, self.totals = keys.take(self._runs[:-1]), np.diff(running, axis=0, prepend=0)
 
     def answer(self, sums: Sums | None = None) -> pa.Table:
         """Hand the sums of the distinct keys, by default these totals, to those who asked."""
-        totals, owned = sums or (self.totals, np.ones(len(self.keys), bool))
-        key_of = np.repeat(np.arange(len(self.keys)), np.diff(self._runs))
+        totals, sizes = self.totals if sums is None else sums.totals, np.diff(self._runs)
         claims = np.flatnonzero(self._values[:, 0] > 0)
-        first_claims = claims[run_offsets(key_of[claims])[:-1]]
-        replies = np.empty_like(self._values)
-        replies[self._order] = totals.take(key_of, axis=0)
+        claimed = np.repeat(np.arange(len(sizes)), sizes).take(claims)
+        firsts = run_offsets(claimed)[:-1]
+        replies = np.repeat(totals, sizes, axis=0)
         replies[:, 0] *= 2
-        replies[self._order[first_claims], 0] += owned[key_of[first_claims]]
-        payloads = pack_integers(replies, self._offsets)
+        replies[:, 0][claims.take(firsts)] += 1 if sums is None else sums.owns.take(claimed.take(firsts))
+        places = np.empty_like(self._order)
+        places[self._order] = np.arange(len(places))
+        payloads = pack_integers(replies.take(places, axis=0), self._offsets)
         return self._questions.select(["sender", "place"]).append_column("payload", payloads)
 
 
@@ -124,28 +125,37 @@ def _unpack_keys(questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def pack_integers(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value per range of the flattened integers, as zigzag varints. Most counts take a single byte."""
     signed = values.reshape(-1).astype(np.int64, copy=False)
-    rest = ((signed << 1) ^ (signed >> 63)).view(np.uint64)
+    longer = np.flatnonzero((signed < -0x40) | (signed >= 0x40))
+    small, large = signed.astype(np.int8), signed.take(longer)
+    heads, rest = ((small + small) ^ (small >> 7)).view(np.uint8), ((large << 1) ^ (large >> 63)).view(np.uint64)
+    heads[longer], rest = rest.astype(np.uint8) | 0x80, rest >> 7
     sizes = np.ones(len(rest), np.uint8)
     for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
         sizes += rest >= 1 << bits
-    bounds = offsets_of(sizes)
-    data, at = np.empty(bounds[-1], np.uint8), bounds[:-1]
+    added = offsets_of(sizes)
+    data, at = np.empty(len(heads) + added[-1], np.uint8), longer + added[:-1] + 1
+    is_head = np.ones(len(data), bool)
     while len(rest):
-        data[at] = rest.astype(np.uint8) | 0x80
-        unfinished = np.flatnonzero(rest >= 0x80)
-        rest, at = rest[unfinished] >> np.uint64(7), at[unfinished] + 1
-    data[bounds[1:] - 1] &= 0x7F
-    return to_binary(data, bounds[offsets])
+        goes_on = rest >= 0x80
+        data[at], is_head[at] = rest.astype(np.uint8) | goes_on.view(np.uint8) * 0x80, False
+        rest, at = rest.compress(goes_on) >> 7, at.compress(goes_on) + 1
+    data[np.flatnonzero(is_head)] = heads
+    return to_binary(data, offsets + added[longer.searchsorted(offsets)])
 
 
 def unpack_integers(payloads: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """All integers of a column that :func:`pack_integers` made."""
     data = Blobs.of(payloads).data
-    ends = np.flatnonzero(data < 0x80)
-    values = data[ends].astype(np.uint64)
-    longer, back = np.flatnonzero(data[ends - 1] >= 0x80), 1
+    goes_on = data >= 0x80
+    lasts, inner = data.compress(~goes_on), np.flatnonzero(goes_on)
+    values = ((lasts >> 1).view(np.int8) ^ -(lasts & 1).view(np.int8)).astype(np.int64)
+    closing = np.flatnonzero(~goes_on[1:].take(inner))
+    at = inner.take(closing)
+    large = data[1:].take(at).astype(np.uint64) << 7 | data.take(at) & 0x7F
+    longer, back = np.flatnonzero(goes_on.take(at - 1)), 1
     while len(longer):
-        values[longer] = values[longer] << np.uint64(7) | data[ends[longer] - back] & 0x7F
+        large[longer] = large[longer] << 7 | data[at[longer] - back] & 0x7F
         back += 1
-        longer = longer[data[ends[longer] - back] >= 0x80]
-    return (values >> np.uint64(1)).view(np.int64) ^ -(values & np.uint64(1)).view(np.int64)
+        longer = longer[goes_on[at[longer] - back]]
+    values[at - closing] = (large >> 1).view(np.int64) ^ -(large & 1).view(np.int64)
+    return values

@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.learning.trees.blocks import cached_parts
 from coppice.learning.trees.draws import scramble
-from coppice.llm.arrays import Blobs, distinct_hashes, enumerate_ragged, from_planes, offsets_of, segment_sums, to_planes
+from coppice.llm.arrays import Blobs, distinct_hashes, from_planes, offsets_of, reuse_memory, segment_sums, to_planes
 from coppice.llm.chunks import Chunk, Chunks
 from coppice.llm.frames import shield
 from coppice.llm.key_sums import Sums
@@ -85,9 +86,8 @@ def score_texts(docs: DataFrame, held_out: Column, tree: SuffixTree = SuffixTree
 
 
 class _Tokens(NamedTuple):
-    """The tokens of a chunk, as hashes and as places in its sorted ``vocabulary``."""
+    """The tokens of a chunk, as places in its sorted ``vocabulary`` of hashes."""
 
-    symbols: np.ndarray
     offsets: np.ndarray
     trains: np.ndarray
     vocabulary: np.ndarray
@@ -107,16 +107,18 @@ class _Tokens(NamedTuple):
 
     @classmethod
     def of(cls, chunk: Chunk) -> _Tokens:
+        reuse_memory()
         held_out, n_tokens = (np.asarray(chunk.rows[name][0].values) for name in ("held_out", "n_tokens"))
         vocabulary = np.cumsum(from_planes(chunk.rows["gaps"][0].as_buffer(), "<u8"))
         numbers = from_planes(chunk.rows["numbers"][0].as_buffer(), "<u4").astype(np.int64)
-        return cls(vocabulary.take(numbers), offsets_of(n_tokens), np.repeat(~held_out, n_tokens), vocabulary, numbers)
+        return cls(offsets_of(n_tokens), np.repeat(~held_out, n_tokens), vocabulary, numbers)
 
 
 class _Level(NamedTuple):
     """The tokens ``at`` which a candidate context of one length applies. An event is a context and the next token.
 
-    A context is itself an event of the level above, that of the previous token: ``context_of`` says which.
+    A context is itself an event of the level above, that of the previous token: ``context_of`` says which, and
+    ``context_counts`` has the training count of each.
     """
 
     at: np.ndarray
@@ -131,18 +133,25 @@ def _levels(chunk: Chunk, tokens: _Tokens, tree: SuffixTree) -> Iterator[_Level]
 
     The first token of a text follows the text's own end mark, which stands for the start.
     """
-    _, places = enumerate_ragged(np.diff(tokens.offsets))
-    at, following = np.arange(len(places)), np.arange(1, len(places) + 1)
-    following[tokens.offsets[1:] - 1] = tokens.offsets[:-1]
-    train_tokens = np.broadcast_to(chunk.sums[0].totals[0] if chunk.sums else 0, at.shape)
+    at, ends = np.arange(len(tokens.numbers)), tokens.offsets[1:] - 1
+    goes_on = np.ones(len(at), bool)
+    goes_on[ends] = False
+    train_tokens = chunk.sums[0].totals[0] if chunk.sums else np.zeros(1, np.int64)
     level = _Level(at, np.broadcast_to(0, at.shape), train_tokens, tokens.vocabulary, tokens.numbers)
     yield level
     for depth, sums in enumerate(chunk.sums[: tree.max_depth]):
-        counts, at = _event_counts(level, sums), following[level.at]
-        frequent = np.flatnonzero((counts >= tree.min_count) & (places[at] >= depth))
-        at, context_of = at[frequent], level.event_of[frequent]
-        events = distinct_hashes(scramble(level.events)[context_of] + tokens.symbols[at])
-        level = _Level(at, context_of, counts[frequent], *events)
+        counts = sums.totals[1:, 0]
+        recurs = (counts >= tree.min_count).take(level.event_of)
+        frequent = np.flatnonzero(recurs & goes_on.take(level.at) if depth else recurs)
+        context_of, at = level.event_of.take(frequent), level.at.take(frequent)
+        at += 1
+        if depth == 0:
+            at[frequent.searchsorted(ends[recurs[ends]])] = tokens.offsets[:-1][recurs[ends]]
+        hashes = np.empty(len(at), np.uint64)
+        for part in cached_parts(len(at)):
+            words = tokens.vocabulary.take(tokens.numbers.take(at[part]))
+            np.add(scramble(level.events.take(context_of[part])), words, out=hashes[part])
+        level = _Level(at, context_of, counts, *distinct_hashes(hashes))
         yield level
 
 
@@ -150,12 +159,15 @@ def _count_next_level(chunk: Chunk, tree: SuffixTree) -> tuple[np.ndarray, np.nd
     """The training counts of the next level's events, preceded by their total."""
     tokens = _Tokens.of(chunk)
     level = next(islice(_levels(chunk, tokens, tree), len(chunk.sums), None))
-    counts = np.bincount(level.event_of[tokens.trains[level.at]], minlength=len(level.events))
+    counts = np.bincount(level.event_of.compress(tokens.trains.take(level.at)), minlength=len(level.events))
     return np.concatenate([_ROOT, level.events]), np.insert(counts, 0, counts.sum())
 
 
-def _event_counts(level: _Level, sums: Sums) -> np.ndarray:
-    return sums.totals[1:, 0][level.event_of]
+def _counted(level: _Level, sums: Sums) -> Iterator[tuple[np.ndarray, ...]]:
+    """A level in parts that stay in the cache: the tokens, their contexts, and the counts of events and contexts."""
+    for part in cached_parts(len(level.at)):
+        context_of, event_counts = level.context_of[part], sums.totals[1:, 0].take(level.event_of[part])
+        yield level.at[part], context_of, event_counts, level.context_counts.take(context_of)
 
 
 def _context_passes(tree: SuffixTree) -> list[slice]:
@@ -163,61 +175,61 @@ def _context_passes(tree: SuffixTree) -> list[slice]:
     return [slice(0, 2), *(slice(depth, depth + 1) for depth in range(2, tree.max_depth + 1))]
 
 
-def _contexts(levels: list[_Level], depths: slice) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The sorted contexts of one pass, and per level of it where each token's context is among them."""
-    tables, levels = [_ROOT, *(level.events for level in levels[:-1])][depths], levels[depths]
-    keys, starts = np.concatenate(tables), offsets_of(np.array([len(table) for table in tables]))
-    is_used = np.zeros(len(keys), bool)
-    for level, start in zip(levels, starts):
-        is_used[start:][level.context_of] = True
-    used = np.flatnonzero(is_used)
-    places = np.zeros(len(keys), np.int64)
-    places[used] = np.arange(len(used))
-    return keys[used], [places[start:][level.context_of] for level, start in zip(levels, starts)]
+def _used_contexts(level: _Level) -> np.ndarray:
+    """Which events of the level above are contexts of this one."""
+    is_used = np.zeros(len(level.context_counts), bool)
+    is_used[level.context_of] = True
+    return np.flatnonzero(is_used)
 
 
-def _estimates(level: _Level, sums: Sums) -> np.ndarray:
+def _estimates(event_counts: np.ndarray, context_counts: np.ndarray) -> np.ndarray:
     """Each token's probability in its context, by all other occurrences."""
-    return np.maximum(_event_counts(level, sums) - 1, 0) / np.maximum(level.context_counts - 1, 1)
+    return np.maximum(event_counts - 1, 0) / np.maximum(context_counts - 1, 1)
 
 
 def _context_statistics(chunk: Chunk, tree: SuffixTree, depths: slice) -> tuple[np.ndarray, np.ndarray]:
     """This chunk's share of each context's number of distinct followers and of its divergence from its suffix."""
     tokens = _Tokens.of(chunk)
-    levels = list(islice(_levels(chunk, tokens, tree), depths.stop))
-    keys, places = _contexts(levels, depths)
-    shares, suffix_estimate = np.zeros((len(keys), 2)), np.zeros(len(tokens.symbols))
-    if (above := depths.start - 1) >= 0:
-        suffix_estimate[levels[above].at] = _estimates(levels[above], chunk.sums[above])
-    for level, sums, context_of in zip(levels[depths], chunk.sums[depths], places):
-        context_of_event = np.empty(len(level.events), np.int64)
-        context_of_event[level.event_of] = context_of
-        shares[:, 0] += np.bincount(context_of_event, sums.owns[1:], len(keys))
-
-        estimate = _estimates(level, sums)
-        tested = np.flatnonzero(tokens.trains[level.at] & (suffix_estimate[level.at] > 0))
-        gains = np.log(1 - tree.skew + tree.skew * estimate[tested] / suffix_estimate[level.at[tested]])
-        shares[:, 1] += np.bincount(context_of[tested], np.rint(gains * _UNITS_PER_NAT), len(keys))
-        suffix_estimate[level.at] = estimate
-    return keys, shares
+    levels, keys, shares = list(islice(_levels(chunk, tokens, tree), depths.stop)), [], []
+    if depths.start == 0:
+        keys, shares = [_ROOT], [[[np.count_nonzero(chunk.sums[0].owns[1:]), 0]]]
+    for depth in range(max(1, depths.start), len(levels)):
+        above, level, sums = levels[depth - 1], levels[depth], chunk.sums[depth]
+        context_of_event = np.empty(len(level.events), np.min_scalar_type(len(above.events)))
+        context_of_event[level.event_of] = level.context_of.astype(context_of_event.dtype)
+        followers = np.bincount(context_of_event.compress(sums.owns[1:]), minlength=len(above.events))
+
+        divergences, suffix_estimates = np.zeros_like(followers), np.zeros(len(tokens.numbers))
+        for at, _, *counts in _counted(above, chunk.sums[depth - 1]):
+            suffix_estimates[at] = _estimates(*counts)
+        for at, context_of, *counts in _counted(level, sums):
+            of_suffix = suffix_estimates.take(at)
+            tested = np.flatnonzero(tokens.trains.take(at) & (of_suffix > 0))
+            gains = np.log(1 - tree.skew + tree.skew * _estimates(*counts).take(tested) / of_suffix.take(tested))
+            np.add.at(divergences, context_of.take(tested), np.rint(gains * _UNITS_PER_NAT).astype(np.int64))
+        used = _used_contexts(level)
+        keys.append(above.events.take(used))
+        shares.append(np.column_stack([followers.take(used), divergences.take(used)]))
+    return np.concatenate(keys), np.concatenate(shares)
 
 
 def _score(chunk: Chunk, tree: SuffixTree) -> pa.Table:
     tokens = _Tokens.of(chunk)
-    levels = list(_levels(chunk, tokens, tree))
-    passes = zip(_context_passes(tree), chunk.sums[len(levels) :])
-    statistics = (sums.totals.take(own, axis=0).T for depths, sums in passes for own in _contexts(levels, depths)[1])
-    followers, _ = next(statistics)
-    word_counts, train_tokens = _event_counts(levels[0], chunk.sums[0]), levels[0].context_counts[0]
-    base = (word_counts + 1) / (train_tokens + followers[0] + 1)
-
-    smoothed, predicted, depths = base.copy(), base.copy(), np.zeros(len(base))
-    for depth, (level, sums) in islice(enumerate(zip(levels, chunk.sums)), 1, None):
-        followers, divergences = next(statistics)
-        seen = np.maximum(_event_counts(level, sums) - tree.discount, 0)
-        smoothed[level.at] = (seen + tree.discount * followers * smoothed[level.at]) / level.context_counts
-        retained = level.at[divergences >= tree.min_divergence * _UNITS_PER_NAT]
-        predicted[retained], depths[retained] = smoothed[retained], depth
+    with_root, *deeper = (sums.totals for sums in chunk.sums[tree.max_depth + 1 :])
+    train_tokens, word_counts = chunk.sums[0].totals[0, 0], chunk.sums[0].totals[1:, 0]
+    base = (word_counts + 1) / (train_tokens + with_root[0, 0] + 1)
+
+    smoothed, depths = base.take(tokens.numbers), np.zeros(len(tokens.numbers))
+    predicted, levels = smoothed.copy(), islice(_levels(chunk, tokens, tree), 1, None)
+    for depth, (level, statistics) in enumerate(zip(levels, [with_root[1:], *deeper]), 1):
+        places = np.empty(len(level.context_counts), np.min_scalar_type(len(statistics)))
+        places[_used_contexts(level)] = np.arange(len(statistics), dtype=places.dtype)
+        for at, context_of, event_counts, context_counts in _counted(level, chunk.sums[depth]):
+            followers, divergences = statistics.take(places.take(context_of), axis=0).T
+            seen = np.maximum(event_counts - tree.discount, 0)
+            smoothed[at] = (seen + tree.discount * followers * smoothed.take(at)) / context_counts
+            retained = at.compress(divergences >= tree.min_divergence * _UNITS_PER_NAT)
+            predicted[retained], depths[retained] = smoothed.take(retained), depth
 
     n_tokens = np.diff(tokens.offsets)
     return pa.table(
@@ -225,9 +237,9 @@ def _score(chunk: Chunk, tree: SuffixTree) -> pa.Table:
             "doc_id": chunk.rows["doc_id"][0].values,
             "held_out": chunk.rows["held_out"][0].values,
             "n_tokens": n_tokens,
-            "n_known": segment_sums(word_counts > 0, tokens.offsets, np.int64),
+            "n_known": segment_sums((word_counts > 0).take(tokens.numbers), tokens.offsets, np.int64),
             "train_tokens": np.full(len(n_tokens), train_tokens),
-            "base_score": segment_sums(np.log10(base), tokens.offsets),
+            "base_score": segment_sums(np.log10(base).take(tokens.numbers), tokens.offsets),
             "score": segment_sums(np.log10(predicted), tokens.offsets),
             "mean_depth": segment_sums(depths, tokens.offsets) / n_tokens,
         }

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coppice.llm import key_sums
-from coppice.llm.arrays import Blobs, distinct_hashes
+from coppice.llm.arrays import Blobs, distinct_hashes, sort_hashes
 from coppice.llm.chunks import Chunks
 from coppice.llm.components import connected_components
 from coppice.llm.frames import balanced_join, shield, texts_of
@@ -93,3 +93,11 @@ def test_a_key_with_half_of_the_rows_is_joined_in_several_lanes(spark):
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ValueError, match="text"):
         shield(spark.range(1).toDF("doc_id"), "doc_id", "text")
+
+
+@pytest.mark.parametrize("size", [0, 1, 255, 256, 70_000])
+@pytest.mark.parametrize("bound", [1000, 2**64])
+def test_hashes_come_sorted_along_with_their_stable_order(size, bound):
+    hashes = np.random.default_rng(0).integers(0, bound, size, np.uint64)
+    np.testing.assert_equal(sort_hashes(hashes), (np.sort(hashes), hashes.argsort(kind="stable")))
+    np.testing.assert_equal(distinct_hashes(hashes), np.unique(hashes, return_inverse=True))
