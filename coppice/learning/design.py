@@ -127,6 +127,8 @@ class Design:
         return self._summarize(merged.agg(F.avg("label").alias("label"), F.count("*").alias("n")))
 
     def _summarize(self, examples: DataFrame) -> tuple[DataFrame, list[Fold]]:
+        # Text alone leaves far fewer examples than rows, so reading them beats encoding and merging the rows again.
+        examples = examples if self.inputs.numbers else materialize(examples)
         label = F.col("label")
         is_valid = F.abs(label) < math.inf if self.regression else label.isin(0, 1)
         summaries = examples.groupBy("fold").agg(

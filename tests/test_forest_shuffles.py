@@ -31,3 +31,7 @@ def test_bundles_of_trees_get_their_fold_in_a_few_packed_rows(design, monkeypatc
     monkeypatch.setattr(branches, "copy_to_tasks", copy)
     assert fit_forests(design, [RandomForest(n_estimators=4)]).branches.count() > 0
     assert 0 < max(sizes) <= 8
+
+
+def test_rows_of_text_alone_are_merged_once_for_all_learners(design):
+    assert "Aggregate" not in plan_of(design.examples()[0])
