@@ -23,7 +23,7 @@ from coppice.learning.arrays import map_folds, to_lists, to_matrix
 from coppice.learning.design import Fitted, copy_to_tasks
 from coppice.learning.trees.structure import TREE_COLUMNS, WALKS_AT_ONCE, Trees
 from coppice.operators.skew import bounded_cogroup, splittable
-from coppice.runtime import Limits, ship_package, store_batch, within_budget
+from coppice.runtime import Limits, materialize, ship_package, store_batch, within_budget
 
 BRANCH_COLUMNS = f"task long, forest long, members array<long>, root_path long, {TREE_COLUMNS}"
 _SUM_COLUMNS = "fold int, codes array<int>, forest long, sums array<double>"
@@ -83,13 +83,15 @@ class Trunks:
         """Whether every tree is one branch that starts at the root."""
         return all(0 in bundle.forks for bundle in self.bundles)
 
-    def in_batches(self, rows: DataFrame, work: Callable[[Trunks, DataFrame], DataFrame]) -> DataFrame:
+    def in_batches(
+        self, rows: DataFrame, work: Callable[[Trunks, DataFrame], DataFrame], is_stored: bool = False
+    ) -> DataFrame:
         """The union of ``work(a few trunks, the rows of their folds)``. Several batches are stored one by one."""
         at_once = (self.bare_at_once or len(self.bundles)) if self.are_bare else _TRUNKS_AT_ONCE
         batches = list(within_budget(self.bundles, lambda bundle: len(bundle.forks) > 0, at_once))
         if len(batches) <= 1:
             return work(self, rows)
-        rows = store_batch(rows)
+        rows = rows if is_stored else store_batch(rows)
         results = (work(Trunks(own), rows.filter(F.col("fold").isin({b.fold for b in own}))) for own in batches)
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(store_batch, results))
 
@@ -165,8 +167,8 @@ class FittedForests(Fitted):
 
     def _shuffle_scorer(self, reader: _ViewReader, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
         """Scores each distinct input once."""
-        points = rows.select("fold", "codes").distinct()
-        n_rows = rows.groupBy("fold").count().agg(F.max("count")).first()[0] or 0
+        points = materialize(rows.select("fold", "codes").distinct())
+        n_rows = points.groupBy("fold").count().agg(F.max("count")).first()[0] or 0
         names = [f"sum_{number}" for number in range(len(self.views))]
 
         def per_point(sums: DataFrame, trunks: Trunks = self.trunks) -> DataFrame:
@@ -185,12 +187,15 @@ class FittedForests(Fitted):
             sums = bounded_cogroup(sent, branches, reader.read_branches, _SUM_COLUMNS, n_tasks, n_rows)
             return per_point(sums, trunks)
 
-        sums = self.trunks.in_batches(points, read_branches)
+        sums = self.trunks.in_batches(points, read_branches, is_stored=True)
         if not self.trunks.are_bare:
             sums = sums.unionByName(per_point(self.trunks.map(points, reader.read_trunks, _SUM_COLUMNS)))
         means = [F.sum(name) / (view.end_member - view.first_member) for view, name in zip(self.views, names)]
         scores = sums.groupBy("fold", "codes").agg(F.array(*means).alias("scores"))
-        return lambda frame: frame.join(splittable(scores), ["fold", "codes"]).select(*frame.columns, "scores")
+        # Sorting by a hash first spares the join most comparisons of arrays, which are slow.
+        lead, keys = F.xxhash64(F.col("fold").cast("int"), "codes"), ["_hash", "fold", "codes"]
+        scores = splittable(scores.withColumn("_hash", lead))
+        return lambda frame: frame.withColumn("_hash", lead).join(scores, keys).select(*frame.columns, "scores")
 
 
 @dataclass(frozen=True)

@@ -35,3 +35,10 @@ def test_bundles_of_trees_get_their_fold_in_a_few_packed_rows(design, monkeypatc
 
 def test_rows_of_text_alone_are_merged_once_for_all_learners(design):
     assert "Aggregate" not in plan_of(design.examples()[0])
+
+
+def test_a_deep_forest_sizes_its_scoring_by_the_distinct_inputs(design, monkeypatch):
+    cogroup, bounds = branches.bounded_cogroup, []
+    monkeypatch.setattr(branches, "bounded_cogroup", lambda *own: bounds.append(own[-1]) or cogroup(*own))
+    assert fit_forests(design, [RandomForest(n_estimators=4)]).score(design.rows).count() == 3000
+    assert bounds == [31 * 37]
