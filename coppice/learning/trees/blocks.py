@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,14 @@ import pyarrow as pa
 from coppice.learning.arrays import to_matrix
 from coppice.learning.trees.draws import binomial, derive_seed, poisson
 from coppice.learning.trees.histograms import Layout
-from coppice.learning.trees.structure import by_feature
+from coppice.learning.trees.structure import FEATURE, LEFT, RIGHT, Trees, by_feature
 
 # So many rows go through a chain of array operations at once, which keeps the arrays in the cache.
 CACHED_ROWS = 1 << 15
 
+# So many nodes can be looked for at once, as the bits of one machine word.
+_WORD_BITS = 64
+
 
 @dataclass(frozen=True)
 class Block:
@@ -67,6 +70,35 @@ class Block:
         kind = np.min_scalar_type(self.layout.n_slots)
         return self.codes.astype(kind, order="C") + self.layout.offsets.astype(kind)
 
+    def locate(self, tree: Trees, leaves: np.ndarray) -> np.ndarray:
+        """Per example, the place of its leaf among some ``leaves`` of a tree; at least their number for any other.
+
+        No example walks the tree. Each of its codes admits a set of those leaves, and at most one is in all the sets.
+        """
+        layout, n_rows = self.layout, len(self.label)
+        if len(leaves) > _WORD_BITS or len(tree.values) * layout.n_slots > 4 * n_rows:
+            places = np.full(len(tree.values), len(leaves))
+            places[leaves] = np.arange(len(leaves))
+            return places.take(tree.reach(self.columns))
+        admitted = np.ones((len(tree.values), layout.n_slots), bool)
+        for parents, left, right in tree.generations(1):
+            is_other = layout.slot_feature != tree.nodes[FEATURE, parents, None]
+            goes_right, above = tree.goes_right(layout.slot_code, parents[:, None]), admitted[parents]
+            admitted[left], admitted[right] = above & (is_other | ~goes_right), above & (is_other | goes_right)
+        kind = np.min_scalar_type(every_leaf := (1 << len(leaves)) - 1)
+        sets = np.bitwise_or.reduce(admitted[leaves].astype(kind) << np.arange(len(leaves), dtype=kind)[:, None])
+        of_feature, reached = np.split(sets, layout.offsets[1:]), np.full(n_rows, every_leaf, kind)
+        for features, column in zip(layout.joint_features, self.joint_columns):
+            table = reduce(np.bitwise_and.outer, [of_feature[feature] for feature in features])
+            if (table != every_leaf).any():
+                for part in cached_parts(n_rows):
+                    reached[part] &= table.take(column[part])
+        return np.bitwise_count(reached - 1)
+
+    def predict(self, tree: Trees) -> np.ndarray:
+        leaves = np.flatnonzero(tree.nodes[LEFT] == tree.nodes[RIGHT])
+        return tree.values[leaves].take(self.locate(tree, leaves))
+
     def slot_sums(self, rows: np.ndarray, statistics: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
         """The ``statistics`` of many ``rows``, added up in column ``node * n_slots + slot`` for each of their slots."""
         widths, offsets = self.layout.widths, self.layout.offsets
@@ -74,7 +106,7 @@ class Block:
         sums = np.empty((math.ceil(len(statistics) / 2), n_nodes, self.layout.n_slots), complex)
         groups = []
         for features, column in zip(self.layout.joint_features, self.joint_columns):
-            is_joint = 4 * n_nodes * math.prod(widths[feature] for feature in features) <= len(rows)
+            is_joint = n_nodes * math.prod(widths[feature] for feature in features) <= len(rows)
             groups += [(features, column)] if is_joint else [([own], self.columns[own]) for own in features]
         sizes = [math.prod(widths[feature] for feature in features) for features, _ in groups]
         tables = [np.zeros((len(sums), n_nodes * size), complex) for size in sizes]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Generator, Hashable, Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import replace
 from functools import partial
 from operator import itemgetter
@@ -143,15 +144,15 @@ def _add_up(shard: object, requests: Sequence[_Request], examples_of: Callable)
             answers.append(None)
             continue
         block, statistics_of = own
-        position_of_node = np.full(len(growth.trees.values), -1)
-        position_of_node[growth.frontier.node[positions]] = positions
-        at = growth.trees.reach(block.columns)
-        rows = np.flatnonzero((position_of_node >= 0).take(at))
-        sample = Sample(block, rows, statistics_of(rows if len(rows) < len(at) else slice(None)))
+        places = block.locate(growth.trees, growth.frontier.node[positions])
+        rows = np.flatnonzero(places < len(positions))
+        sample = Sample(block, rows, statistics_of(rows if len(rows) < len(places) else slice(None)))
         if not (is_drawn := sample.statistics[WEIGHT] > 0).all():
             sample = sample.select(np.flatnonzero(is_drawn))
-        cells = growth.histogram(sample, position_of_node.take(at.take(sample.rows)))
-        answers.append((cells.node * growth.layout.n_slots + cells.slot, cells.sums))
+        asked = copy(growth)
+        asked.frontier = growth.frontier.select(positions)
+        cells = asked.histogram(sample, places.take(sample.rows).astype(np.intp))
+        answers.append((positions[cells.node] * growth.layout.n_slots + cells.slot, cells.sums))
     return answers
 
 

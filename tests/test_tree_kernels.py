@@ -77,3 +77,16 @@ def test_shortcuts_give_the_values_of_walking_each_tree(examples, monkeypatch, d
         values = shortcuts.member_values({(0, 0): ensemble}, (0, 0), codes)
         np.testing.assert_array_equal(values, ensemble.member_values(codes))
     assert bool(shortcuts._known) == bool(room)
+
+
+@pytest.mark.parametrize("depth", [1, 3, 6, 10])
+def test_examples_are_located_in_chosen_leaves_and_walk_only_large_trees(examples, monkeypatch, depth):
+    block, statistics = examples
+    tree = grow_by_columns(new_growth(depth), block, statistics)
+    reached = tree.leaves(block.codes)[0]
+    if depth <= 6:
+        monkeypatch.delattr(Trees, "reach")
+    chosen = np.unique(reached)[::-3]
+    found = np.append(chosen, -1).take(block.compact().locate(tree, chosen), mode="clip")
+    np.testing.assert_array_equal(found, np.where(np.isin(reached, chosen), reached, -1))
+    np.testing.assert_array_equal(block.predict(tree), tree.values[reached])
