@@ -1,7 +1,8 @@
 """A k-d tree over points that have both numbers and text levels (Bentley 1975).
 
 It serves twice in a neighbour search: built on a sample, it assigns all rows to Spark tasks, and built on the
-rows of one task, it spares most comparisons there.
+rows of one task, it spares most comparisons there. Boxes say little about points that have levels alone, so a task
+looks those up by the levels that they share.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,9 @@ QUERIES_AT_ONCE = 8192
 _LEAF_ROWS = 128
 _DISTANCES_AT_ONCE = 1 << 18
 
+# A lookup by shared levels may go through every subset of the features.
+_MOST_MATCHED_FEATURES = 10
+
 _ALL_LEVELS = np.uint64(2**64 - 1)
 
 
@@ -172,6 +177,49 @@ class CellSearch:
                 self.distances[rows], self.positions[rows] = found[best], positions[best]
 
 
+def nearest_within(
+    queries: Points, known: Points, k: int, squared_radius: np.ndarray, shrink: float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distances and positions of :class:`CellSearch`, complete within ``shrink`` times each query's radius."""
+    highest = np.maximum(queries.levels.max(axis=0), known.levels.max(axis=0)).tolist()
+    bounds = np.cumsum([own.bit_length() for own in (len(known.levels), *highest)])
+    if not known.numbers.size and len(highest) <= _MOST_MATCHED_FEATURES and bounds[-1] < 63:
+        return _nearest_by_levels(queries, known, k, squared_radius, bounds)
+    search = CellSearch(queries, known, k)
+    search.widen(np.arange(len(squared_radius)), np.minimum(squared_radius, search.distances[:, -1]) * shrink)
+    return search.distances, search.positions
+
+
+def _nearest_by_levels(
+    queries: Points, known: Points, k: int, squared_radius: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Match the queries on all features, then on all but one, all but two and so on, until each has ``k`` matches.
+
+    A point is one integer: its position below bit ``bounds[0]``, and a level between each two further ``bounds``.
+    A match is the same position, below the number of features in which it differs.
+    """
+    fields, position_mask, nothing = np.diff(1 << bounds).tolist(), (1 << bounds[0]) - 1, np.iinfo(np.int64).max
+    asked, keys = ((own.levels.astype(np.int64) << bounds[:-1]).sum(axis=1) for own in (queries, known))
+    keys += np.arange(len(keys))
+    best, unseen, rows = np.full((k, len(asked)), nothing), queries.distance_of_unseen(), np.argsort(asked)
+    for n_differing in range(len(fields) + 1):
+        rows = rows[(best[-1, rows] == nothing) & (LEVEL_DISTANCE * n_differing - unseen[rows] <= squared_radius[rows])]
+        if not len(rows):
+            break
+        for ignored in map(sum, combinations(fields, n_differing)):
+            ordered, own, wanted = np.append(np.sort(keys & ~ignored), nothing), rows, asked[rows] & ~ignored
+            at = ordered.searchsorted(wanted)
+            for _ in range(k):
+                hits = np.flatnonzero(ordered[at] - wanted <= position_mask)
+                own, wanted, position, at = own[hits], wanted[hits], ordered[at[hits]] & position_mask, at[hits] + 1
+                is_new = (best[:, own] & position_mask != position).all(axis=0)
+                match = np.where(is_new, n_differing << bounds[0] | position, nothing)
+                for place in best:
+                    place[own], match = np.minimum(place[own], match), np.maximum(place[own], match)
+    distances = np.where(best == nothing, np.inf, LEVEL_DISTANCE * (best >> bounds[0]) - unseen)
+    return distances.T, np.where(best == nothing, 0, best & position_mask).T
+
+
 def _split_by(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.randomness import uniform
 from coppice.learning.arrays import map_folds
-from coppice.learning.cells import QUERIES_AT_ONCE, CellSearch, CellTree, Points
+from coppice.learning.cells import QUERIES_AT_ONCE, CellTree, Points, nearest_within
 from coppice.learning.design import Design, Fitted
 from coppice.learning.encoding import Inputs
 from coppice.learning.trees.draws import scramble
@@ -90,8 +90,9 @@ class NeighborIndex:
     def build(cls, design: Design, k: int) -> NeighborIndex:
         """Index a design's training rows. Of equal points, only the ``k`` lowest ids can ever be neighbours."""
         identity = F.col("row_id").cast("long"), F.col("label").cast("double")
-        rows = design.side("train").select(*_point(design.inputs), *identity)
-        return cls(materialize(top_per_group(rows, _POINT, ["row_id"], k).drop("place")), design.inputs, k)
+        rows = design.side("train").select(*_point(design.inputs), *identity).withColumn("_hash", _hash())
+        lowest = top_per_group(rows, ["_hash", *_keys(design.inputs)], ["row_id"], k).drop("_hash", "place")
+        return cls(materialize(lowest), design.inputs, k)
 
     def search(self, rows: DataFrame, slack: float = 0.0) -> DataFrame:
         """Add ``neighbors`` to encoded rows: ``squared_distance``, ``row_id`` and ``label``, nearest first.
@@ -102,26 +103,30 @@ class NeighborIndex:
         return self.attach(rows, self.find(rows, slack))
 
     def attach(self, rows: DataFrame, found: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("_point", F.struct(*_point(self.inputs)))
-        return keyed.join(splittable(found), "_point", "left").drop("_point")
+        point = _point(self.inputs)
+        keys = {"_hash": _hash(*point[1:]), "_point": F.struct(*_keys(self.inputs, point))}
+        return rows.withColumns(keys).join(splittable(found), list(keys), "left").drop(*keys)
 
     def find(self, rows: DataFrame, slack: float = 0.0) -> DataFrame:
         """The neighbours of each distinct point among ``rows``."""
-        shrink, n_rows = (1 + slack) ** -2, rows.count()
+        points = materialize(rows.select(*_keys(self.inputs, _point(self.inputs))).distinct())
+        points = points if self.inputs.numbers else points.withColumn("numbers", self.inputs.coordinates())
+        shrink, n_rows = (1 + slack) ** -2, max((n for _, n in points.groupBy("fold").count().collect()), default=0)
         known = self._route(self.known, _FoldMap.place, self._n_known)
 
-        def visit(queries: DataFrame) -> DataFrame:
-            work, schema = partial(_with_neighbors, k=self.k, shrink=shrink), f"{_POINT_COLUMNS}, {_NEIGHBORS_COLUMN}"
-            return bounded_cogroup(queries, known, work, f"{schema}, visited long", self._n_tasks, n_rows)
+        def visit(queries: DataFrame, least: int = 0) -> DataFrame:
+            work = partial(_with_neighbors, k=self.k, shrink=shrink, least=least)
+            schema = f"{_POINT_COLUMNS}, {_NEIGHBORS_COLUMN}, visited long"
+            return bounded_cogroup(queries, known, work, schema, self._n_tasks, n_rows)
 
-        points = rows.select(*_point(self.inputs)).distinct().withColumn("radius", F.lit(math.inf))
-        at_home = materialize(visit(self._route(points, _FoldMap.home, n_rows)))
+        at_home = materialize(visit(self._route(points.withColumn("radius", F.lit(math.inf)), _FoldMap.home, n_rows)))
         radius = F.coalesce(F.get("neighbors", self.k - 1)["squared_distance"], F.lit(math.inf)).alias("radius")
         bounded = at_home.select(*_POINT, radius, "visited")
         in_reach = self._route(bounded, partial(_FoldMap.reach, shrink=shrink), n_rows)
-        found = at_home.union(visit(in_reach.filter("task != visited")))
+        found = at_home.union(visit(in_reach.filter("task != visited"), least=1))
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, self.k)
-        return found.groupBy(F.struct(*_POINT).alias("_point")).agg(nearest.alias("neighbors"))
+        by_point = found.groupBy(_hash().alias("_hash"), F.struct(*_keys(self.inputs)).alias("_point"))
+        return by_point.agg(nearest.alias("neighbors"))
 
     def _divide_cells(self) -> DataFrame:
         """A map of each cell, built in the cell's task from a sample of its rows."""
@@ -205,10 +210,20 @@ class _FoldMap(NamedTuple):
 
 
 def _point(inputs: Inputs) -> list[Column]:
-    levels = F.slice("codes", 1, len(inputs.text))
+    levels = F.slice("codes", 1, len(inputs.text)) if inputs.numbers else F.col("codes")
     return [F.col("fold"), levels.alias("levels"), inputs.coordinates().alias("numbers")]
 
 
+def _keys(inputs: Inputs, point: list = _POINT) -> list:
+    """What tells points apart. Spark normalises an array of doubles in every comparison, even an empty one."""
+    return point if inputs.numbers else point[:-1]
+
+
+def _hash(levels: Column | str = "levels", numbers: Column | str = "numbers") -> Column:
+    """A key to put before a point. Sorting by it spares most comparisons of arrays, which are slow."""
+    return F.xxhash64(F.col("fold").cast("int"), levels, numbers)
+
+
 def _map_cells(known: DataFrame) -> dict[int, _FoldMap]:
     """Divide each fold's space into cells of similar size. The sample only balances the work."""
     spark = known.sparkSession
@@ -226,17 +241,16 @@ def _map_cells(known: DataFrame) -> dict[int, _FoldMap]:
     return maps
 
 
-def _with_neighbors(queries: pa.Table, known: pa.Table, k: int, shrink: float) -> pa.Table:
-    """Add up to ``k`` nearest known rows within each query's radius, and the task that was ``visited``."""
+def _with_neighbors(queries: pa.Table, known: pa.Table, k: int, shrink: float, least: int) -> pa.Table:
+    """The queries that have ``least`` known rows in their radius, with the ``k`` nearest and the ``visited`` task."""
     counts, neighbors = np.zeros(len(queries), int), pa.array([], pa.struct(_NEIGHBOR_FIELDS))
     if known:
         known, radius = known.sort_by("row_id"), queries["radius"].to_numpy()
-        search = CellSearch(Points.from_arrow(queries), Points.from_arrow(known), k)
-        search.widen(np.arange(len(queries)), np.minimum(radius, search.distances[:, -1]) * shrink)
-        is_found = (search.distances < np.inf) & (search.distances <= radius[:, None])
-        identity = [known[name].to_numpy()[search.positions[is_found]] for name in ("row_id", "label")]
+        distances, positions = nearest_within(Points.from_arrow(queries), Points.from_arrow(known), k, radius, shrink)
+        is_found = (distances < np.inf) & (distances <= radius[:, None])
+        identity = [known[name].to_numpy()[positions[is_found]] for name in ("row_id", "label")]
         counts = is_found.sum(axis=1)
-        neighbors = pa.StructArray.from_arrays([search.distances[is_found], *identity], list(_NEIGHBOR_FIELDS))
+        neighbors = pa.StructArray.from_arrays([distances[is_found], *identity], list(_NEIGHBOR_FIELDS))
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     found = queries.select(_POINT).append_column("neighbors", pa.ListArray.from_arrays(offsets, neighbors))
-    return found.append_column("visited", queries["task"])
+    return found.append_column("visited", queries["task"]).filter(counts >= least)

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from coppice.learning import neighbors
+from coppice.learning import cells, neighbors
 from coppice.learning.cells import CellSearch, Points, squared_distances
 from coppice.learning.design import Design
 from coppice.learning.encoding import Inputs
@@ -70,3 +70,22 @@ def test_the_search_within_a_task_skips_no_neighbor(seed, n_known, n_levels, n_n
     found = CellSearch(queries, known, k := min(3, n_known))
     found.widen(np.arange(50), found.distances[:, -1].copy())
     np.testing.assert_array_equal(found.positions, np.argsort(squared_distances(queries, known), kind="stable")[:, :k])
+
+
+@pytest.mark.parametrize(("n_known", "n_levels", "k"), [(2, 3, 3), (900, 3, 3), (900, 9, 1), (900, 40, 5)])
+def test_points_of_levels_alone_find_their_neighbors_without_comparing_pairs(monkeypatch, n_known, n_levels, k):
+    random = np.random.default_rng(0)
+    known = Points(random.integers(1, n_levels, (n_known, 6)), np.empty((n_known, 0)))
+    queries = Points(random.integers(0, n_levels + 1, (300, 6)), np.empty((300, 0)))
+    radius, expected = random.choice([0, 3, 6, np.inf], 300), squared_distances(queries, known)
+    monkeypatch.delattr(cells, "squared_distances")
+    distances, positions = cells.nearest_within(queries, known, k, radius)
+    for row, order in enumerate(np.argsort(expected, kind="stable")[:, :k]):
+        wanted = [(expected[row, at], at) for at in order if expected[row, at] <= radius[row]]
+        assert [pair for pair in zip(distances[row], positions[row]) if pair[0] < np.inf] == wanted
+
+
+def test_points_of_levels_alone_are_joined_without_normalising_numbers(spark):
+    design = Design(train_side(frame(spark, KNOWN)), INPUTS["text"])
+    plan = NeighborIndex.build(design, 3).search(design.rows)._jdf.queryExecution().executedPlan().toString()
+    assert "knownfloatingpointnormalized" not in plan
