@@ -139,7 +139,7 @@ class _Round(NamedTuple):
             state = np.full(len(block.label), self.booster.base_score(self.fold))
         if self.newest is None:
             return state
-        predicted = self.newest.tree.predict(block.columns) if predicted is None else predicted
+        predicted = block.predict(self.newest.tree) if predicted is None else predicted
         return self.booster.advance(block, state, self.newest, predicted)
 
     def statistics(self, block: Block, state: np.ndarray) -> np.ndarray:
@@ -243,7 +243,7 @@ class _Shard(NamedTuple):
 
     def errors(self, trees: dict[_RunKey, tuple[_Round, Trees]]) -> dict[_RunKey, Errors]:
         return {
-            key: own.booster.errors(own.fold, block, self.states[key], tree.predict(block.columns))
+            key: own.booster.errors(own.fold, block, self.states[key], block.predict(tree))
             for key, (own, tree) in trees.items()
             if (block := self.blocks.get(own.fold.number))
         }
@@ -274,7 +274,9 @@ class _ShardedExamples:
         """Grow one tree per run, and measure the errors of those whose booster asks for them."""
         self._n_rounds += 1
         if self._n_rounds % CHECKPOINT_EVERY == 0:
+            # Without a cache, the states stream into the count, and each task holds two Python workers at once.
             states = self._shards.mapValues(lambda shard: shard.states)
+            self._cached.append(states.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             states.checkpoint()
             states.count()
             self._shards = states.union(self._blocks).mapPartitions(_rejoin, preservesPartitioning=True)

@@ -2,6 +2,7 @@ import pickle
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from coppice.learning import boosting
 from coppice.learning.boosters import GradientBoosting
@@ -54,3 +55,12 @@ def test_many_shards_share_tasks_and_give_the_same_trees(design, limits, monkeyp
     with limits(taskRows=1000):
         np.testing.assert_equal(boosting.fit_boosters(design, boosters).ensembles[0, 0].trees.to_record(), expected)
     assert shapes == [(40, 24)] * 3
+
+
+def test_states_are_cached_for_their_checkpoint_and_released_afterwards(design, monkeypatch):
+    checkpoint, seen = RDD.checkpoint, []
+    monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 2)
+    monkeypatch.setattr(RDD, "checkpoint", lambda own: (seen.append((own, own.is_cached)), checkpoint(own)))
+    boosting.fit_boosters(design, [GradientBoosting(n_estimators=2, max_depth=1)])
+    ((states, was_cached),) = seen
+    assert was_cached and not states.is_cached
