@@ -182,6 +182,49 @@ def test_equal_lines_are_fingerprinted_once(monkeypatch):
     assert np.array_equal(fingerprints(lines * 50), expected) and seen == [3]
 
 
+def test_fingerprints_reach_their_lanes_in_parcels_and_not_row_by_row(spark, monkeypatch):
+    by_task, shuffled = linking.by_task, []
+    monkeypatch.setattr(linking, "by_task", lambda rows, n: shuffled.append(rows.count()) or by_task(rows, n))
+    lines = [prose(20, i) for i in range(1000)]
+    rows = list(enumerate(lines + [with_typos(line, 2, i) for i, line in enumerate(lines)]))
+    result = deduplicate_lines(documents(spark, rows))
+    assert sorted(row.doc_id for row in result.collect() if row.text) == list(range(1000))
+    assert 0 < sum(shuffled) < len(rows)
+
+
+@pytest.mark.parametrize("sizes", [{}, {"taskRows": 2}], ids=["whole lanes", "crowded lanes"])
+def test_lines_whose_lengths_differ_by_all_allowed_edits_still_meet(spark, limits, sizes):
+    lines = [prose(200, i).replace(" ", "")[: 9 * i] for i in range(4, 24)]
+    longer = [line + "漢" * (len(line) // 9 + i % 2) for i, line in enumerate(lines)]
+    rows = list(enumerate([f"--- {line} ---" for line in lines] + longer))
+    with limits(**sizes):
+        result = bag(deduplicate_lines(documents(spark, rows), FuzzyLines(leads=4)), "doc_id", "text")
+    assert result == brute_force(rows) and sum(bool(text) for _, text in result) == 30
+
+
+@pytest.mark.parametrize("share_passive", [0, 0.5, 0.99])
+def test_a_bucket_pairs_exactly_the_rows_whose_lengths_allow_a_link(share_passive):
+    method, draw = FuzzyLines(), np.random.default_rng(0)
+    kinds, is_passive = draw.integers(2, size=1500), draw.random(1500) < share_passive
+    sketches, lengths = fingerprints([prose(30, 0), prose(30, 1)])[kinds], 50 + draw.geometric(0.03, 1500)
+    _, buckets = next(linking._lane_buckets(sketches, lengths, 0, method))
+    pairs, is_left = linking._promising_pairs(method.outlines(sketches), buckets, is_passive[buckets.order], method)
+    near = 10 * abs(lengths[:, None] - lengths) <= np.maximum(lengths[:, None], lengths)
+    expected = np.argwhere(np.triu(near & (kinds[:, None] == kinds) & ~(is_passive[:, None] & is_passive), 1))
+    assert sorted(np.sort(np.hstack(list(pairs)).T).tolist()) == expected.tolist() and not is_left.any()
+
+
+@pytest.mark.parametrize("n_edits", [100, 200, 400])
+def test_long_lines_are_tested_side_by_side_and_exactly(monkeypatch, n_edits):
+    lines = [prose(n_edits + 7 * i, i) for i in range(20)]
+    pairs = [(line, with_typos(line, n_edits, i)) for i, line in enumerate(lines)]
+    pairs += [("#" * shift + lines[0], lines[0] + "#" * (n_edits - shift)) for shift in range(0, n_edits + 1, 10)]
+    distances = [edit_distance(a, b) for a, b in pairs]
+    monkeypatch.delattr("coppice.llm.edit_distance.within_edit_distance")
+    assert all(within_edit_distances(pairs, distances))
+    assert not any(within_edit_distances(pairs, [distance - 1 for distance in distances]))
+
+
 def test_case_punctuation_and_spacing_do_not_matter(spark):
     rows = [(2, "own line\nALL rights  reserved!\r\n"), (1, "All rights reserved.\n\nall-rights-reserved")]
     result = deduplicate_lines(documents(spark, rows))
